@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.schemas import quoted
+
 # Lookup rows are a few numbers and a short text, so this is some tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -60,14 +62,28 @@ def join_side(frame: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(frame) if most_rows <= BROADCAST_ROW_LIMIT else frame.hint("merge")
 
 
+def lookup(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now, count it, and mark it as :func:`join_side` does."""
+    computed = materialize(frame)
+    return join_side(computed, computed.count())
+
+
+def spread(frame: DataFrame, id_column: str) -> DataFrame:
+    """Give every core a share of costly per-row work, if the input has far too few splits to."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if 2 * frame.rdd.getNumPartitions() > cores:
+        return frame
+    return frame.repartition(cores, id_column)
+
+
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters must not evaluate again.
+    """Add or replace costly columns that later filters must not evaluate again.
 
     Catalyst copies a projected expression into every filter that it pushes down. It does not look
-    inside a generator, so the columns are emitted through one that yields a single row.
+    through a generator, so the columns are passed through one that yields a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
+    others = (quoted(name) for name in frame.columns if name not in columns)
+    return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def fence(frame: DataFrame) -> DataFrame:

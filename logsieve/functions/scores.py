@@ -63,5 +63,5 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def verdict(healthy: Column, otherwise: str = CRITICAL) -> Column:
-    """The severity of a check. One that cannot be decided, because ``healthy`` is null, is degraded."""
+    """The severity of a check. Where ``healthy`` is null, it cannot be decided and is degraded."""
     return F.when(healthy, HEALTHY).when(~healthy, otherwise).otherwise(DEGRADED)

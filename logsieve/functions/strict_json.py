@@ -1,38 +1,77 @@
 """Reading exactly one strict JSON object with ``from_json``.
 
-Left to itself, ``from_json`` ignores whatever follows the first value and respells numbers, so it
-would accept two glued log lines and turn ``1.50`` into ``1.5``.
+Left to itself, ``from_json`` reads on past some syntax errors, ignores whatever follows the first
+value and respells numbers. It would accept two glued log lines and turn ``1.50`` into ``1.5``.
 """
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_STRING_MARK = "$"
+from logsieve.functions.text import matches_whole
+from logsieve.schemas import Schema, ddl
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
-def _member_values(token: str) -> str:
-    """A pattern for the next ``token`` after a colon (group 2), stepping over strings (group 1)."""
-    return rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{token}))*+:\s*+)({token})'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING_MARK = "'"
 
 
-def parse_object(text: Column) -> Column:
-    """The object's members as a map of texts, or null unless ``text`` is one strict object.
+def parse_object(
+    text: Column, keys: Sequence[str], rewrite: Callable[[Column], Column] = lambda text: text
+) -> Column:
+    """A struct with the last value under each of ``keys`` as text; null unless ``text`` is strict.
 
     The text is parsed as the first element of an array that ends with the text's own hash. The
-    parser reaches that hash as the second element only if the text is exactly one value.
+    parser finds that hash in the second element only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.array(F.from_json(wrapped, "array<map<string,string>>", _STRICT))
+    wrapped = F.concat(
+        F.lit('{"values":['), rewrite(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}')
+    )
+    members = ddl(dict.fromkeys((*keys, "_seal"), "string"))
+    parsed = F.from_json(wrapped, f"values array<struct<{members}>>, damaged string", _STRICT)
+
+    def unwrap(document: Column) -> Column:
+        values = document["values"]
+        intact = document["damaged"].isNull() & (F.get(values, 1)["_seal"] == seal)
+        return F.when(intact, F.get(values, 0))
 
-    def unwrap(values: Column) -> Column:
-        return F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0))
+    # Passing the parsed document to a lambda lets it be used twice but computed once.
+    return F.transform(F.array(parsed), unwrap)[0]
 
-    return F.transform(parsed, unwrap)[0]
+
+def split_compact(text: Column, layout: Schema) -> Column:
+    """``text`` split at its quotes, if it is exactly ``layout``, compact and without escapes.
+
+    That is how a logger writes nearly all its lines, and it costs a third of parsing them.
+    """
+    members = (
+        f'"{re.escape(key)}":{_UNESCAPED_STRING if kind == "string" else _NUMBER}'
+        for key, kind in layout.items()
+    )
+    return F.when(matches_whole(text, r"\{" + ",".join(members) + r"\}"), F.split(text, '"'))
+
+
+def compact_members(pieces: Column, layout: Schema) -> dict[str, Column]:
+    """Each member's text among the pieces from :func:`split_compact`."""
+    members, key_position = {}, 1
+    for key, kind in layout.items():
+        if kind == "string":
+            members[key] = F.get(pieces, key_position + 2)
+            key_position += 4
+        else:
+            members[key] = F.btrim(F.get(pieces, key_position + 1), F.lit(":,}"))
+            key_position += 2
+    return members
 
 
 def quote_numbers(text: Column) -> Column:
@@ -40,23 +79,21 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _member_values(_NUMBER), '$1"$2"')
 
 
-def member(members: Column, key: str) -> Column:
-    """The last value under ``key`` in a map from :func:`parse_object`."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+def mark_strings(text: Column) -> Column:
+    """JSON text with its string members marked, so that ``"5"`` and ``5`` stay distinct as text."""
+    return F.regexp_replace(text, _member_values('"'), f"$1$2{_STRING_MARK}")
 
 
-def parse_typed_object(text: Column) -> Column:
-    """Like :func:`parse_object`, with strings marked so that ``"5"`` and ``5`` stay distinct."""
-    return parse_object(F.regexp_replace(text, _member_values('"'), rf"$1$2\{_STRING_MARK}"))
+def marked_string(value: Column) -> Column:
+    """A member of text from :func:`mark_strings`, if it was a string."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
-def string_member(members: Column, key: str) -> Column:
-    """The value under ``key`` in a map from :func:`parse_typed_object`, if it is a string."""
-    value = member(members, key)
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+def marked_integer(value: Column) -> Column:
+    """A member of text from :func:`mark_strings`, if it was an integer."""
+    return value.try_cast("bigint")
 
 
-def integer_member(members: Column, key: str) -> Column:
-    """The value under ``key`` in a map from :func:`parse_typed_object`, if it is an integer."""
-    return member(members, key).try_cast("bigint")
+def _member_values(token: str) -> str:
+    """A pattern for the next ``token`` after a colon (group 2), stepping over strings (group 1)."""
+    return rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{token}))*+:\s*+)({token})'

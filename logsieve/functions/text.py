@@ -23,7 +23,7 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant in an ISO 8601 date with optional time and offset; midnight and UTC by default."""
+    """The instant in ISO 8601 text; without a time it is midnight, and without an offset UTC."""
     clock = F.regexp_extract(text, _ISO_TIME, 1)
     offset = F.regexp_extract(text, _ISO_TIME, 2)
     completed = F.concat(

@@ -49,11 +49,12 @@ class Bundle:
         used = ("event_id", "is_bot", "response_time_ms", *NUMERIC_INPUTS, *INDEX_OF.values())
         with cached(encoder.with_indexes(featured).select(*used)) as indexed:
             rows = indexed.count()
+            wants_forest = anomaly_mode == FOREST_MODE and rows > 0
             bot, latency, (forest, threshold) = in_parallel(
                 featured.sparkSession,
                 partial(supervised.fit_bot_model, indexed, encoder),
                 partial(supervised.fit_latency_model, indexed, encoder),
-                lambda: _fit_forest(indexed) if anomaly_mode == FOREST_MODE and rows else (None, None),
+                lambda: _fit_forest(indexed) if wants_forest else (None, None),
             )
         manifest = Manifest(version, anomaly_mode, 0, rows, threshold)
         return cls(manifest, encoder, bot, latency, forest)
@@ -69,7 +70,8 @@ class Bundle:
             "model_version": F.lit(self.manifest.version),
             "anomaly_mode": F.lit(self.manifest.anomaly_mode),
         }
-        return scored.withColumn("anomaly_score", anomaly).withColumns(stamps).drop(*INDEX_OF.values())
+        scored = scored.withColumn("anomaly_score", anomaly)
+        return scored.withColumns(stamps).drop(*INDEX_OF.values())
 
 
 def _fit_forest(indexed: DataFrame) -> tuple[IsolationForest, float]:

@@ -39,8 +39,9 @@ class IsolationForest:
     """Complete binary trees, one per row of each array, with the children of node n at 2n and 2n+1.
 
     An event goes right where ``low <= value < high`` for the node's input ``column``. A numeric
-    split has no upper end; a split on a one-hot column accepts a single category index. Below a leaf
-    every event goes left. ``depth`` holds the last level's path lengths, relative to the average.
+    split has no upper end; a split on a one-hot column accepts a single category index. Below a
+    leaf every event goes left. ``depth`` holds the last level's path lengths, relative to the
+    average.
     """
 
     column: np.ndarray
@@ -50,7 +51,11 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, indexed: DataFrame, trees: int = TREES, sample_size: int = SAMPLE_SIZE, seed: int = SEED
+        cls,
+        indexed: DataFrame,
+        trees: int = TREES,
+        sample_size: int = SAMPLE_SIZE,
+        seed: int = SEED,
     ) -> "IsolationForest":
         """Grow a forest on events that have their features and category indexes."""
         height = math.ceil(math.log2(sample_size))
@@ -61,7 +66,7 @@ class IsolationForest:
             nodes = _grow_tree(sample, height, np.random.default_rng([seed, tree]))
             return pd.DataFrame([(tree, *nodes)], columns=list(_TREE))
 
-        # Each tree is offered about twice its sample, from a pool that could supply all trees apart.
+        # Each tree is offered about twice its sample, from a pool large enough for all of them.
         rows, offered = max(indexed.count(), 1), 2 * max(sample_size, 64)
         pooled = min(rows, trees * offered)
         pool = indexed.where(uniform_draw("event_id", seed=seed) < pooled / rows)
@@ -89,7 +94,7 @@ class IsolationForest:
         Table(path, _TREE).overwrite(spark.createDataFrame(trees))
 
     def score(self) -> Column:
-        """An event's isolation score in (0, 1]. About 0.5 is ordinary, and higher is more unusual."""
+        """An event's score in (0, 1]. About 0.5 is ordinary, and higher is more unusual."""
 
         @F.pandas_udf("double")
         def isolation_score(inputs: pd.DataFrame) -> pd.Series:

@@ -28,7 +28,9 @@ class ModelRegistry:
         self._files = FileSystem(spark, path)
         self._in_use: Bundle | None = None
 
-    def train_next(self, featured: DataFrame, anomaly_mode: str = FOREST_MODE, batch: str | None = None) -> Bundle:
+    def train_next(
+        self, featured: DataFrame, anomaly_mode: str = FOREST_MODE, batch: str | None = None
+    ) -> Bundle:
         """Train and save the version after the current one."""
         current = self._current_document()
         bundle = Bundle.train(featured, current["version"] + 1 if current else 1, anomaly_mode)
@@ -37,7 +39,7 @@ class ModelRegistry:
         return bundle
 
     def save(self, bundle: Bundle) -> None:
-        """Write the parts, over those of an unfinished attempt if need be, and then the manifest."""
+        """Write the parts, over those of any unfinished attempt, and then the manifest."""
         savers = {
             "encoder": bundle.encoder.save,
             "bot": lambda path: bundle.bot.write().overwrite().save(path),
@@ -45,7 +47,9 @@ class ModelRegistry:
             "forest": lambda path: bundle.forest.save(self._spark, path),
         }
         folder = self._folder(bundle.manifest.version)
-        in_parallel(self._spark, *(partial(savers[part], f"{folder}/{part}") for part in _parts(bundle)))
+        in_parallel(
+            self._spark, *(partial(savers[part], f"{folder}/{part}") for part in _parts(bundle))
+        )
         self._write_manifest(bundle)
 
     def load_current(self) -> Bundle | None:
@@ -59,7 +63,9 @@ class ModelRegistry:
             "forest": partial(IsolationForest.load, self._spark),
         }
         parts, folder = document.pop("parts"), self._folder(document["version"])
-        loaded = in_parallel(self._spark, *(partial(loaders[part], f"{folder}/{part}") for part in parts))
+        loaded = in_parallel(
+            self._spark, *(partial(loaders[part], f"{folder}/{part}") for part in parts)
+        )
         return Bundle(Manifest(**document), **dict(zip(parts, loaded)))
 
     def bundle_for(

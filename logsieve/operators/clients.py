@@ -17,7 +17,7 @@ def _has_own_session() -> Column:
 
 
 def most_anomalous(events: DataFrame, places: int = 20) -> DataFrame:
-    """The quarter hours of single clients with the highest rule-based score, best ``place`` first."""
+    """The quarter hours of single clients with the highest rule-based scores, by ``place``."""
     minutes = with_minute_features(client_minutes(events.where(F.col("ip").isNotNull())))
     quarter = window_start("minute_start", LATENCY_WINDOW).alias("window_start")
     quarters = minutes.groupBy("ip", quarter).agg(

@@ -37,7 +37,8 @@ class FieldRule:
         none = F.array().cast(VIOLATIONS_TYPE)
         absent = F.coalesce(text, F.lit("")) == ""
         found = F.concat(none, *(check.otherwise(none) for check in self._checks(text)))
-        return F.when(absent, self._violation("required") if self.required else none).otherwise(found)
+        if_absent = self._violation("required") if self.required else none
+        return F.when(absent, if_absent).otherwise(found)
 
     def _checks(self, text: Column) -> Iterator[Column]:
         if self.type == "datetime":
@@ -120,9 +121,7 @@ def with_violations(records: DataFrame, contract: Contract = EVENT_CONTRACT) ->
         return (F.col(quoted(name)) if name in present else F.lit(None)).cast("string")
 
     found = [rule.violations(text(rule.name)) for rule in contract.rules]
-    checked = compute_once(
-        records.drop("violations"), violations=F.concat(F.array().cast(VIOLATIONS_TYPE), *found)
-    )
+    checked = compute_once(records, violations=F.concat(F.array().cast(VIOLATIONS_TYPE), *found))
     pairs = F.transform("violations", lambda pair: F.concat_ws(":", pair["field"], pair["reason"]))
     reason = F.when(is_rejected(), F.array_join(pairs, ";")).otherwise(VALID)
     return checked.withColumn("rejection_reason", reason)

@@ -5,10 +5,11 @@ kept one. Dropped copies do not prolong that time, so each decision depends on t
 
 Nearly all keys have a handful of records and are folded in a window. A *crowded* key, say from a
 sender stuck in a retry loop, can hold any share of the table and is resolved in pieces instead.
-Time is cut into slots of one ``ttl``, and every slot into the same narrow *bands*. One ``ttl`` after
-an arrival lies in the same band of the next slot, so the kept records form *runs* that stay within
-one band, and each run begins with the first arrival of some band and slot. The bands find their
-possible runs independently; the key only chains the runs' two ends. Both ways give the same answer.
+Time is cut into slots of one ``ttl``, and every slot into the same narrow *bands*. One ``ttl``
+after an arrival lies in the same band of the next slot, so the kept records form *runs* that stay
+within one band, and each run begins with the first arrival of some band and slot. The bands find
+their possible runs independently; the key only chains the runs' two ends. Both ways give the same
+answer.
 """
 
 from collections.abc import Sequence
@@ -69,7 +70,7 @@ def without_duplicates(records: DataFrame, id_column: str) -> DataFrame:
 
 
 def describe_duplicates(records: DataFrame, id_column: str) -> DataFrame:
-    """The dropped copies, with ``gap_seconds`` to the kept record and whether any field ``differs``."""
+    """The dropped copies: their ``gap_seconds`` to the kept record, and if a field ``differs``."""
     contents = F.struct(*LOGGED_FIELDS)
     copies = mark_duplicates(records, id_column).where("is_duplicate")
     originals = records.select(F.col(id_column).alias("kept_id"), contents.alias("_original"))
@@ -143,7 +144,7 @@ def _spaced(items: Column, start: str, end: str, ttl: int) -> Column:
 
 
 def _band_runs(times: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's first time in one band, and the time at which a run from there leaves the band."""
+    """Each slot's first time in one band, and the last time of the run that starts there."""
     if len(times) == 1:
         return times, times
     slots = times // ttl

@@ -6,51 +6,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.operators.ticks import Ticks
-from logsieve.schemas import EVENT, FOOTER_TYPE
+from logsieve.schemas import EVENT, FOOTER_TYPE, Schema
 
 Baseline = Mapping[str, str]
 
-# The event schema, under the names that file footers give to its types.
-_FOOTER_TYPE_NAMES = {"string": "string", "int": "int32", "double": "double", "boolean": "bool"}
-EVENT_BASELINE: Baseline = {name: _FOOTER_TYPE_NAMES[kind] for name, kind in EVENT.items()}
+# The names under which Spark's types appear in file footers, where they differ.
+_FOOTER_TYPE_NAMES = {
+    "int": "int32",
+    "bigint": "int64",
+    "boolean": "bool",
+    "timestamp": "timestamp[ns]",
+}
 
 
-def is_raw_parquet() -> Column:
-    """Whether a listed object is a data file of the raw table."""
-    return (F.col("dataset") == "raw") & F.col("object_path").endswith(".parquet")
+def baseline_of(schema: Schema) -> Baseline:
+    """What the footer of a file with ``schema`` says."""
+    return {name: _FOOTER_TYPE_NAMES.get(kind, kind) for name, kind in schema.items()}
 
 
-def _stored() -> Column:
-    return F.coalesce("footer", F.array().cast(FOOTER_TYPE))
+EVENT_BASELINE = baseline_of(EVENT)
 
 
-def _added(baseline: Baseline) -> Column:
-    return F.array_except(_stored()["name"], F.lit([*baseline, None]))
+def is_raw_parquet() -> Column:
+    """Whether a listed object is a data file of the raw table."""
+    return (F.col("dataset") == "raw") & F.col("object_path").endswith(".parquet")
+
 
+def _changes(baseline: Baseline) -> dict[str, Column]:
+    """The names that a ``footer`` adds, misses and retypes.
 
-def _missing(baseline: Baseline) -> Column:
-    return F.array_except(F.lit([*baseline]), _stored()["name"])
+    Nearly all files equal the baseline, and are let through by a plain comparison.
+    """
+    stored = F.coalesce("footer", F.array().cast(FOOTER_TYPE))
+    names, types = F.lit([*baseline]), F.lit([*baseline.values()])
+    expected = F.map_from_arrays(names, types)
+    retyped = F.filter(
+        stored, lambda entry: expected[entry["name"]] != F.coalesce(entry["type_name"], F.lit(""))
+    )
+    changes = {
+        "added": F.array_except(stored["name"], F.array_append(names, F.lit(None).cast("string"))),
+        "missing": F.array_except(names, stored["name"]),
+        "retyped": F.array_distinct(retyped["name"]),
+    }
+    unchanged = stored == F.arrays_zip(names, types).cast(FOOTER_TYPE)
+    return {kind: F.when(unchanged, F.array()).otherwise(found) for kind, found in changes.items()}
 
 
 def drifts(baseline: Baseline = EVENT_BASELINE) -> Column:
     """Whether a file's ``footer`` gained or lost a column. An unreadable file has lost them all."""
-    return F.size(_added(baseline)) + F.size(_missing(baseline)) > 0
+    changes = _changes(baseline)
+    return F.size(changes["added"]) + F.size(changes["missing"]) > 0
 
 
 def with_column_changes(files: DataFrame, baseline: Baseline = EVENT_BASELINE) -> DataFrame:
     """Add the sorted lists ``added``, ``missing`` and ``retyped``, and the verdict ``drifts``."""
-    expected = F.map_from_arrays(F.lit([*baseline]), F.lit([*baseline.values()]))
-    retyped = F.filter(
-        _stored(),
-        lambda column: expected[column["name"]] != F.coalesce(column["type_name"], F.lit("")),
-    )
-    changes = {
-        "added": _added(baseline),
-        "missing": _missing(baseline),
-        "retyped": F.array_distinct(retyped["name"]),
-    }
-    lists = {name: F.array_join(F.sort_array(names), ",") for name, names in changes.items()}
-    return files.withColumns(lists | {"drifts": drifts(baseline)})
+    changes = _changes(baseline)
+    lists = {kind: F.array_join(F.sort_array(kind), ",") for kind in changes}
+    verdict = {"drifts": F.size("added") + F.size("missing") > 0}
+    return files.withColumns(changes).withColumns(lists | verdict)
 
 
 def first_findings(

@@ -11,7 +11,14 @@ PIPELINE_VERSION = "1.0"
 SLOW_ABOVE_MS = 1000
 UNROUTED = "unrouted"
 
-_CANONICAL_KEYS = (*LOGGED_FIELDS, "country", "is_vpn", "pipeline_version", "processed_at", "is_bot")
+_CANONICAL_KEYS = (
+    *LOGGED_FIELDS,
+    "country",
+    "is_vpn",
+    "pipeline_version",
+    "processed_at",
+    "is_bot",
+)
 _NUMBER_READERS = {"int": parse_int, "double": parse_double}
 
 

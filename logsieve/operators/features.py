@@ -105,25 +105,24 @@ def client_minutes(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def with_minute_features(minutes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the window features to rows of :func:`client_minutes`; a null address gets zeros."""
-
-    def over(name: str, *widths: timedelta) -> Column:
-        # Naming the widest window first lets all three share a shuffle.
-        starts = (F.col(f"_start_{width // MINUTE}") for width in widths)
-        return F.sum(name).over(Window.partitionBy(*scope, "ip", *starts))
-
-    nested = (LATENCY_WINDOW, ERROR_WINDOW, RATE_WINDOW)
-    starts = {f"_start_{width // MINUTE}": window_start("minute_start", width) for width in nested}
+    # The windows nest, so one sort serves both: the peers in this order are the five minutes.
+    in_order = Window.partitionBy(*scope, "ip", "_quarter").orderBy("_part")
+    quarter = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    part = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    values = (
+        F.col("requests"),
+        F.sum("server_errors").over(part) / F.sum("requests").over(part),
+        F.try_divide(F.sum("latency_sum").over(quarter), F.sum("measured").over(quarter)),
+    )
+    starts = {
+        "_quarter": window_start("minute_start", LATENCY_WINDOW),
+        "_part": window_start("minute_start", ERROR_WINDOW),
+    }
     features = {
-        "avg_latency_15min": F.try_divide(
-            over("latency_sum", *nested[:1]), over("measured", *nested[:1])
-        ),
-        "error_rate_5min": over("server_errors", *nested[:2]) / over("requests", *nested[:2]),
-        "req_per_minute_per_ip": over("requests", *nested),
+        name: F.zeroifnull(F.when(F.col("ip").isNotNull(), value))
+        for name, value in zip(WINDOW_FEATURES, values)
     }
-    featured = minutes.withColumns(starts)
-    for name, value in features.items():
-        featured = featured.withColumn(name, F.zeroifnull(F.when(F.col("ip").isNotNull(), value)))
-    return featured.drop(*starts)
+    return minutes.withColumns(starts).withColumns(features).drop(*starts)
 
 
 def with_window_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -144,9 +143,9 @@ def with_window_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFr
     )
 
 
-def featurize(events: DataFrame) -> DataFrame:
-    """Raw events with every feature, over complete windows."""
-    return with_window_features(normalize(events))
+def featurize(raw_events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Raw events normalized and given their window features."""
+    return with_window_features(normalize(raw_events), scope)
 
 
 def with_heuristic_score(featured: DataFrame) -> DataFrame:

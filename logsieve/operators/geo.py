@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.execution import compute_once, join_side, materialize
+from logsieve.execution import compute_once, lookup
 from logsieve.functions.text import parse_ipv4
 
 # Address prefixes that are taken to mean a private network.
@@ -43,8 +43,7 @@ def index_ranges(ranges: DataFrame) -> DataFrame:
         F.get("cuts", F.col("position") + 1).alias("_geo_stop"),
         F.try_element_at(covering, F.lit(-1))["country"].alias("country"),
     )
-    index = materialize(segments.where(F.col("country").isNotNull()))
-    return join_side(index, index.count())
+    return lookup(segments.where(F.col("country").isNotNull()))
 
 
 def is_vpn(ip: Column, prefixes: Sequence[str] = VPN_PREFIXES) -> Column:

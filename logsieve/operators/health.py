@@ -1,8 +1,8 @@
 """Health checks over a listing of the object store.
 
-A listing has ``object_path``, ``dataset``, ``size_bytes``, ``modified_at`` and, for raw files, their
-``footer``. Each function that returns a :class:`Check` takes that check's limits as arguments, and
-any number of checks are evaluated together in one pass over the listing.
+A listing has ``object_path``, ``dataset``, ``size_bytes``, ``modified_at`` and, for raw files,
+their ``footer``. Each function that returns a :class:`Check` takes that check's limits as
+arguments, and any number of checks are evaluated together in one pass over the listing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -51,7 +51,8 @@ def _recent(lookback: timedelta, where: Column, **measures: Mapping[str, Column]
 def _in_current_folder(where: Column, sums: Mapping[str, Column]) -> Tally:
     """Objects count, once written, during the hour that their folder is named for."""
     hour = F.col("folder_hour")
-    return Tally(where & hour.isNotNull(), F.greatest("modified_at", hour), shift(hour, HOUR), sums)
+    since = F.when(hour.isNotNull(), F.greatest("modified_at", hour))
+    return Tally(where, since, shift(hour, HOUR), sums)
 
 
 def _compliance(rejected: Column, total: Column, minimum: float) -> dict[str, Column]:
@@ -65,16 +66,18 @@ def _columns(*names: str) -> dict[str, Column]:
 
 def ingestion_health(min_files: int = 10, lookback: timedelta = 5 * MINUTE) -> Check:
     """Enough raw files that no earlier tick has counted are arriving."""
-    tally = _recent(lookback, _in_dataset("raw") & F.col("is_new"), arrivals={"new_files": F.lit(1)})
+    tally = _recent(
+        lookback, _in_dataset("raw") & F.col("is_new"), arrivals={"new_files": F.lit(1)}
+    )
     outputs = _columns("new_files") | {"severity": verdict(F.col("new_files") >= min_files)}
     return Check("ingestion_health", tally, outputs, "new_files")
 
 
 def partition_freshness(deadline: timedelta = 15 * MINUTE) -> Check:
     """The current hour's scored folder got a file within ``deadline`` of the hour's start."""
-    timely = _in_dataset("scored") & (F.col("modified_at") <= shift("folder_hour", deadline))
+    timely = F.col("modified_at") <= shift("folder_hour", deadline)
     severity = verdict(F.col("timely_files") > 0, DEGRADED)
-    tally = _in_current_folder(timely, {"timely_files": F.lit(1)})
+    tally = _in_current_folder(_in_dataset("scored"), {"timely_files": timely})
     outputs = _columns("timely_files") | {"severity": severity}
     return Check("partition_freshness", tally, outputs, "timely_files")
 
@@ -133,15 +136,17 @@ def cost_sentinel(max_bytes: int = 500 * 1024 * 1024) -> Check:
     """The current hour's raw folder stays within ``max_bytes``."""
     sums = {"files": F.lit(1), "size_bytes": F.col("size_bytes")}
     outputs = _columns(*sums) | {"severity": verdict(F.col("size_bytes") <= max_bytes)}
-    return Check("cost_sentinel", _in_current_folder(_in_dataset("raw"), sums), outputs, "size_bytes")
+    return Check(
+        "cost_sentinel", _in_current_folder(_in_dataset("raw"), sums), outputs, "size_bytes"
+    )
 
 
-def default_checks() -> list[Check]:
+def default_checks(baseline: drift.Baseline = drift.EVENT_BASELINE) -> list[Check]:
     """All checks of a listing, with their usual limits."""
     return [
         ingestion_health(),
         partition_freshness(),
-        schema_drift(),
+        schema_drift(baseline),
         contract_compliance(),
         batch_latency(),
         dq_report_presence(),

@@ -6,6 +6,7 @@ Lines are labelled rather than filtered, so all outputs come from one table and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.execution import lookup
 from logsieve.functions.clock import HOUR, window_start
 from logsieve.operators import syslog
 from logsieve.operators.contract import EVENT_CONTRACT, Contract, is_rejected, with_violations
@@ -67,12 +68,19 @@ def screen_lines_leniently(lines: DataFrame, program: str | None = syslog.PROGRA
 
 
 def settle_lines(screened: DataFrame) -> DataFrame:
-    """Give the lines that passed screening their outcome. Rejected lines claim no key."""
-    undecided = F.col("outcome").isNull()
-    marked = mark_duplicates(screened.where(undecided), "line_id")
+    """Give the lines that passed screening their outcome. Rejected lines claim no key.
+
+    ``screened`` is read several times and should be cached. Only the keys are deduplicated,
+    straight away; the lines themselves are then matched with the ids of the copies.
+    """
+    marked = mark_duplicates(screened.where(F.col("outcome").isNull()), "line_id")
+    copies = lookup(marked.where("is_duplicate").select("line_id", "is_duplicate"))
     outcome = F.when(F.col("is_duplicate"), DUPLICATE).when(F.col("lane") == UNROUTED, UNROUTED)
-    settled = marked.withColumn("outcome", outcome.otherwise(STORED)).select(*screened.columns)
-    return settled.unionByName(screened.where(~undecided))
+    return (
+        screened.join(copies, "line_id", "left")
+        .withColumn("outcome", F.coalesce("outcome", outcome, F.lit(STORED)))
+        .drop("is_duplicate")
+    )
 
 
 def has_outcome(*outcomes: str) -> Column:

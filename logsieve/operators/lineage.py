@@ -62,8 +62,10 @@ def run_records(
 
 
 def batch_figures(scored: DataFrame) -> DataFrame:
-    """Per scoring batch: ``rows``, ``alerts``, ``anomaly_rate`` and the share of rows with a null."""
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in SCORED_EVENT if name in scored.columns))
+    """Per batch: ``rows``, ``alerts``, ``anomaly_rate`` and the share of rows with a null."""
+    has_null = F.expr(
+        " OR ".join(f"{name} IS NULL" for name in SCORED_EVENT if name in scored.columns)
+    )
     rows, alerts = F.count("*"), F.count_if(is_alert())
     return scored.groupBy("batch_id").agg(
         rows.alias("rows"),

@@ -41,7 +41,7 @@ def _with_decay(pairs: DataFrame, first: Column, second: Column, limit: float) -
 
 
 def histograms(scored: DataFrame) -> DataFrame:
-    """Per version and ``bin``, empty ones included, the ``row_count`` and ``share`` of its scores."""
+    """Per version and ``bin``, empty ones included, the scores' ``row_count`` and ``share``."""
     bins = F.posexplode("counts").alias("bin", "row_count")
     return (
         _distributions(scored)
@@ -71,21 +71,18 @@ def decay_at_ticks(
     held = scores.join(join_side(periods, periods.count()), "model_version")
     facts = held.unionByName(periods, allowMissingColumns=True)
 
-    bins = {
-        role: [f"{role}_{number}" for number in range(SCORE_BINS)] for role in ("latest", "previous")
-    }
+    in_role = {role: F.col("role") == role for role in ("latest", "previous")}
+    bins = {role: [f"{role}_{number}" for number in range(SCORE_BINS)] for role in in_role}
     tally = Tally(
         where=F.lit(True),
         since=F.greatest("since", "scored_at"),
         until=F.col("until"),
         sums={
-            name: (F.col("role") == role) & (F.col("bin") == number)
+            name: in_role[role] & (F.col("bin") == number)
             for role, names in bins.items()
             for number, name in enumerate(names)
         },
-        maxima={
-            f"{role}_version": F.when(F.col("role") == role, F.col("model_version")) for role in bins
-        },
+        maxima={f"{role}_version": F.when(in_role[role], F.col("model_version")) for role in bins},
     )
     latest, previous = (shares(F.array(*names)) for names in bins.values())
     readings = _with_decay(ticks.measure(facts, [tally]), latest, previous, limit)

@@ -52,7 +52,7 @@ def precision_at_ticks(
 def precision_by_threshold(
     scored: DataFrame, reviews: DataFrame, percents: Sequence[int] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
-    """For each alert threshold in percent, the events ``flagged``, ``reviewed`` and ``confirmed``."""
+    """Per alert threshold in percent, the events ``flagged``, ``reviewed`` and ``confirmed``."""
     candidates = scored.where(is_alert(min(percents) / 100))
     peaks = candidates.groupBy("event_id").agg(F.max("anomaly_score").alias("anomaly_score"))
     latest = F.max_by("confirmed", F.struct("reviewed_at", "review_id"))

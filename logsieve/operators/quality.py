@@ -20,8 +20,8 @@ VALIDATION_CAP = 50_000
 class Expectation:
     """The ``columns`` exist, no row satisfies ``fails_when``, and the table satisfies ``holds``.
 
-    Both conditions are Spark SQL, the second over aggregates. A row for which ``fails_when`` is null
-    passes, so null values pass unless the condition asks for them.
+    Both conditions are Spark SQL, the second over aggregates. A row for which ``fails_when`` is
+    null passes, so null values pass unless the condition asks for them.
     """
 
     name: str
@@ -49,12 +49,16 @@ def not_null(column: str) -> Expectation:
     return Expectation(f"not_null_{column}", (column,), f"{quoted(column)} IS NULL")
 
 
-def between(column: str, min_value: float | None = None, max_value: float | None = None) -> Expectation:
+def between(
+    column: str, min_value: float | None = None, max_value: float | None = None
+) -> Expectation:
     """``column`` lies within the inclusive bounds."""
     return Expectation(f"range_{column}", (column,), _outside(quoted(column), min_value, max_value))
 
 
-def length_between(column: str, min_value: int | None = None, max_value: int | None = None) -> Expectation:
+def length_between(
+    column: str, min_value: int | None = None, max_value: int | None = None
+) -> Expectation:
     """The number of characters in ``column`` lies within the inclusive bounds."""
     outside = _outside(f"length({quoted(column)})", min_value, max_value)
     return Expectation(f"length_{column}", (column,), outside)
@@ -65,7 +69,9 @@ def row_count_between(min_value: int | None = None, max_value: int | None = None
     return Expectation("table_size", holds=f"NOT ({_outside('count(*)', min_value, max_value)})")
 
 
-def greater(name: str, columns: Sequence[str], left: str, right: str, or_equal: bool = False) -> Expectation:
+def greater(
+    name: str, columns: Sequence[str], left: str, right: str, or_equal: bool = False
+) -> Expectation:
     """The SQL value ``left`` exceeds ``right`` in every row. Here a null fails."""
     comparison = f"({left}) {'>=' if or_equal else '>'} ({right})"
     return Expectation(name, tuple(columns), f"({comparison}) IS NOT TRUE")
@@ -99,7 +105,10 @@ SCORED_SUITE: Suite = (
         or_equal=True,
     ),
     implies(
-        UNFLAGGED_ERRORS, ("anomaly_score", "status_code"), "status_code >= 400", "anomaly_score > 0.3D"
+        UNFLAGGED_ERRORS,
+        ("anomaly_score", "status_code"),
+        "status_code >= 400",
+        "anomaly_score > 0.3D",
     ),
 )
 
@@ -110,7 +119,7 @@ _KINDS = {
 
 
 def suite_from_definition(definition: Mapping[str, Any]) -> Suite:
-    """Read ``expectations``: each names a constructor of this module as ``kind``, with its arguments."""
+    """Read ``expectations``: each has one of the functions above as ``kind``, and its arguments."""
     suite = []
     for entry in definition["expectations"]:
         arguments = dict(entry)
@@ -124,7 +133,7 @@ def suite_from_definition(definition: Mapping[str, Any]) -> Suite:
 def validate(
     rows: DataFrame, suite: Suite = SCORED_SUITE, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
-    """One report per group: ``row_count``, the array ``results``, ``success`` and any ``measures``."""
+    """One report per group: ``row_count``, the array ``results``, ``success`` and ``measures``."""
     present = set(rows.columns)
 
     def result(expectation: Expectation) -> Column:
@@ -170,7 +179,7 @@ def summarize(reports: DataFrame) -> DataFrame:
 
 
 def failures(rows: DataFrame, by: Sequence[str], suite: Suite = SCORED_SUITE) -> DataFrame:
-    """The number of ``failing_rows`` per ``by`` and row-level ``expectation``, where there are any."""
+    """The number of ``failing_rows`` per ``by`` and ``expectation``, where there are any."""
     broken = (
         F.when(F.expr(expectation.fails_when), expectation.name)
         for expectation in suite

@@ -46,7 +46,9 @@ def schedule(batches: DataFrame, threshold: int = RETRAIN_AFTER_ROWS) -> DataFra
     calendar = summaries.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("days"))
     openings = calendar.select(F.inline(_chain_days(F.col("days"), threshold)))
 
-    replayed = days.join(openings, "day").withColumn("after", replay("batches.row_count", "counter"))
+    replayed = days.join(openings, "day").withColumn(
+        "after", replay("batches.row_count", "counter")
+    )
     steps = F.inline(F.arrays_zip("batches", "after.trainings", "after.counter"))
     return replayed.select("version", steps.alias("batch", "trainings", "counter")).select(
         "batch.*",
@@ -57,10 +59,12 @@ def schedule(batches: DataFrame, threshold: int = RETRAIN_AFTER_ROWS) -> DataFra
 
 
 def _chain_days(days: Column, threshold: int) -> Column:
-    """The version and counter with which each day opens. A full counter makes the first one train."""
+    """The version and counter with which each day opens. A full counter makes the first train."""
 
     def state(version: Column, counter: Column) -> Column:
-        return F.struct(version.cast("bigint").alias("version"), counter.cast("bigint").alias("counter"))
+        return F.struct(
+            version.cast("bigint").alias("version"), counter.cast("bigint").alias("counter")
+        )
 
     def pass_day(states: Column, day: Column) -> Column:
         now, endings = F.element_at(states, -1), day["endings"]
@@ -76,7 +80,7 @@ def _chain_days(days: Column, threshold: int) -> Column:
 
 
 def _endings(sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per batch that could train first: the day's rows up to it, its trainings, its last counter."""
+    """Per batch that could train first: the rows up to it, and the day's trainings and counter."""
     rows = np.cumsum(sizes)
     following = np.searchsorted(rows, rows + threshold)
     trainings, counter = np.ones_like(rows), rows[-1] - rows
@@ -88,7 +92,7 @@ def _endings(sizes: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _replay(sizes: np.ndarray, counter: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """After each batch of a day that opens with ``counter``: its trainings so far and the counter."""
+    """After each batch of a day that opens with ``counter``: the trainings and the counter."""
     counters = np.empty_like(sizes)
     for batch, size in enumerate(sizes):
         counters[batch] = counter = counter_after(counter, size, threshold)

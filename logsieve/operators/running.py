@@ -1,4 +1,4 @@
-"""Running sums, running maxima and exact ranks that never sort a whole group in one task.
+"""Running sums, running maxima and exact ranks that never sort a large group in one task.
 
 A plain window sends all rows of a key to one task. Here each key is cut into consecutive blocks:
 the window runs inside a block, and what earlier blocks add is worked out from one row per block.
@@ -16,13 +16,16 @@ Measures = Mapping[str, Column | str]
 
 NO_MEASURES: Measures = MappingProxyType({})
 
+# Up to this many counted rows, one task sorts faster than blocks can be set up.
+SINGLE_TASK_ROWS = 100_000
+
 
 def running(
     rows: DataFrame,
     *,
     by: Sequence[str] = (),
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     sums: Measures = NO_MEASURES,
     maxima: Measures = NO_MEASURES,
     totals: Measures = NO_MEASURES,
@@ -30,34 +33,46 @@ def running(
 ) -> DataFrame:
     """Add running ``sums`` and ``maxima``, and whole-group ``totals``, under the given names.
 
-    ``block`` must not decrease along ``order``. With ``exclusive`` a row sees only the rows before
-    it. A sum over no rows is 0, and a maximum over no rows is null.
+    ``block`` must not decrease along ``order``; it may be None only for rows known to be few. With
+    ``exclusive`` a row sees only the rows before it. A sum over no rows is 0, a maximum null.
     """
+    if block is None:
+        return rows.withColumns(_windowed(by, order, sums, maxima, totals, exclusive))
+
     blocked = fence(rows).withColumn("_block", F.struct(*by, block.alias("_number")))
-    group = Window.partitionBy(*(F.col("_block")[name] for name in by))
-    earlier_blocks = group.orderBy("_block._number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy("_block").agg(
+    blocks = blocked.groupBy("_block").agg(
         *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
     )
-    carry = F.struct(
-        *(F.sum(name).over(earlier_blocks).alias(name) for name in sums),
-        *(F.max(name).over(earlier_blocks).alias(name) for name in maxima),
-        *(F.sum(name).over(group).alias(name) for name in totals),
-    )
+    per_block = ({name: name for name in measures} for measures in (sums, maxima, totals))
+    earlier = _windowed([f"_block.{key}" for key in by], ["_block._number"], *per_block, True)
+    carry = F.struct(*(value.alias(name) for name, value in earlier.items()))
+    joined = blocked.join(blocks.select("_block", carry.alias("_carry")), "_block")
 
-    so_far = Window.partitionBy("_block").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     before = F.col("_carry")
-    results = {name: F.zeroifnull(before[name]) for name in totals}
-    for name, value in sums.items():
-        results[name] = F.zeroifnull(before[name]) + F.zeroifnull(F.sum(value).over(so_far))
-    for name, value in maxima.items():
-        results[name] = F.greatest(before[name], F.max(value).over(so_far))
-    joined = blocked.join(carried.select("_block", carry.alias("_carry")), "_block")
+    within = _windowed(["_block"], order, sums, maxima, NO_MEASURES, exclusive)
+    results = {name: before[name] + within[name] for name in sums}
+    results |= {name: F.greatest(before[name], within[name]) for name in maxima}
+    results |= {name: before[name] for name in totals}
     return joined.withColumns(results).drop("_block", "_carry")
 
 
+def with_position(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Number each group's rows from 0 in an ``order`` that suggests no blocks of its own.
+
+    Many rows are cut into blocks by a range sort. Those are fixed at once, because sampling would
+    place their borders differently if the sort were computed again.
+    """
+    rows, block = materialize(rows), None
+    if rows.count() > SINGLE_TASK_ROWS:
+        ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        rows, block = materialize(ranges), F.col("_range")
+    numbered = running(rows, by=by, order=order, block=block, sums={name: F.lit(1)}, exclusive=True)
+    return numbered.drop("_range")
+
+
 def magnitude_block(value: Column | str) -> Column:
     """Blocks for ranking numbers of any scale: each spans about 0.4% of its magnitude."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
@@ -84,21 +99,19 @@ def exact_percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("at_or_below") * 100 >= F.col("measured") * percent, F.col(value)))
 
 
-def with_position(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Number each group's rows from 0 in an ``order`` that suggests no blocks of its own.
-
-    The partitions of a range sort serve as blocks. They are fixed at once, because sampling would
-    place their borders differently if the sort were computed again.
-    """
-    spread = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    numbered = running(
-        materialize(spread),
-        by=by,
-        order=order,
-        block=F.col("_range"),
-        sums={name: F.lit(1)},
-        exclusive=True,
+def _windowed(
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Measures,
+    maxima: Measures,
+    totals: Measures,
+    exclusive: bool,
+) -> dict[str, Column]:
+    group = Window.partitionBy(*by).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in sums.items()}
+        | {name: F.max(value).over(so_far) for name, value in maxima.items()}
+        | {name: F.zeroifnull(F.sum(value).over(whole)) for name, value in totals.items()}
     )
-    return numbered.drop("_range")

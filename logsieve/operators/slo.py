@@ -40,7 +40,9 @@ _TRIM_SALTS = 256
 
 def observations_from_verdicts(verdicts: DataFrame) -> DataFrame:
     """A healthy verdict is a success. A check that had nothing to measure observes nothing."""
-    objectives = F.map_from_arrays(F.lit([*OBJECTIVE_OF_CHECK]), F.lit([*OBJECTIVE_OF_CHECK.values()]))
+    objectives = F.map_from_arrays(
+        F.lit([*OBJECTIVE_OF_CHECK]), F.lit([*OBJECTIVE_OF_CHECK.values()])
+    )
     check = F.col("check_name")
     unmeasured = check.isin(*_DEGRADED_WITHOUT_DATA) & (F.col("severity") == DEGRADED)
     return verdicts.where(check.isin(*OBJECTIVE_OF_CHECK) & ~unmeasured).select(
@@ -129,9 +131,16 @@ def status_at_observations(observations: DataFrame, targets: DataFrame) -> DataF
 
 def status_at_ticks(ticks: Ticks, observations: DataFrame, targets: DataFrame) -> DataFrame:
     """The status at every tick of each objective that was observed within the budget's period."""
-    counted = observations.withColumns({"observed": F.lit(1), "succeeded": F.col("success").cast("int")})
+    counted = observations.withColumns(
+        {"observed": F.lit(1), "succeeded": F.col("success").cast("int")}
+    )
     tallies = [
-        Tally(F.lit(True), F.col("observed_at"), expiry("observed_at", span), horizon_counts(name, F.lit(1)))
+        Tally(
+            F.lit(True),
+            F.col("observed_at"),
+            expiry("observed_at", span),
+            horizon_counts(name, F.lit(1)),
+        )
         for name, span in HORIZONS.items()
     ]
     return with_status(ticks.measure(counted, tallies, ["slo_name"]), targets)

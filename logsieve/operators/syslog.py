@@ -1,14 +1,21 @@
 """From syslog frames to JSON payloads, and from those to text fields."""
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.execution import compute_once
-from logsieve.functions.strict_json import member, parse_object, quote_numbers
-from logsieve.schemas import LOGGED_FIELDS
+from logsieve.functions.strict_json import (
+    compact_members,
+    parse_object,
+    quote_numbers,
+    split_compact,
+)
+from logsieve.schemas import LOGGED, LOGGED_FIELDS
 
 PROGRAM = "webapp"
 
@@ -34,38 +41,43 @@ def sent_by(program: str | None = PROGRAM) -> Column:
 def with_payload(lines: DataFrame) -> DataFrame:
     """Add ``payload``: from the first brace to a brace that ends the line, or null."""
     line = F.col("line")
-    first = F.instr(line, "{")
+    header = F.octet_length(F.substring_index(line, "{", 1))
     line_break = (
         F.when(line.endswith("}"), 0).when(line.endswith("}\n"), 1).when(line.endswith("}\r\n"), 2)
     )
-    payload = F.when(first > 0, F.substr(line, first, F.length(line) - line_break - first + 1))
+    # Measured in bytes, because finding a character position means decoding the whole line.
+    size = F.octet_length(line) - header - line_break
+    payload = F.when(size > 0, F.substr(line.cast("binary"), header + 1, size).cast("string"))
     return compute_once(lines, payload=payload)
 
 
 def with_fields(payloads: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> DataFrame:
-    """Add ``is_json``, the top-level ``keys`` and each of ``fields`` as the text it was written in.
+    """Add ``is_json`` and each of the top-level ``fields`` as the text it was written in.
 
-    Everything but ``is_json`` is null unless the payload is exactly one strict JSON object.
+    The fields are null unless the payload is exactly one strict JSON object.
     """
-    payload = F.col("payload")
+    payload, pieces, spelled, plain = map(F.col, ("payload", "_pieces", "_spelled", "_plain"))
+    is_nested = {name: spelled[name].substr(1, 1).isin("{", "[") for name in fields}
     # Quoting keeps a number's spelling but would show in a nested value, so those are read again.
-    has_nested_value = payload.rlike(r":\s*+[{\[]")
-    parsed = compute_once(
-        payloads,
-        _spelled=parse_object(quote_numbers(payload)),
-        _nested=F.when(has_nested_value, parse_object(payload)),
-    )
-    spelled, nested = F.col("_spelled"), F.col("_nested")
-
-    def text(name: str) -> Column:
-        plain = member(nested, name)
-        return F.when(plain.rlike(r"\A[{\[]"), plain).otherwise(member(spelled, name))
-
-    columns = {"is_json": spelled.isNotNull(), "keys": F.map_keys(spelled)}
-    columns |= {name: text(name) for name in fields}
-    return compute_once(parsed, **columns).drop("_spelled", "_nested")
+    readings = {
+        "_pieces": split_compact(payload, LOGGED),
+        "_spelled": F.when(pieces.isNull(), parse_object(payload, fields, quote_numbers)),
+        "_plain": F.when(reduce(operator.or_, is_nested.values()), parse_object(payload, fields)),
+    }
+    for name, reading in readings.items():
+        payloads = compute_once(payloads, **{name: reading})
+
+    compact = compact_members(pieces, LOGGED)
+    columns = {"is_json": pieces.isNotNull() | spelled.isNotNull()}
+    for name in fields:
+        parsed = F.when(is_nested[name], plain[name]).otherwise(spelled[name])
+        columns[name] = F.coalesce(compact[name], parsed) if name in compact else parsed
+    return compute_once(payloads, **columns).drop(*readings)
 
 
 def missing_keys(required: Sequence[str] = REQUIRED_KEYS) -> Column:
-    """The ``required`` keys that a parsed payload lacks, joined by commas."""
-    return F.array_join(F.array_except(F.lit(list(required)), "keys"), ",")
+    """Those of the parsed fields ``required`` that have no key at all, joined by commas."""
+    # Only a null can stand for a missing key, so few payloads are parsed a second time.
+    any_null = reduce(operator.or_, (F.col(name).isNull() for name in required))
+    absent = F.array_except(F.lit(list(required)), F.json_object_keys("payload"))
+    return F.when(any_null, F.array_join(absent, ",")).otherwise("")

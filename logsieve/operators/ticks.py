@@ -5,20 +5,22 @@ Instead a fact is added at the first tick that covers it and subtracted at the f
 does. These changes are summed per tick before any shuffle, and running sums give the readings.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.execution import join_side
 from logsieve.functions.clock import DAY, MINUTE, from_micros, micros, window_number
-from logsieve.operators.running import running
+from logsieve.operators.running import SINGLE_TASK_ROWS, running
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Measures over the facts that satisfy ``where``, each counting from ``since`` on.
+    """Measures over the facts that satisfy ``where`` and have a ``since`` to count from.
 
     ``sums`` add up the facts with ``since <= as_of < until``, where a null ``until`` never comes.
     ``arrivals`` do the same, but see each fact only at the first tick from ``since`` on. ``maxima``
@@ -34,7 +36,7 @@ class Tally:
 
 
 class Ticks:
-    """Distinct moments ``as_of``. ``first`` and ``last`` are epoch microseconds, or None if empty."""
+    """Distinct moments ``as_of``. ``first`` and ``last`` are epoch microseconds, if any."""
 
     def __init__(self, ticks: DataFrame) -> None:
         self.frame = ticks.select("as_of")
@@ -58,7 +60,7 @@ class Ticks:
         spans = running(
             self.frame,
             order=["as_of"],
-            block=window_number("as_of", DAY),
+            block=self._blocks(),
             maxima={"_previous": "as_of"},
             exclusive=True,
         )
@@ -81,27 +83,32 @@ class Ticks:
     def measure(
         self, facts: DataFrame, tallies: Sequence[Tally], by: Sequence[str] = ()
     ) -> DataFrame:
-        """One row per tick and non-null key ``by``, with every measure, also where no fact counts."""
+        """One row per tick and non-null key ``by``, with every measure, even without facts."""
         edges = [edge for number, tally in enumerate(tallies) for edge in _edges(number, tally)]
-        changes = self.assign(facts.select("*", F.inline(F.array(*edges))), "_at")
+        relevant = facts.where(reduce(operator.or_, (tally.where for tally in tallies)))
+        changes = self.assign(relevant.select("*", F.inline(F.array(*edges))), "_at")
+        changes = changes.unionByName(self._for_each(facts, by), allowMissingColumns=True)
         steps = changes.groupBy(*by, "as_of").agg(
             *(step for number, tally in enumerate(tallies) for step in _steps(number, tally))
         )
-        readings = self._for_each(facts, by).join(steps, [*by, "as_of"], "left")
-
         sums = {name: name for tally in tallies for name in tally.sums}
         maxima = {name: name for tally in tallies for name in tally.maxima}
-        if sums or maxima:
-            day = window_number("as_of", DAY)
-            readings = running(readings, by=by, order=["as_of"], block=day, sums=sums, maxima=maxima)
-        arrivals = {name: F.zeroifnull(name) for tally in tallies for name in tally.arrivals}
-        return readings.withColumns(arrivals)
+        if not (sums or maxima):
+            return steps
+        return running(
+            steps, by=by, order=["as_of"], block=self._blocks(), sums=sums, maxima=maxima
+        )
+
+    def _blocks(self) -> Column | None:
+        return window_number("as_of", DAY) if self.count > SINGLE_TASK_ROWS else None
 
     def _for_each(self, facts: DataFrame, by: Sequence[str]) -> DataFrame:
         """The rows of the result: each key is given the calendar's days, and each day its ticks."""
         if not by:
             return self.frame
-        days = F.sequence(*(window_number(from_micros(end), DAY) for end in (self.first, self.last)))
+        days = F.sequence(
+            *(window_number(from_micros(end), DAY) for end in (self.first, self.last))
+        )
         calendar = facts.select(*by).distinct().withColumn("_day", F.explode(days))
         ticks = self.frame.withColumn("_day", window_number("as_of", DAY))
         return calendar.join(join_side(ticks, self.count), "_day").drop("_day")
@@ -134,7 +141,7 @@ def _steps(number: int, tally: Tally) -> list[Column]:
             for name, value in tally.sums.items()
         ),
         *(
-            F.sum(F.when(in_time, value.cast("bigint"))).alias(name)
+            F.zeroifnull(F.sum(F.when(in_time, value.cast("bigint")))).alias(name)
             for name, value in tally.arrivals.items()
         ),
         *(F.max(F.when(enters, value)).alias(name) for name, value in tally.maxima.items()),

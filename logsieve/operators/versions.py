@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.execution import compute_once
-from logsieve.functions.strict_json import integer_member, parse_typed_object, string_member
+from logsieve.functions.strict_json import mark_strings, marked_integer, marked_string, parse_object
 
 MANIFEST = "manifest.json"
 
@@ -23,13 +23,14 @@ def manifests(objects: DataFrame) -> DataFrame:
     """One row per version whose manifest ``body`` is intact, with the manifest's values."""
     expected = F.concat(F.lit("v"), "model_version", F.lit(f"/{MANIFEST}"))
     found = with_version(objects).where(F.col("object_path") == expected)
-    parsed = compute_once(found, members=parse_typed_object(F.col("body")))
+    keys = ("anomaly_mode", "rows_since_retrain", "batch_training_rows")
+    parsed = compute_once(found, members=parse_object(F.col("body"), keys, mark_strings))
     members = F.col("members")
     return parsed.where(members.isNotNull()).select(
         "model_version",
-        string_member(members, "anomaly_mode").alias("anomaly_mode"),
-        F.zeroifnull(integer_member(members, "rows_since_retrain")).alias("rows_since_retrain"),
-        integer_member(members, "batch_training_rows").alias("batch_training_rows"),
+        marked_string(members["anomaly_mode"]).alias("anomaly_mode"),
+        F.zeroifnull(marked_integer(members["rows_since_retrain"])).alias("rows_since_retrain"),
+        marked_integer(members["batch_training_rows"]).alias("batch_training_rows"),
     )
 
 
@@ -59,7 +60,9 @@ def tenures(objects: DataFrame) -> DataFrame:
     """
     births = with_version(objects).groupBy("model_version").agg(F.min("modified_at").alias("born"))
     in_order = Window.orderBy("born", "model_version")
-    highest_before = F.max("model_version").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    highest_before = F.max("model_version").over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
     overtaken = F.when(highest_before.isNotNull(), F.least("model_version", highest_before))
     holders = births.withColumn("overtaken", overtaken).select(
         "born",

@@ -13,8 +13,8 @@ from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.geo import index_ranges
 from logsieve.operators.syslog import PROGRAM, sent_by
 from logsieve.plans.quarantine import write_quarantine
-from logsieve.schemas import GEO_RANGE, LINE
-from logsieve.sources.inputs import read_parquet
+from logsieve.schemas import GEO_RANGE
+from logsieve.sources.inputs import read_lines, read_parquet
 from logsieve.sources.store import Store, in_load
 
 
@@ -31,15 +31,14 @@ def ingest(
     """Validate, deduplicate, enrich and store the lines of ``program``.
 
     Every such line ends up either in the raw table or among the dead letters. A run replaces what
-    an earlier run with the same ``load`` wrote; by default that is a run on the same ``lines_path``.
+    an earlier run with the same ``load`` wrote; by default that is a run on the same
+    ``lines_path``.
     """
     load = load or _load_of(lines_path)
-    lines = read_parquet(spark, lines_path, LINE).where(sent_by(program))
+    lines = read_lines(spark, lines_path).where(sent_by(program))
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
-    with (
-        cached(intake.screen_lines(lines, contract, program)) as screened,
-        cached(intake.settle_lines(screened)) as settled,
-    ):
+    with cached(intake.screen_lines(lines, contract, program)) as screened:
+        settled = intake.settle_lines(screened)
         events = in_load(intake.stored_events(settled, geo_index), load)
         write_events = partial(store.raw_by_load.replace, events)
         in_parallel(spark, write_events, *reject_writers(settled, store, load))
@@ -55,7 +54,7 @@ def ingest_leniently(
     load: str | None = None,
 ) -> None:
     """Like :func:`ingest`, but store whatever parses and fits a lane, and keep no rejects."""
-    lines = read_parquet(spark, lines_path, LINE).where(sent_by(program))
+    lines = read_lines(spark, lines_path).where(sent_by(program))
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
     passing = intake.screen_lines_leniently(lines, program).where(F.col("outcome").isNull())
     with cached(passing.drop("payload")) as screened:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import in_parallel
-from logsieve.functions.clock import from_micros
+from logsieve.functions.clock import from_micros, utc_date
 from logsieve.operators import health
 from logsieve.operators.drift import is_raw_parquet
 from logsieve.operators.model_health import decay_at_ticks
@@ -17,7 +17,7 @@ from logsieve.operators.precision import precision_at_ticks
 from logsieve.operators.ticks import Ticks
 from logsieve.sources.filesystem import FileSystem
 from logsieve.sources.listing import list_datasets, list_files, read_footer
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 
 WATCHED_DATASETS = ("raw", "scored", "quarantine", "reports")
 
@@ -55,7 +55,8 @@ def run_monitor(
     successor relies on, and the successor writes over its part of the report.
     """
     spark = ticks.frame.sparkSession
-    files, state = FileSystem(spark, store.location("monitor")), f"{store.location('monitor')}/state.json"
+    state = f"{store.location('monitor')}/state.json"
+    files = FileSystem(spark, state)
     done = json.loads(files.read_text(state))["last_tick_micros"] if files.exists(state) else None
     due = ticks.after(done)
     if not due.count:
@@ -70,7 +71,7 @@ def run_monitor(
     )
     in_parallel(
         spark,
-        partial(store.health_report.replace, in_load(report, f"after-{done or 'start'}")),
+        partial(_extend_report, report, store, done),
         partial(remember_files, evidence.objects.where(F.col("dataset") == "raw"), store, due.last),
     )
     files.write_json(state, {"last_tick_micros": due.last})
@@ -79,8 +80,9 @@ def run_monitor(
 def remember_files(objects: DataFrame, store: Store, tick_micros: int) -> None:
     """Add the objects that exist at a tick to the set of seen files, unless they are in it."""
     tick = from_micros(tick_micros)
-    present = objects.where(F.col("modified_at") <= tick).withColumn("first_seen_at", tick)
-    store.seen_files.append_missing(present, ["object_path"])
+    seen = _seen_by(objects.sparkSession, store, tick_micros)
+    unseen = objects.where(F.col("modified_at") <= tick).join(seen, "object_path", "left_anti")
+    store.seen_files.append(unseen.withColumn("first_seen_at", tick))
 
 
 def as_verdicts(readings: DataFrame, check_name: str, measured: str) -> DataFrame:
@@ -95,10 +97,22 @@ def precision_verdicts(ticks: Ticks, scored: DataFrame, reviews: DataFrame) -> D
     return as_verdicts(readings, "anomaly_precision", "precision_ratio")
 
 
+def _extend_report(verdicts: DataFrame, store: Store, done: int | None) -> None:
+    """Rewriting the current day keeps it in one file, and drops the rows of unfinished runs."""
+    last_tick = from_micros(done)
+    standing = (F.col("date") == utc_date(last_tick)) & (F.col("as_of") <= last_tick)
+    earlier = store.health_report.read(verdicts.sparkSession).where(standing)
+    store.health_report.replace(earlier.select(*verdicts.columns).union(verdicts))
+
+
+def _seen_by(spark: SparkSession, store: Store, tick_micros: int | None) -> DataFrame:
+    """Entries dated after the tick are ignored: they may stem from a run that never finished."""
+    return store.seen_files.read(spark).where(F.col("first_seen_at") <= from_micros(tick_micros))
+
+
 def _with_novelty(objects: DataFrame, store: Store, done: int | None) -> DataFrame:
-    """Add ``is_new``, by name and not by time: a file can become visible long after it was written."""
-    seen = store.seen_files.read(objects.sparkSession)
-    seen = seen.where(F.col("first_seen_at") <= from_micros(done))
+    """Add ``is_new``, by name and not by time: a file can show up long after it was written."""
+    seen = _seen_by(objects.sparkSession, store, done).dropDuplicates(["object_path"])
     marked = objects.join(seen, "object_path", "left")
     marked = marked.withColumn("is_new", F.col("first_seen_at").isNull())
     if "footer" in objects.columns:

@@ -21,13 +21,13 @@ def targets_table(spark: SparkSession, targets: Mapping[str, float]) -> DataFram
 def track_objectives(ticks: Ticks, verdicts: DataFrame, targets: DataFrame, store: Store) -> None:
     """Add the verdicts to the saved history, and store each objective's status at ``ticks``.
 
-    Verdicts that the history already holds are not added again. Only the days that a budget at these
-    ticks can look back on are read.
+    Verdicts that the history already holds are not added again. Only the days that a budget at
+    these ticks can look back on are read.
     """
     spark = verdicts.sparkSession
     earliest = shift(from_micros(ticks.first), -max(slo.HORIZONS.values()))
     relevant = F.col("date") >= utc_date(earliest)
     observations = slo.observations_from_verdicts(verdicts)
-    store.slo_history.append_missing(observations, ["slo_name", "observed_at"])
+    store.slo_history.upsert(observations, ["slo_name", "observed_at"])
     status = slo.status_at_ticks(ticks, store.slo_history.read(spark).where(relevant), targets)
-    store.slo_status.append_missing(status, ["slo_name", "as_of"])
+    store.slo_status.upsert(status, ["slo_name", "as_of"])

@@ -60,8 +60,9 @@ def write_quarantine(rejects: DataFrame, store: Store, load: str) -> None:
 def replay_quarantine(spark: SparkSession, store: Store, contract: Contract) -> None:
     """Check the quarantine against a revised contract and release the records that now pass.
 
-    Records are added to the accepted table before they leave the quarantine, so a failure in between
-    loses none and the next replay finishes the move. Only folders with a change are rewritten.
+    Records are added to the accepted table before they leave the quarantine, so a failure in
+    between loses none and the next replay finishes the move. Only folders with a change are
+    rewritten.
     """
     table = store.quarantine
     held = table.read(spark).withColumnRenamed("rejection_reason", "stored_reason")

@@ -41,15 +41,16 @@ def backfill(
     record_start(one_run(spark, _BACKFILL_BATCH), store, _BACKFILL)
     featured = featurize(read_raw_events(spark.read, raw_path))
     scored = bundle.score(featured) if bundle else with_heuristic_score(featured)
-    with cached(as_batch(scored, store, _BACKFILL_BATCH)) as batch:
-        in_parallel(
-            spark,
-            partial(store.scored.overwrite, batch),
-            partial(store.alerts.overwrite, select_alerts(batch)),
-            partial(store.reports.overwrite, validate_batches(batch, suite)),
-            partial(record_audit, batch, store, _BACKFILL),
-        )
-        record_completion(batch, store, _BACKFILL)
+    store.scored.overwrite(as_batch(scored, store, _BACKFILL_BATCH))
+    # The rest needs few rows or few columns, so reading them back is cheaper than a cache.
+    written = store.scored.read(spark)
+    in_parallel(
+        spark,
+        partial(store.alerts.overwrite, select_alerts(written)),
+        partial(store.reports.overwrite, validate_batches(written, suite)),
+        partial(record_audit, written, store, _BACKFILL),
+    )
+    record_completion(written, store, _BACKFILL)
 
 
 def ingest_and_score(
@@ -73,15 +74,16 @@ def as_batch(scored: DataFrame, store: Store, batch_id: int) -> DataFrame:
 
 
 def publish_batch(batch: DataFrame, store: Store, load: str, suite: Suite = SCORED_SUITE) -> None:
-    """Add a cached batch and all that follows from it to the store; failed expectations stop nothing."""
-    in_parallel(
-        batch.sparkSession,
-        partial(store.scored.replace, batch),
-        partial(merge_alerts, batch, store),
-        partial(write_reports, batch, store, suite),
-        partial(record_audit, batch, store, load),
-    )
-    record_completion(batch, store, load)
+    """Add one batch and all that follows from it to the store. Failed expectations stop nothing."""
+    with cached(batch):
+        in_parallel(
+            batch.sparkSession,
+            partial(store.scored.replace, batch),
+            partial(merge_alerts, batch, store),
+            partial(write_reports, batch, store, suite),
+            partial(record_audit, batch, store, load),
+        )
+        record_completion(batch, store, load)
 
 
 def write_batches(scored: DataFrame, store: Store) -> None:
@@ -90,7 +92,7 @@ def write_batches(scored: DataFrame, store: Store) -> None:
 
 
 def merge_alerts(scored: DataFrame, store: Store) -> None:
-    """Insert or update the alerts among ``scored``. A lower later score leaves an alert standing."""
+    """Insert or update the alerts among ``scored``. A lower later score withdraws none."""
     store.alerts.upsert(select_alerts(scored), ["event_id"], alert_precedence())
 
 

@@ -29,7 +29,8 @@ endpoints AS (FROM known WHERE feature = 'endpoint'),
 methods AS (FROM known WHERE feature = 'http_method'),
 indexed AS (
     SELECT events.*,
-        (SELECT count(*) FROM endpoints) AS n_endpoints, (SELECT count(*) FROM methods) AS n_methods,
+        (SELECT count(*) FROM endpoints) AS n_endpoints,
+        (SELECT count(*) FROM methods) AS n_methods,
         endpoints.category_index AS known_endpoint, methods.category_index AS known_method
     FROM ({NORMALIZED_EVENTS}) events
     LEFT JOIN endpoints ON endpoints.category = endpoint
@@ -37,7 +38,8 @@ indexed AS (
 )
 SELECT event_id, coalesce(known_endpoint, n_endpoints)::int AS endpoint_index,
     coalesce(known_method, n_methods)::int AS method_index,
-    [hour_of_day, day_of_week, is_weekend, req_per_minute_per_ip, error_rate_5min, avg_latency_15min]
+    [hour_of_day, day_of_week, is_weekend]
+    || [req_per_minute_per_ip, error_rate_5min, avg_latency_15min]
     || list_transform(range(n_endpoints + 1), lambda i: (i = endpoint_index)::double)
     || list_transform(range(n_methods + 1), lambda i: (i = method_index)::double) AS features
 FROM indexed JOIN ({WINDOW_FEATURES}) USING (event_id)"""

@@ -9,12 +9,16 @@ from logsieve.operators import intake, syslog
 from logsieve.operators.dedup import EVENT_KEY
 from logsieve.plans import ingest, scoring
 from logsieve.schemas import LOGGED_FIELDS
-from logsieve.sources.inputs import input_path, read_input
+from logsieve.sources.inputs import input_path, read_input, read_lines
 from logsieve.sources.store import Store
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines(spark, input_path(data_dir, "syslog_lines"))
+
+
 def _own_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "syslog_lines").where(syslog.sent_by())
+    return _lines(spark, data_dir).where(syslog.sent_by())
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,8 @@ def _stored_events(spark: SparkSession, store: Store, *stamps: str) -> DataFrame
 
 def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web application's lines, each with the JSON payload in its frame or null."""
-    return syslog.with_payload(_own_lines(spark, data_dir)).select("line_id", "payload")
+    own = read_input(spark, data_dir, "syslog_lines").where(syslog.sent_by())
+    return syslog.with_payload(own).select("line_id", "payload")
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,9 @@ def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mandatory keys that each well-formed payload lacks."""
     missing = syslog.missing_keys()
     objects = _parsed(spark, data_dir).where("is_json")
-    return objects.select("line_id", (missing == "").alias("has_keys"), missing.alias("missing_keys"))
+    return objects.select(
+        "line_id", (missing == "").alias("has_keys"), missing.alias("missing_keys")
+    )
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,7 @@ def write_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the lines received, those stored and those lost at each stage."""
-    screened = intake.screen_lines(read_input(spark, data_dir, "syslog_lines"))
+    screened = intake.screen_lines(_lines(spark, data_dir))
     decisive = materialize(screened.select("line_id", "received_at", *EVENT_KEY, "lane", "outcome"))
     return intake.hourly_funnel(intake.settle_lines(decisive))
 

@@ -1,7 +1,13 @@
 """The queries of :mod:`logsieve.queries.lines`, stated plainly in DuckDB SQL."""
 
 from logsieve.queries.records_sql import FIELDS, PROCESSED_AT, checked, deduplicated, located, typed
-from logsieve.queries.terms_sql import JSON_STRING, hour_folder, is_strict_object, last_member, window
+from logsieve.queries.terms_sql import (
+    JSON_STRING,
+    hour_folder,
+    is_strict_object,
+    last_member,
+    window,
+)
 from logsieve.queries.traffic_sql import scored_by_rule, timed
 from logsieve.schemas import LOGGED_FIELDS
 

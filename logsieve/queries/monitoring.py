@@ -135,7 +135,8 @@ def merge_seen_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor up to the middle of the ticks, resume it, and return the health report."""
-    store, ticks, evidence = Store.scratch(spark), _ticks(spark, data_dir), _evidence(spark, data_dir)
+    store, ticks = Store.scratch(spark), _ticks(spark, data_dir)
+    evidence = _evidence(spark, data_dir)
     middle = from_micros((ticks.first + ticks.last) // 2 if ticks.count else None)
     monitor.run_monitor(Ticks(ticks.frame.where(F.col("as_of") <= middle)), evidence, store)
     monitor.run_monitor(ticks, evidence, store)
@@ -171,7 +172,12 @@ def slo_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def slo_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each objective's seven-day error budget whenever it was observed."""
     return _observed_status(spark, data_dir).select(
-        "slo_name", "observed_at", "observations", "successes", "budget_remaining", "budget_consumed"
+        "slo_name",
+        "observed_at",
+        "observations",
+        "successes",
+        "budget_remaining",
+        "budget_consumed",
     )
 
 

@@ -81,7 +81,8 @@ SELECT object_path, modified_at, {_listed("gained")} AS added, {_listed("lost")}
     {_listed("list_transform(changed, lambda c: c.name)")} AS retyped,
     len(gained) + len(lost) > 0 AS drifts
 FROM (
-    SELECT *, {_BASELINE} AS baseline, coalesce(list_transform(footer, lambda c: c.name), []) AS names,
+    SELECT *, {_BASELINE} AS baseline,
+        coalesce(list_transform(footer, lambda c: c.name), []) AS names,
         list_filter(names, lambda n: NOT list_contains(map_keys(baseline), n)) AS gained,
         list_filter(map_keys(baseline), lambda n: NOT list_contains(names, n)) AS lost,
         list_filter(
@@ -169,7 +170,8 @@ shares AS (
 SELECT as_of, latest_version, previous_version, distance,
     CASE WHEN distance IS NULL THEN 'degraded' WHEN distance > 0.15 THEN 'critical'
         ELSE 'healthy' END AS severity
-FROM newest LEFT JOIN (SELECT as_of, {DISTANCE} AS distance FROM shares GROUP BY ALL) USING (as_of)"""
+FROM newest
+LEFT JOIN (SELECT as_of, {DISTANCE} AS distance FROM shares GROUP BY ALL) USING (as_of)"""
 
 REVIEWED_PRECISION = """
 WITH decided AS (
@@ -235,7 +237,8 @@ SELECT * EXCLUDE (budget_consumed) FROM ({slo_status(_TICKS_AND_OBJECTIVES, _OWN
 
 NEWEST_OBSERVATIONS = """
 SELECT slo_name,
-    row_number() OVER (PARTITION BY slo_name ORDER BY observed_at DESC, success)::int AS recency_rank,
+    row_number() OVER (PARTITION BY slo_name ORDER BY observed_at DESC, success)::int
+        AS recency_rank,
     observed_at, success
 FROM slo_observations QUALIFY recency_rank <= 1000"""
 

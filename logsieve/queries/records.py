@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.execution import materialize
 from logsieve.functions.clock import short_hour_folder
 from logsieve.operators import contract, dedup, events, geo, identity
 from logsieve.operators.traffic import country_totals
@@ -118,5 +119,7 @@ def route_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, deduplicated traffic by country and private-network flag."""
     valid = contract.with_violations(_records(spark, data_dir)).where(~contract.is_rejected())
-    clean = dedup.without_duplicates(events.with_numbers(valid), "record_id")
+    needed = ("record_id", "received_at", *dedup.EVENT_KEY, "ip", "status_code", "response_time_ms")
+    typed = materialize(events.with_numbers(valid.select(*needed)))
+    clean = dedup.without_duplicates(typed, "record_id")
     return country_totals(_located(clean, data_dir))

@@ -58,7 +58,10 @@ def deduplicated(rows: str, id_column: str) -> str:
 
 def located(rows: str) -> str:
     """``rows`` with ``country`` and ``is_vpn``."""
-    octets = (f"try_cast(split_part(ip, '.', {n + 1}) AS int) * {256 ** (3 - n)}::bigint" for n in range(4))
+    octets = (
+        f"try_cast(split_part(ip, '.', {n + 1}) AS int) * {256 ** (3 - n)}::bigint"
+        for n in range(4)
+    )
     return f"""
     SELECT *, (
         SELECT arg_max_null(g.country, ip_start) FROM geo_ranges g

@@ -77,7 +77,13 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's quality in a few numbers."""
     reports = quality.validate(_to_validate(spark, data_dir), by=["batch_id"])
     return quality.summarize(reports).select(
-        "batch_id", "row_count", "evaluated", "failed", "failed_share", "unflagged_errors", "success"
+        "batch_id",
+        "row_count",
+        "evaluated",
+        "failed",
+        "failed_share",
+        "unflagged_errors",
+        "success",
     )
 
 

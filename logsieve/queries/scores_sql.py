@@ -100,7 +100,8 @@ SELECT expectation, row_count, (SELECT count(*) FROM scored_events) - row_count
 FROM ({_suite_results(_FIRST_ROWS)})"""
 
 BATCH_QUALITY = f"""
-SELECT batch_id, row_count, count(*)::int AS evaluated, count(*) FILTER (NOT success)::int AS failed,
+SELECT batch_id, row_count, count(*)::int AS evaluated,
+    count(*) FILTER (NOT success)::int AS failed,
     failed / evaluated AS failed_share,
     max(failing_rows) FILTER (expectation = 'error_implies_anomaly') AS unflagged_errors,
     bool_and(success) AS success
@@ -130,7 +131,8 @@ SELECT model_version, files, size_bytes,
     manifest.has_manifest IS NOT NULL AS has_manifest, anomaly_mode, rows_since_retrain,
     model_version IS NOT DISTINCT FROM max(manifest.model_version) OVER () AS is_current
 FROM (
-    SELECT {FOLDER_VERSION} AS model_version, count(*) AS files, sum(size_bytes)::bigint AS size_bytes
+    SELECT {FOLDER_VERSION} AS model_version, count(*) AS files,
+        sum(size_bytes)::bigint AS size_bytes
     FROM model_objects WHERE model_version IS NOT NULL GROUP BY ALL
 )
 LEFT JOIN ({_MANIFESTS}) manifest USING (model_version)"""

@@ -114,7 +114,9 @@ WITH RECURSIVE visits AS (FROM raw_events WHERE {is_ipv4("ip")}),
 sessions AS (
     SELECT DISTINCT ip, session_id FROM visits WHERE session_id NOT IN ('', 'anonymous-session')
 ),
-links AS (SELECT one.ip AS source, other.ip FROM sessions one JOIN sessions other USING (session_id)),
+links AS (
+    SELECT one.ip AS source, other.ip FROM sessions one JOIN sessions other USING (session_id)
+),
 reached(ip, other) AS (
     SELECT DISTINCT ip, ip FROM visits
     UNION

@@ -1,4 +1,4 @@
-"""Environments: where the data lies and how the jobs behave in development, staging and production."""
+"""Environments such as development and production: where data lies and how the jobs behave."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,11 +7,13 @@ from pathlib import Path
 
 from logsieve.functions.scores import FOREST_MODE
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
+from logsieve.operators.drift import Baseline, baseline_of
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.operators.quality import SCORED_SUITE, Suite, suite_from_definition
 from logsieve.operators.retraining import RETRAIN_AFTER_ROWS
 from logsieve.operators.slo import DEFAULT_TARGETS
 from logsieve.operators.syslog import PROGRAM
+from logsieve.schemas import RAW_EVENT
 from logsieve.sources.definitions import read_definition
 from logsieve.sources.store import Store
 
@@ -31,6 +33,7 @@ class Environment:
     monitor_interval: timedelta = timedelta(minutes=1)
     contract: Contract = EVENT_CONTRACT
     suite: Suite = SCORED_SUITE
+    baseline: Baseline = field(default_factory=lambda: baseline_of(RAW_EVENT))
     slo_targets: Mapping[str, float] = field(default_factory=DEFAULT_TARGETS.copy)
     spark: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,6 +53,7 @@ class Environment:
             "monitor_interval": lambda terms: timedelta(**terms),
             "contract": lambda file_name: Contract.from_definition(beside(file_name)),
             "suite": lambda file_name: suite_from_definition(beside(file_name)),
+            "baseline": beside,
         }
         values = {
             key: readers[key](value) if key in readers else value

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logsieve import schemas
+from logsieve.execution import spread
 
 _NAMED_VALUES = "array<struct<name:string,value:string>>"
 _LISTED_OBJECT = {"object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
@@ -45,6 +46,11 @@ def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> Data
     return spark.read.schema(schemas.ddl(schema)).parquet(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read log lines. They compress so well that few splits can hold much parsing work."""
+    return spread(read_parquet(spark, path, schemas.LINE), "line_id")
+
+
 def read_raw_events(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read raw events from any writer, at any depth below ``path``, as a table or as a stream.
 
@@ -53,7 +59,9 @@ def read_raw_events(reader: DataFrameReader | DataStreamReader, path: str) -> Da
     events = reader.schema(schemas.ddl(schemas.RAW_EVENT)).parquet(path, recursiveFileLookup=True)
     return events.withColumns(
         {
-            "event_id": F.coalesce("event_id", F.xxhash64("_metadata.file_path", "_metadata.row_index")),
+            "event_id": F.coalesce(
+                "event_id", F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            ),
             "landed_at": F.coalesce("landed_at", "_metadata.file_modification_time"),
         }
     )

@@ -35,7 +35,9 @@ def list_files(spark: SparkSession, dataset: str, root: str) -> DataFrame:
     files = FileSystem(spark, root)
     if not files.exists(root):
         return empty_frame(spark, LISTING)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, ignoreMissingFiles=True
+    )
     relative = F.substr("path", F.lit(len(files.qualify(root).rstrip("/")) + 2))
     return reader.load(root).select(
         F.lit(dataset).alias("dataset"),

@@ -205,8 +205,7 @@ class Store:
     @property
     def health_report(self) -> Table:
         """The verdict of every health check at every tick."""
-        schema = _VERDICT | {"measured": "double"} | _LOAD
-        return self._daily("health_report", schema, "as_of", "load")
+        return self._daily("health_report", _VERDICT | {"measured": "double"}, "as_of")
 
     @property
     def notifications(self) -> Table:

@@ -95,7 +95,9 @@ class Table:
         writer = self._clustered(kept.union(blank)).write.partitionBy(*self.partitions)
         self._overwriting(writer, "dynamic").text(self.path)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], precedence: Sequence[Column] = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], precedence: Sequence[Column] = ()
+    ) -> None:
         """Keep one row per key: the greatest by ``precedence``, and in a tie the incoming one.
 
         The table must have one partition column that follows from the key and has few values, such

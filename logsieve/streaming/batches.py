@@ -38,10 +38,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` for every batch. After a failure it is called again with the same batch."""
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
+    return _start(
+        stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval
+    )
 
 
-def start_appending(stream: DataFrame, path: str, checkpoint: str, interval: Interval) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, path: str, checkpoint: str, interval: Interval
+) -> StreamingQuery:
     """Append every row of ``stream`` to a Parquet table exactly once."""
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
 
@@ -55,9 +59,9 @@ def load_name(batch_id: int) -> str:
 class CarriedTable:
     """A table in a checkpoint folder that every batch reads and must then write anew.
 
-    Spark's own keyed state hands all of a key's rows to one task. This state is joined instead, so a
-    hot key can be split. Batches alternate between two folders: the one that a replay reads is still
-    intact, and rows that a batch does not pass on are gone two batches later.
+    Spark's own keyed state hands all of a key's rows to one task. This state is joined instead, so
+    a hot key can be split. Batches alternate between two folders: the one that a replay reads is
+    still intact, and rows that a batch does not pass on are gone two batches later.
     """
 
     path: str

@@ -19,7 +19,13 @@ from logsieve.operators.dedup import EVENT_KEY, KEY_TTL, mark_duplicates
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.schemas import RECORD
 from logsieve.sources.store import Store, in_load
-from logsieve.streaming.batches import CarriedTable, Interval, follow_parquet, load_name, start_batches
+from logsieve.streaming.batches import (
+    CarriedTable,
+    Interval,
+    follow_parquet,
+    load_name,
+    start_batches,
+)
 
 
 @dataclass(frozen=True)
@@ -75,4 +81,6 @@ def start_deduplication(
                 partial(keys.remember, kept, "record_id", batch_id),
             )
 
-    return start_batches(follow_parquet(spark, records_path, RECORD), deduplicate, checkpoint, interval)
+    return start_batches(
+        follow_parquet(spark, records_path, RECORD), deduplicate, checkpoint, interval
+    )

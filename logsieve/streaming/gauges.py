@@ -16,9 +16,20 @@ from logsieve.operators.contract import (
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.schemas import OBSERVATION, RECORD
 from logsieve.sources.store import Store, in_load
-from logsieve.streaming.batches import CarriedTable, Interval, follow_parquet, load_name, start_batches
+from logsieve.streaming.batches import (
+    CarriedTable,
+    Interval,
+    follow_parquet,
+    load_name,
+    start_batches,
+)
 
-_COUNTS = {"slo_name": "string", "observed_at": "timestamp", "observed": "bigint", "succeeded": "bigint"}
+_COUNTS = {
+    "slo_name": "string",
+    "observed_at": "timestamp",
+    "observed": "bigint",
+    "succeeded": "bigint",
+}
 
 
 def start_violation_counters(
@@ -31,8 +42,8 @@ def start_violation_counters(
 ) -> StreamingQuery:
     """Count the violations of arriving text records by hour, field and reason.
 
-    There is no watermark, so no record is too late; the state grows by a few counters an hour. Whole
-    counts are written rather than increments, which makes a replay harmless.
+    There is no watermark, so no record is too late; the state grows by a few counters an hour.
+    Whole counts are written rather than increments, which makes a replay harmless.
     """
     schema = dict.fromkeys(contract.fields, "string") | RECORD
     checked = with_violations(follow_parquet(spark, records_path, schema), contract)
@@ -54,8 +65,8 @@ def start_slo_gauges(
 ) -> StreamingQuery:
     """Keep each objective's status current as of the newest observation, whatever their order.
 
-    A week of observations is not read again for every batch. Hourly totals are carried along, and the
-    stored history is consulted only for the hours in which the periods begin.
+    A week of observations is not read again for every batch. Hourly totals are carried along, and
+    the stored history is consulted only for the hours in which the periods begin.
     """
     checkpoint = store.checkpoint("slo_gauges")
     carried = CarriedTable(f"{checkpoint}/hourly_totals", _COUNTS)
@@ -87,7 +98,7 @@ def _by_hour(counts: DataFrame) -> DataFrame:
 
 
 def _horizon_totals(hours: DataFrame, history: DataFrame, as_of: int | None) -> DataFrame:
-    """The counts of every horizon: the rest of its first hour from ``history``, then whole hours."""
+    """The counts of every horizon: part of its first hour from ``history``, then whole hours."""
     moment, is_hour = F.col("observed_at"), F.col("is_hour")
     needed, sums = F.lit(False), {}
     for name, span in slo.HORIZONS.items():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.execution import cached, in_parallel
+from logsieve.execution import cached, in_parallel, spread
 from logsieve.operators import intake
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.events import UNROUTED
@@ -34,8 +34,8 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Ingest the Parquet files of log lines that arrive below ``lines_path``.
 
-    Each line is stored or dead-lettered exactly once, and each raw file appears exactly once, so the
-    scoring stream can follow the raw table. The address ranges are read when the job starts.
+    Each line is stored or dead-lettered exactly once, and each raw file appears exactly once, so
+    the scoring stream can follow the raw table. The address ranges are read when the job starts.
     """
     checkpoint = store.checkpoint("ingestion")
     keys = LiveKeys(checkpoint)
@@ -43,12 +43,11 @@ def start_ingestion(
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         load = load_name(batch_id)
-        recalled = keys.recall(intake.screen_lines(lines, contract, program), batch_id)
+        checked = intake.screen_lines(spread(lines, "line_id"), contract, program)
+        recalled = keys.recall(checked, batch_id)
         outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
-        with (
-            cached(recalled.withColumn("outcome", outcome).drop("kept_id")) as screened,
-            cached(intake.settle_lines(screened)) as settled,
-        ):
+        with cached(recalled.withColumn("outcome", outcome).drop("kept_id")) as screened:
+            settled = intake.settle_lines(screened)
             events = in_load(intake.stored_events(settled, geo_index), load)
             claiming = settled.where(intake.has_outcome(intake.STORED, UNROUTED))
             in_parallel(

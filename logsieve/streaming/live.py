@@ -1,24 +1,16 @@
 """Ingestion, scoring and monitoring side by side, under one environment's settings."""
 
-import time
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.functions.clock import from_micros, utc_date
-from logsieve.operators.notifications import notifications
-from logsieve.operators.ticks import Ticks
-from logsieve.plans.monitor import Evidence, run_monitor
-from logsieve.plans.objectives import targets_table, track_objectives
+from logsieve.plans.status import monitor_now
 from logsieve.settings import Environment
 from logsieve.sources.filesystem import FileSystem
-from logsieve.sources.store import Store
 from logsieve.streaming.batches import start_batches
 from logsieve.streaming.ingest import start_ingestion
 from logsieve.streaming.scoring import start_scoring
@@ -41,29 +33,15 @@ class LiveJobs:
             pass
 
     def _last_tick_start(self) -> datetime:
-        ticks = (report for report in self.monitor.recentProgress if "addBatch" in report.durationMs)
+        ticks = (
+            report for report in self.monitor.recentProgress if "addBatch" in report.durationMs
+        )
         starts = (datetime.fromisoformat(report.timestamp) for report in ticks)
         return max(starts, default=datetime.min.replace(tzinfo=UTC))
 
 
-def monitor_now(spark: SparkSession, environment: Environment) -> None:
-    """One tick: check the store's folders, update the objectives and, if wanted, notify."""
-    store = environment.store
-    evidence = Evidence.of(spark, store)
-    now = from_micros(time.time_ns() // 1000)
-    tick = Ticks(spark.range(1, numPartitions=1).select(now.alias("as_of")))
-    at_tick = (F.col("date") == utc_date(now)) & (F.col("as_of") == now)
-
-    run_monitor(tick, evidence, store)
-    verdicts = store.health_report.read(spark).where(at_tick)
-    track_objectives(tick, verdicts, targets_table(spark, environment.slo_targets), store)
-    if environment.notify:
-        status = store.slo_status.read(spark).where(at_tick)
-        store.notifications.append(notifications(verdicts, status))
-
-
 def start_monitor(spark: SparkSession, environment: Environment) -> StreamingQuery:
-    """Run :func:`monitor_now` at the environment's interval, with a rate source as the clock."""
+    """Monitor the store at the environment's interval, with a rate source as the clock."""
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_batches(
         clock,
@@ -110,29 +88,3 @@ def run_live(
             )
         )
         yield LiveJobs(ingestion, scoring, until_exit(start_monitor(spark, environment)))
-
-
-def current_state(spark: SparkSession, store: Store) -> DataFrame:
-    """A status page as of the last complete tick: a row per check, objective and dataset.
-
-    ``measured`` is the check's value, the objective's remaining budget or the dataset's row count.
-    """
-    status = store.slo_status.read(spark)
-    latest = from_micros(status.agg(F.max(F.unix_micros("as_of"))).first()[0])
-
-    def section(kind: str, rows: DataFrame, name: Column, severity: Column, measured: Column) -> DataFrame:
-        values = rows.select(latest, F.lit(kind), name, severity.cast("string"), measured.cast("double"))
-        return values.toDF("as_of", "kind", "name", "severity", "measured")
-
-    def at_tick(rows: DataFrame) -> DataFrame:
-        return rows.where((F.col("date") == utc_date(latest)) & (F.col("as_of") == latest))
-
-    severity = F.col("severity")
-    sections = [
-        section("check", at_tick(store.health_report.read(spark)), F.col("check_name"), severity, F.col("measured")),
-        section("objective", at_tick(status), F.col("slo_name"), severity, F.col("budget_remaining")),
-    ]
-    for name in ("raw", "dead_letters", "quarantine", "scored", "alerts", "reports"):
-        rows = getattr(store, name).read(spark)
-        sections.append(section("dataset", rows, F.lit(name), F.lit(None), F.count("*")))
-    return reduce(DataFrame.union, sections)

@@ -3,7 +3,6 @@
 Complete windows take up to 25 minutes to close; :mod:`logsieve.streaming.windows` waits for them.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +33,21 @@ def start_scoring(
     max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Score arriving raw events with the store's newest models, retraining them by volume."""
+    checkpoint = store.checkpoint("scoring")
     registry = ModelRegistry(spark, store.location("models"))
 
-    def score(featured: DataFrame, load: str) -> DataFrame:
-        batch = f"{store.checkpoint('scoring')}#{load}"
-        return registry.bundle_for(featured, batch, retrain_after_rows, anomaly_mode).score(featured)
+    def score(landed: DataFrame, batch_id: int) -> None:
+        if not _begin(landed, batch_id, store):
+            return
+        load = load_name(batch_id)
+        with cached(features.featurize(landed)) as featured:
+            batch_name = f"{checkpoint}#{load}"
+            bundle = registry.bundle_for(featured, batch_name, retrain_after_rows, anomaly_mode)
+            batch = scoring.as_batch(bundle.score(featured), store, batch_id)
+            scoring.publish_batch(batch, store, load, suite)
 
     events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
-    return _start(features.sample(events, sample_rate), (), score, store, suite, interval)
+    return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)
 
 
 def start_heuristic_scoring(
@@ -58,35 +64,27 @@ def start_heuristic_scoring(
     """Score arriving raw events by the rule alone, without any model.
 
     Features are taken per ``landing_window``, so catching up on a backlog gives the same scores as
-    having kept up with it.
+    having kept up with it. This job and :func:`start_scoring` share a checkpoint: a store is scored
+    by one of them at a time, and either can take over where the other stopped.
     """
-    events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
-    events = events.withColumn("batch_start", features.landing_batch(landing_window))
-    return _start(
-        features.sample(events, sample_rate),
-        ["batch_start"],
-        lambda featured, load: features.with_heuristic_score(featured),
-        store,
-        suite,
-        interval,
-    )
 
+    def score(landed: DataFrame, batch_id: int) -> None:
+        if not _begin(landed, batch_id, store):
+            return
+        windowed = landed.withColumn("batch_start", features.landing_batch(landing_window))
+        scored = features.with_heuristic_score(features.featurize(windowed, ["batch_start"]))
+        batch = scoring.as_batch(scored, store, batch_id)
+        scoring.publish_batch(batch, store, load_name(batch_id), suite)
+
+    events = features.sample(
+        read_raw_events(file_stream(spark, max_batch_bytes), raw_path), sample_rate
+    )
+    return start_batches(events, score, store.checkpoint("scoring"), interval)
 
-def _start(
-    events: DataFrame,
-    scope: Sequence[str],
-    score: Callable[[DataFrame, str], DataFrame],
-    store: Store,
-    suite: Suite,
-    interval: Interval,
-) -> StreamingQuery:
-    def handle(landed: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
-        with cached(features.with_window_features(features.normalize(landed), scope)) as featured:
-            if featured.isEmpty():
-                return
-            scoring.record_start(scoring.one_run(landed.sparkSession, batch_id), store, load)
-            with cached(scoring.as_batch(score(featured, load), store, batch_id)) as batch:
-                scoring.publish_batch(batch, store, load, suite)
 
-    return start_batches(events, handle, store.checkpoint("scoring"), interval)
+def _begin(landed: DataFrame, batch_id: int, store: Store) -> bool:
+    """Record the start of a run, unless the batch has no usable event and is skipped."""
+    if features.normalize(landed).isEmpty():
+        return False
+    scoring.record_start(scoring.one_run(landed.sparkSession, batch_id), store, load_name(batch_id))
+    return True

@@ -62,7 +62,9 @@ def final_alerts(events: DataFrame) -> DataFrame:
     placed = events.where(F.col("ip").isNotNull()).withColumn("minute", minute)
     requests = (F.count_if(F.col("minute") == number) for number in range(minutes))
     errors = (
-        F.count_if(features.is_server_error() & F.col("minute").between(first, first + per_part - 1))
+        F.count_if(
+            features.is_server_error() & F.col("minute").between(first, first + per_part - 1)
+        )
         for first in range(0, minutes, per_part)
     )
     quarters = placed.groupBy("ip", F.window("event_time", f"{minutes} minutes")).agg(
