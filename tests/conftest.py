@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 
 from logsieve.session import build_session
 from logsieve.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import AwkwardTables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +27,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def store(tmp_path) -> Store:
     return Store(str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["given", "awkward"])
+def any_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
+    return awkward_dir if request.param == "awkward" else data_dir("sf0.01")

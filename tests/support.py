@@ -1,5 +1,6 @@
-"""Builders for small tables, and comparisons that ignore row order and the last digits of floats."""
+"""Builders for small tables, and comparisons that ignore row order and a float's last digits."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from logsieve.schemas import Schema, ddl
 from logsieve.sources.inputs import INPUT_SCHEMAS, input_path
+from logsieve.sources.store import Store
 
 START = datetime(2026, 3, 16, 14, tzinfo=UTC)
 
@@ -27,6 +29,20 @@ def at(minutes: float = 0, **more: float) -> datetime:
     return START + timedelta(minutes=minutes, **more)
 
 
+def log_line(**changes) -> str:
+    """A syslog line, made up for the tests, that is valid unless ``changes`` break it."""
+    fields = {
+        "timestamp": START.isoformat(),
+        "method": "GET",
+        "endpoint": "/",
+        "status_code": 200,
+        "response_time_ms": 12.5,
+        "user_id": "usr_aaaaaaaa",
+        "ip": "192.0.2.1",
+    }
+    return f"<134>1 - web.invalid webapp - - - {json.dumps(fields | changes)}"
+
+
 def arrow_table(schema: Schema, records: Iterable[Mapping | tuple]) -> pa.Table:
     """Records are tuples in schema order or mappings; what they leave out is null."""
     mappings = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in records]
@@ -44,6 +60,12 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*map(_values, table.columns)))
 
 
+def snapshot(spark: SparkSession, store: Store, *datasets: str) -> dict[str, list[tuple]]:
+    """The rows of some datasets, without the columns that tell when and by which run."""
+    tables = {name: getattr(store, name).read(spark) for name in datasets}
+    return {name: rows(table.drop("load", "recorded_at")) for name, table in tables.items()}
+
+
 def in_order(records: Iterable[tuple]) -> list[tuple]:
     return sorted(records, key=_sort_key)
 

@@ -1,10 +1,9 @@
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, query):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+def test_query_matches_its_statement(spark, any_dir, query):
+    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
