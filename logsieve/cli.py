@@ -29,13 +29,20 @@ def _replay(spark: SparkSession, environment: Environment, options: argparse.Nam
 
 
 def _backfill(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:
-    """Score the whole raw table again, replacing scores, alerts and quality reports."""
+    """Score the whole raw table with complete windows, as a batch of its own."""
     store, bundle = environment.store, None
     if options.models:
         bundle = ModelRegistry(spark, store.location("models")).load_current()
         if bundle is None:
             raise SystemExit(f"there is no model in {store.location('models')}")
-    scoring.backfill(spark, store.raw.path, store, bundle=bundle, suite=environment.suite)
+    scoring.backfill(
+        spark,
+        store.raw.path,
+        store,
+        bundle=bundle,
+        suite=environment.suite,
+        alert_threshold=environment.alert_threshold,
+    )
 
 
 def _monitor(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:

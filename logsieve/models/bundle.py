@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logsieve.execution import cached, in_parallel
 from logsieve.functions.scores import FOREST_MODE, HEURISTIC_MODE, heuristic_score
 from logsieve.models import supervised
-from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS, Encoder
+from logsieve.models.encoding import INDEX_OF, INPUTS, Encoder
 from logsieve.models.isolation import IsolationForest, outlier_threshold
 
 
@@ -46,7 +46,7 @@ class Bundle:
         if anomaly_mode not in (FOREST_MODE, HEURISTIC_MODE):
             raise ValueError(f"anomaly_mode must be {FOREST_MODE} or {HEURISTIC_MODE}")
         encoder = Encoder.fit(featured)
-        used = ("event_id", "is_bot", "response_time_ms", *NUMERIC_INPUTS, *INDEX_OF.values())
+        used = ("event_id", "is_bot", "response_time_ms", *INPUTS)
         with cached(encoder.with_indexes(featured).select(*used)) as indexed:
             rows = indexed.count()
             wants_forest = anomaly_mode == FOREST_MODE and rows > 0

@@ -17,6 +17,7 @@ from logsieve.sources.table import Table
 
 NUMERIC_INPUTS = tuple(FEATURES)
 INDEX_OF = {"endpoint": "endpoint_index", "http_method": "method_index"}
+INPUTS = (*NUMERIC_INPUTS, *INDEX_OF.values())
 
 _VOCABULARY = {
     "feature": "string",

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS
+from logsieve.models.encoding import INPUTS, NUMERIC_INPUTS
 from logsieve.operators.features import SEED, uniform_draw
 from logsieve.schemas import ddl
 from logsieve.sources.table import Table
@@ -24,7 +24,6 @@ TREES = 100
 SAMPLE_SIZE = 256
 CONTAMINATION = 0.05
 
-_INPUTS = (*NUMERIC_INPUTS, *INDEX_OF.values())
 _NODES = {
     "column": "array<bigint>",
     "low": "array<double>",
@@ -62,7 +61,7 @@ class IsolationForest:
 
         def grow(candidates: pd.DataFrame) -> pd.DataFrame:
             tree = int(candidates["tree"].iloc[0])
-            sample = candidates.nsmallest(sample_size, "draw")[list(_INPUTS)].to_numpy(float)
+            sample = candidates.nsmallest(sample_size, "draw")[list(INPUTS)].to_numpy(float)
             nodes = _grow_tree(sample, height, np.random.default_rng([seed, tree]))
             return pd.DataFrame([(tree, *nodes)], columns=list(_TREE))
 
@@ -72,7 +71,7 @@ class IsolationForest:
         pool = indexed.where(uniform_draw("event_id", seed=seed) < pooled / rows)
         candidates = (
             pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-            .select("tree", uniform_draw("event_id", "tree", seed=seed).alias("draw"), *_INPUTS)
+            .select("tree", uniform_draw("event_id", "tree", seed=seed).alias("draw"), *INPUTS)
             .where(F.col("draw") < offered / pooled)
         )
         return cls._of(candidates.groupBy("tree").applyInPandas(grow, ddl(_TREE)))
@@ -100,7 +99,7 @@ class IsolationForest:
         def isolation_score(inputs: pd.DataFrame) -> pd.Series:
             return pd.Series(np.exp2(-self._mean_depth(inputs.to_numpy(float))))
 
-        return isolation_score(F.struct(*_INPUTS))
+        return isolation_score(F.struct(*INPUTS))
 
     def _mean_depth(self, inputs: np.ndarray) -> np.ndarray:
         flat, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsieve.execution import fence
 from logsieve.functions.clock import compact_seconds, hour_parts
-from logsieve.functions.scores import is_alert
+from logsieve.functions.scores import ALERT_THRESHOLD, is_alert
 from logsieve.schemas import FOOTER_TYPE, SCORED_EVENT, Schema
 
 START = "START"
@@ -61,12 +61,12 @@ def run_records(
     )
 
 
-def batch_figures(scored: DataFrame) -> DataFrame:
+def batch_figures(scored: DataFrame, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Per batch: ``rows``, ``alerts``, ``anomaly_rate`` and the share of rows with a null."""
     has_null = F.expr(
         " OR ".join(f"{name} IS NULL" for name in SCORED_EVENT if name in scored.columns)
     )
-    rows, alerts = F.count("*"), F.count_if(is_alert())
+    rows, alerts = F.count("*"), F.count_if(is_alert(alert_threshold))
     return scored.groupBy("batch_id").agg(
         rows.alias("rows"),
         alerts.alias("alerts"),

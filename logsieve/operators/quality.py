@@ -118,15 +118,37 @@ _KINDS = {
 }
 
 
+def _pair_greater(column_A: str, column_B: str, or_equal: bool = False) -> Expectation:
+    name, columns = f"{column_A}_above_{column_B}", (column_A, column_B)
+    return greater(name, columns, *map(quoted, columns), or_equal)
+
+
+# The types of expectation in a Great Expectations suite file that have a counterpart here.
+_FOREIGN_KINDS = {
+    "expect_column_to_exist": exists,
+    "expect_column_values_to_not_be_null": not_null,
+    "expect_column_values_to_be_between": between,
+    "expect_column_value_lengths_to_be_between": length_between,
+    "expect_table_row_count_to_be_between": row_count_between,
+    "expect_column_pair_values_a_to_be_greater_than_b": _pair_greater,
+}
+
+
 def suite_from_definition(definition: Mapping[str, Any]) -> Suite:
-    """Read ``expectations``: each has one of the functions above as ``kind``, and its arguments."""
-    suite = []
+    """Read ``expectations``: each has one of the functions above as ``kind``, and its arguments.
+
+    Entries of a Great Expectations file, with ``expectation_type`` and ``kwargs``, are read too.
+    An option that would change their meaning, such as ``mostly``, is refused rather than ignored.
+    """
+    kinds, suite = _KINDS | _FOREIGN_KINDS, []
     for entry in definition["expectations"]:
-        arguments = dict(entry)
-        kind = arguments.pop("kind")
-        if kind not in _KINDS:
-            raise ValueError(f"unknown kind of expectation {kind!r}; choose from {sorted(_KINDS)}")
-        suite.append(_KINDS[kind](**arguments))
+        arguments = dict(entry.get("kwargs", entry))
+        kind = arguments.pop("kind", entry.get("expectation_type"))
+        if kind not in kinds:
+            raise ValueError(f"unknown kind of expectation {kind!r}; choose from {sorted(kinds)}")
+        if arguments.get("ignore_row_if") in ("never", "neither"):
+            del arguments["ignore_row_if"]
+        suite.append(kinds[kind](**arguments))
     return tuple(suite)
 
 

@@ -15,7 +15,7 @@ from logsieve.operators.syslog import PROGRAM, sent_by
 from logsieve.plans.quarantine import write_quarantine
 from logsieve.schemas import GEO_RANGE
 from logsieve.sources.inputs import read_lines, read_parquet
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 
 
 def ingest(
@@ -39,8 +39,8 @@ def ingest(
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
     with cached(intake.screen_lines(lines, contract, program)) as screened:
         settled = intake.settle_lines(screened)
-        events = in_load(intake.stored_events(settled, geo_index), load)
-        write_events = partial(store.raw_by_load.replace, events)
+        events = intake.stored_events(settled, geo_index)
+        write_events = partial(store.raw_by_load.replace_load, events, load)
         in_parallel(spark, write_events, *reject_writers(settled, store, load))
 
 
@@ -59,7 +59,7 @@ def ingest_leniently(
     passing = intake.screen_lines_leniently(lines, program).where(F.col("outcome").isNull())
     with cached(passing.drop("payload")) as screened:
         events = intake.stored_events(intake.settle_lines(screened), geo_index)
-        store.raw_by_load.replace(in_load(events, load or _load_of(lines_path)))
+        store.raw_by_load.replace_load(events, load or _load_of(lines_path))
 
 
 def reject_writers(settled: DataFrame, store: Store, load: str) -> list[Callable[[], None]]:
@@ -72,7 +72,7 @@ def reject_writers(settled: DataFrame, store: Store, load: str) -> list[Callable
 
 def write_dead_letters(settled: DataFrame, store: Store, load: str) -> None:
     """Archive a load's rejected lines by stage."""
-    store.dead_letters.replace(in_load(intake.dead_letters(settled), load))
+    store.dead_letters.replace_load(intake.dead_letters(settled), load)
 
 
 def _load_of(path: str) -> str:

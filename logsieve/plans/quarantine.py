@@ -18,27 +18,24 @@ from logsieve.operators.contract import (
 from logsieve.operators.lineage import DatasetUse
 from logsieve.operators.syslog import with_fields
 from logsieve.schemas import RECORD
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 
 JOB_NAME = "contract_validation"
 
 
-def quarantine_rejects(
-    records: DataFrame, store: Store, load: str, contract: Contract = EVENT_CONTRACT
-) -> DataFrame:
-    """Quarantine the text records that break ``contract``, and return the others unchanged."""
-    checked = with_violations(records, contract)
-    as_received = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
-    write_quarantine(checked.where(is_rejected()).withColumn("payload", as_received), store, load)
-    return checked.where(~is_rejected()).select(*records.columns)
-
-
 def split_by_contract(
     records: DataFrame, store: Store, load: str, contract: Contract = EVENT_CONTRACT
 ) -> None:
-    """Store every record either in the accepted table or in the quarantine."""
-    valid = quarantine_rejects(records, store, load, contract)
-    store.accepted.append_missing(valid.withColumn("first_reason", F.lit(VALID)), ["record_id"])
+    """Store each text record as received: in the accepted table, or else in the quarantine."""
+    checked = with_violations(records, contract)
+    valid = checked.where(~is_rejected()).withColumn("first_reason", F.lit(VALID))
+    as_received = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    rejects = checked.where(is_rejected()).withColumn("payload", as_received)
+    in_parallel(
+        records.sparkSession,
+        partial(store.accepted.append_missing, valid, ["record_id"]),
+        partial(write_quarantine, rejects, store, load),
+    )
 
 
 def write_quarantine(rejects: DataFrame, store: Store, load: str) -> None:
@@ -51,8 +48,8 @@ def write_quarantine(rejects: DataFrame, store: Store, load: str) -> None:
         run = held.agg(F.count("*").alias("rows"), F.lit(None).alias("batch_id"))
         in_parallel(
             rejects.sparkSession,
-            partial(store.quarantine.replace, in_load(held, load)),
-            partial(store.violations.replace, in_load(count_violations(held), load)),
+            partial(store.quarantine.replace_load, held, load),
+            partial(store.violations.replace_load, count_violations(held), load),
         )
         store.lineage.replace(lineage.run_records(run, JOB_NAME, load, lineage.COMPLETE, uses))
 

@@ -1,28 +1,20 @@
-"""Publishing scores with their alerts, quality reports and lineage, and rescoring a whole table."""
+"""Scoring a whole raw table in one run."""
 
-from functools import partial
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from logsieve.execution import cached, in_parallel
-from logsieve.functions.clock import hour_folder, hour_parts
+from logsieve.functions.scores import ALERT_THRESHOLD
 from logsieve.models.bundle import Bundle
-from logsieve.operators import lineage
-from logsieve.operators.alerts import alert_precedence, select_alerts
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.features import featurize, with_heuristic_score
-from logsieve.operators.lineage import DatasetUse
-from logsieve.operators.quality import SCORED_SUITE, Suite, validate_batches
+from logsieve.operators.quality import SCORED_SUITE, Suite
 from logsieve.plans.ingest import ingest
-from logsieve.schemas import RAW_EVENT, conform
+from logsieve.plans.publishing import Publisher
 from logsieve.sources.inputs import read_raw_events
-from logsieve.sources.store import ALERT_NUMBERS, Store, in_load
-
-JOB_NAME = "scoring"
+from logsieve.sources.store import Store
 
-_BACKFILL = "backfill"
-_BACKFILL_BATCH = 0
+# Streams count their batches from 0, so a backfill never takes the place of one of theirs.
+BACKFILL_BATCH = -1
+_LOAD = "backfill"
 
 
 def backfill(
@@ -32,25 +24,18 @@ def backfill(
     *,
     bundle: Bundle | None = None,
     suite: Suite = SCORED_SUITE,
+    alert_threshold: float = ALERT_THRESHOLD,
 ) -> None:
-    """Score all raw events as one batch with complete windows, by ``bundle`` or else by the rule.
+    """Score all raw events with complete windows, by ``bundle`` or else by the rule.
 
-    The result replaces the store's scored table, alerts and quality reports. Events are filed under
+    The result is published as one batch, in place of the previous backfill. Events are filed under
     the hour in which they landed, as if they had been scored on time.
     """
-    record_start(one_run(spark, _BACKFILL_BATCH), store, _BACKFILL)
+    publisher = Publisher(store, suite, alert_threshold)
+    publisher.begin(spark, BACKFILL_BATCH, _LOAD)
     featured = featurize(read_raw_events(spark.read, raw_path))
     scored = bundle.score(featured) if bundle else with_heuristic_score(featured)
-    store.scored.overwrite(as_batch(scored, store, _BACKFILL_BATCH))
-    # The rest needs few rows or few columns, so reading them back is cheaper than a cache.
-    written = store.scored.read(spark)
-    in_parallel(
-        spark,
-        partial(store.alerts.overwrite, select_alerts(written)),
-        partial(store.reports.overwrite, validate_batches(written, suite)),
-        partial(record_audit, written, store, _BACKFILL),
-    )
-    record_completion(written, store, _BACKFILL)
+    publisher.publish_large_batch(scored, BACKFILL_BATCH, _LOAD)
 
 
 def ingest_and_score(
@@ -65,81 +50,3 @@ def ingest_and_score(
     """Ingest log lines, then backfill scores and alerts from the raw table as it now stands."""
     ingest(spark, lines_path, geo_path, store, contract=contract)
     backfill(spark, store.raw.path, store, suite=suite)
-
-
-def as_batch(scored: DataFrame, store: Store, batch_id: int) -> DataFrame:
-    """Scored events as they will be stored. They are dated by landing, which a replay repeats."""
-    stamps = {"batch_id": F.lit(batch_id), "scored_at": F.col("landed_at")}
-    return conform(scored.withColumns(stamps), store.scored.schema)
-
-
-def publish_batch(batch: DataFrame, store: Store, load: str, suite: Suite = SCORED_SUITE) -> None:
-    """Add one batch and all that follows from it to the store. Failed expectations stop nothing."""
-    with cached(batch):
-        in_parallel(
-            batch.sparkSession,
-            partial(store.scored.replace, batch),
-            partial(merge_alerts, batch, store),
-            partial(write_reports, batch, store, suite),
-            partial(record_audit, batch, store, load),
-        )
-        record_completion(batch, store, load)
-
-
-def write_batches(scored: DataFrame, store: Store) -> None:
-    """Store whole scored batches in place of earlier attempts, and replayed rows only once."""
-    store.scored.replace(scored.distinct())
-
-
-def merge_alerts(scored: DataFrame, store: Store) -> None:
-    """Insert or update the alerts among ``scored``. A lower later score withdraws none."""
-    store.alerts.upsert(select_alerts(scored), ["event_id"], alert_precedence())
-
-
-def write_reports(scored: DataFrame, store: Store, suite: Suite = SCORED_SUITE) -> None:
-    """File one quality report per batch of ``scored``."""
-    store.reports.replace(validate_batches(scored, suite))
-
-
-def one_run(spark: SparkSession, batch_id: int) -> DataFrame:
-    """The table of runs for :func:`record_start` that holds a single batch."""
-    return spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
-
-
-def record_start(runs: DataFrame, store: Store, load: str) -> None:
-    """Note that the scoring of each ``batch_id`` in ``runs`` has begun."""
-    uses = [DatasetUse("raw", "input", RAW_EVENT)]
-    store.lineage.replace(lineage.run_records(runs, JOB_NAME, load, lineage.START, uses))
-
-
-def record_completion(scored: DataFrame, store: Store, load: str) -> None:
-    """Note what the run behind each batch of ``scored`` read and wrote."""
-    uses = [
-        DatasetUse("raw", "input", RAW_EVENT, "rows"),
-        DatasetUse("scored", "output", dict(scored.dtypes), "rows", "null_share", "anomaly_rate"),
-        DatasetUse("alerts", "output", store.alerts.schema, "alerts"),
-    ]
-    runs = lineage.batch_figures(scored)
-    store.lineage.replace(lineage.run_records(runs, JOB_NAME, load, lineage.COMPLETE, uses))
-
-
-def record_audit(batch: DataFrame, store: Store, load: str) -> None:
-    """Note which model scored the batch, and in which folder its quality report lies."""
-    served = batch.groupBy("batch_id", "model_version", "anomaly_mode").agg(
-        F.count("*").alias("row_count"), F.max("scored_at").alias("finished_at")
-    )
-    report_path = F.concat(hour_folder(), F.lit("/batch_id="), "batch_id")
-    entries = served.withColumns(hour_parts("finished_at")).withColumn("report_path", report_path)
-    store.audit.replace(in_load(entries, load))
-
-
-def read_alerts(spark: SparkSession, store: Store) -> DataFrame:
-    """The stored alerts, with the numbers that they keep as text turned back into numbers."""
-    numbers = {name: F.col(name).cast("double") for name in ALERT_NUMBERS}
-    return store.alerts.read(spark).withColumns(numbers)
-
-
-def read_scores(spark: SparkSession, store: Store) -> DataFrame:
-    """The stored scores; ``is_alert`` tells whether the alert table holds the event."""
-    alerted = store.alerts.read(spark).select("event_id", F.lit(True).alias("is_alert"))
-    return store.scored.read(spark).join(alerted, "event_id", "left").fillna({"is_alert": False})

@@ -8,6 +8,7 @@ from logsieve.functions.clock import hour_folder
 from logsieve.operators import intake, syslog
 from logsieve.operators.dedup import EVENT_KEY
 from logsieve.plans import ingest, scoring
+from logsieve.plans.publishing import with_alert_numbers
 from logsieve.schemas import LOGGED_FIELDS
 from logsieve.sources.inputs import input_path, read_input, read_lines
 from logsieve.sources.store import Store
@@ -94,7 +95,7 @@ def log_lines_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion and then scoring, and return the alert table."""
     store = Store.scratch(spark)
     scoring.ingest_and_score(spark, *_job_inputs(data_dir), store)
-    return scoring.read_alerts(spark, store).select(
+    return with_alert_numbers(store.alerts.read(spark)).select(
         F.col("event_id").alias("line_id"),
         "event_time",
         "user_id",

@@ -36,7 +36,7 @@ def resolve_client_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every request as one line of JSON, and return the log."""
     log = Store.scratch(spark).request_log
-    log.overwrite(identity.with_logged_fields(read_input(spark, data_dir, "http_requests")))
+    log.append(identity.with_logged_fields(read_input(spark, data_dir, "http_requests")))
     return log.read(spark)
 
 
@@ -54,9 +54,9 @@ def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that break the event contract, and return the quarantine."""
+    """Split the records by the event contract, store both parts, and return the quarantine."""
     store = Store.scratch(spark)
-    quarantine.quarantine_rejects(_records(spark, data_dir), store, "records")
+    quarantine.split_by_contract(_records(spark, data_dir), store, "records")
     return store.quarantine.read(spark).select(
         "record_id",
         *LOGGED_FIELDS,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.clock import hour_folder, short_hour_folder
 from logsieve.operators import alerts, lineage, model_health, precision, quality, versions
-from logsieve.plans import scoring
+from logsieve.plans.publishing import Publisher, with_alert_numbers
 from logsieve.sources.inputs import read_input, read_input_as_stored
 from logsieve.sources.store import ALERT_NUMBERS, Store
 
@@ -25,9 +25,9 @@ def _to_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all batches, then the last one again as after a crash, and return control totals."""
     store, scored = Store.scratch(spark), _scored(spark, data_dir)
-    scoring.write_batches(scored, store)
+    Publisher(store).write_batches(scored)
     last_batch = scored.agg(F.max("batch_id")).scalar()
-    scoring.write_batches(scored.where(F.col("batch_id") == last_batch), store)
+    Publisher(store).write_batches(scored.where(F.col("batch_id") == last_batch))
     batches = store.scored.read(spark).groupBy(hour_folder().alias("folder"), "batch_id")
     return batches.agg(
         F.count("*").alias("row_count"),
@@ -43,8 +43,8 @@ def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     step = math.ceil((last - first + 1) / _ALERT_LOADS)
     for start in range(first, last + 1, step):
         load = F.col("batch_id").between(start, min(start + step - 1, last))
-        scoring.merge_alerts(scored.where(load), store)
-    return scoring.read_alerts(spark, store).select(
+        Publisher(store).merge_alerts(scored.where(load))
+    return with_alert_numbers(store.standing_alerts.read(spark)).select(
         "event_id", "alert_id", "batch_id", "user_id", "ip", *ALERT_NUMBERS, "model_version"
     )
 
@@ -95,7 +95,7 @@ def dq_failing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """File a quality report for every batch, and return the reports' results."""
     store = Store.scratch(spark)
-    scoring.write_reports(_to_validate(spark, data_dir), store)
+    Publisher(store).write_reports(_to_validate(spark, data_dir))
     folder = short_hour_folder().alias("folder")
     results = quality.one_row_per_result(store.reports.read(spark))
     return results.select("batch_id", "expectation", "row_count", "failing_rows", "success", folder)
@@ -104,8 +104,8 @@ def write_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the start and completion of the run behind every batch, and return the records."""
     store, scored = Store.scratch(spark), _scored(spark, data_dir)
-    scoring.record_start(scored.select("batch_id").distinct(), store, "history")
-    scoring.record_completion(scored, store, "history")
+    Publisher(store).record_starts(scored.select("batch_id").distinct(), "history")
+    Publisher(store).record_completions(scored, "history")
     return store.lineage.read(spark).select(
         "batch_id",
         "event_type",

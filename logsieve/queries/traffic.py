@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.clock import hour_folder
 from logsieve.operators import alerts, clients, features, traffic
 from logsieve.plans import scoring
+from logsieve.plans.publishing import read_scores
 from logsieve.sources.inputs import input_path, read_input
 from logsieve.sources.store import Store
 
@@ -83,7 +84,7 @@ def backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole table by the rule, publish the results, and return the scored table."""
     store = Store.scratch(spark)
     scoring.backfill(spark, input_path(data_dir, "raw_events"), store)
-    return scoring.read_scores(spark, store).select(
+    return read_scores(spark, store).select(
         "event_id",
         "event_time",
         *features.WINDOW_FEATURES,

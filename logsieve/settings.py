@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
 
-from logsieve.functions.scores import FOREST_MODE
+from logsieve.functions.scores import ALERT_THRESHOLD, FOREST_MODE
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.drift import Baseline, baseline_of
 from logsieve.operators.features import BATCH_INTERVAL
@@ -28,8 +28,10 @@ class Environment:
     notify: bool = True
     program: str | None = PROGRAM
     anomaly_mode: str = FOREST_MODE
+    alert_threshold: float = ALERT_THRESHOLD
     retrain_after_rows: int = RETRAIN_AFTER_ROWS
     batch_interval: timedelta = BATCH_INTERVAL
+    max_batch_bytes: int | None = None
     monitor_interval: timedelta = timedelta(minutes=1)
     contract: Contract = EVENT_CONTRACT
     suite: Suite = SCORED_SUITE

@@ -7,7 +7,7 @@ again replaces its rows and touches no other load, even in the same hour.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
@@ -27,6 +27,7 @@ _SCORED = (
     | {"event_time": "timestamp", "batch_start": "timestamp"}
     | {"is_bot_prediction": "int", "is_outlier": "boolean", "anomaly_mode": "string"}
 )
+_ALERT = {"alert_id": "string"} | _SCORED | dict.fromkeys(ALERT_NUMBERS, "string")
 _VERDICT = {"as_of": "timestamp", "check_name": "string", "severity": "string"}
 _SLO_STATUS = {
     "as_of": "timestamp",
@@ -141,9 +142,13 @@ class Store:
 
     @property
     def alerts(self) -> Table:
-        """One row per event that alerted."""
-        schema = {"alert_id": "string"} | _SCORED | dict.fromkeys(ALERT_NUMBERS, "string")
-        return self._bucketed("alerts", schema, "event_id")
+        """The alerts that each scoring run raised, keyed by ``alert_id``."""
+        return self._by_load("alerts", _ALERT)
+
+    @property
+    def standing_alerts(self) -> Table:
+        """One alert per event, however often the event was scored."""
+        return self._bucketed("standing_alerts", _ALERT, "event_id")
 
     @property
     def client_windows(self) -> Table:
@@ -237,8 +242,8 @@ class Store:
 
     @property
     def slo_gauges(self) -> Table:
-        """The current error budget and burn rates of every objective."""
-        return Table(self.location("slo_gauges"), _SLO_STATUS)
+        """The current error budget and burn rates of every objective, as a single load."""
+        return self._by_load("slo_gauges", _SLO_STATUS)
 
     def _by_load(self, dataset: str, schema: Schema) -> Table:
         return Table(self.location(dataset), {**schema, **_LOAD}, ("load",))
@@ -268,8 +273,3 @@ class Store:
             ("bucket",),
             lambda: {"bucket": F.pmod(F.xxhash64(F.shiftright(id_column, 20)), self.buckets)},
         )
-
-
-def in_load(rows: DataFrame, load: str) -> DataFrame:
-    """``rows`` marked as belonging to ``load``."""
-    return rows.withColumn("load", F.lit(load))

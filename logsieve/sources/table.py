@@ -1,7 +1,8 @@
 """A folder of Parquet or JSON files with a declared schema, and the repeatable ways to write it."""
 
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -64,22 +65,33 @@ class Table:
         """
         files = FileSystem(rows.sparkSession, self.path)
         root = files.qualify(self.path)
-        staged = f"{root}/_staged/{load}"
+        staged = f"{root}/_staged/{_checked(load)}"
         finished = f"{staged}/_finished.json"
         if not files.exists(finished):
-            self._overwriting(self._writer(rows), "static").save(staged)
+            replace(self, path=staged).overwrite(rows.withColumn("load", F.lit(load)))
             files.write_json(finished, {"load": load})
         for path in files.glob(f"{staged}/{'*/' * len(self.partitions)}part-*"):
             files.move(path, root + path.removeprefix(staged))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. Meant for folders that a job keeps for itself alone."""
         self._overwriting(self._writer(rows), "static").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others alone."""
         self._overwriting(self._writer(rows), "dynamic").save(self.path)
 
+    def replace_load(self, rows: DataFrame, load: str) -> None:
+        """Store ``rows`` under the partition column ``load``, in place of an earlier attempt.
+
+        If that is the only partition column, even an empty result replaces the earlier one.
+        """
+        if self.partitions == ("load",):
+            columns = {name: kind for name, kind in self.schema.items() if name != "load"}
+            Table(f"{self.path}/load={_checked(load)}", columns, format=self.format).overwrite(rows)
+        else:
+            self.replace(rows.withColumn("load", F.lit(_checked(load))))
+
     def replace_keeping(self, rows: DataFrame, keep: Column) -> None:
         """Like :meth:`replace`, but store only the rows to ``keep``, even if a partition has none.
 
@@ -132,3 +144,10 @@ class Table:
     @staticmethod
     def _overwriting(writer: DataFrameWriter, scope: str) -> DataFrameWriter:
         return writer.mode("overwrite").option("partitionOverwriteMode", scope)
+
+
+def _checked(load: str) -> str:
+    """A load's name becomes part of a path that is overwritten, and must not lead out of it."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
+        raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {load!r}")
+    return load

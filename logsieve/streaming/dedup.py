@@ -18,7 +18,7 @@ from logsieve.functions.clock import seconds_between, shift
 from logsieve.operators.dedup import EVENT_KEY, KEY_TTL, mark_duplicates
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.schemas import RECORD
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 from logsieve.streaming.batches import (
     CarriedTable,
     Interval,
@@ -67,17 +67,18 @@ def start_deduplication(
     keys = LiveKeys(checkpoint)
 
     def deduplicate(records: DataFrame, batch_id: int) -> None:
-        known = F.col("kept_id").isNotNull()
+        load, known = load_name(batch_id), F.col("kept_id").isNotNull()
         with (
-            cached(keys.recall(in_load(records, load_name(batch_id)), batch_id)) as recalled,
+            cached(keys.recall(records, batch_id)) as recalled,
             cached(mark_duplicates(recalled.where(~known).drop("kept_id"), "record_id")) as marked,
         ):
             kept = marked.where(~F.col("is_duplicate"))
             copies = marked.where("is_duplicate").select(*recalled.columns)
+            copies = copies.union(recalled.where(known))
             in_parallel(
                 records.sparkSession,
-                partial(store.kept_records.replace, kept),
-                partial(store.duplicate_records.replace, copies.union(recalled.where(known))),
+                partial(store.kept_records.replace_load, kept, load),
+                partial(store.duplicate_records.replace_load, copies, load),
                 partial(keys.remember, kept, "record_id", batch_id),
             )
 

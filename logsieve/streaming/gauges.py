@@ -15,7 +15,7 @@ from logsieve.operators.contract import (
 )
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.schemas import OBSERVATION, RECORD
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 from logsieve.streaming.batches import (
     CarriedTable,
     Interval,
@@ -74,14 +74,14 @@ def start_slo_gauges(
     def refresh(observations: DataFrame, batch_id: int) -> None:
         session = observations.sparkSession
         with cached(slo.count_by_instant(observations)) as counts:
-            store.slo_probes.replace(in_load(counts, load_name(batch_id)))
+            store.slo_probes.replace_load(counts, load_name(batch_id))
             hours = _by_hour(carried.before(session, batch_id).union(counts))
             (as_of,) = hours.agg(F.max(F.unix_micros("observed_at"))).first()
             oldest = shift(from_micros(as_of), -max(slo.HORIZONS.values()))
             carried.pass_on(hours.where(F.col("observed_at") >= oldest), batch_id)
             totals = _horizon_totals(hours, store.slo_probes.read(session), as_of)
             gauges = slo.with_status(totals, targets).withColumn("as_of", from_micros(as_of))
-            store.slo_gauges.overwrite(gauges)
+            store.slo_gauges.replace_load(gauges, "current")
 
     arriving = follow_parquet(spark, observations_path, OBSERVATION)
     return start_batches(arriving, refresh, checkpoint, interval)

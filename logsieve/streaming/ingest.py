@@ -16,7 +16,7 @@ from logsieve.operators.syslog import PROGRAM, sent_by
 from logsieve.plans.ingest import reject_writers
 from logsieve.schemas import GEO_RANGE, LINE
 from logsieve.sources.inputs import read_parquet
-from logsieve.sources.store import Store, in_load
+from logsieve.sources.store import Store
 from logsieve.streaming.batches import Interval, follow_parquet, load_name, start_batches
 from logsieve.streaming.dedup import LiveKeys
 
@@ -48,7 +48,7 @@ def start_ingestion(
         outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
         with cached(recalled.withColumn("outcome", outcome).drop("kept_id")) as screened:
             settled = intake.settle_lines(screened)
-            events = in_load(intake.stored_events(settled, geo_index), load)
+            events = intake.stored_events(settled, geo_index)
             claiming = settled.where(intake.has_outcome(intake.STORED, UNROUTED))
             in_parallel(
                 lines.sparkSession,

@@ -56,35 +56,32 @@ def run_live(
     spark: SparkSession, lines_path: str, geo_path: str, environment: Environment
 ) -> Iterator[LiveJobs]:
     """Run all three jobs for the duration of the ``with`` block. They meet only in the store."""
-    store, interval = environment.store, environment.batch_interval
+    store = environment.store
+    pace = {"interval": environment.batch_interval, "max_batch_bytes": environment.max_batch_bytes}
     FileSystem(spark, store.raw.path).make_folder(store.raw.path)
     with ExitStack() as running:
-
-        def until_exit(job: StreamingQuery) -> StreamingQuery:
-            running.callback(job.stop)
-            return job
-
-        ingestion = until_exit(
-            start_ingestion(
-                spark,
-                lines_path,
-                geo_path,
-                store,
-                contract=environment.contract,
-                program=environment.program,
-                interval=interval,
-            )
+        ingestion = start_ingestion(
+            spark,
+            lines_path,
+            geo_path,
+            store,
+            contract=environment.contract,
+            program=environment.program,
+            **pace,
         )
-        scoring = until_exit(
-            start_scoring(
-                spark,
-                store.raw.path,
-                store,
-                sample_rate=environment.sample_rate,
-                interval=interval,
-                anomaly_mode=environment.anomaly_mode,
-                retrain_after_rows=environment.retrain_after_rows,
-                suite=environment.suite,
-            )
+        running.callback(ingestion.stop)
+        scoring = start_scoring(
+            spark,
+            store.raw.path,
+            store,
+            sample_rate=environment.sample_rate,
+            anomaly_mode=environment.anomaly_mode,
+            retrain_after_rows=environment.retrain_after_rows,
+            suite=environment.suite,
+            alert_threshold=environment.alert_threshold,
+            **pace,
         )
-        yield LiveJobs(ingestion, scoring, until_exit(start_monitor(spark, environment)))
+        running.callback(scoring.stop)
+        monitor = start_monitor(spark, environment)
+        running.callback(monitor.stop)
+        yield LiveJobs(ingestion, scoring, monitor)

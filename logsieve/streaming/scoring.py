@@ -1,6 +1,8 @@
 """Continuous scoring. Events are scored as soon as they land, on windows cut to their batch.
 
 Complete windows take up to 25 minutes to close; :mod:`logsieve.streaming.windows` waits for them.
+The two jobs here share a checkpoint: a store is scored by one of them at a time, and either can
+take over where the other stopped. Both skip a batch that has no usable event.
 """
 
 from datetime import timedelta
@@ -9,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.execution import cached
-from logsieve.functions.scores import FOREST_MODE
+from logsieve.functions.scores import ALERT_THRESHOLD, FOREST_MODE
 from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features
 from logsieve.operators.quality import SCORED_SUITE, Suite
 from logsieve.operators.retraining import RETRAIN_AFTER_ROWS
-from logsieve.plans import scoring
+from logsieve.plans.publishing import Publisher
 from logsieve.sources.inputs import read_raw_events
 from logsieve.sources.store import Store
 from logsieve.streaming.batches import Interval, file_stream, load_name, start_batches
 
+_JOB = "scoring"
+
 
 def start_scoring(
     spark: SparkSession,
@@ -30,21 +34,23 @@ def start_scoring(
     anomaly_mode: str = FOREST_MODE,
     retrain_after_rows: int = RETRAIN_AFTER_ROWS,
     suite: Suite = SCORED_SUITE,
+    alert_threshold: float = ALERT_THRESHOLD,
     max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Score arriving raw events with the store's newest models, retraining them by volume."""
-    checkpoint = store.checkpoint("scoring")
+    checkpoint = store.checkpoint(_JOB)
     registry = ModelRegistry(spark, store.location("models"))
+    publisher = Publisher(store, suite, alert_threshold)
 
     def score(landed: DataFrame, batch_id: int) -> None:
-        if not _begin(landed, batch_id, store):
+        if features.normalize(landed).isEmpty():
             return
         load = load_name(batch_id)
+        publisher.begin(landed.sparkSession, batch_id, load)
         with cached(features.featurize(landed)) as featured:
             batch_name = f"{checkpoint}#{load}"
             bundle = registry.bundle_for(featured, batch_name, retrain_after_rows, anomaly_mode)
-            batch = scoring.as_batch(bundle.score(featured), store, batch_id)
-            scoring.publish_batch(batch, store, load, suite)
+            publisher.publish_micro_batch(bundle.score(featured), batch_id, load)
 
     events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
     return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)
@@ -59,32 +65,25 @@ def start_heuristic_scoring(
     interval: Interval = features.BATCH_INTERVAL,
     landing_window: timedelta = features.BATCH_INTERVAL,
     suite: Suite = SCORED_SUITE,
+    alert_threshold: float = ALERT_THRESHOLD,
     max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Score arriving raw events by the rule alone, without any model.
 
     Features are taken per ``landing_window``, so catching up on a backlog gives the same scores as
-    having kept up with it. This job and :func:`start_scoring` share a checkpoint: a store is scored
-    by one of them at a time, and either can take over where the other stopped.
+    having kept up with it.
     """
+    checkpoint = store.checkpoint(_JOB)
+    publisher = Publisher(store, suite, alert_threshold)
 
     def score(landed: DataFrame, batch_id: int) -> None:
-        if not _begin(landed, batch_id, store):
+        if features.normalize(landed).isEmpty():
             return
+        load = load_name(batch_id)
+        publisher.begin(landed.sparkSession, batch_id, load)
         windowed = landed.withColumn("batch_start", features.landing_batch(landing_window))
         scored = features.with_heuristic_score(features.featurize(windowed, ["batch_start"]))
-        batch = scoring.as_batch(scored, store, batch_id)
-        scoring.publish_batch(batch, store, load_name(batch_id), suite)
-
-    events = features.sample(
-        read_raw_events(file_stream(spark, max_batch_bytes), raw_path), sample_rate
-    )
-    return start_batches(events, score, store.checkpoint("scoring"), interval)
+        publisher.publish_micro_batch(scored, batch_id, load)
 
-
-def _begin(landed: DataFrame, batch_id: int, store: Store) -> bool:
-    """Record the start of a run, unless the batch has no usable event and is skipped."""
-    if features.normalize(landed).isEmpty():
-        return False
-    scoring.record_start(scoring.one_run(landed.sparkSession, batch_id), store, load_name(batch_id))
-    return True
+    events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
+    return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)

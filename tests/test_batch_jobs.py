@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from logsieve.operators.contract import EVENT_CONTRACT, Contract, FieldRule
 from logsieve.plans import ingest, quarantine, scoring
+from logsieve.plans.publishing import Publisher
 from logsieve.queries import records_sql, scores
 from logsieve.queries.records import REVISED_CONTRACT
-from logsieve.schemas import SCORED_EVENT
+from logsieve.schemas import RECORD, SCORED_EVENT
 from logsieve.sources.inputs import input_path, read_input
 from logsieve.sources.table import Table
 from tests.awkward import write_inputs
@@ -88,10 +89,12 @@ def test_a_contract_may_ask_for_a_field_that_is_not_stored(spark, store, tmp_pat
     assert held == [(3, "tenant:required")]
 
 
-def test_valid_records_pass_the_quarantine_unchanged(spark, awkward_dir, store):
-    valid = quarantine.quarantine_rejects(
-        read_input(spark, awkward_dir, "intake_records"), store, "a"
-    )
+def test_valid_records_are_accepted_unchanged_and_once(spark, awkward_dir, store):
+    quarantine.split_by_contract(read_input(spark, awkward_dir, "intake_records"), store, "a")
+    first = snapshot(spark, store, "accepted", "quarantine", "violations", "lineage")
+    quarantine.split_by_contract(read_input(spark, awkward_dir, "intake_records"), store, "a")
+    assert snapshot(spark, store, *first) == first
+    valid = store.accepted.read(spark).select(*RECORD)
     expected = f"""
     SELECT record_id, received_at, {records_sql.FIELDS}
     FROM ({records_sql.CHECKED_RECORDS}) WHERE rejection_reason = 'valid'"""
@@ -121,13 +124,23 @@ def test_a_replay_survives_a_failure_and_a_second_one_changes_nothing(
 
 
 def test_rewriting_a_batch_replaces_it_and_spares_its_neighbour(spark, store):
-    scoring.write_batches(
-        frame(spark, SCORED_EVENT, [(1, 1, at()), (2, 2, at()), (3, 2, at())]), store
-    )
-    scoring.write_batches(frame(spark, SCORED_EVENT, [(4, 2, at(1)), (4, 2, at(1))]), store)
+    publisher = Publisher(store)
+    publisher.write_batches(frame(spark, SCORED_EVENT, [(1, 1, at()), (2, 2, at()), (3, 2, at())]))
+    publisher.write_batches(frame(spark, SCORED_EVENT, [(4, 2, at(1)), (4, 2, at(1))]))
     assert rows(store.scored.read(spark), "batch_id", "event_id") == [(1, 1), (2, 4)]
 
 
+def test_a_backfill_replaces_its_predecessor_and_spares_streamed_batches(spark, awkward_dir, store):
+    raw_path = input_path(awkward_dir, "raw_events")
+    Publisher(store).write_batches(frame(spark, SCORED_EVENT, [(7, 0, at())]))
+    scoring.backfill(spark, raw_path, store)
+    first = snapshot(spark, store, "scored", "alerts")
+    scoring.backfill(spark, raw_path, store, alert_threshold=1.0)
+    assert first["alerts"]
+    assert snapshot(spark, store, "scored", "alerts") == first | {"alerts": []}
+    assert rows(store.scored.read(spark).where("batch_id = 0"), "event_id") == [(7,)]
+
+
 def test_alerts_are_updated_but_never_doubled_or_withdrawn(spark, store):
     def merge(*scorings: tuple) -> list[tuple]:
         schema = {
@@ -136,8 +149,8 @@ def test_alerts_are_updated_but_never_doubled_or_withdrawn(spark, store):
             "anomaly_score": "double",
             "user_id": "string",
         }
-        scoring.merge_alerts(frame(spark, schema, scorings), store)
-        return rows(store.alerts.read(spark), "alert_id", "batch_id", "anomaly_score")
+        Publisher(store).merge_alerts(frame(spark, schema, scorings))
+        return rows(store.standing_alerts.read(spark), "alert_id", "batch_id", "anomaly_score")
 
     first = [(1, 1, 9.0, "u"), (1, 1, 10.0, "u"), (-1, 1, 0.95, None), (3, 1, 0.8, "u")]
     standing = ("u-0000000000000001", 1, "10.0")

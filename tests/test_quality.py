@@ -55,6 +55,19 @@ def test_a_callers_suite(spark):
         quality.suite_from_definition({"expectations": [{"kind": "unique"}]})
 
 
+def test_a_great_expectations_file_is_read_or_refused(spark):
+    def read(kind: str, **kwargs):
+        entry = {"expectation_type": kind, "kwargs": kwargs, "meta": {}}
+        return quality.suite_from_definition({"expectations": [entry]})
+
+    pair = "expect_column_pair_values_a_to_be_greater_than_b"
+    suite = read(pair, column_A="id", column_B="floor", or_equal=True, ignore_row_if="never")
+    report = quality.validate(spark.range(5).selectExpr("id", "2 AS floor"), suite)
+    assert results(report) == {"id_above_floor": (2, False)}
+    with pytest.raises(TypeError, match="mostly"):
+        read("expect_column_values_to_not_be_null", column="id", mostly=0.9)
+
+
 def test_the_cap_takes_the_first_rows_by_batch_and_event(spark):
     events = [
         GOOD | {"batch_id": batch, "event_id": event, "ip": None if (batch, event) > (5, 1) else ""}

@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logsieve.sources.filesystem import FileSystem
 from logsieve.sources.inputs import read_raw_events
+from logsieve.sources.key_value import put_items
 from logsieve.sources.listing import folder_totals, list_files, read_footer, stored_columns
 from logsieve.sources.table import Table
 from tests.support import at, frame, rows
@@ -36,6 +38,19 @@ def test_replacing_leaves_other_partitions_alone(spark, table):
     assert rows(table.read(spark)) == [(1, "old", "01"), (3, "new", "02")]
 
 
+def test_a_load_name_cannot_lead_out_of_the_table(spark, store):
+    with pytest.raises(ValueError, match="a load is named"):
+        store.alerts.replace_load(spark.range(1), "x/../..")
+
+
+def test_items_are_put_from_the_executors(spark, tmp_path):
+    def connect():
+        return nullcontext(lambda item: (tmp_path / str(item["key"])).write_text(item["value"]))
+
+    put_items(frame(spark, SCHEMA, [(1, "one"), (2, "two")]), connect)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"1": "one", "2": "two"}
+
+
 def test_json_keeps_microseconds_nulls_and_empty_text(spark, tmp_path):
     table = Table(str(tmp_path / "log"), {"time": "timestamp", "text": "string"}, format="json")
     records = [(None, ""), (at(microseconds=1), None), (at(1), ' é\r\n"\\\u2028 ')]

@@ -14,7 +14,7 @@ from logsieve.operators import features, slo
 from logsieve.operators.contract import count_violations_hourly, with_violations
 from logsieve.operators.ticks import Ticks
 from logsieve.plans import ingest
-from logsieve.plans.scoring import read_scores
+from logsieve.plans.publishing import read_scores
 from logsieve.plans.status import current_state
 from logsieve.queries import traffic_sql
 from logsieve.schemas import LINE, RAW_EVENT, RECORD
@@ -200,14 +200,15 @@ def test_violation_counters_equal_the_batch_counts_in_any_order(spark, awkward_d
 @pytest.mark.parametrize("order", [(), ("observed_at",)])
 def test_gauges_are_right_after_every_batch(spark, awkward_dir, inbox, order):
     targets = read_input(spark, awkward_dir, "slo_targets")
-    job, columns = inbox.job(gauges.start_slo_gauges, spark, targets), inbox.store.slo_gauges.schema
+    job = inbox.job(gauges.start_slo_gauges, spark, targets)
     for part in in_parts(awkward_dir, "slo_observations", *order):
         inbox.deliver(part, job)
         inbox.replay_last_batch(job)
         so_far = spark.read.parquet(str(inbox.folder))
         newest = Ticks(so_far.agg(F.max("observed_at").alias("as_of")))
         expected = slo.status_at_ticks(newest, so_far, targets)
-        assert rows(inbox.store.slo_gauges.read(spark)) == rows(expected, *columns)
+        current = inbox.store.slo_gauges.read(spark).drop("load")
+        assert rows(current) == rows(expected, *current.columns)
 
 
 def test_rule_based_scores_depend_on_landing_windows_and_not_on_deliveries(
