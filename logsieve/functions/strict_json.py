@@ -21,22 +21,22 @@ _STRICT = {
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_STRING_MARK = "'"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
+# Noncharacters, which Unicode sets aside for a program's own markers.
+_MARK = chr(0xFDD0) + chr(0xFDEF) + chr(0xFDD1)
 
-def parse_object(
-    text: Column, keys: Sequence[str], rewrite: Callable[[Column], Column] = lambda text: text
-) -> Column:
+
+def parse_object(text: Column, keys: Sequence[str], prepare: Callable[[Column], Column]) -> Column:
     """A struct with the last value under each of ``keys`` as text; null unless ``text`` is strict.
 
-    The text is parsed as the first element of an array that ends with the text's own hash. The
-    parser finds that hash in the second element only if the text is exactly one value.
+    ``prepare`` is :func:`quote_numbers` or :func:`mark_strings`. Its result is parsed as the first
+    element of an array that ends with the text's own hash. The parser finds that hash in the second
+    element only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(
-        F.lit('{"values":['), rewrite(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}')
-    )
+    opening, closing = F.lit('{"values":['), F.concat(F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    wrapped = F.concat(opening, prepare(text), closing)
     members = ddl(dict.fromkeys((*keys, "_seal"), "string"))
     parsed = F.from_json(wrapped, f"values array<struct<{members}>>, damaged string", _STRICT)
 
@@ -49,6 +49,34 @@ def parse_object(
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its numbers turned into marked strings, so that their spelling survives."""
+    value = rf"{_NUMBER}(?!\s*+:)"
+    next_value = rf'\G((?:{_STRING}|(?!{value})[^"])*+)({value})'
+    return F.regexp_replace(text, next_value, f'$1"{_MARK}$2{_MARK}"')
+
+
+def unquote_numbers(member: Column) -> Column:
+    """A member of text from :func:`quote_numbers`, with its numbers as written, nested or not."""
+    return F.regexp_replace(member, f'"?{_MARK}"?', "")
+
+
+def mark_strings(text: Column) -> Column:
+    """JSON text with its string members marked, so that ``"5"`` and ``5`` stay distinct as text."""
+    up_to_next_value = rf'\G(?:{_STRING}|[^":]++|:(?!\s*+"))*+:\s*+"'
+    return F.regexp_replace(text, up_to_next_value, f"$0{_MARK}")
+
+
+def marked_string(member: Column) -> Column:
+    """A member of text from :func:`mark_strings`, if it was a string."""
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(len(_MARK) + 1)))
+
+
+def marked_integer(member: Column) -> Column:
+    """A member of text from :func:`mark_strings`, if it was an integer."""
+    return member.try_cast("bigint")
+
+
 def split_compact(text: Column, layout: Schema) -> Column:
     """``text`` split at its quotes, if it is exactly ``layout``, compact and without escapes.
 
@@ -72,28 +100,3 @@ def compact_members(pieces: Column, layout: Schema) -> dict[str, Column]:
             members[key] = F.btrim(F.get(pieces, key_position + 1), F.lit(":,}"))
             key_position += 2
     return members
-
-
-def quote_numbers(text: Column) -> Column:
-    """JSON text with its numeric members turned into strings, so that their spelling survives."""
-    return F.regexp_replace(text, _member_values(_NUMBER), '$1"$2"')
-
-
-def mark_strings(text: Column) -> Column:
-    """JSON text with its string members marked, so that ``"5"`` and ``5`` stay distinct as text."""
-    return F.regexp_replace(text, _member_values('"'), f"$1$2{_STRING_MARK}")
-
-
-def marked_string(value: Column) -> Column:
-    """A member of text from :func:`mark_strings`, if it was a string."""
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
-
-
-def marked_integer(value: Column) -> Column:
-    """A member of text from :func:`mark_strings`, if it was an integer."""
-    return value.try_cast("bigint")
-
-
-def _member_values(token: str) -> str:
-    """A pattern for the next ``token`` after a colon (group 2), stepping over strings (group 1)."""
-    return rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{token}))*+:\s*+)({token})'

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import join_side, materialize
-from logsieve.operators.running import with_position
+from logsieve.operators.features import categories
+from logsieve.operators.running import running_by_ranges
 from logsieve.schemas import FEATURES
 from logsieve.sources.table import Table
 
@@ -28,10 +29,13 @@ _VOCABULARY = {
 
 
 def rank_categories(events: DataFrame) -> DataFrame:
-    """Number the categories of normalized events from 0, most frequent first, ties by text."""
-    values = events.unpivot([], list(INDEX_OF), "feature", "category")
+    """Number the events' categories from 0, most frequent first, ties by text."""
+    values = events.withColumns(categories()).unpivot([], list(INDEX_OF), "feature", "category")
     counts = values.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
-    ranked = with_position(counts, "position", ["feature"], [F.desc("row_count"), "category"])
+    order = [F.desc("row_count"), "category"]
+    ranked = running_by_ranges(
+        counts, by=["feature"], order=order, preceding={"position": F.lit(1)}
+    )
     return ranked.withColumn("category_index", F.col("position").cast("int")).select(*_VOCABULARY)
 
 
@@ -44,7 +48,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
-        """Learn the categories of normalized events."""
+        """Learn the categories of ``events``."""
         return cls._of(materialize(rank_categories(events)))
 
     @classmethod
@@ -63,11 +67,12 @@ class Encoder:
 
     def with_indexes(self, events: DataFrame) -> DataFrame:
         """Add each category's index. With n known categories, every other value gets n."""
-        for feature, index in INDEX_OF.items():
-            size = self.sizes[feature]
+        for feature, value in categories().items():
+            index, size = INDEX_OF[feature], self.sizes[feature]
             known = self.vocabulary.where(F.col("feature") == feature)
-            known = known.select("category", "category_index").toDF(feature, index)
-            events = events.join(join_side(known, size), feature, "left").fillna({index: size})
+            known = known.select("category", "category_index").toDF("_category", index)
+            matched = events.join(join_side(known, size), value == F.col("_category"), "left")
+            events = matched.drop("_category").fillna({index: size})
         return events
 
     def inputs(self) -> Column:

@@ -53,16 +53,21 @@ def landing_batch(interval: timedelta = BATCH_INTERVAL) -> Column:
     return window_start("landed_at", interval)
 
 
-def normalize(events: DataFrame) -> DataFrame:
-    """Drop events without a readable time, fill defaults and add the per-row features."""
+def categories() -> dict[str, Column]:
+    """An event's two categorical features, with a default in place of null."""
+    return {
+        "endpoint": F.coalesce("endpoint", F.lit(UNKNOWN_ENDPOINT)),
+        "http_method": F.coalesce("method", F.lit(UNKNOWN_METHOD)),
+    }
+
+
+def with_row_features(raw_events: DataFrame) -> DataFrame:
+    """Drop the events without a readable time; give the others calendar and error features."""
     clock = utc_clock("event_time")
     weekday = F.dayofweek(clock)
-    timed = with_event_time(events).where(F.col("event_time").isNotNull())
+    timed = with_event_time(raw_events).where(F.col("event_time").isNotNull())
     return timed.withColumns(
         {
-            "http_method": F.coalesce("method", F.lit(UNKNOWN_METHOD)),
-            "endpoint": F.coalesce("endpoint", F.lit(UNKNOWN_ENDPOINT)),
-            "is_bot": F.zeroifnull("is_bot").cast("double"),
             "hour_of_day": F.hour(clock),
             "day_of_week": weekday,
             "is_weekend": weekday.isin(1, 7).cast("double"),
@@ -71,6 +76,12 @@ def normalize(events: DataFrame) -> DataFrame:
     )
 
 
+def normalize(raw_events: DataFrame) -> DataFrame:
+    """:func:`with_row_features`, with the :func:`categories` and the label filled in."""
+    label = F.zeroifnull("is_bot").cast("double")
+    return with_row_features(raw_events).withColumns(categories() | {"is_bot": label})
+
+
 def traffic_sums() -> list[Column]:
     """Aggregates that add up across windows, from which every window feature follows."""
     return [
@@ -126,7 +137,7 @@ def with_minute_features(minutes: DataFrame, scope: Sequence[str] = ()) -> DataF
 
 
 def with_window_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give each normalized event its client's request rate, error rate and mean latency.
+    """Give each timed event its client's request rate, error rate and mean latency.
 
     An event sees its whole windows, later events too, but only events that agree with it in the
     non-null ``scope`` columns. The join spreads a busy client over its minutes, and adaptive
@@ -144,8 +155,8 @@ def with_window_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 
 def featurize(raw_events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Raw events normalized and given their window features."""
-    return with_window_features(normalize(raw_events), scope)
+    """The events that have a readable time, with all features. No stored value is changed."""
+    return with_window_features(with_row_features(raw_events), scope)
 
 
 def with_heuristic_score(featured: DataFrame) -> DataFrame:

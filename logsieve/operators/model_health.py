@@ -13,7 +13,7 @@ from logsieve.functions.scores import (
     shares,
     verdict,
 )
-from logsieve.operators.running import magnitude_block, running
+from logsieve.operators.running import running_by_ranges
 from logsieve.operators.ticks import Tally, Ticks
 from logsieve.operators.versions import tenures
 
@@ -117,13 +117,8 @@ def accuracy_by_version(scored: DataFrame) -> DataFrame:
 
     bots = (F.col("true_positives") + F.col("false_negatives")).cast("double")
     humans = F.col("false_positives") + F.col("true_negatives")
-    ranked = running(
-        by_score,
-        by=["model_version"],
-        order=["bot_score"],
-        block=magnitude_block("bot_score"),
-        sums={"humans_below": humans},
-        exclusive=True,
+    ranked = running_by_ranges(
+        by_score, by=["model_version"], order=["bot_score"], preceding={"humans_below": humans}
     )
     won = F.sum(bots * (F.col("humans_below") + humans / 2))
     return ranked.groupBy("model_version").agg(

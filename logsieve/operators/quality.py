@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import fence
+from logsieve.operators.percentiles import ACCURACY, RANK_MARGIN
 from logsieve.schemas import RESULTS_TYPE, quoted
 
 VALIDATION_CAP = 50_000
@@ -221,16 +221,22 @@ def validate_first_rows(
 ) -> DataFrame:
     """A quick, repeatable report on the first ``cap`` rows, with the number of ``skipped_rows``.
 
-    Rows are ordered by batch, event and all other columns. The batch sizes tell which batches can
-    hold the first rows, so only those are sorted.
+    Rows are ordered by batch, event and all other columns. Spark's top-k takes ``cap`` rows from
+    every partition to one task, so the rows that cannot be among the first are filtered out before.
     """
-    sizes = fence(scored.groupBy("batch_id").count())
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    leading = sizes.orderBy("batch_id").limit(cap)
-    leading = leading.withColumn("ahead", F.zeroifnull(F.sum("count").over(earlier)))
-    last_needed = leading.where(F.col("ahead") < cap).agg(F.max("batch_id")).scalar()
+    sizes = scored.groupBy("batch_id").agg(F.count("*").alias("size"))
+    ahead = F.sum("size").over(Window.orderBy("batch_id")) - F.col("size")
+    leading = sizes.orderBy("batch_id").limit(cap).withColumn("room", cap - ahead)
+    last = leading.where(F.col("room") > 0).orderBy(F.desc("batch_id")).first()
+
+    candidates = scored.where(F.col("batch_id") <= last.batch_id) if last else scored
+    if last and last.size > 2 * cap:
+        in_last = F.col("batch_id") == last.batch_id
+        bound = F.percentile_approx("event_id", last.room / last.size + RANK_MARGIN, ACCURACY)
+        # The sketch works in doubles, which do not tell all large ids apart.
+        highest = scored.where(in_last).agg(bound.cast("double")).scalar()
+        candidates = candidates.where(~in_last | (F.col("event_id").cast("double") <= highest))
 
     order = dict.fromkeys(["batch_id", "event_id", *scored.columns])
-    first_rows = scored.where(F.col("batch_id") <= last_needed).orderBy(*order).limit(cap)
-    all_rows = sizes.agg(F.zeroifnull(F.sum("count"))).scalar()
-    return validate(first_rows, suite).withColumn("skipped_rows", all_rows - F.col("row_count"))
+    report = validate(candidates.orderBy(*order).limit(cap), suite)
+    return report.withColumn("skipped_rows", scored.agg(F.count("*")).scalar() - F.col("row_count"))

@@ -1,4 +1,4 @@
-"""Running sums, running maxima and exact ranks that never sort a large group in one task.
+"""Running sums and maxima that never sort a large group in one task.
 
 A plain window sends all rows of a key to one task. Here each key is cut into consecutive blocks:
 the window runs inside a block, and what earlier blocks add is worked out from one row per block.
@@ -28,75 +28,47 @@ def running(
     block: Column | None,
     sums: Measures = NO_MEASURES,
     maxima: Measures = NO_MEASURES,
-    totals: Measures = NO_MEASURES,
     exclusive: bool = False,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima``, and whole-group ``totals``, under the given names.
+    """Add running ``sums`` and ``maxima`` under the given names.
 
     ``block`` must not decrease along ``order``; it may be None only for rows known to be few. With
     ``exclusive`` a row sees only the rows before it. A sum over no rows is 0, a maximum null.
     """
     if block is None:
-        return rows.withColumns(_windowed(by, order, sums, maxima, totals, exclusive))
+        return rows.withColumns(_windowed(by, order, sums, maxima, exclusive))
 
     blocked = fence(rows).withColumn("_block", F.struct(*by, block.alias("_number")))
     blocks = blocked.groupBy("_block").agg(
-        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+        *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
     )
-    per_block = ({name: name for name in measures} for measures in (sums, maxima, totals))
+    per_block = ({name: name for name in measures} for measures in (sums, maxima))
     earlier = _windowed([f"_block.{key}" for key in by], ["_block._number"], *per_block, True)
     carry = F.struct(*(value.alias(name) for name, value in earlier.items()))
     joined = blocked.join(blocks.select("_block", carry.alias("_carry")), "_block")
 
     before = F.col("_carry")
-    within = _windowed(["_block"], order, sums, maxima, NO_MEASURES, exclusive)
+    within = _windowed(["_block"], order, sums, maxima, exclusive)
     results = {name: before[name] + within[name] for name in sums}
     results |= {name: F.greatest(before[name], within[name]) for name in maxima}
-    results |= {name: before[name] for name in totals}
     return joined.withColumns(results).drop("_block", "_carry")
 
 
-def with_position(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str]
+def running_by_ranges(
+    rows: DataFrame, *, by: Sequence[str], order: Sequence[Column | str], preceding: Measures
 ) -> DataFrame:
-    """Number each group's rows from 0 in an ``order`` that suggests no blocks of its own.
+    """Add the sums over the ``preceding`` rows, in an order whose values may crowd anywhere.
 
-    Many rows are cut into blocks by a range sort. Those are fixed at once, because sampling would
-    place their borders differently if the sort were computed again.
+    Many rows are cut into even blocks by a range sort. Those are fixed at once, because sampling
+    would place their borders differently if the sort were computed again.
     """
     rows, block = materialize(rows), None
     if rows.count() > SINGLE_TASK_ROWS:
         ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
         rows, block = materialize(ranges), F.col("_range")
-    numbered = running(rows, by=by, order=order, block=block, sums={name: F.lit(1)}, exclusive=True)
-    return numbered.drop("_range")
-
-
-def magnitude_block(value: Column | str) -> Column:
-    """Blocks for ranking numbers of any scale: each spans about 0.4% of its magnitude."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
-
-
-def with_value_ranks(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
-    """Rank rows that hold the ``count`` of each distinct ``value``, for :func:`exact_percentile`.
-
-    Adds ``measured``, the group's number of non-null values, and how many are ``at_or_below``.
-    """
-    weight = F.when(F.col(value).isNotNull(), F.col(count))
-    return running(
-        counts,
-        by=by,
-        order=[value],
-        block=magnitude_block(value),
-        sums={"at_or_below": weight},
-        totals={"measured": weight},
-    )
-
-
-def exact_percentile(value: str, percent: int) -> Column:
-    """Aggregate to the smallest value that has ``percent`` of the values at or below it."""
-    return F.min(F.when(F.col("at_or_below") * 100 >= F.col("measured") * percent, F.col(value)))
+    summed = running(rows, by=by, order=order, block=block, sums=preceding, exclusive=True)
+    return summed.drop("_range")
 
 
 def _windowed(
@@ -104,14 +76,9 @@ def _windowed(
     order: Sequence[Column | str],
     sums: Measures,
     maxima: Measures,
-    totals: Measures,
     exclusive: bool,
 ) -> dict[str, Column]:
-    group = Window.partitionBy(*by).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in sums.items()}
-        | {name: F.max(value).over(so_far) for name, value in maxima.items()}
-        | {name: F.zeroifnull(F.sum(value).over(whole)) for name, value in totals.items()}
-    )
+    last = -1 if exclusive else Window.currentRow
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    results = {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in sums.items()}
+    return results | {name: F.max(value).over(so_far) for name, value in maxima.items()}

@@ -124,7 +124,7 @@ def status_at_observations(observations: DataFrame, targets: DataFrame) -> DataF
 
     targeted = count_by_instant(observations).join(targets, "slo_name", "left_semi")
     changes = targeted.select("*", F.inline(F.array(*edges)))
-    block = window_number("at", 5 * MINUTE)
+    block = window_number("at", MINUTE)
     counts = running(changes, by=["slo_name"], order=["at", enters], block=block, sums=sums)
     return with_status(counts.where(enters), targets)
 

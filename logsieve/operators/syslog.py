@@ -14,6 +14,7 @@ from logsieve.functions.strict_json import (
     parse_object,
     quote_numbers,
     split_compact,
+    unquote_numbers,
 )
 from logsieve.schemas import LOGGED, LOGGED_FIELDS
 
@@ -56,23 +57,16 @@ def with_fields(payloads: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> D
 
     The fields are null unless the payload is exactly one strict JSON object.
     """
-    payload, pieces, spelled, plain = map(F.col, ("payload", "_pieces", "_spelled", "_plain"))
-    is_nested = {name: spelled[name].substr(1, 1).isin("{", "[") for name in fields}
-    # Quoting keeps a number's spelling but would show in a nested value, so those are read again.
-    readings = {
-        "_pieces": split_compact(payload, LOGGED),
-        "_spelled": F.when(pieces.isNull(), parse_object(payload, fields, quote_numbers)),
-        "_plain": F.when(reduce(operator.or_, is_nested.values()), parse_object(payload, fields)),
-    }
-    for name, reading in readings.items():
-        payloads = compute_once(payloads, **{name: reading})
+    payload, pieces, members = map(F.col, ("payload", "_pieces", "_members"))
+    unusual = F.when(pieces.isNull(), parse_object(payload, fields, quote_numbers))
+    parsed = compute_once(payloads, _pieces=split_compact(payload, LOGGED))
+    parsed = compute_once(parsed, _members=unusual)
 
     compact = compact_members(pieces, LOGGED)
-    columns = {"is_json": pieces.isNotNull() | spelled.isNotNull()}
+    columns = {"is_json": pieces.isNotNull() | members.isNotNull()}
     for name in fields:
-        parsed = F.when(is_nested[name], plain[name]).otherwise(spelled[name])
-        columns[name] = F.coalesce(compact[name], parsed) if name in compact else parsed
-    return compute_once(payloads, **columns).drop(*readings)
+        columns[name] = F.coalesce(compact.get(name, F.lit(None)), unquote_numbers(members[name]))
+    return compute_once(parsed, **columns).drop("_pieces", "_members")
 
 
 def missing_keys(required: Sequence[str] = REQUIRED_KEYS) -> Column:

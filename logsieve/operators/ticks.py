@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.execution import join_side
-from logsieve.functions.clock import DAY, MINUTE, from_micros, micros, window_number
+from logsieve.functions.clock import DAY, MICROSECOND, MINUTE, from_micros, window_number
 from logsieve.operators.running import SINGLE_TASK_ROWS, running
 
+_MOST_SLOTS = 500_000
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -54,9 +56,12 @@ class Ticks:
     def assign(self, facts: DataFrame, instant: str) -> DataFrame:
         """Add ``as_of``, the first tick at or after ``instant``. Later facts are left out.
 
-        The span that leads up to each tick is filed under the minutes it touches, which makes this
-        an equi-join with a table no longer than the ticks and the minutes together.
+        The span that leads up to each tick is filed under the slots it touches, which makes this an
+        equi-join with a table no longer than the ticks and the slots together. A slot is a minute,
+        unless the ticks range over years.
         """
+        extent = (self.last - self.first) * MICROSECOND if self.count else MINUTE
+        width = max(MINUTE, extent / _MOST_SLOTS)
         spans = running(
             self.frame,
             order=["as_of"],
@@ -64,21 +69,20 @@ class Ticks:
             maxima={"_previous": "as_of"},
             exclusive=True,
         )
-        minutes = F.sequence(
-            window_number(F.coalesce("_previous", "as_of"), MINUTE), window_number("as_of", MINUTE)
+        slots = F.sequence(
+            window_number(F.coalesce("_previous", "as_of"), width), window_number("as_of", width)
         )
-        index = spans.withColumn("_minute", F.explode(minutes))
-        span_minutes = (self.last - self.first) // micros(MINUTE) + 1 if self.count else 0
+        index = spans.withColumn("_slot", F.explode(slots))
 
         due = F.greatest(instant, from_micros(self.first))
         leads_up = (
-            (window_number(due, MINUTE) == F.col("_minute"))
+            (window_number(due, width) == F.col("_slot"))
             & (due <= F.col("as_of"))
             & F.coalesce(due > F.col("_previous"), F.lit(True))
         )
         timely = facts.where(F.col(instant) <= from_micros(self.last))
-        joined = timely.join(join_side(index, self.count + span_minutes), leads_up)
-        return joined.drop("_minute", "_previous")
+        joined = timely.join(join_side(index, self.count + extent // width + 1), leads_up)
+        return joined.drop("_slot", "_previous")
 
     def measure(
         self, facts: DataFrame, tallies: Sequence[Tally], by: Sequence[str] = ()

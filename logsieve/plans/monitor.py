@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logsieve.execution import in_parallel
 from logsieve.functions.clock import from_micros, utc_date
-from logsieve.operators import health
+from logsieve.operators import health, lineage
 from logsieve.operators.drift import is_raw_parquet
 from logsieve.operators.model_health import decay_at_ticks
 from logsieve.operators.precision import precision_at_ticks
@@ -19,6 +19,7 @@ from logsieve.sources.filesystem import FileSystem
 from logsieve.sources.listing import list_datasets, list_files, read_footer
 from logsieve.sources.store import Store
 
+JOB_NAME = "monitor"
 WATCHED_DATASETS = ("raw", "scored", "quarantine", "reports")
 
 
@@ -72,6 +73,7 @@ def run_monitor(
     in_parallel(
         spark,
         partial(_extend_report, report, store, done),
+        partial(_record_lineage, evidence, store),
         partial(remember_files, evidence.objects.where(F.col("dataset") == "raw"), store, due.last),
     )
     files.write_json(state, {"last_tick_micros": due.last})
@@ -105,6 +107,16 @@ def _extend_report(verdicts: DataFrame, store: Store, done: int | None) -> None:
     store.health_report.replace(earlier.select(*verdicts.columns).union(verdicts))
 
 
+def _record_lineage(evidence: Evidence, store: Store) -> None:
+    """Every run reads the same datasets, so only the latest one's record is kept."""
+    uses = [
+        lineage.DatasetUse(name, "input", dict(rows.dtypes))
+        for name, rows in vars(evidence).items()
+    ]
+    run = evidence.scored.sparkSession.range(1).select(F.lit(None).alias("batch_id"))
+    store.lineage.replace(lineage.run_records(run, JOB_NAME, "latest", lineage.START, uses))
+
+
 def _seen_by(spark: SparkSession, store: Store, tick_micros: int | None) -> DataFrame:
     """Entries dated after the tick are ignored: they may stem from a run that never finished."""
     return store.seen_files.read(spark).where(F.col("first_seen_at") <= from_micros(tick_micros))

@@ -22,8 +22,8 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs and labels, computed once for both training and scoring."""
     featured = features.featurize(_raw(spark, data_dir))
     held_out = supervised.is_held_out().alias("held_out")
-    labels = ("is_bot", "response_time_ms")
-    return materialize(featured.select("event_id", held_out, *labels, *NUMERIC_INPUTS, *INDEX_OF))
+    stored = ("event_id", "endpoint", "method", "is_bot", "response_time_ms")
+    return materialize(featured.select(*stored, *NUMERIC_INPUTS, held_out))
 
 
 def _encoded_for_evaluation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:

@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Event, Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logsieve.execution import work_folder
 from logsieve.plans.status import monitor_now
 from logsieve.settings import Environment
 from logsieve.sources.filesystem import FileSystem
@@ -40,15 +42,28 @@ class LiveJobs:
         return max(starts, default=datetime.min.replace(tzinfo=UTC))
 
 
-def start_monitor(spark: SparkSession, environment: Environment) -> StreamingQuery:
-    """Monitor the store at the environment's interval, with a rate source as the clock."""
+@contextmanager
+def run_monitoring(spark: SparkSession, environment: Environment) -> Iterator[StreamingQuery]:
+    """Monitor the store for the duration of the ``with`` block, with a rate source as the clock.
+
+    Unlike a batch of data, a tick is never replayed. So one that is under way is allowed to finish.
+    """
+    ticking, stopping = Lock(), Event()
+
+    def tick(beat: DataFrame, batch_id: int) -> None:
+        with ticking:
+            if not stopping.is_set():
+                monitor_now(beat.sparkSession, environment)
+
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_batches(
-        clock,
-        lambda beat, batch_id: monitor_now(beat.sparkSession, environment),
-        environment.store.checkpoint("monitor"),
-        environment.monitor_interval,
-    )
+    job = start_batches(clock, tick, work_folder(spark, "clock"), environment.monitor_interval)
+    try:
+        yield job
+    finally:
+        stopping.set()
+        ticking.acquire()
+        ticking.release()
+        job.stop()
 
 
 @contextmanager
@@ -82,6 +97,5 @@ def run_live(
             **pace,
         )
         running.callback(scoring.stop)
-        monitor = start_monitor(spark, environment)
-        running.callback(monitor.stop)
+        monitor = running.enter_context(run_monitoring(spark, environment))
         yield LiveJobs(ingestion, scoring, monitor)

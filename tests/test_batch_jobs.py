@@ -61,6 +61,21 @@ def test_every_line_is_accounted_for_once_and_a_rerun_adds_nothing(spark, awkwar
     assert len(json.loads(report.read_text())["results"]) == 14
 
 
+def test_an_alert_keeps_the_nulls_of_its_event(spark, store, tmp_path):
+    line = log_line(endpoint=None, user_id=None, response_time_ms=50_000)
+    folder = write_inputs(tmp_path, syslog_lines=[(1, at(), line)])
+    scoring.ingest_and_score(spark, *job_inputs(folder), store)
+    assert rows(store.alerts.read(spark), "endpoint", "user_id", "lane") == [(None, None, "slow")]
+
+
+def test_events_from_the_ends_of_the_calendar_are_stored(spark, store, tmp_path):
+    times = ["0001-01-01T00:00+18:00", "1582-10-10", "9999-12-31T23:59:59-18:00"]
+    lines = [(number, at(), log_line(timestamp=time)) for number, time in enumerate(times)]
+    scoring.ingest_and_score(spark, *job_inputs(write_inputs(tmp_path, syslog_lines=lines)), store)
+    stored = store.scored.read(spark).select(F.unix_seconds("event_time"))
+    assert rows(stored) == [(-62135661600,), (-12219724800,), (253402365599,)]
+
+
 def test_two_inputs_of_the_same_hour_do_not_replace_each_other(spark, store, tmp_path_factory):
     for first_id in (10, 20):
         lines = [(first_id, at(), log_line()), (first_id + 1, at(), log_line(ip="nowhere"))]

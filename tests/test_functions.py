@@ -90,7 +90,7 @@ def test_fields_keep_their_spelling(spark):
         '{"ip": 1.50}': "1.50",
         '{"ip":-0,"x":1}': "-0",
         '{"x": ":1,", "ip" : 1E+3}': "1E+3",
-        '{"ip": {"b": 1, "a": [true, "2"]}}': '{"b":1,"a":[true,"2"]}',
+        '{"ip": {"b": 1.50, "a": [true, "2", 3e0]}}': '{"b":1.50,"a":[true,"2",3e0]}',
         '{"ip": "{\\"a\\": 1}"}': '{"a": 1}',
         '{"ip": "first", "ip": "\\u00e9"}': "é",
         '{"ip": "first", "ip": null}': None,
@@ -120,7 +120,18 @@ def test_parsing_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     # Made up for the test: a well-formed payload, with fragments pasted in at random.
     fields = dict.fromkeys(LOGGED_FIELDS, "v") | {"status_code": 200, "response_time_ms": 1.5}
     intact = json.dumps(fields, separators=(",", ":"))
-    fragments = [*'",:\\ \n\t0.e-+\'', "", "NaN", "}{", "},{", "}]", "/**/", '},{"_seal":"1"}]']
+    fragments = [
+        *'",:\\ \n\t0.e-+\'',
+        "",
+        "NaN",
+        "1:2,",
+        '"a":[1,-0.0],',
+        "}{",
+        "},{",
+        "}]",
+        "/**/",
+        '},{"_seal":"1"}]',
+    ]
     chance, damaged = random.Random(7), set()
     for _ in range(6000):
         payload = intact

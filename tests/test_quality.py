@@ -79,3 +79,13 @@ def test_the_cap_takes_the_first_rows_by_batch_and_event(spark):
         report = quality.validate_first_rows(scored, cap)
         assert results(report)["not_null_ip"][0] == failing
         assert rows(report, "row_count", "skipped_rows") == [(min(cap, 12), max(12 - cap, 0))]
+
+
+def test_the_cap_finds_the_first_rows_of_a_very_large_batch(spark):
+    scored = spark.range(300_000).selectExpr(
+        "if(id % 1000 = 999, 0, 1) AS batch_id",
+        "id + 4611686018427387904 AS event_id",
+        "if(batch_id = 0 OR id < 700, 'first', NULL) AS ip",
+    )
+    report = quality.validate_first_rows(scored, 1000, [quality.not_null("ip")])
+    assert rows(report, "row_count", "skipped_rows", "success") == [(1000, 299_000, True)]

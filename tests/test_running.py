@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from logsieve.operators import running, ticks
+from logsieve.operators.percentiles import summarize_with_percentiles
 from logsieve.queries import monitoring
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, frame, rows
@@ -19,11 +21,7 @@ def test_blocks_give_the_result_of_a_plain_window(spark, exclusive):
     table = frame(spark, {"group": "string", "step": "int", "value": "int"}, values)
 
     def accumulate(block):
-        measures = {
-            "sums": {"sum": "value"},
-            "maxima": {"peak": "value"},
-            "totals": {"all": "value"},
-        }
+        measures = {"sums": {"sum": "value"}, "maxima": {"peak": "value"}}
         return running.running(
             table, by=["group"], order=["step"], block=block, exclusive=exclusive, **measures
         )
@@ -34,10 +32,27 @@ def test_blocks_give_the_result_of_a_plain_window(spark, exclusive):
 def test_many_rows_are_numbered_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(running, "SINGLE_TASK_ROWS", 10)
     table = spark.range(60_000).withColumn("parity", F.col("id") % 2)
-    numbered = running.with_position(table, "position", ["parity"], [F.desc("id")])
+    numbered = running.running_by_ranges(
+        table, by=["parity"], order=[F.desc("id")], preceding={"position": F.lit(1)}
+    )
     assert numbered.where("position = (59999 - id) div 2").count() == 60_000
 
 
+def test_percentiles_of_large_groups_from_many_partitions_are_exact(spark):
+    draw = F.pmod(F.xxhash64("id"), 10**9)
+    shapes = F.array(1 + draw / 1e15, F.exp(draw / 1e8), draw % 3 - 1.0, F.col("id") * 1.0)
+    shape = (F.col("id") % 4).cast("int")
+    table = spark.range(1_000_003, numPartitions=37).select(
+        shape.alias("shape"), F.get(shapes, shape).alias("value")
+    )
+    percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
+    expected = []
+    for number, values in table.toArrow().to_pandas().groupby("shape").value:
+        ranks = [-(-len(values) * percent // 100) - 1 for percent in percents.values()]
+        expected.append((number, *np.sort(values)[ranks]))
+    assert rows(summarize_with_percentiles(table, ["shape"], "value", percents)) == expected
+
+
 @pytest.mark.parametrize("query", [monitoring.recent_files, monitoring.batch_latency])
 def test_ticks_too_many_for_one_task_or_a_broadcast(spark, monkeypatch, awkward_dir, query):
     monkeypatch.setattr(ticks, "SINGLE_TASK_ROWS", 0)
