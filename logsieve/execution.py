@@ -1,5 +1,6 @@
 """Small helpers that decide how often, where and with what Spark computes a DataFrame."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from logsieve.schemas import quoted
 
-# Lookup rows are a few numbers and a short text, so this is some tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 2**20
+
+# What a lookup row takes besides its texts: a few numbers and its entry in the hash table.
+ROW_BYTES = 80
 
 _CHOOSING_FOLDER = Lock()
 
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave that unset, and
-    then gets a temporary folder.
+    then gets a temporary folder for as long as the process runs.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="logsieve-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -49,23 +52,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` while several actions read it. Lost blocks are recomputed."""
+    """Cache ``frame`` while several actions read it. Lost blocks are recomputed.
+
+    The cache is filled first, or actions that start together would each compute it.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
 
 
-def join_side(frame: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a lookup of at most ``most_rows`` rows for broadcast, or for a shuffle if too large."""
-    return F.broadcast(frame) if most_rows <= BROADCAST_ROW_LIMIT else frame.hint("merge")
+def join_side(frame: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark a lookup of at most ``most_bytes`` for broadcast, or for a shuffle if too large."""
+    return F.broadcast(frame) if most_bytes <= BROADCAST_BYTE_LIMIT else frame.hint("merge")
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate that measures a lookup for :func:`join_side`."""
+    texts = (quoted(name) for name, kind in frame.dtypes if kind == "string")
+    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(ROW_BYTES))
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def measured(stored: DataFrame) -> DataFrame:
+    """Measure a lookup that is cheap to read, and mark it as :func:`join_side` does."""
+    return join_side(stored, stored.agg(total_bytes(stored)).first()[0])
 
 
 def lookup(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, count it, and mark it as :func:`join_side` does."""
-    computed = materialize(frame)
-    return join_side(computed, computed.count())
+    """Compute and measure a lookup now, for any number of joins."""
+    return measured(materialize(frame))
 
 
 def spread(frame: DataFrame, id_column: str) -> DataFrame:
@@ -100,3 +118,9 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="logsieve-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -42,7 +42,7 @@ class Bundle:
 
     @classmethod
     def train(cls, featured: DataFrame, version: int, anomaly_mode: str = FOREST_MODE) -> "Bundle":
-        """Train on all of ``featured``, which should be cached. The three fits run side by side."""
+        """Train on all of ``featured``, which is read twice. The three fits run side by side."""
         if anomaly_mode not in (FOREST_MODE, HEURISTIC_MODE):
             raise ValueError(f"anomaly_mode must be {FOREST_MODE} or {HEURISTIC_MODE}")
         encoder = Encoder.fit(featured)

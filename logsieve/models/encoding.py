@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.execution import join_side, materialize
+from logsieve.execution import join_side, materialize, total_bytes
 from logsieve.operators.features import categories
 from logsieve.operators.running import running_by_ranges
 from logsieve.schemas import FEATURES
@@ -45,6 +45,7 @@ class Encoder:
 
     vocabulary: DataFrame
     sizes: Mapping[str, int]
+    vocabulary_bytes: int
 
     @classmethod
     def fit(cls, events: DataFrame) -> "Encoder":
@@ -58,8 +59,9 @@ class Encoder:
 
     @classmethod
     def _of(cls, vocabulary: DataFrame) -> "Encoder":
-        sizes = dict(vocabulary.groupBy("feature").count().collect())
-        return cls(vocabulary, dict.fromkeys(INDEX_OF, 0) | sizes)
+        counts = (F.count_if(F.col("feature") == feature) for feature in INDEX_OF)
+        *sizes, size_in_bytes = vocabulary.agg(*counts, total_bytes(vocabulary)).first()
+        return cls(vocabulary, dict(zip(INDEX_OF, sizes)), size_in_bytes)
 
     def save(self, path: str) -> None:
         """Store the vocabulary."""
@@ -71,7 +73,9 @@ class Encoder:
             index, size = INDEX_OF[feature], self.sizes[feature]
             known = self.vocabulary.where(F.col("feature") == feature)
             known = known.select("category", "category_index").toDF("_category", index)
-            matched = events.join(join_side(known, size), value == F.col("_category"), "left")
+            matched = events.join(
+                join_side(known, self.vocabulary_bytes), value == F.col("_category"), "left"
+            )
             events = matched.drop("_category").fillna({index: size})
         return events
 

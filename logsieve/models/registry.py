@@ -103,7 +103,7 @@ class ModelRegistry:
         versions = [int(name[1:]) for name in folders if re.fullmatch(r"v[1-9][0-9]*", name)]
         for version in sorted(versions, reverse=True):
             try:
-                return json.loads(self._files.read_text(f"{self._folder(version)}/{MANIFEST}"))
+                return self._files.read_json(f"{self._folder(version)}/{MANIFEST}")
             except json.JSONDecodeError:
                 continue
         return None

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import fence, join_side, materialize
+from logsieve.execution import ROW_BYTES, fence, join_side, materialize
 from logsieve.functions.clock import floor_divide, micros, seconds_between
 from logsieve.schemas import LOGGED_FIELDS
 
@@ -50,7 +50,7 @@ def mark_duplicates(
     if crowd_count := crowds.count():
         # Growing with the root of the key's size keeps both a band and the key's run list short.
         bands = F.greatest(F.lit(_FEWEST_BANDS), F.ceil(F.sqrt("count") / 16))
-        crowds = join_side(crowds.select("_hash", bands.alias("_bands")), crowd_count)
+        crowds = join_side(crowds.select("_hash", bands.alias("_bands")), crowd_count * ROW_BYTES)
         ordinary = _fold_each_key(keyed.join(crowds, "_hash", "left_anti"), key, micros(ttl))
         marked = ordinary.unionByName(_chain_runs(keyed.join(crowds, "_hash"), key, micros(ttl)))
     else:
@@ -74,7 +74,7 @@ def describe_duplicates(records: DataFrame, id_column: str) -> DataFrame:
     contents = F.struct(*LOGGED_FIELDS)
     copies = mark_duplicates(records, id_column).where("is_duplicate")
     originals = records.select(F.col(id_column).alias("kept_id"), contents.alias("_original"))
-    return copies.join(originals, "kept_id").select(
+    return copies.join(originals.hint("merge"), "kept_id").select(
         id_column,
         "kept_id",
         seconds_between("kept_at", "received_at").alias("gap_seconds"),

@@ -145,10 +145,12 @@ def with_window_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFr
     """
     keys = [*scope, "ip", "minute_start"]
     known = events.where(F.col("ip").isNotNull())
-    features = with_minute_features(client_minutes(known, scope), scope)
+    minutes = with_minute_features(client_minutes(known, scope), scope)
+    # This side grows with the events, and Spark's estimate from compressed files understates it.
+    features = fence(minutes.select(*keys, *WINDOW_FEATURES)).hint("merge")
     return (
         events.withColumn("minute_start", window_start("event_time", RATE_WINDOW))
-        .join(fence(features.select(*keys, *WINDOW_FEATURES)), keys, "left")
+        .join(features, keys, "left")
         .fillna(0, list(WINDOW_FEATURES))
         .drop("minute_start")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import compute_once, join_side, materialize
+from logsieve.execution import compute_once, join_side, materialize, total_bytes
 from logsieve.functions.clock import from_micros
 from logsieve.functions.scores import (
     SCORE_BINS,
@@ -69,11 +69,11 @@ def decay_at_ticks(
     """At every tick, the ``distance`` between the two newest versions' scores so far."""
     still_held = F.col("until").isNull() | (F.col("until") > from_micros(ticks.first))
     periods = materialize(tenures(model_objects).where(still_held))
-    period_count, oldest = periods.agg(F.count("*"), F.min("model_version")).first()
+    size, oldest = periods.agg(total_bytes(periods), F.min("model_version")).first()
     # The bound reaches the scan, so a live monitor skips the files of retired versions.
     relevant = _binned(scored.where(F.col("model_version") >= F.lit(oldest)))
     scores = relevant.select("model_version", "scored_at", "bin")
-    held = scores.join(join_side(periods, period_count), "model_version")
+    held = scores.join(join_side(periods, size), "model_version")
     facts = held.unionByName(periods, allowMissingColumns=True)
 
     in_role = {role: F.col("role") == role for role in ("latest", "previous")}

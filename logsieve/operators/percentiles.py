@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import join_side, materialize
+from logsieve.execution import materialize, measured
 
 # The sketch misplaces a rank by one part in ACCURACY at most; a bracket allows several times that.
 ACCURACY = 10_000
@@ -47,7 +47,7 @@ def summarize_with_percentiles(
     )
     counts = (
         rows.where(F.col(value).isNotNull())
-        .join(join_side(groups.select(*by, edges), groups.count()), list(by))
+        .join(measured(groups.select(*by, edges)), list(by))
         .select(*by, F.inline(F.array(*clamped)))
         .groupBy(*by, "_percent", "_value")
         .count()

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.execution import join_side
+from logsieve.execution import ROW_BYTES, join_side
 from logsieve.functions.clock import DAY, MICROSECOND, MINUTE, from_micros, window_number
 from logsieve.operators.running import SINGLE_TASK_ROWS, running
 
@@ -81,7 +81,8 @@ class Ticks:
             & F.coalesce(due > F.col("_previous"), F.lit(True))
         )
         timely = facts.where(F.col(instant) <= from_micros(self.last))
-        joined = timely.join(join_side(index, self.count + extent // width + 1), leads_up)
+        most_rows = self.count + extent // width + 1
+        joined = timely.join(join_side(index, most_rows * ROW_BYTES), leads_up)
         return joined.drop("_slot", "_previous")
 
     def measure(
@@ -115,7 +116,7 @@ class Ticks:
         )
         calendar = facts.select(*by).distinct().withColumn("_day", F.explode(days))
         ticks = self.frame.withColumn("_day", window_number("as_of", DAY))
-        return calendar.join(join_side(ticks, self.count), "_day").drop("_day")
+        return calendar.join(join_side(ticks, self.count * ROW_BYTES), "_day").drop("_day")
 
 
 def _edges(number: int, tally: Tally) -> list[Column]:

@@ -1,6 +1,5 @@
 """The monitor: all health checks at one tick or at many, continuing where the last run stopped."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -58,7 +57,7 @@ def run_monitor(
     spark = ticks.frame.sparkSession
     state = f"{store.location('monitor')}/state.json"
     files = FileSystem(spark, state)
-    done = json.loads(files.read_text(state))["last_tick_micros"] if files.exists(state) else None
+    done = (files.read_json(state) or {}).get("last_tick_micros")
     due = ticks.after(done)
     if not due.count:
         return

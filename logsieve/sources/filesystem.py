@@ -41,11 +41,13 @@ class FileSystem:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        """The contents of a small UTF-8 file."""
+    def read_json(self, path: str) -> Any:
+        """A small document, or None if there is no such file."""
+        if not self.exists(path):
+            return None
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -14,7 +14,7 @@ from logsieve import schemas
 from logsieve.execution import work_folder
 from logsieve.functions.clock import HOUR_PARTS, hour_parts, utc_date
 from logsieve.schemas import Schema
-from logsieve.sources.table import Table
+from logsieve.sources.table import Table, as_they_are, dealt_to_all_cores
 
 # Alerts keep these numbers as decimal text, which key-value stores accept where floats are not.
 ALERT_NUMBERS = ("response_time_ms", "anomaly_score", "bot_score", "predicted_latency")
@@ -71,12 +71,12 @@ class Store:
     def request_log(self) -> Table:
         """Served requests, one JSON line each."""
         schema = {"request_id": "bigint"} | schemas.LOGGED
-        return Table(self.location("request_log"), schema, format="json")
+        return Table(self.location("request_log"), schema, format="json", arrange=as_they_are)
 
     @property
     def lines(self) -> Table:
         """Unparsed log lines that wait for ingestion."""
-        return Table(self.location("lines"), schemas.LINE)
+        return Table(self.location("lines"), schemas.LINE, arrange=as_they_are)
 
     @property
     def raw(self) -> Table:
@@ -128,7 +128,7 @@ class Store:
     @property
     def kept_records(self) -> Table:
         """Text records that survived deduplication."""
-        return self._by_load("kept_records", schemas.RECORD)
+        return self._by_load("kept_records", schemas.RECORD, arrange=as_they_are)
 
     @property
     def duplicate_records(self) -> Table:
@@ -180,7 +180,7 @@ class Store:
             "results": schemas.RESULTS_TYPE,
         }
         return self._hourly(
-            "reports", schema, "validated_at", "batch_id", format="json", small_partitions=True
+            "reports", schema, "validated_at", "batch_id", format="json", arrange=dealt_to_all_cores
         )
 
     @property
@@ -245,8 +245,8 @@ class Store:
         """The current error budget and burn rates of every objective, as a single load."""
         return self._by_load("slo_gauges", _SLO_STATUS)
 
-    def _by_load(self, dataset: str, schema: Schema) -> Table:
-        return Table(self.location(dataset), {**schema, **_LOAD}, ("load",))
+    def _by_load(self, dataset: str, schema: Schema, **options) -> Table:
+        return Table(self.location(dataset), {**schema, **_LOAD}, ("load",), **options)
 
     def _hourly(self, dataset: str, schema: Schema, instant: str, *below: str, **options) -> Table:
         return Table(

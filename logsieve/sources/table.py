@@ -22,13 +22,28 @@ _FORMAT_OPTIONS = {
 }
 
 
+def rebalanced(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, but split a partition that is too large."""
+    return rows.hint("rebalance", *partitions)
+
+
+def dealt_to_all_cores(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """For many partitions that are tiny by design, where the files are the work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partitions)
+
+
+def as_they_are(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """For output of about the input's size and in one folder, which needs no shuffle."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored dataset.
 
     ``schema`` includes the partition columns. ``derived`` computes those that follow from other
-    columns, so that writers need not know the layout. ``small_partitions`` declares that the design
-    bounds the size of each partition, which can therefore be left to a single task.
+    columns, so that writers need not know the layout. ``arrange`` decides which task writes which
+    rows.
     """
 
     path: str
@@ -36,7 +51,7 @@ class Table:
     partitions: tuple[str, ...] = ()
     derived: Callable[[], dict[str, Column]] = dict
     format: str = "parquet"
-    small_partitions: bool = False
+    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = rebalanced
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been written yet."""
@@ -58,20 +73,19 @@ class Table:
         self.append(rows.join(self.read(rows.sparkSession), list(key), "left_anti"))
 
     def append_once(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows`` unless ``load`` was added before, and never rewrite a visible file.
+        """Add ``rows`` unless ``load`` is the one added last, and never rewrite a visible file.
 
-        A stream that follows this table would take a rewritten file for a new one. So the files are
-        finished in a hidden folder and then moved in, and a retry only completes the moves.
+        A stream that follows this table would take a rewritten file for a new one. So the load's
+        folders are finished out of sight and then moved in, and a retry only completes the moves.
         """
         files = FileSystem(rows.sparkSession, self.path)
         root = files.qualify(self.path)
-        staged = f"{root}/_staged/{_checked(load)}"
-        finished = f"{staged}/_finished.json"
-        if not files.exists(finished):
+        staged, finished = f"{root}/_staged", f"{root}/_staged/_finished.json"
+        if files.read_json(finished) != load:
             replace(self, path=staged).overwrite(rows.withColumn("load", F.lit(load)))
-            files.write_json(finished, {"load": load})
-        for path in files.glob(f"{staged}/{'*/' * len(self.partitions)}part-*"):
-            files.move(path, root + path.removeprefix(staged))
+            files.write_json(finished, load)
+        for folder in files.glob(f"{staged}/{'*/' * self.partitions.index('load')}load=*"):
+            files.move(folder, root + folder.removeprefix(staged))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Meant for folders that a job keeps for itself alone."""
@@ -104,8 +118,8 @@ class Table:
         document = F.to_json(F.struct(*fields), _FORMAT_OPTIONS["json"])
         kept = self._laid_out(rows.where(keep)).select(*self.partitions, document.alias("line"))
         blank = self._laid_out(rows.where(~keep)).select(*self.partitions, F.lit("")).distinct()
-        writer = self._clustered(kept.union(blank)).write.partitionBy(*self.partitions)
-        self._overwriting(writer, "dynamic").text(self.path)
+        lines = self.arrange(kept.union(blank), self.partitions)
+        self._overwriting(lines.write.partitionBy(*self.partitions), "dynamic").text(self.path)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], precedence: Sequence[Column] = ()
@@ -130,16 +144,9 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return conform(rows.withColumns(self.derived()), self.schema)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; rebalancing splits one that is too large."""
-        if self.small_partitions:
-            tasks = rows.sparkSession.sparkContext.defaultParallelism
-            return rows.repartition(tasks, *self.partitions)
-        return rows.hint("rebalance", *self.partitions)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._clustered(self._laid_out(rows)).write.partitionBy(*self.partitions)
-        return writer.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+        writer = self.arrange(self._laid_out(rows), self.partitions).write.format(self.format)
+        return writer.partitionBy(*self.partitions).options(**_FORMAT_OPTIONS[self.format])
 
     @staticmethod
     def _overwriting(writer: DataFrameWriter, scope: str) -> DataFrameWriter:

@@ -50,9 +50,14 @@ def start_appending(
     return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
 
 
-def load_name(batch_id: int) -> str:
-    """The load under which a batch's rows are stored."""
-    return f"batch-{batch_id}"
+def load_name(batch: DataFrame, batch_id: int) -> str:
+    """The load under which a batch's rows are stored.
+
+    A new checkpoint counts its batches from 0 again, but has another id. So its batches are not
+    mistaken for replays of old ones.
+    """
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream_id[:8]}-{batch_id}"
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ def start_deduplication(
     keys = LiveKeys(checkpoint)
 
     def deduplicate(records: DataFrame, batch_id: int) -> None:
-        load, known = load_name(batch_id), F.col("kept_id").isNotNull()
+        load, known = load_name(records, batch_id), F.col("kept_id").isNotNull()
         with (
             cached(keys.recall(records, batch_id)) as recalled,
             cached(mark_duplicates(recalled.where(~known).drop("kept_id"), "record_id")) as marked,

@@ -74,7 +74,7 @@ def start_slo_gauges(
     def refresh(observations: DataFrame, batch_id: int) -> None:
         session = observations.sparkSession
         with cached(slo.count_by_instant(observations)) as counts:
-            store.slo_probes.replace_load(counts, load_name(batch_id))
+            store.slo_probes.replace_load(counts, load_name(observations, batch_id))
             hours = _by_hour(carried.before(session, batch_id).union(counts))
             (as_of,) = hours.agg(F.max(F.unix_micros("observed_at"))).first()
             oldest = shift(from_micros(as_of), -max(slo.HORIZONS.values()))

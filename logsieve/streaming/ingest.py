@@ -42,7 +42,7 @@ def start_ingestion(
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
+        load = load_name(lines, batch_id)
         checked = intake.screen_lines(spread(lines, "line_id"), contract, program)
         recalled = keys.recall(checked, batch_id)
         outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))

@@ -73,7 +73,8 @@ def run_live(
     """Run all three jobs for the duration of the ``with`` block. They meet only in the store."""
     store = environment.store
     pace = {"interval": environment.batch_interval, "max_batch_bytes": environment.max_batch_bytes}
-    FileSystem(spark, store.raw.path).make_folder(store.raw.path)
+    for followed in (lines_path, store.raw.path):
+        FileSystem(spark, followed).make_folder(followed)
     with ExitStack() as running:
         ingestion = start_ingestion(
             spark,

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.execution import cached
+from logsieve.execution import materialize
 from logsieve.functions.scores import ALERT_THRESHOLD, FOREST_MODE
 from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features
@@ -45,12 +45,11 @@ def start_scoring(
     def score(landed: DataFrame, batch_id: int) -> None:
         if features.normalize(landed).isEmpty():
             return
-        load = load_name(batch_id)
+        load = load_name(landed, batch_id)
         publisher.begin(landed.sparkSession, batch_id, load)
-        with cached(features.featurize(landed)) as featured:
-            batch_name = f"{checkpoint}#{load}"
-            bundle = registry.bundle_for(featured, batch_name, retrain_after_rows, anomaly_mode)
-            publisher.publish_micro_batch(bundle.score(featured), batch_id, load)
+        featured = materialize(features.featurize(landed))
+        bundle = registry.bundle_for(featured, load, retrain_after_rows, anomaly_mode)
+        publisher.publish_micro_batch(bundle.score(featured), batch_id, load)
 
     events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
     return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)
@@ -79,7 +78,7 @@ def start_heuristic_scoring(
     def score(landed: DataFrame, batch_id: int) -> None:
         if features.normalize(landed).isEmpty():
             return
-        load = load_name(batch_id)
+        load = load_name(landed, batch_id)
         publisher.begin(landed.sparkSession, batch_id, load)
         windowed = landed.withColumn("batch_start", features.landing_batch(landing_window))
         scored = features.with_heuristic_score(features.featurize(windowed, ["batch_start"]))

@@ -41,9 +41,9 @@ def test_time_runs_from_the_last_kept_record(spark, crowded_above):
     }
 
 
-@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_ROW_LIMIT, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_BYTE_LIMIT, 0])
 def test_crowded_and_ordinary_keys_follow_the_same_rule(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(execution, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr(execution, "BROADCAST_BYTE_LIMIT", broadcast_limit)
     chance = random.Random(3)
     patterns = {
         "steady": lambda: at(chance.uniform(0, 200)),

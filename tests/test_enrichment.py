@@ -11,9 +11,9 @@ from logsieve.schemas import GEO_RANGE
 from tests.support import at, frame, rows, run_sql
 
 
-@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_ROW_LIMIT, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.BROADCAST_BYTE_LIMIT, 0])
 def test_the_range_that_starts_last_decides(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(execution, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr(execution, "BROADCAST_BYTE_LIMIT", broadcast_limit)
     chance = random.Random(5)
     ranges = [
         (

@@ -13,6 +13,7 @@ from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS
 from logsieve.models.isolation import IsolationForest, outlier_threshold
 from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features
+from logsieve.plans.scoring import backfill
 from logsieve.queries import learning
 from logsieve.schemas import RAW_EVENT
 from logsieve.sources.inputs import input_path, read_input
@@ -101,6 +102,17 @@ def test_a_loaded_bundle_scores_like_the_one_that_was_saved(spark, awkward_dir,
     assert rows(loaded.score(featured), *SCORES) == rows(trained.score(featured), *SCORES)
 
 
+def test_a_backfill_can_score_with_a_bundle(spark, awkward_dir, store):
+    bundle = Bundle.train(unlabelled(spark, 50), 7)
+    backfill(
+        spark, input_path(awkward_dir, "raw_events"), store, bundle=bundle, alert_threshold=0.4
+    )
+    expected = bundle.score(features.featurize(read_input(spark, awkward_dir, "raw_events")))
+    assert rows(store.scored.read(spark), *SCORES) == rows(expected, *SCORES)
+    assert store.alerts.read(spark).count() == expected.where("anomaly_score > 0.4").count() > 0
+    assert rows(store.audit.read(spark), "model_version") == [(7,)]
+
+
 def test_the_first_bundle_describes_its_training(spark):
     folder = data_dir("sf0.001")
     events = features.normalize(read_input(spark, folder, "raw_events"))

@@ -101,11 +101,15 @@ def test_a_client_with_half_of_all_events_in_one_minute_is_split(spark):
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
-    monkeypatch.setattr(execution, "BROADCAST_ROW_LIMIT", 10)
-    for size, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
-        assert join in executed_plan(
-            spark.range(99).join(execution.lookup(spark.range(size)), "id")
-        )
+    monkeypatch.setattr(execution, "BROADCAST_BYTE_LIMIT", 10 * execution.ROW_BYTES)
+    cases = [
+        (10, "", "BroadcastHashJoin"),
+        (11, "", "SortMergeJoin"),
+        (1, "x" * 999, "SortMergeJoin"),
+    ]
+    for size, text, join in cases:
+        side = execution.lookup(spark.range(size).withColumn("text", F.lit(text)))
+        assert join in executed_plan(spark.range(99).join(side, "id"))
 
 
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):

@@ -56,5 +56,5 @@ def test_percentiles_of_large_groups_from_many_partitions_are_exact(spark):
 @pytest.mark.parametrize("query", [monitoring.recent_files, monitoring.batch_latency])
 def test_ticks_too_many_for_one_task_or_a_broadcast(spark, monkeypatch, awkward_dir, query):
     monkeypatch.setattr(ticks, "SINGLE_TASK_ROWS", 0)
-    monkeypatch.setattr("logsieve.execution.BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr("logsieve.execution.BROADCAST_BYTE_LIMIT", 0)
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

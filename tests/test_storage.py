@@ -24,7 +24,7 @@ def table(tmp_path) -> Table:
 
 
 def data_files(table: Table) -> set[Path]:
-    return set(Path(table.path).glob("part=*/part-*"))
+    return set(Path(table.path).glob("part=*/**/part-*"))
 
 
 def test_a_table_that_was_never_written_is_empty(spark, table):
@@ -77,6 +77,7 @@ def test_a_json_partition_can_be_emptied(spark, table):
 
 def test_a_load_that_broke_off_is_completed_without_rewriting_a_file(spark, table, monkeypatch):
     records = frame(spark, SCHEMA, [(1, "x", "a"), (2, "x", "b"), (3, "x", "c")])
+    table = replace(table, schema=SCHEMA | {"load": "string"}, partitions=("part", "load"))
     move = FileSystem.move
 
     def move_one_then_fail(files, source, target):
@@ -92,7 +93,7 @@ def test_a_load_that_broke_off_is_completed_without_rewriting_a_file(spark, tabl
     for _ in range(2):
         table.append_once(records, "first")
     assert visible < data_files(table)
-    assert rows(table.read(spark)) == rows(records)
+    assert rows(table.read(spark), *SCHEMA) == rows(records)
 
 
 def test_listings_agree_with_the_disk(spark, tmp_path):

@@ -1,6 +1,6 @@
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -109,6 +109,17 @@ def test_streamed_ingestion_equals_the_batch_job_despite_replays(
     assert snapshot(spark, inbox.store, *datasets) == snapshot(spark, at_once, *datasets)
 
 
+def test_a_new_checkpoint_adds_to_the_store(spark, awkward_dir, store, tmp_path_factory):
+    for first_id in (10, 20):
+        own = replace(store, locations={"checkpoints": str(tmp_path_factory.mktemp("checkpoints"))})
+        inbox = Inbox(tmp_path_factory.mktemp("inbox"), own)
+        lines = [(first_id, at(), log_line()), (first_id + 1, at(), log_line(ip="nowhere"))]
+        job = inbox.job(start_ingestion, spark, input_path(awkward_dir, "geo_ranges"))
+        inbox.deliver(arrow_table(LINE, lines), job)
+    assert rows(store.raw.read(spark), "event_id") == [(10,), (20,)]
+    assert rows(store.dead_letters.read(spark), "line_id") == [(11,), (21,)]
+
+
 def test_keys_outlive_restarts_and_empty_batches_and_then_expire(spark, inbox):
     job, store = inbox.job(dedup.start_deduplication, spark), inbox.store
     deliveries = [
@@ -267,9 +278,8 @@ def test_the_monitor_watches_what_the_live_jobs_write(spark, awkward_dir, inbox)
         for n in range(6)
     ]
     lines += [lines[0], log_line(ip="nowhere")]
-    with live.run_live(
-        spark, str(inbox.folder), input_path(awkward_dir, "geo_ranges"), environment
-    ) as jobs:
+    ranges = input_path(awkward_dir, "geo_ranges")
+    with live.run_live(spark, str(inbox.folder), ranges, environment) as jobs:
         inbox.put(arrow_table(LINE, ((number, at(9), line) for number, line in enumerate(lines))))
         jobs.catch_up()
     assert not spark.streams.active
