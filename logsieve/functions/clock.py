@@ -1,5 +1,6 @@
 """Clock arithmetic in UTC. No expression here depends on the session's time zone."""
 
+import time
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def from_micros(epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
 
 
+def now() -> Column:
+    """The present moment as a constant, which stays the same in every query that uses it."""
+    return from_micros(time.time_ns() // 1000)
+
+
 def shift(instant: Instant, span: timedelta) -> Column:
     """``instant`` moved by ``span``."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

@@ -3,6 +3,10 @@
 A listing has ``object_path``, ``dataset``, ``size_bytes``, ``modified_at`` and, for raw files,
 their ``footer``. Each function that returns a :class:`Check` takes that check's limits as
 arguments, and any number of checks are evaluated together in one pass over the listing.
+
+Two further columns are optional. ``is_new`` is false for objects that an earlier run examined.
+``records`` is how many times an object counts toward ingestion health and contract compliance, for
+stores whose files hold many records each.
 """
 
 from collections.abc import Mapping, Sequence
@@ -67,7 +71,7 @@ def _columns(*names: str) -> dict[str, Column]:
 def ingestion_health(min_files: int = 10, lookback: timedelta = 5 * MINUTE) -> Check:
     """Enough raw files that no earlier tick has counted are arriving."""
     tally = _recent(
-        lookback, _in_dataset("raw") & F.col("is_new"), arrivals={"new_files": F.lit(1)}
+        lookback, _in_dataset("raw") & F.col("is_new"), arrivals={"new_files": F.col("records")}
     )
     outputs = _columns("new_files") | {"severity": verdict(F.col("new_files") >= min_files)}
     return Check("ingestion_health", tally, outputs, "new_files")
@@ -96,7 +100,10 @@ def schema_drift(baseline: drift.Baseline = drift.EVENT_BASELINE) -> Check:
 
 def contract_compliance(minimum: float = MIN_COMPLIANCE, lookback: timedelta = HOUR) -> Check:
     """Quarantined objects are a small share of what ingestion stored lately."""
-    counts = {"raw_files": _in_dataset("raw"), "quarantined_files": _in_dataset("quarantine")}
+    counts = {
+        "raw_files": F.when(_in_dataset("raw"), F.col("records")),
+        "quarantined_files": F.when(_in_dataset("quarantine"), F.col("records")),
+    }
     tally = _recent(lookback, _in_dataset("raw", "quarantine"), sums=counts)
     rejected = F.col("quarantined_files")
     outputs = _columns(*counts) | _compliance(rejected, F.col("raw_files") + rejected, minimum)
@@ -155,12 +162,12 @@ def default_checks(baseline: drift.Baseline = drift.EVENT_BASELINE) -> list[Chec
 
 
 def _readings(ticks: Ticks, objects: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Without a column ``is_new`` from an earlier run, no object has been seen before."""
     prefix = F.concat("dataset", F.lit("/"))
     below = F.substr(F.col("object_path"), F.length(prefix) + 1)
     hour = F.when(F.col("object_path").startswith(prefix), folder_hour(below))
-    if "is_new" not in objects.columns:
-        objects = objects.withColumn("is_new", F.lit(True))
+    for name, default in (("is_new", True), ("records", 1)):
+        if name not in objects.columns:
+            objects = objects.withColumn(name, F.lit(default))
     return ticks.measure(objects.withColumn("folder_hour", hour), [check.tally for check in checks])
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from logsieve.functions.scores import CRITICAL, HEALTHY
 
 _WORDING = {
-    "ingestion_health": "only %.0f new raw files arrived",
+    "ingestion_health": "only %.0f new arrivals in the raw table",
     "partition_freshness": "this hour's scored folder got %.0f files in time",
     "schema_drift": "%.0f new raw files have added or missing columns",
-    "contract_compliance": "a share of only %.4f of the stored objects met the contract",
+    "contract_compliance": "a share of only %.4f of what was stored met the contract",
     "model_decay": "the scores of the two newest models are %.4f apart",
     "batch_latency": "the newest scored file came %.1f seconds after the newest raw file",
     "anomaly_precision": "analysts confirm a share of only %.3f of the alerts",

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import in_parallel
-from logsieve.functions.clock import from_micros, utc_date
+from logsieve.functions.clock import HOUR, from_micros, now, shift, utc_date
 from logsieve.operators import health, lineage
 from logsieve.operators.drift import is_raw_parquet
 from logsieve.operators.model_health import decay_at_ticks
 from logsieve.operators.precision import precision_at_ticks
 from logsieve.operators.ticks import Ticks
 from logsieve.sources.filesystem import FileSystem
-from logsieve.sources.listing import list_datasets, list_files, read_footer
+from logsieve.sources.listing import list_datasets, list_files, read_footer, with_record_counts
 from logsieve.sources.store import Store
 
 JOB_NAME = "monitor"
@@ -36,10 +36,12 @@ class Evidence:
 
     @classmethod
     def of(cls, spark: SparkSession, store: Store) -> "Evidence":
-        """The store's folders as they stand now."""
+        """The store's folders as they stand now, with the records in the last hour's files."""
+        objects = list_datasets(spark, {name: store.location(name) for name in WATCHED_DATASETS})
+        hour_ago = shift(now(), -HOUR)
         models = list_files(spark, "models", store.location("models"))
         return cls(
-            list_datasets(spark, {name: store.location(name) for name in WATCHED_DATASETS}),
+            with_record_counts(objects, [store.raw, store.quarantine], hour_ago),
             models.withColumn("object_path", F.col("relative_path")),
             store.scored.read(spark),
             store.reviews.read(spark),

@@ -1,12 +1,11 @@
 """Monitoring an environment's own store as it stands now."""
 
-import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.clock import from_micros, utc_date
+from logsieve.functions.clock import from_micros, now, utc_date
 from logsieve.operators.health import default_checks
 from logsieve.operators.notifications import notifications
 from logsieve.operators.ticks import Ticks
@@ -30,14 +29,14 @@ def monitor_now(spark: SparkSession, environment: Environment) -> None:
     """One tick: check the store's folders, update the objectives and, if wanted, notify."""
     store = environment.store
     evidence = Evidence.of(spark, store)
-    now = from_micros(time.time_ns() // 1000)
-    tick = Ticks(spark.range(1, numPartitions=1).select(now.alias("as_of")))
+    as_of = now()
+    tick = Ticks(spark.range(1, numPartitions=1).select(as_of.alias("as_of")))
 
     run_monitor(tick, evidence, store, default_checks(environment.baseline))
-    verdicts = store.health_report.read(spark).where(_at_tick(now))
+    verdicts = store.health_report.read(spark).where(_at_tick(as_of))
     track_objectives(tick, verdicts, targets_table(spark, environment.slo_targets), store)
     if environment.notify:
-        objectives = store.slo_status.read(spark).where(_at_tick(now))
+        objectives = store.slo_status.read(spark).where(_at_tick(as_of))
         store.notifications.append(notifications(verdicts, objectives))
 
 

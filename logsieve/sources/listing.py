@@ -1,8 +1,8 @@
 """Stored files as a table: their paths, sizes and times, and the columns in their footers."""
 
-from collections.abc import Mapping
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, reduce
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsieve.schemas import FOOTER_TYPE, empty_frame
 from logsieve.sources.filesystem import FileSystem
+from logsieve.sources.table import Table
 
 LISTING = {
     "dataset": "string",
@@ -29,8 +30,9 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def list_files(spark: SparkSession, dataset: str, root: str) -> DataFrame:
     """The files below ``root`` at any depth. Their contents are not read.
 
-    ``object_path`` is the dataset's name followed by the ``relative_path``. As everywhere in Spark,
-    empty files and names that start with ``_`` or ``.`` are not data and are left out.
+    ``path`` is a URI, and ``object_path`` is the dataset's name followed by the ``relative_path``.
+    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not data and
+    are left out.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
@@ -41,7 +43,7 @@ def list_files(spark: SparkSession, dataset: str, root: str) -> DataFrame:
     relative = F.substr("path", F.lit(len(files.qualify(root).rstrip("/")) + 2))
     return reader.load(root).select(
         F.lit(dataset).alias("dataset"),
-        "path",
+        F.col("_metadata.file_path").alias("path"),
         relative.alias("relative_path"),
         F.concat(F.lit(f"{dataset}/"), relative).alias("object_path"),
         F.col("length").alias("size_bytes"),
@@ -54,6 +56,21 @@ def list_datasets(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.union, (list_files(spark, name, root) for name, root in roots.items()))
 
 
+def with_record_counts(listing: DataFrame, tables: Sequence[Table], since: Column) -> DataFrame:
+    """Add ``records``: the rows in each file of ``tables`` modified from ``since`` on, else 0.
+
+    Spark opens only the files that are recent enough.
+    """
+    spark = listing.sparkSession
+    rows = empty_frame(spark, {"path": "string"})
+    for table in tables:
+        if table.exists(spark):
+            recent = table.read(spark).where(F.col("_metadata.file_modification_time") >= since)
+            rows = rows.union(recent.select("_metadata.file_path"))
+    counts = rows.groupBy("path").agg(F.count("*").alias("records"))
+    return listing.join(counts, "path", "left").fillna({"records": 0})
+
+
 def folder_totals(listing: DataFrame) -> DataFrame:
     """Per dataset and folder, the number and size of its files and the time of the newest."""
     folder = F.regexp_extract("relative_path", r"(?s)\A(.*)/", 1).alias("folder")
@@ -85,17 +102,17 @@ def read_footer(path: Column) -> Column:
 
     @F.pandas_udf(FOOTER_TYPE)
     def footers(paths: pd.Series) -> pd.Series:
-        return pd.Series([_footer_of(path) if path else None for path in paths], dtype=object)
+        connect = cache(pyarrow.fs.FileSystem.from_uri)
+        return pd.Series([path and _footer_of(path, connect) for path in paths], dtype=object)
 
     return footers(path)
 
 
-def _footer_of(path: str) -> list[dict[str, str]] | None:
-    scheme, _, rest = path.partition(":")
-    uri = _ARROW_SCHEMES.get(scheme, scheme) + ":" + quote(rest, safe="/:@=")
-    files, name = pyarrow.fs.FileSystem.from_uri(uri)
+def _footer_of(uri: str, connect: Callable) -> list[dict[str, str]] | None:
+    scheme, authority, path, *_ = urlsplit(uri)
+    files, root = connect(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     try:
-        schema = pyarrow.parquet.read_schema(name, filesystem=files)
+        schema = pyarrow.parquet.read_schema(root.rstrip("/") + unquote(path), filesystem=files)
     except (FileNotFoundError, pa.ArrowInvalid):
         return None
     return [{"name": field.name, "type_name": str(field.type)} for field in schema]

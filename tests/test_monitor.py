@@ -149,7 +149,7 @@ def test_notifications_put_the_measurement_into_words(spark, store):
         )
     )
     assert rows(messages, "check_name", "message") == [
-        ("ingestion_health", "only 3 new raw files arrived"),
+        ("ingestion_health", "only 3 new arrivals in the raw table"),
         ("model_decay", "nothing to measure yet"),
         ("own_check", "measured 0.5"),
         ("slo:a", "a share of 0.125 of the last six hours' observations failed"),

@@ -117,15 +117,15 @@ def test_listings_agree_with_the_disk(spark, tmp_path):
 
 def test_each_file_shows_its_own_columns(spark, tmp_path):
     pq.write_table(
-        pa.table({"a": pa.array([None], pa.int32()), "b": [True]}), tmp_path / "x y.parquet"
+        pa.table({"a": pa.array([None], pa.int32()), "b": [True]}), tmp_path / "x é.parquet"
     )
     pq.write_table(pa.table({"b": ["text"]}), tmp_path / "z%20.parquet")
     (tmp_path / "broken.parquet").write_text("made up for the test")
     listing = list_files(spark, "raw", str(tmp_path))
     columns = stored_columns(listing)
     assert rows(columns, "relative_path", "column_position", "column_name", "type_name") == [
-        ("x y.parquet", 1, "a", "int32"),
-        ("x y.parquet", 2, "b", "bool"),
+        ("x é.parquet", 1, "a", "int32"),
+        ("x é.parquet", 2, "b", "bool"),
         ("z%20.parquet", 1, "b", "string"),
     ]
     unreadable = listing.where(read_footer(F.col("path")).isNull())

@@ -296,10 +296,12 @@ def test_the_monitor_watches_what_the_live_jobs_write(spark, awkward_dir, inbox)
     }
     assert sum(kind == "check" for kind, *_ in state) == 9
     assert {
-        ("check", "contract_compliance", "critical", 0.5),
+        ("check", "contract_compliance", "critical", 1 - 1 / 7),
         ("check", "dq_report_presence", "healthy", 1.0),
         ("check", "model_decay", "degraded", None),
     } <= set(state)
+    arrivals = inbox.store.health_report.read(spark).where("check_name = 'ingestion_health'")
+    assert rows(arrivals.agg(F.sum("measured"))) == [(6,)]
     notified = set(rows(inbox.store.notifications.read(spark), "check_name"))
     assert ("contract_compliance",) in notified
     assert ("schema_drift",) not in notified
