@@ -19,7 +19,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING = f'"{_REST_OF_STRING}'
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -63,8 +64,8 @@ def unquote_numbers(member: Column) -> Column:
 
 def mark_strings(text: Column) -> Column:
     """JSON text with its string members marked, so that ``"5"`` and ``5`` stay distinct as text."""
-    up_to_next_value = rf'\G(?:{_STRING}|[^":]++|:(?!\s*+"))*+:\s*+"'
-    return F.regexp_replace(text, up_to_next_value, f"$0{_MARK}")
+    next_value = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+"))*+:\s*+")({_REST_OF_STRING})'
+    return F.regexp_replace(text, next_value, f"$1{_MARK}$2")
 
 
 def marked_string(member: Column) -> Column:

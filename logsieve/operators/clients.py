@@ -1,5 +1,7 @@
 """Reports that single out clients: the busiest, the oddest and those that act together."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,11 @@ def heavy_hitters(events: DataFrame, percent: float = 1) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     days = counts.groupBy("day_start").agg(F.sum("requests").alias("day_requests"))
+    # No more addresses than this can have such a share, and Spark cuts to them before the shuffle.
+    place = F.row_number().over(Window.partitionBy("day_start").orderBy(F.desc("requests"), "ip"))
+    leaders = counts.withColumn("place", place).where(F.col("place") <= math.ceil(100 / percent))
     return (
-        counts.join(fence(days), "day_start")
+        leaders.join(days, "day_start")
         .where(F.col("requests") * 100 >= F.col("day_requests") * percent)
         .select("day_start", "ip", "day_requests", "requests")
     )

@@ -1,5 +1,6 @@
 """Everything that follows from scores: the scored table, alerts, quality reports and lineage."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -77,7 +78,7 @@ class Publisher:
         stamps = {"batch_id": F.lit(batch_id), "scored_at": F.col("landed_at")}
         return conform(scored.withColumns(stamps), self.store.scored.schema)
 
-    def _follow_up(self, batch: DataFrame, load: str, *other_writes: partial) -> None:
+    def _follow_up(self, batch: DataFrame, load: str, *other_writes: Callable[[], None]) -> None:
         alerts = select_alerts(batch, self.alert_threshold)
         in_parallel(
             batch.sparkSession,

@@ -43,3 +43,7 @@ SELECT event_id, coalesce(known_endpoint, n_endpoints)::int AS endpoint_index,
     || list_transform(range(n_endpoints + 1), lambda i: (i = endpoint_index)::double)
     || list_transform(range(n_methods + 1), lambda i: (i = method_index)::double) AS features
 FROM indexed JOIN ({WINDOW_FEATURES}) USING (event_id)"""
+
+BATCH_SIZES = f"""
+SELECT {window("landed_at", 30)} AS batch_start, count(*) AS row_count
+FROM ({EVENTS}) GROUP BY ALL"""

@@ -235,6 +235,14 @@ SELECT as_of, unnest((SELECT list(slo_name) FROM slo_targets)) AS slo_name FROM
 SLO_STATUS_AT_TICKS = f"""
 SELECT * EXCLUDE (budget_consumed) FROM ({slo_status(_TICKS_AND_OBJECTIVES, _OWN_OBSERVATIONS)})"""
 
+UNHEALTHY_VERDICTS = f"""
+FROM (
+    SELECT as_of, check_name, severity FROM ({HEALTH_REPORT})
+    UNION ALL
+    SELECT as_of, 'slo:' || slo_name, severity FROM ({SLO_STATUS_AT_TICKS})
+)
+WHERE severity <> 'healthy'"""
+
 NEWEST_OBSERVATIONS = """
 SELECT slo_name,
     row_number() OVER (PARTITION BY slo_name ORDER BY observed_at DESC, success)::int

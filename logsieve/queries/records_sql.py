@@ -157,6 +157,11 @@ WHERE kept_id <> record_id"""
 
 LOCATED_RECORDS = f"SELECT record_id, ip, country, is_vpn FROM ({located(_RECORDS)})"
 
+SERIALIZED_VALUES = f"""
+SELECT record_id, {FIELDS}, country, is_vpn, '1.0' AS pipeline_version,
+    {PROCESSED_AT} AS processed_at, 0 AS is_bot
+FROM ({located(_RECORDS)})"""
+
 CONFORMED_RECORDS = f"""
 SELECT record_id, {FIELDS}, NULL::text AS country, NULL::boolean AS is_vpn,
     NULL::text AS pipeline_version, NULL::text AS processed_at, NULL::text AS lane,
@@ -169,8 +174,10 @@ SELECT record_id, lane, true AS is_primary FROM events
 UNION ALL
 SELECT record_id, 'slow', false FROM events WHERE lane = 'error' AND response_time_ms > 1000"""
 
-_VALID = f"FROM ({CHECKED_RECORDS}) WHERE len(violations) = 0"
-_CLEAN = f"FROM ({deduplicated(_VALID, 'record_id')}) WHERE kept_id = record_id"
+VALID_RECORDS = f"""
+SELECT record_id, received_at, {FIELDS} FROM ({CHECKED_RECORDS}) WHERE len(violations) = 0"""
+
+_CLEAN = f"FROM ({deduplicated(VALID_RECORDS, 'record_id')}) WHERE kept_id = record_id"
 
 COUNTRY_TRAFFIC = f"""
 SELECT country, is_vpn, count(*) AS requests, count(DISTINCT nullif(ip, '')) AS clients,

@@ -2,6 +2,7 @@
 
 from logsieve.queries.terms_sql import hour_folder, is_strict_object, last_member, utc_text
 from logsieve.queries.traffic_sql import timed
+from logsieve.schemas import SCORED_EVENT
 
 SCORE_BIN = "least(floor(10 * least(greatest(anomaly_score, 0), 1)), 9)::int"
 FOLDER_VERSION = r"try_cast(regexp_extract(object_path, '^v(\d{1,9})/', 1) AS int)"
@@ -63,6 +64,18 @@ SELECT {hour_folder("scored_at")} AS folder, batch_id, count(*) AS row_count,
     count(DISTINCT event_id) AS event_count, sum(anomaly_score) AS score_sum
 FROM (SELECT DISTINCT * FROM scored_events) GROUP BY ALL"""
 
+WINNING_ALERTS = """
+SELECT event_id, batch_id, user_id, ip, response_time_ms, anomaly_score, bot_score,
+    predicted_latency, model_version
+FROM scored_events WHERE anomaly_score > 0.8
+QUALIFY rank() OVER (PARTITION BY event_id ORDER BY batch_id DESC, anomaly_score DESC) = 1"""
+
+RUN_FIGURES = f"""
+SELECT batch_id, count(*) AS row_count,
+    count(*) FILTER ({" OR ".join(f'"{name}" IS NULL' for name in SCORED_EVENT)}) AS with_null,
+    count(*) FILTER (anomaly_score > 0.8) AS alerts
+FROM scored_events GROUP BY ALL"""
+
 ALERT_EPISODES = f"""
 SELECT ip, min(event_time) AS started_at, max(event_time) AS ended_at,
     count(DISTINCT event_id) AS alerts, max(anomaly_score) AS peak_score

@@ -144,3 +144,15 @@ FROM (
     FROM raw_events LEFT JOIN (SELECT event_id, event_time FROM ({EVENTS})) USING (event_id)
 )
 GROUP BY 1"""
+
+_DAY_AND_ENDPOINT = f"""
+    {window("event_time", 86400)} AS day_start, coalesce(endpoint, '/unknown') AS endpoint"""
+
+EXACT_DISTINCT_CLIENTS = f"""
+SELECT {_DAY_AND_ENDPOINT}, count(*) AS requests, count(DISTINCT ip) AS ips,
+    count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM ({EVENTS}) GROUP BY ALL"""
+
+SORTED_LATENCIES = f"""
+SELECT {_DAY_AND_ENDPOINT}, list(response_time_ms ORDER BY response_time_ms) AS latencies
+FROM ({EVENTS}) WHERE response_time_ms IS NOT NULL GROUP BY ALL"""

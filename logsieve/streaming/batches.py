@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from logsieve.schemas import Schema, ddl
-from logsieve.sources.table import Table
+from logsieve.sources.table import Table, as_they_are
 
 Interval = timedelta | None
 
@@ -81,7 +81,8 @@ class CarriedTable:
         self._written_by(batch_id).overwrite(rows)
 
     def _written_by(self, batch_id: int) -> Table:
-        return Table(f"{self.path}/{'odd' if batch_id % 2 else 'even'}", self.schema)
+        folder = "odd" if batch_id % 2 else "even"
+        return Table(f"{self.path}/{folder}", self.schema, arrange=as_they_are)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:

@@ -59,7 +59,7 @@ def final_alerts(events: DataFrame) -> DataFrame:
     """
     minutes, per_part = LATENCY_WINDOW // MINUTE, ERROR_WINDOW // MINUTE
     minute = F.pmod(window_number("event_time", MINUTE), minutes)
-    placed = events.where(F.col("ip").isNotNull()).withColumn("minute", minute)
+    placed = events.withColumn("minute", minute)
     requests = (F.count_if(F.col("minute") == number) for number in range(minutes))
     errors = (
         F.count_if(
@@ -104,6 +104,7 @@ def start_final_alerts(
     spark: SparkSession, raw_path: str, store: Store, *, interval: Interval = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Append each alert on closed windows to the store's final alerts. None is ever withdrawn."""
-    alerts = final_alerts(timely_events(read_raw_events(spark.readStream, raw_path)))
+    addressed = read_raw_events(spark.readStream, raw_path).where(F.col("ip").isNotNull())
+    alerts = final_alerts(timely_events(addressed))
     checkpoint = store.checkpoint("final_alerts")
     return start_appending(alerts, store.final_alerts.path, checkpoint, interval)

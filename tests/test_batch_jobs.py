@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from logsieve.operators.contract import EVENT_CONTRACT, Contract, FieldRule
 from logsieve.plans import ingest, quarantine, scoring
 from logsieve.plans.publishing import Publisher
-from logsieve.queries import records_sql, scores
+from logsieve.queries import lines_sql, records_sql, scores, scores_sql
 from logsieve.queries.records import REVISED_CONTRACT
 from logsieve.schemas import RECORD, SCORED_EVENT
 from logsieve.sources.inputs import input_path, read_input
@@ -39,9 +39,8 @@ def test_every_line_is_accounted_for_once_and_a_rerun_adds_nothing(spark, awkwar
     assert all(first.values())
 
     dead = store.dead_letters.read(spark)
-    own = "SELECT line_id FROM syslog_lines WHERE split_part(line, ' ', 4) = 'webapp'"
     settled = rows(store.raw.read(spark), "event_id") + rows(dead, "line_id")
-    assert_same_rows(settled, rows(run_sql(own, awkward_dir)))
+    assert_same_rows(settled, rows(run_sql(lines_sql.PAYLOADS, awkward_dir), "line_id"))
 
     held = store.quarantine.read(spark)
     breaches = rows(dead.where("stage = 'contract'"), "line_id", "reason", "payload")
@@ -110,10 +109,7 @@ def test_valid_records_are_accepted_unchanged_and_once(spark, awkward_dir, store
     quarantine.split_by_contract(read_input(spark, awkward_dir, "intake_records"), store, "a")
     assert snapshot(spark, store, *first) == first
     valid = store.accepted.read(spark).select(*RECORD)
-    expected = f"""
-    SELECT record_id, received_at, {records_sql.FIELDS}
-    FROM ({records_sql.CHECKED_RECORDS}) WHERE rejection_reason = 'valid'"""
-    assert rows(valid) == rows(run_sql(expected, awkward_dir))
+    assert rows(valid) == rows(run_sql(records_sql.VALID_RECORDS, awkward_dir))
 
 
 def test_a_replay_survives_a_failure_and_a_second_one_changes_nothing(
@@ -176,12 +172,8 @@ def test_alerts_are_updated_but_never_doubled_or_withdrawn(spark, store):
 
 
 def test_each_stored_alert_is_a_winning_row_of_its_event(spark, any_dir):
-    winners = """
-    SELECT event_id, batch_id, user_id, ip, response_time_ms, anomaly_score, bot_score,
-        predicted_latency, model_version
-    FROM scored_events WHERE anomaly_score > 0.8
-    QUALIFY rank() OVER (PARTITION BY event_id ORDER BY batch_id DESC, anomaly_score DESC) = 1"""
-    allowed, alerts = set(rows(run_sql(winners, any_dir))), scores.upsert_alerts(spark, any_dir)
+    allowed = set(rows(run_sql(scores_sql.WINNING_ALERTS, any_dir)))
+    alerts = scores.upsert_alerts(spark, any_dir)
     stored = rows(alerts.drop("alert_id"))
     assert set(stored) <= allowed
     assert [row[0] for row in stored] == sorted({row[0] for row in allowed})
@@ -189,12 +181,8 @@ def test_each_stored_alert_is_a_winning_row_of_its_event(spark, any_dir):
 
 
 def test_lineage_has_four_records_and_one_id_per_run(spark, any_dir):
-    has_null = " OR ".join(f'"{name}" IS NULL' for name in SCORED_EVENT)
-    figures = f"""
-    SELECT batch_id, count(*), count(*) FILTER ({has_null}), count(*) FILTER (anomaly_score > 0.8)
-    FROM scored_events GROUP BY ALL"""
     expected = []
-    for batch, size, with_null, alerts in rows(run_sql(figures, any_dir)):
+    for batch, size, with_null, alerts in rows(run_sql(scores_sql.RUN_FIGURES, any_dir)):
         expected += [
             (batch, "START", "raw", "input", None, None, None),
             (batch, "COMPLETE", "raw", "input", size, None, None),

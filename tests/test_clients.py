@@ -3,13 +3,9 @@ from bisect import bisect_left, bisect_right
 from itertools import pairwise
 
 from logsieve.operators.components import smallest_connected
-from logsieve.queries import traffic
-from logsieve.queries.terms_sql import window
-from logsieve.queries.traffic_sql import EVENTS
+from logsieve.queries import traffic, traffic_sql
 from tests.support import data_dir, frame, rows, run_sql
 
-DAY_AND_ENDPOINT = f"{window('event_time', 86400)}, coalesce(endpoint, '/unknown')"
-
 
 def test_components_of_long_chains_hubs_and_a_random_graph(spark):
     chance = random.Random(6)
@@ -26,10 +22,7 @@ def test_components_of_long_chains_hubs_and_a_random_graph(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, awkward_dir):
-    statement = f"""
-    SELECT {DAY_AND_ENDPOINT}, count(*), count(DISTINCT ip), count(DISTINCT user_id),
-        count(DISTINCT session_id)
-    FROM ({EVENTS}) GROUP BY ALL"""
+    statement = traffic_sql.EXACT_DISTINCT_CLIENTS
     for folder in (data_dir("sf0.1"), awkward_dir):
         estimates = rows(traffic.approx_distinct_clients(spark, folder))
         for estimated, exact in zip(estimates, rows(run_sql(statement, folder)), strict=True):
@@ -38,9 +31,7 @@ def test_distinct_estimates_are_within_five_percent(spark, awkward_dir):
 
 
 def test_latency_estimates_are_values_of_nearly_the_right_rank(spark, awkward_dir):
-    statement = f"""
-    SELECT {DAY_AND_ENDPOINT}, list(response_time_ms ORDER BY response_time_ms)
-    FROM ({EVENTS}) WHERE response_time_ms IS NOT NULL GROUP BY ALL"""
+    statement = traffic_sql.SORTED_LATENCIES
     for folder in (data_dir("sf0.1"), awkward_dir):
         estimates = rows(traffic.approx_latency_percentiles(spark, folder))
         for estimated, (*key, values) in zip(

@@ -56,10 +56,7 @@ def test_stamping_keeps_a_given_label(spark):
 
 
 def test_serialized_events_parse_back_to_their_values(spark, any_dir):
-    statement = f"""
-    SELECT record_id, {records_sql.FIELDS}, country, is_vpn, '1.0' AS pipeline_version,
-        {records_sql.PROCESSED_AT} AS processed_at, 0 AS is_bot
-    FROM ({records_sql.located("FROM intake_records")})"""
+    statement = records_sql.SERIALIZED_VALUES
     expected = {row.pop("record_id"): row for row in run_sql(statement, any_dir).to_pylist()}
     serialized = records.serialize_events(spark, any_dir).collect()
     assert {row.record_id: json.loads(row.payload) for row in serialized} == expected

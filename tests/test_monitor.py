@@ -157,12 +157,6 @@ def test_notifications_put_the_measurement_into_words(spark, store):
 
 
 def test_every_unhealthy_verdict_is_notified_once(spark, awkward_dir):
-    expected = f"""
-    FROM (
-        SELECT as_of, check_name, severity FROM ({monitoring_sql.HEALTH_REPORT})
-        UNION ALL
-        SELECT as_of, 'slo:' || slo_name, severity FROM ({monitoring_sql.SLO_STATUS_AT_TICKS})
-    )
-    WHERE severity <> 'healthy'"""
+    expected = monitoring_sql.UNHEALTHY_VERDICTS
     messages = monitoring.monitor_notifications(spark, awkward_dir).dropna()
     assert rows(messages.drop("message")) == rows(run_sql(expected, awkward_dir))

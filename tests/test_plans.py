@@ -77,7 +77,9 @@ def test_time_ranges_are_matched_by_equi_joins(spark, query):
     assert "NestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("query", [monitoring.slo_history, monitoring.drift_findings])
+@pytest.mark.parametrize(
+    "query", [monitoring.slo_history, monitoring.drift_findings, traffic.heavy_hitter_clients]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, query):
     plan = executed_plan(query(spark, data_dir("sf0.01")))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

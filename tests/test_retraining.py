@@ -3,9 +3,7 @@ import random
 import pytest
 
 from logsieve.operators.retraining import schedule
-from logsieve.queries import learning
-from logsieve.queries.terms_sql import window
-from logsieve.queries.traffic_sql import EVENTS
+from logsieve.queries import learning, learning_sql
 from tests.support import at, frame, rows, run_sql
 
 BATCH = {"batch_start": "timestamp", "row_count": "bigint"}
@@ -40,6 +38,5 @@ def test_the_counter_is_carried_across_busy_and_quiet_days(spark, threshold):
 
 
 def test_the_schedule_of_the_raw_events(spark, any_dir):
-    sizes = f"SELECT {window('landed_at', 30)}, count(*) FROM ({EVENTS}) GROUP BY ALL"
-    expected = one_by_one(rows(run_sql(sizes, any_dir)), 500)
+    expected = one_by_one(rows(run_sql(learning_sql.BATCH_SIZES, any_dir)), 500)
     assert rows(learning.retrain_schedule(spark, any_dir)) == expected

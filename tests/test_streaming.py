@@ -230,13 +230,10 @@ def test_rule_based_scores_depend_on_landing_windows_and_not_on_deliveries(
     for delivered in (F.col("landed_at") < at(30), F.col("landed_at") >= at(30)):
         inbox.deliver(events.where(delivered).toArrow(), job)
     inbox.replay_last_batch(job)
-    expected = f"""
-    SELECT event_id, batch_start, anomaly_score, anomaly_score > 0.8
-    FROM ({traffic_sql.SCORED_IN_BATCHES})"""
-    scored = rows(
-        read_scores(spark, inbox.store), "event_id", "batch_start", "anomaly_score", "is_alert"
-    )
-    assert_same_rows(scored, rows(run_sql(expected, awkward_dir)))
+    columns = ("event_id", "batch_start", "anomaly_score")
+    expected = rows(run_sql(traffic_sql.SCORED_IN_BATCHES, awkward_dir), *columns)
+    scored = rows(read_scores(spark, inbox.store), *columns, "is_alert")
+    assert_same_rows(scored, ((*row, row[-1] > 0.8) for row in expected))
 
 
 def test_learned_scoring_skips_empty_batches_retrains_by_volume_and_ignores_replays(spark, inbox):
