@@ -121,5 +121,5 @@ def short_hour_folder() -> Column:
 def folder_hour(path: Column) -> Column:
     """The start of the hour whose folder ``path`` begins with, or null."""
     parts = r"\Ayear=(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
-    text = F.regexp_replace(F.regexp_extract(path, parts, 0), parts, "$1-$2-$3T$4:00:00Z")
-    return text.try_cast("timestamp")
+    text = F.regexp_replace(path, f"(?s){parts}.*", "$1-$2-$3T$4:00:00Z")
+    return F.when(path.rlike(parts), text.try_cast("timestamp"))

@@ -21,6 +21,7 @@ from logsieve.functions.clock import (
     MINUTE,
     expiry,
     folder_hour,
+    from_micros,
     seconds_between,
     shift,
     window_start,
@@ -168,7 +169,8 @@ def _readings(ticks: Ticks, objects: DataFrame, checks: Sequence[Check]) -> Data
     for name, default in (("is_new", True), ("records", 1)):
         if name not in objects.columns:
             objects = objects.withColumn(name, F.lit(default))
-    return ticks.measure(objects.withColumn("folder_hour", hour), [check.tally for check in checks])
+    written = objects.where(F.col("modified_at") <= from_micros(ticks.last))
+    return ticks.measure(written.withColumn("folder_hour", hour), [check.tally for check in checks])
 
 
 def evaluate(ticks: Ticks, objects: DataFrame, check: Check) -> DataFrame:

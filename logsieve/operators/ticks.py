@@ -26,7 +26,7 @@ class Tally:
 
     ``sums`` add up the facts with ``since <= as_of < until``, where a null ``until`` never comes.
     ``arrivals`` do the same, but see each fact only at the first tick from ``since`` on. ``maxima``
-    range over all facts so far, expired or not.
+    range over all facts so far, and may include expired ones.
     """
 
     where: Column
@@ -89,13 +89,19 @@ class Ticks:
         self, facts: DataFrame, tallies: Sequence[Tally], by: Sequence[str] = ()
     ) -> DataFrame:
         """One row per tick and non-null key ``by``, with every measure, even without facts."""
-        edges = [edge for number, tally in enumerate(tallies) for edge in _edges(number, tally)]
+        first = from_micros(self.first)
+        edges = [
+            edge for number, tally in enumerate(tallies) for edge in _edges(number, tally, first)
+        ]
         relevant = facts.where(reduce(operator.or_, (tally.where for tally in tallies)))
         changes = self.assign(relevant.select("*", F.inline(F.array(*edges))), "_at")
-        changes = changes.unionByName(self._for_each(facts, by), allowMissingColumns=True)
-        steps = changes.groupBy(*by, "as_of").agg(
+        changed = changes.groupBy(*by, "as_of").agg(
             *(step for number, tally in enumerate(tallies) for step in _steps(number, tally))
         )
+        arrivals = {name: F.zeroifnull(name) for tally in tallies for name in tally.arrivals}
+        steps = self._for_each(facts, by).join(changed, [*by, "as_of"], "left")
+        steps = steps.withColumns(arrivals)
+
         sums = {name: name for tally in tallies for name in tally.sums}
         maxima = {name: name for tally in tallies for name in tally.maxima}
         if not (sums or maxima):
@@ -119,9 +125,9 @@ class Ticks:
         return calendar.join(join_side(ticks, self.count * ROW_BYTES), "_day").drop("_day")
 
 
-def _edges(number: int, tally: Tally) -> list[Column]:
+def _edges(number: int, tally: Tally, first_tick: Column) -> list[Column]:
     """When a fact enters the tally and when it leaves; the time is null if it never does."""
-    counts = tally.where & _is_before(tally.since, tally.until)
+    counts = tally.where & _is_before(F.greatest(tally.since, first_tick), tally.until)
     moments = {1: tally.since}
     if tally.until is not None and tally.sums:
         moments[-1] = tally.until
@@ -140,15 +146,13 @@ def _steps(number: int, tally: Tally) -> list[Column]:
     own = F.col("_tally") == number
     enters = own & (F.col("_sign") == 1)
     in_time = enters & _is_before(F.col("as_of"), tally.until)
+
+    def total(counted: Column, value: Column) -> Column:
+        return F.sum(F.when(counted, F.col("_sign") * value.cast("bigint")))
+
     return [
-        *(
-            F.sum(F.when(own, F.col("_sign") * value.cast("bigint"))).alias(name)
-            for name, value in tally.sums.items()
-        ),
-        *(
-            F.zeroifnull(F.sum(F.when(in_time, value.cast("bigint")))).alias(name)
-            for name, value in tally.arrivals.items()
-        ),
+        *(total(own, value).alias(name) for name, value in tally.sums.items()),
+        *(total(in_time, value).alias(name) for name, value in tally.arrivals.items()),
         *(F.max(F.when(enters, value)).alias(name) for name, value in tally.maxima.items()),
     ]
 

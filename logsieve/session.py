@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams run for weeks and must not pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.execution import cached, in_parallel, spread
+from logsieve.execution import cached, in_parallel
 from logsieve.operators import intake
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.events import UNROUTED
@@ -43,7 +43,9 @@ def start_ingestion(
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         load = load_name(lines, batch_id)
-        checked = intake.screen_lines(spread(lines, "line_id"), contract, program)
+        # A few delivered files of any size would leave most cores without lines to parse.
+        tasks = max(spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
+        checked = intake.screen_lines(lines.repartition(tasks, "line_id"), contract, program)
         recalled = keys.recall(checked, batch_id)
         outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
         with cached(recalled.withColumn("outcome", outcome).drop("kept_id")) as screened:
