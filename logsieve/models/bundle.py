@@ -28,6 +28,8 @@ class Manifest:
     batch_training_rows: int = 0
     outlier_threshold: float | None = None
     last_batch: str | None = None
+    training_partitions: int | None = None
+    environment: str | None = None
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Bundle:
                 partial(supervised.fit_latency_model, indexed, encoder),
                 lambda: _fit_forest(indexed) if wants_forest else (None, None),
             )
-        manifest = Manifest(version, anomaly_mode, 0, rows, threshold)
+        layout = supervised.training_partitions(rows)
+        manifest = Manifest(version, anomaly_mode, 0, rows, threshold, training_partitions=layout)
         return cls(manifest, encoder, bot, latency, forest)
 
     def score(self, featured: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ joined. ``StringIndexer`` would collect it in one place.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +80,22 @@ class Encoder:
             events = matched.drop("_category").fillna({index: size})
         return events
 
-    def inputs(self) -> Column:
-        """The input array of an event that has its features and indexes. Nothing is scaled."""
+    def with_vector(self, indexed: DataFrame) -> DataFrame:
+        """Add the sparse vector ``features``: eight values, however many categories there are."""
+        indexes = list(INDEX_OF.values())
+        hot = [f"_{index}_hot" for index in indexes]
+        described = indexed
+        for feature, index in INDEX_OF.items():
+            # Told the number of values, the encoder needs no pass over the events.
+            nominal = {"type": "nominal", "num_vals": self.sizes[feature] + 1}
+            described = described.withMetadata(index, {"ml_attr": nominal})
+        one_hot = OneHotEncoder(inputCols=indexes, outputCols=hot, dropLast=False).fit(described)
+        assembler = VectorAssembler(inputCols=[*NUMERIC_INPUTS, *hot], outputCol="features")
+        assembled = assembler.transform(one_hot.transform(described))
+        return assembled.drop(*hot).withMetadata("features", {})
+
+    def dense_inputs(self) -> Column:
+        """What :meth:`with_vector` adds, spelt out as an array for people. Nothing is scaled."""
         blocks = [F.array(*NUMERIC_INPUTS).cast("array<double>")]
         for feature, index in INDEX_OF.items():
             blocks += [

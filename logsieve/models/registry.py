@@ -22,9 +22,10 @@ from logsieve.sources.filesystem import FileSystem
 class ModelRegistry:
     """Version N lies in ``v<N>`` and exists once its manifest does. One job writes at a time."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, environment: str | None = None) -> None:
         self._spark = spark
         self._path = path
+        self._environment = environment
         self._files = FileSystem(spark, path)
         self._in_use: Bundle | None = None
 
@@ -34,7 +35,8 @@ class ModelRegistry:
         """Train and save the version after the current one."""
         current = self._current_document()
         bundle = Bundle.train(featured, current["version"] + 1 if current else 1, anomaly_mode)
-        bundle = replace(bundle, manifest=replace(bundle.manifest, last_batch=batch))
+        manifest = replace(bundle.manifest, last_batch=batch, environment=self._environment)
+        bundle = replace(bundle, manifest=manifest)
         self.save(bundle)
         return bundle
 

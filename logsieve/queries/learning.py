@@ -43,7 +43,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = raw.agg(window_start(F.max("landed_at"), DAY)).scalar()
     encoder = Encoder.fit(features.normalize(raw.where(F.col("landed_at") < last_day)))
     indexed = encoder.with_indexes(features.featurize(raw))
-    return indexed.select("event_id", *INDEX_OF.values(), encoder.inputs().alias("features"))
+    return indexed.select("event_id", *INDEX_OF.values(), encoder.dense_inputs().alias("features"))
 
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

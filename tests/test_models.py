@@ -3,13 +3,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from logsieve.execution import materialize
 from logsieve.functions.scores import HEURISTIC_MODE
 from logsieve.models import supervised
 from logsieve.models.bundle import Bundle
-from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS
+from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS, Encoder
 from logsieve.models.isolation import IsolationForest, outlier_threshold
 from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features
@@ -49,6 +50,34 @@ def test_the_classifier_ranks_held_out_robots_first_without_seeing_their_labels(
     assert rows(again, "event_id", "bot_score") == rows(scored, "event_id", "bot_score")
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr(supervised, "_SMALL_PARTITION_ROWS", 100)
+    featured = features.featurize(read_input(spark, data_dir("sf0.001"), "raw_events"))
+    encoder, scores = Encoder.fit(featured), []
+    indexed = materialize(encoder.with_indexes(featured))
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = supervised.fit_bot_model(indexed, encoder)
+        scored = supervised.with_bot_score(indexed, encoder, model)
+        scores.append(rows(scored, "event_id", "bot_score"))
+    assert scores[0] == scores[1]
+
+
+def test_thousands_of_endpoints_are_all_kept_in_sparse_vectors(spark):
+    events = (
+        {"event_id": n, "timestamp": at(n).isoformat(), "endpoint": f"/{n}", "is_bot": n % 2}
+        for n in range(3_000)
+    )
+    featured = materialize(features.featurize(frame(spark, RAW_EVENT, events)))
+    bundle = Bundle.train(featured, 1, HEURISTIC_MODE)
+    assert (bundle.bot.numFeatures, bundle.manifest.training_partitions) == (6 + 3_001 + 2, 1)
+    assert bundle.score(featured).where("bot_score BETWEEN 0 AND 1").count() == 3_000
+
+    encoded = bundle.encoder.with_vector(bundle.encoder.with_indexes(featured))
+    for sparse, dense in encoded.select("features", bundle.encoder.dense_inputs()).take(20):
+        assert isinstance(sparse, SparseVector) and sparse.toArray().tolist() == dense
+
+
 def test_the_regressor_beats_the_mean_on_held_out_events(spark):
     scored = learning.latency_regressor(spark, data_dir("sf0.01")).toPandas()
     assert np.isfinite(scored.predicted_latency).all()
