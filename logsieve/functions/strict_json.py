@@ -6,6 +6,7 @@ value and respells numbers. It would accept two glued log lines and turn ``1.50`
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ _STRING = f'"{_REST_OF_STRING}'
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-# Noncharacters, which Unicode sets aside for a program's own markers.
-_MARK = chr(0xFDD0) + chr(0xFDEF) + chr(0xFDD1)
-
 
 def parse_object(text: Column, keys: Sequence[str], prepare: Callable[[Column], Column]) -> Column:
     """A struct with the last value under each of ``keys`` as text; null unless ``text`` is strict.
@@ -54,23 +52,24 @@ def quote_numbers(text: Column) -> Column:
     """JSON text with its numbers turned into marked strings, so that their spelling survives."""
     value = rf"{_NUMBER}(?!\s*+:)"
     next_value = rf'\G((?:{_STRING}|(?!{value})[^"])*+)({value})'
-    return F.regexp_replace(text, next_value, f'$1"{_MARK}$2{_MARK}"')
+    return F.regexp_replace(text, next_value, F.format_string('$1"%1$s$2%1$s"', _mark(text)))
 
 
-def unquote_numbers(member: Column) -> Column:
-    """A member of text from :func:`quote_numbers`, with its numbers as written, nested or not."""
-    return F.regexp_replace(member, f'"?{_MARK}"?', "")
+def unquote_numbers(member: Column, text: Column) -> Column:
+    """A member of ``text`` after :func:`quote_numbers`, with all its numbers as written."""
+    mark, quote = _mark(text), F.lit('"')
+    return reduce(F.replace, (F.concat(quote, mark), F.concat(mark, quote), mark), member)
 
 
 def mark_strings(text: Column) -> Column:
     """JSON text with its string members marked, so that ``"5"`` and ``5`` stay distinct as text."""
     next_value = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+"))*+:\s*+")({_REST_OF_STRING})'
-    return F.regexp_replace(text, next_value, f"$1{_MARK}$2")
+    return F.regexp_replace(text, next_value, F.format_string("$1%s$2", _mark(text)))
 
 
-def marked_string(member: Column) -> Column:
-    """A member of text from :func:`mark_strings`, if it was a string."""
-    return F.when(member.startswith(_MARK), F.substr(member, F.lit(len(_MARK) + 1)))
+def marked_string(member: Column, text: Column) -> Column:
+    """A member of ``text`` after :func:`mark_strings`, if it was a string."""
+    return F.when(member.startswith(_mark(text)), F.replace(member, _mark(text)))
 
 
 def marked_integer(member: Column) -> Column:
@@ -101,3 +100,8 @@ def compact_members(pieces: Column, layout: Schema) -> dict[str, Column]:
             members[key] = F.btrim(F.get(pieces, key_position + 1), F.lit(":,}"))
             key_position += 2
     return members
+
+
+def _mark(text: Column) -> Column:
+    """A marker that ``text`` cannot hold, raw or escaped: its own hash between noncharacters."""
+    return F.concat(F.lit(chr(0xFDD0)), F.xxhash64(text).cast("string"), F.lit(chr(0xFDD1)))

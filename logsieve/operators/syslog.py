@@ -65,7 +65,8 @@ def with_fields(payloads: DataFrame, fields: Sequence[str] = LOGGED_FIELDS) -> D
     compact = compact_members(pieces, LOGGED)
     columns = {"is_json": pieces.isNotNull() | members.isNotNull()}
     for name in fields:
-        columns[name] = F.coalesce(compact.get(name, F.lit(None)), unquote_numbers(members[name]))
+        as_written = unquote_numbers(members[name], payload)
+        columns[name] = F.coalesce(compact.get(name, F.lit(None)), as_written)
     return compute_once(parsed, **columns).drop("_pieces", "_members")
 
 

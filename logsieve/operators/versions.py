@@ -28,7 +28,7 @@ def manifests(objects: DataFrame) -> DataFrame:
     members = F.col("members")
     return parsed.where(members.isNotNull()).select(
         "model_version",
-        marked_string(members["anomaly_mode"]).alias("anomaly_mode"),
+        marked_string(members["anomaly_mode"], F.col("body")).alias("anomaly_mode"),
         F.zeroifnull(marked_integer(members["rows_since_retrain"])).alias("rows_since_retrain"),
         marked_integer(members["batch_training_rows"]).alias("batch_training_rows"),
     )

@@ -96,6 +96,8 @@ def test_fields_keep_their_spelling(spark):
         '{"ip": "first", "ip": null}': None,
         '{"IP": "x", "more": {"ip": "y"}}': None,
         '{"ip": ""}': "",
+        '{"ip": "a\ufdd0\ufdef\ufdd1b\ufdd01\ufdd1"}': "a\ufdd0\ufdef\ufdd1b\ufdd01\ufdd1",
+        '{"ip": "\\ufdd0\\ufdef\\ufdd1", "x": 1}': "\ufdd0\ufdef\ufdd1",
     }
     payloads = frame(spark, {"payload": "string"}, zip(expected))
     assert dict(rows(syslog.with_fields(payloads).where("is_json"), "payload", "ip")) == expected
