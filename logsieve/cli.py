@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from logsieve.models.registry import ModelRegistry
-from logsieve.plans import ingest, quarantine, scoring, status
+from logsieve.plans import ingest, scoring, status
 from logsieve.session import build_session
 from logsieve.settings import Environment
 from logsieve.streaming import landing, live
@@ -24,8 +24,8 @@ def _ingest(spark: SparkSession, environment: Environment, options: argparse.Nam
 
 
 def _replay(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:
-    """Release the quarantined records that pass the environment's contract."""
-    quarantine.replay_quarantine(spark, environment.store, environment.contract)
+    """Finish ingesting the quarantined lines that pass the environment's contract."""
+    ingest.replay_lines(spark, options.geo_ranges, environment.store, environment.contract)
 
 
 def _backfill(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:
@@ -42,6 +42,8 @@ def _backfill(spark: SparkSession, environment: Environment, options: argparse.N
         bundle=bundle,
         suite=environment.suite,
         alert_threshold=environment.alert_threshold,
+        alert_sink=environment.alert_sink,
+        environment=environment.name,
     )
 
 
@@ -67,7 +69,7 @@ def _live(spark: SparkSession, environment: Environment, options: argparse.Names
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logsieve", description=__doc__)
     parser.add_argument("--settings", required=True, help="JSON or YAML file of environments")
-    parser.add_argument("--environment", default="dev", help="its section to use (default: dev)")
+    parser.add_argument("--environment", required=True, help="its section to use")
     parser.add_argument("--master", help="where Spark runs (default: as spark-submit says)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -79,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     once, continuously = add("ingest", _ingest), add("live", _live)
     for command in (once, continuously):
         command.add_argument("lines", help="Parquet with line_id, received_at and line")
+    for command in (once, continuously, add("replay", _replay)):
         command.add_argument("geo_ranges", help="Parquet with ip_start, ip_end and country")
     once.add_argument("--lenient", action="store_true", help="skip the contract and the key check")
-    add("replay", _replay)
     add("backfill", _backfill).add_argument(
         "--models", action="store_true", help="use the newest models instead of the rule"
     )

@@ -61,18 +61,18 @@ def run_records(
     )
 
 
-def batch_figures(scored: DataFrame, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Per batch: ``rows``, ``alerts``, ``anomaly_rate`` and the share of rows with a null."""
+def batch_figures(scored: DataFrame, alert_threshold: float = ALERT_THRESHOLD) -> dict[str, Column]:
+    """Aggregates of a batch: ``rows``, ``alerts``, ``anomaly_rate``, and the share with a null."""
     has_null = F.expr(
         " OR ".join(f"{name} IS NULL" for name in SCORED_EVENT if name in scored.columns)
     )
     rows, alerts = F.count("*"), F.count_if(is_alert(alert_threshold))
-    return scored.groupBy("batch_id").agg(
-        rows.alias("rows"),
-        alerts.alias("alerts"),
-        (F.count_if(has_null) / rows).alias("null_share"),
-        (alerts / rows).alias("anomaly_rate"),
-    )
+    return {
+        "rows": rows,
+        "alerts": alerts,
+        "null_share": F.count_if(has_null) / rows,
+        "anomaly_rate": alerts / rows,
+    }
 
 
 def audit_batches(scored: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -20,10 +20,13 @@ _WORDING = {
 }
 
 
-def notifications(verdicts: DataFrame, slo_status: DataFrame) -> DataFrame:
+def notifications(
+    verdicts: DataFrame, slo_status: DataFrame, drift_findings: DataFrame | None = None
+) -> DataFrame:
     """One ``message`` per tick and check or objective that is not healthy.
 
-    An objective appears under the ``check_name`` ``slo:<name>``.
+    An objective appears under the ``check_name`` ``slo:<name>``. A drift message names its tick's
+    ``drift_findings``, which come from :func:`logsieve.operators.drift.first_findings`.
     """
     burns_fast = F.col("severity") == CRITICAL
     burning = slo_status.select(
@@ -38,4 +41,14 @@ def notifications(verdicts: DataFrame, slo_status: DataFrame) -> DataFrame:
     finding = F.printf(F.coalesce(wording, F.lit("measured %s")), "measured")
     message = F.when(F.col("measured").isNull(), "nothing to measure yet").otherwise(finding)
     unhealthy = failing.union(burning).where(F.col("severity") != HEALTHY)
+    if drift_findings is not None:
+        unhealthy = unhealthy.join(_drift_details(drift_findings), ["as_of", "topic"], "left")
+        message = F.concat_ws(": ", message, "details")
     return unhealthy.select("as_of", "check_name", "severity", message.alias("message"))
+
+
+def _drift_details(findings: DataFrame) -> DataFrame:
+    detail = F.format_string("%s adds [%s] and misses [%s]", "object_path", "added", "missing")
+    in_order = F.sort_array(F.collect_list(F.struct("place", detail.alias("detail"))))["detail"]
+    details = findings.groupBy("as_of").agg(F.array_join(in_order, "; ").alias("details"))
+    return details.withColumn("topic", F.lit("schema_drift"))

@@ -24,7 +24,7 @@ def _with_ratio(counts: DataFrame) -> DataFrame:
 
 
 def precision_at_ticks(
-    ticks: Ticks, scored: DataFrame, reviews: DataFrame, minimum: float = MIN_PRECISION
+    ticks: Ticks, alerts: DataFrame, reviews: DataFrame, minimum: float = MIN_PRECISION
 ) -> DataFrame:
     """At every tick, the alerts that were ``reviewed`` by then and those that stood ``confirmed``.
 
@@ -39,13 +39,13 @@ def precision_at_ticks(
         maxima={"previous": F.struct("reviewed_at", "upheld")},
         exclusive=True,
     )
-    alerts = scored.where(is_alert()).groupBy("event_id").agg(F.min("scored_at").alias("raised_at"))
+    raised = alerts.groupBy("event_id").agg(F.min("scored_at").alias("raised_at"))
     changes = {
         "reviewed": F.col("previous").isNull(),
         "confirmed": F.col("upheld") - F.zeroifnull("previous.upheld"),
     }
     tally = Tally(F.lit(True), F.greatest("reviewed_at", "raised_at"), sums=changes)
-    readings = _with_ratio(ticks.measure(decisions.join(fence(alerts), "event_id"), [tally]))
+    readings = _with_ratio(ticks.measure(decisions.join(fence(raised), "event_id"), [tally]))
     return readings.withColumn("severity", verdict(F.col("precision_ratio") >= minimum))
 
 

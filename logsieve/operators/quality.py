@@ -153,7 +153,7 @@ def suite_from_definition(definition: Mapping[str, Any]) -> Suite:
 
 
 def validate(
-    rows: DataFrame, suite: Suite = SCORED_SUITE, by: Sequence[str] = (), **measures: Column
+    rows: DataFrame, /, suite: Suite = SCORED_SUITE, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """One report per group: ``row_count``, the array ``results``, ``success`` and ``measures``."""
     present = set(rows.columns)
@@ -176,9 +176,11 @@ def validate(
     return reports.withColumn("success", ~F.array_contains("results.success", False))
 
 
-def validate_batches(scored: DataFrame, suite: Suite = SCORED_SUITE) -> DataFrame:
+def validate_batches(
+    scored: DataFrame, suite: Suite = SCORED_SUITE, **measures: Column
+) -> DataFrame:
     """One report per scoring batch, dated by the batch's last row."""
-    return validate(scored, suite, ["batch_id"], validated_at=F.max("scored_at"))
+    return validate(scored, suite, ["batch_id"], validated_at=F.max("scored_at"), **measures)
 
 
 def one_row_per_result(reports: DataFrame) -> DataFrame:

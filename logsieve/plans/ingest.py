@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.execution import cached, in_parallel
+from logsieve.execution import cached, in_parallel, materialize
 from logsieve.operators import intake
-from logsieve.operators.contract import EVENT_CONTRACT, Contract
+from logsieve.operators.contract import EVENT_CONTRACT, Contract, is_rejected
+from logsieve.operators.events import UNROUTED
 from logsieve.operators.geo import index_ranges
 from logsieve.operators.syslog import PROGRAM, sent_by
-from logsieve.plans.quarantine import write_quarantine
+from logsieve.plans.keys import ClaimedKeys
+from logsieve.plans.quarantine import replay_quarantine, write_quarantine
 from logsieve.schemas import GEO_RANGE
 from logsieve.sources.inputs import read_lines, read_parquet
 from logsieve.sources.store import Store
+from logsieve.sources.table import STREAM_LOAD, SUPPLEMENT
 
 
 def ingest(
@@ -30,18 +33,13 @@ def ingest(
 ) -> None:
     """Validate, deduplicate, enrich and store the lines of ``program``.
 
-    Every such line ends up either in the raw table or among the dead letters. A run replaces what
-    an earlier run with the same ``load`` wrote; by default that is a run on the same
-    ``lines_path``.
+    Every such line ends up either in the raw table or among the dead letters, and so does a copy of
+    what another load or the stream has stored. A run replaces all that an earlier run with the same
+    ``load`` wrote; by default that is a run on the same ``lines_path``.
     """
-    load = load or _load_of(lines_path)
     lines = read_lines(spark, lines_path).where(sent_by(program))
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
-    with cached(intake.screen_lines(lines, contract, program)) as screened:
-        settled = intake.settle_lines(screened)
-        events = intake.stored_events(settled, geo_index)
-        write_events = partial(store.raw_by_load.replace_load, events, load)
-        in_parallel(spark, write_events, *reject_writers(settled, store, load))
+    _ingest_load(lines, geo_index, store, contract, program, load or _load_of(lines_path))
 
 
 def ingest_leniently(
@@ -54,19 +52,67 @@ def ingest_leniently(
     load: str | None = None,
 ) -> None:
     """Like :func:`ingest`, but store whatever parses and fits a lane, and keep no rejects."""
+    load, keys = load or _load_of(lines_path), ClaimedKeys(spark, store.location("keys"))
     lines = read_lines(spark, lines_path).where(sent_by(program))
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
-    passing = intake.screen_lines_leniently(lines, program).where(F.col("outcome").isNull())
-    with cached(passing.drop("payload")) as screened:
-        events = intake.stored_events(intake.settle_lines(screened), geo_index)
-        store.raw_by_load.replace_load(events, load or _load_of(lines_path))
+    checked = without_known_copies(intake.screen_lines_leniently(lines, program), lines, keys, load)
+    passing = checked.where(F.col("outcome").isNull()).drop("payload")
+    with (
+        cached(passing) as screened,
+        store.quarantine.superseding(spark, [load]),
+        store.dead_letters.superseding(spark, [load]),
+        store.violations.superseding(spark, [load]),
+    ):
+        settled = intake.settle_lines(screened)
+        events = intake.stored_events(settled, geo_index)
+        write_events = partial(store.raw.replace_load, events, load)
+        in_parallel(spark, write_events, partial(_claim_keys, settled, keys, load))
+
+
+def replay_lines(spark: SparkSession, geo_path: str, store: Store, contract: Contract) -> None:
+    """Replay the quarantine, and send the log lines that now pass through the rest of ingestion.
+
+    Each is then stored, or is a dead letter of a later stage; the others get their new reason. What
+    is recovered from a batch load supplements that load, and is replaced if it is run again.
+    """
+
+    def follow_up(changed: DataFrame) -> None:
+        news = changed.select("load", "record_id", "rejection_reason", ~is_rejected())
+        letters = store.dead_letters.read(spark, [f"stage={intake.CONTRACT}"])
+        letters = letters.join(changed.select("load").distinct(), "load", "left_semi")
+        news = news.toDF("load", "line_id", "new_reason", "passes")
+        letters = materialize(letters.join(news, ["load", "line_id"], "left").fillna(False))
+
+        # No micro-batch is ever run again, so all of them can share one supplement.
+        origin = F.when(F.col("load").startswith(STREAM_LOAD), STREAM_LOAD).otherwise(F.col("load"))
+        freed = letters.where("passes").withColumn("origin", origin)
+        geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
+        for name, tag in freed.groupBy("origin").agg(F.hex(F.min(F.xxhash64("line_id")))).collect():
+            own = freed.where(F.col("origin") == name)
+            lines = own.select("line_id", "received_at", F.col("payload").alias("line"))
+            _ingest_load(lines, geo_index, store, contract, None, f"{name}{SUPPLEMENT}{tag}")
+        updated = letters.withColumn("reason", F.coalesce("new_reason", "reason"))
+        store.dead_letters.replace_keeping(updated, ~F.col("passes"))
+
+    replay_quarantine(spark, store, contract, follow_up)
 
 
-def reject_writers(settled: DataFrame, store: Store, load: str) -> list[Callable[[], None]]:
-    """The independent writes that account for a load's rejected lines."""
+def without_known_copies(
+    checked: DataFrame, lines: DataFrame, keys: ClaimedKeys, load: str
+) -> DataFrame:
+    """Reject those of the screened ``lines`` whose key another load has claimed."""
+    outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
+    return keys.recall(checked, load, lines).withColumn("outcome", outcome).drop("kept_id")
+
+
+def side_writers(
+    settled: DataFrame, store: Store, keys: ClaimedKeys, load: str
+) -> list[Callable[[], None]]:
+    """The independent writes that account for a load's rejected lines and claim its keys."""
     return [
         partial(write_dead_letters, settled, store, load),
         partial(write_quarantine, intake.contract_rejects(settled), store, load),
+        partial(_claim_keys, settled, keys, load),
     ]
 
 
@@ -75,5 +121,27 @@ def write_dead_letters(settled: DataFrame, store: Store, load: str) -> None:
     store.dead_letters.replace_load(intake.dead_letters(settled), load)
 
 
+def _ingest_load(
+    lines: DataFrame,
+    geo_index: DataFrame,
+    store: Store,
+    contract: Contract,
+    program: str | None,
+    load: str,
+) -> None:
+    spark = lines.sparkSession
+    keys = ClaimedKeys(spark, store.location("keys"))
+    checked = without_known_copies(intake.screen_lines(lines, contract, program), lines, keys, load)
+    with cached(checked) as screened:
+        settled = intake.settle_lines(screened)
+        events = intake.stored_events(settled, geo_index)
+        write_events = partial(store.raw.replace_load, events, load)
+        in_parallel(spark, write_events, *side_writers(settled, store, keys, load))
+
+
+def _claim_keys(settled: DataFrame, keys: ClaimedKeys, load: str) -> None:
+    keys.remember(settled.where(intake.has_outcome(intake.STORED, UNROUTED)), "line_id", load)
+
+
 def _load_of(path: str) -> str:
     return "input-" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]

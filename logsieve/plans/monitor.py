@@ -8,53 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import in_parallel
-from logsieve.functions.clock import HOUR, from_micros, now, shift, utc_date
+from logsieve.functions.clock import HOUR_PARTS, from_micros, utc_date
+from logsieve.functions.scores import is_alert
 from logsieve.operators import health, lineage
-from logsieve.operators.drift import is_raw_parquet
 from logsieve.operators.model_health import decay_at_ticks
 from logsieve.operators.precision import precision_at_ticks
 from logsieve.operators.ticks import Ticks
+from logsieve.operators.versions import tenures
+from logsieve.plans.inventory import take_inventory
 from logsieve.sources.filesystem import FileSystem
-from logsieve.sources.listing import list_datasets, list_files, read_footer, with_record_counts
 from logsieve.sources.store import Store
 
 JOB_NAME = "monitor"
-WATCHED_DATASETS = ("raw", "scored", "quarantine", "reports")
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What the checks look at: two listings, the scored events and the analysts' reviews.
 
-    ``objects`` either has each raw file's ``footer`` or the ``path`` to read it from.
+    ``objects`` has each raw file's ``footer``. Unless it also tells when files were
+    ``first_seen_at``, the monitor keeps a set of seen files. Without ``alerts``, they are taken
+    from the scores.
     """
 
     objects: DataFrame
     model_objects: DataFrame
     scored: DataFrame
     reviews: DataFrame
+    alerts: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, store: Store) -> "Evidence":
-        """The store's folders as they stand now, with the records in the last hour's files."""
-        objects = list_datasets(spark, {name: store.location(name) for name in WATCHED_DATASETS})
-        hour_ago = shift(now(), -HOUR)
-        models = list_files(spark, "models", store.location("models"))
-        return cls(
-            with_record_counts(objects, [store.raw, store.quarantine], hour_ago),
-            models.withColumn("object_path", F.col("relative_path")),
-            store.scored.read(spark),
-            store.reviews.read(spark),
+        """The store as it stands now.
+
+        Scores are read only for the hours in which the two newest models served, and count once per
+        event and version. Alerts are read only if anyone reviews them.
+        """
+        files, dataset = take_inventory(spark, store), F.col("dataset")
+        models = files.where(dataset == "models").withColumn("object_path", F.col("relative_path"))
+        compared = tenures(models).where(F.col("until").isNull()).agg(F.min("model_version"))
+        served = files.where((dataset == "scored") & (F.col("newest_version") >= compared.scalar()))
+        hours = served.select(F.substring_index("relative_path", "/", len(HOUR_PARTS))).distinct()
+        scored = store.scored.read(spark, [hour for (hour,) in hours.collect()])
+        # A backfill has the lowest batch number, and its score is the current one.
+        scores = scored.groupBy("event_id", "model_version").agg(
+            F.min_by("anomaly_score", "batch_id").alias("anomaly_score"),
+            F.min("scored_at").alias("scored_at"),
         )
+        alerts = store.alerts.read(spark, [""] if store.reviews.exists(spark) else [])
+        objects = files.where(dataset != "models")
+        return cls(objects, models, scores, store.reviews.read(spark), alerts)
 
 
 def run_monitor(
     ticks: Ticks, evidence: Evidence, store: Store, checks: Sequence[health.Check] | None = None
-) -> None:
+) -> DataFrame:
     """Add the verdicts of the ticks after the last saved one to the health report.
 
     The last tick is saved at the very end. A run that fails earlier has recorded nothing that its
-    successor relies on, and the successor writes over its part of the report.
+    successor relies on, and the successor writes over its part of the report. Returns the objects
+    that no earlier run had examined.
     """
     spark = ticks.frame.sparkSession
     state = f"{store.location('monitor')}/state.json"
@@ -62,22 +75,28 @@ def run_monitor(
     done = (files.read_json(state) or {}).get("last_tick_micros")
     due = ticks.after(done)
     if not due.count:
-        return
-
-    objects = _with_novelty(evidence.objects, store, done)
+        return evidence.objects.limit(0)
+
+    objects, writes = evidence.objects, [partial(_record_lineage, evidence, store)]
+    if "first_seen_at" not in objects.columns:
+        raw = objects.where(F.col("dataset") == "raw")
+        writes.append(partial(remember_files, raw, store, due.last))
+        seen = _seen_by(spark, store, done).dropDuplicates(["object_path"])
+        objects = objects.join(seen, "object_path", "left")
+    # By name and not by time of writing: a file can show up long after that.
+    is_new = F.coalesce(F.col("first_seen_at") > from_micros(done), F.lit(True))
+    objects = objects.withColumn("is_new", is_new)
+
+    alerts = evidence.scored.where(is_alert()) if evidence.alerts is None else evidence.alerts
     decay = decay_at_ticks(due, evidence.model_objects, evidence.scored)
     report = (
         health.verdicts(due, objects, checks or health.default_checks())
         .union(as_verdicts(decay, "model_decay", "distance"))
-        .union(precision_verdicts(due, evidence.scored, evidence.reviews))
-    )
-    in_parallel(
-        spark,
-        partial(_extend_report, report, store, done),
-        partial(_record_lineage, evidence, store),
-        partial(remember_files, evidence.objects.where(F.col("dataset") == "raw"), store, due.last),
+        .union(precision_verdicts(due, alerts, evidence.reviews))
     )
+    in_parallel(spark, partial(_extend_report, report, store, done), *writes)
     files.write_json(state, {"last_tick_micros": due.last})
+    return objects.where("is_new")
 
 
 def remember_files(objects: DataFrame, store: Store, tick_micros: int) -> None:
@@ -94,9 +113,9 @@ def as_verdicts(readings: DataFrame, check_name: str, measured: str) -> DataFram
     return readings.select("as_of", F.inline(F.array(row)))
 
 
-def precision_verdicts(ticks: Ticks, scored: DataFrame, reviews: DataFrame) -> DataFrame:
+def precision_verdicts(ticks: Ticks, alerts: DataFrame, reviews: DataFrame) -> DataFrame:
     """The check of reviewed precision as rows of the health report."""
-    readings = precision_at_ticks(ticks, scored, reviews)
+    readings = precision_at_ticks(ticks, alerts, reviews)
     return as_verdicts(readings, "anomaly_precision", "precision_ratio")
 
 
@@ -113,6 +132,7 @@ def _record_lineage(evidence: Evidence, store: Store) -> None:
     uses = [
         lineage.DatasetUse(name, "input", dict(rows.dtypes))
         for name, rows in vars(evidence).items()
+        if rows is not None
     ]
     run = evidence.scored.sparkSession.range(1).select(F.lit(None).alias("batch_id"))
     store.lineage.replace(lineage.run_records(run, JOB_NAME, "latest", lineage.START, uses))
@@ -121,14 +141,3 @@ def _record_lineage(evidence: Evidence, store: Store) -> None:
 def _seen_by(spark: SparkSession, store: Store, tick_micros: int | None) -> DataFrame:
     """Entries dated after the tick are ignored: they may stem from a run that never finished."""
     return store.seen_files.read(spark).where(F.col("first_seen_at") <= from_micros(tick_micros))
-
-
-def _with_novelty(objects: DataFrame, store: Store, done: int | None) -> DataFrame:
-    """Add ``is_new``, by name and not by time: a file can show up long after it was written."""
-    seen = _seen_by(objects.sparkSession, store, done).dropDuplicates(["object_path"])
-    marked = objects.join(seen, "object_path", "left")
-    marked = marked.withColumn("is_new", F.col("first_seen_at").isNull())
-    if "footer" in objects.columns:
-        return marked
-    unread = F.when(is_raw_parquet() & F.col("is_new"), F.col("path"))
-    return marked.withColumn("footer", read_footer(unread))

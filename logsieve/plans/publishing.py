@@ -1,32 +1,42 @@
 """Everything that follows from scores: the scored table, alerts, quality reports and lineage."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import cached, in_parallel
+from logsieve.execution import cached, in_parallel, materialize
 from logsieve.functions.clock import hour_folder, hour_parts
-from logsieve.functions.scores import ALERT_THRESHOLD
+from logsieve.functions.scores import ALERT_THRESHOLD, is_alert
 from logsieve.operators import lineage
 from logsieve.operators.alerts import alert_precedence, select_alerts
 from logsieve.operators.lineage import DatasetUse
 from logsieve.operators.quality import SCORED_SUITE, Suite, validate_batches
 from logsieve.schemas import RAW_EVENT, conform
+from logsieve.sources.key_value import Connect, put_items
 from logsieve.sources.store import ALERT_NUMBERS, Store
+from logsieve.sources.table import Table
 
 JOB_NAME = "scoring"
 
+# Streams count their batches from 0, so a backfill is never mistaken for one of theirs.
+BACKFILL_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Publisher:
-    """Writes scoring results to a store. Every write can be repeated without adding rows."""
+    """Writes scoring results to a store. Every write can be repeated without adding rows.
+
+    ``alert_sink`` opens a connection to a key-value store, which then receives each new alert at
+    least once. ``environment`` is a name for the audit table.
+    """
 
     store: Store
     suite: Suite = SCORED_SUITE
     alert_threshold: float = ALERT_THRESHOLD
+    alert_sink: Connect | None = None
+    environment: str | None = None
 
     def begin(self, spark: SparkSession, batch_id: int, load: str) -> None:
         """Note that the scoring of one batch has begun."""
@@ -36,21 +46,32 @@ class Publisher:
     def publish_micro_batch(self, scored: DataFrame, batch_id: int, load: str) -> None:
         """Publish a batch that is small enough to cache. Failed expectations stop nothing."""
         with cached(self._as_batch(scored, batch_id)) as batch:
-            self._follow_up(batch, load, partial(self.store.scored.replace, batch))
+            _, summary = in_parallel(
+                batch.sparkSession,
+                partial(self.store.scored.replace_load, batch, load),
+                partial(self._follow_up, batch, load),
+            )
+        self._record_completions(summary, batch, load)
 
     def publish_large_batch(self, scored: DataFrame, batch_id: int, load: str) -> None:
-        """Publish a batch of any size: the few rows and columns needed again are read back."""
-        self.store.scored.replace(self._as_batch(scored, batch_id))
-        written = self.store.scored.read(scored.sparkSession)
-        self._follow_up(written.where(F.col("batch_id") == batch_id), load)
+        """Publish a batch of any size, in place of all that ``load`` published before.
+
+        The few rows and columns that are needed again are read back.
+        """
+        spark, store = scored.sparkSession, self.store
+        store.scored.replace_load(self._as_batch(scored, batch_id), load)
+        batch = store.scored.read(spark).where(F.col("load") == load)
+        with store.alerts.superseding(spark, [load]):
+            summary = self._follow_up(batch, load)
+        self._record_completions(summary, batch, load)
 
     def write_batches(self, scored: DataFrame) -> None:
         """Store whole scored batches in place of earlier attempts, and replayed rows only once."""
-        self.store.scored.replace(scored.distinct())
+        _replace_batches(self.store.scored, scored.distinct(), scored)
 
     def write_reports(self, scored: DataFrame) -> None:
-        """File one quality report per batch of ``scored``."""
-        self.store.reports.replace(validate_batches(scored, self.suite))
+        """File one quality report per batch of ``scored``, in place of earlier ones."""
+        _replace_batches(self.store.reports, validate_batches(scored, self.suite), scored)
 
     def merge_alerts(self, scored: DataFrame) -> None:
         """Insert or update the standing alert of each event. A lower later score withdraws none."""
@@ -63,40 +84,59 @@ class Publisher:
 
     def record_completions(self, scored: DataFrame, load: str) -> None:
         """Add to the lineage what the run behind each batch of ``scored`` read and wrote."""
-        figures = ("rows", "null_share", "anomaly_rate")
-        self._record(
-            lineage.batch_figures(scored, self.alert_threshold),
-            load,
-            lineage.COMPLETE,
-            DatasetUse("raw", "input", RAW_EVENT, "rows"),
-            DatasetUse("scored", "output", dict(scored.dtypes), *figures),
-            DatasetUse("alerts", "output", self.store.alerts.schema, "alerts"),
-        )
+        figures = lineage.batch_figures(scored, self.alert_threshold)
+        runs = scored.groupBy("batch_id").agg(*(figures[name].alias(name) for name in figures))
+        self._record_completions(runs, scored, load)
 
     def _as_batch(self, scored: DataFrame, batch_id: int) -> DataFrame:
         """Scored events as they are stored. They are dated by landing, which a replay repeats."""
         stamps = {"batch_id": F.lit(batch_id), "scored_at": F.col("landed_at")}
-        return conform(scored.withColumns(stamps), self.store.scored.schema)
-
-    def _follow_up(self, batch: DataFrame, load: str, *other_writes: Callable[[], None]) -> None:
-        alerts = select_alerts(batch, self.alert_threshold)
+        stamped = scored.withColumns(stamps | hour_parts("landed_at"))
+        return conform(stamped, self.store.scored.schema)
+
+    def _follow_up(self, batch: DataFrame, load: str) -> DataFrame:
+        """Write report, audit entry and alerts from one aggregate of the batch, and return it."""
+        figures = lineage.batch_figures(batch, self.alert_threshold) | {
+            "model_version": F.max("model_version"),
+            "anomaly_mode": F.get(F.collect_set("anomaly_mode"), 0),
+            "alert_hours": F.collect_set(F.when(is_alert(self.alert_threshold), hour_folder())),
+        }
+        summary = materialize(validate_batches(batch, self.suite, **figures))
+        entry = summary.withColumns(hour_parts("validated_at")).withColumns(
+            {
+                "report_path": F.concat(hour_folder(), F.lit(f"/load={load}")),
+                "environment": F.lit(self.environment),
+            }
+        )
         in_parallel(
             batch.sparkSession,
-            *other_writes,
-            partial(self.store.alerts.replace_load, alerts, load),
-            partial(self.write_reports, batch),
-            partial(self._record_audit, batch, load),
+            partial(self._raise_alerts, batch, summary, load),
+            partial(self.store.reports.replace_load, summary, load),
+            partial(self.store.audit.replace_load, entry, load),
         )
-        self.record_completions(batch, load)
+        return summary
+
+    def _raise_alerts(self, batch: DataFrame, summary: DataFrame, load: str) -> None:
+        """Store the alerts that no other load has raised. Only their own hours are consulted."""
+        spark, table = batch.sparkSession, self.store.alerts
+        if not (hours := [row[0] for row in summary.select(F.explode("alert_hours")).collect()]):
+            return
+        standing = table.read(spark, hours).where(F.col("load") != load)
+        alerts = select_alerts(batch, self.alert_threshold)
+        table.replace_load(alerts.join(standing.select("alert_id"), "alert_id", "left_anti"), load)
+        if self.alert_sink:
+            put_items(table.read(spark, hours).where(F.col("load") == load), self.alert_sink)
 
-    def _record_audit(self, batch: DataFrame, load: str) -> None:
-        """Note which model scored the batch, and in which folder its quality report lies."""
-        served = batch.groupBy("batch_id", "model_version", "anomaly_mode").agg(
-            F.count("*").alias("row_count"), F.max("scored_at").alias("finished_at")
+    def _record_completions(self, runs: DataFrame, scored: DataFrame, load: str) -> None:
+        figures = ("rows", "null_share", "anomaly_rate")
+        self._record(
+            runs,
+            load,
+            lineage.COMPLETE,
+            DatasetUse("raw", "input", RAW_EVENT, "rows"),
+            DatasetUse("scored", "output", dict(scored.dtypes), *figures),
+            DatasetUse("alerts", "output", self.store.alerts.schema, "alerts"),
         )
-        folder = F.concat(hour_folder(), F.lit("/batch_id="), "batch_id")
-        entries = served.withColumns(hour_parts("finished_at")).withColumn("report_path", folder)
-        self.store.audit.replace_load(entries, load)
 
     def _record(self, runs: DataFrame, load: str, event_type: str, *uses: DatasetUse) -> None:
         self.store.lineage.replace(lineage.run_records(runs, JOB_NAME, load, event_type, uses))
@@ -108,7 +148,24 @@ def with_alert_numbers(alerts: DataFrame) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, store: Store) -> DataFrame:
-    """The stored scores; ``is_alert`` tells whether the alert table holds the row."""
-    key = ["event_id", "batch_id"]
-    alerted = store.alerts.read(spark).select(*key, F.lit(True).alias("is_alert"))
-    return store.scored.read(spark).join(alerted, key, "left").fillna({"is_alert": False})
+    """Each event's current score: the backfill's, which saw complete windows, or else a stream's.
+
+    ``is_alert`` tells whether the alert table holds the event.
+    """
+    order = F.col("batch_id") != BACKFILL_BATCH, F.desc("batch_id"), "load"
+    standing = F.rank().over(Window.partitionBy("event_id").orderBy(*order))
+    ranked = store.scored.read(spark).withColumn("standing", standing)
+    current = ranked.where(F.col("standing") == 1).drop("standing")
+    alerted = store.alerts.read(spark).select("event_id", F.lit(True).alias("is_alert"))
+    return current.join(alerted, "event_id", "left").fillna({"is_alert": False})
+
+
+def _load_of_batch() -> Column:
+    return F.concat_ws("_", F.lit("batch"), "batch_id")
+
+
+def _replace_batches(table: Table, rows: DataFrame, scored: DataFrame) -> None:
+    """Store the ``rows`` made from batches that no job of this store scored, one load for each."""
+    loads = {load for (load,) in scored.select(_load_of_batch()).distinct().collect()}
+    with table.superseding(rows.sparkSession, loads):
+        table.replace(rows.withColumn("load", _load_of_batch()))

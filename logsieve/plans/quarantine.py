@@ -1,5 +1,6 @@
 """The quarantine: where records that break the contract wait, and how they get out again."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +55,17 @@ def write_quarantine(rejects: DataFrame, store: Store, load: str) -> None:
         store.lineage.replace(lineage.run_records(run, JOB_NAME, load, lineage.COMPLETE, uses))
 
 
-def replay_quarantine(spark: SparkSession, store: Store, contract: Contract) -> None:
+def replay_quarantine(
+    spark: SparkSession,
+    store: Store,
+    contract: Contract,
+    follow_up: Callable[[DataFrame], None] | None = None,
+) -> None:
     """Check the quarantine against a revised contract and release the records that now pass.
 
-    Records are added to the accepted table before they leave the quarantine, so a failure in
-    between loses none and the next replay finishes the move. Only folders with a change are
-    rewritten.
+    Records are added to the accepted table, and all whose verdict changed are handed to
+    ``follow_up``, before the quarantine is updated. So a failure in between loses none, and the next
+    replay finishes the move. Only folders with a change are rewritten.
     """
     table = store.quarantine
     held = table.read(spark).withColumnRenamed("rejection_reason", "stored_reason")
@@ -70,5 +76,7 @@ def replay_quarantine(spark: SparkSession, store: Store, contract: Contract) ->
     if changed.isEmpty():
         return
     store.accepted.append_missing(checked.where(~is_rejected()), ["record_id"])
+    if follow_up:
+        follow_up(changed)
     folders = changed.select(*table.partitions).distinct()
     table.replace_keeping(checked.join(folders, list(table.partitions), "left_semi"), is_rejected())

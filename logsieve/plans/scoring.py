@@ -8,12 +8,12 @@ from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.features import featurize, with_heuristic_score
 from logsieve.operators.quality import SCORED_SUITE, Suite
 from logsieve.plans.ingest import ingest
-from logsieve.plans.publishing import Publisher
+from logsieve.plans.publishing import BACKFILL_BATCH, Publisher
 from logsieve.sources.inputs import read_raw_events
+from logsieve.sources.key_value import Connect
 from logsieve.sources.store import Store
+from logsieve.sources.table import is_current
 
-# Streams count their batches from 0, so a backfill never takes the place of one of theirs.
-BACKFILL_BATCH = -1
 _LOAD = "backfill"
 
 
@@ -25,15 +25,17 @@ def backfill(
     bundle: Bundle | None = None,
     suite: Suite = SCORED_SUITE,
     alert_threshold: float = ALERT_THRESHOLD,
+    alert_sink: Connect | None = None,
+    environment: str | None = None,
 ) -> None:
     """Score all raw events with complete windows, by ``bundle`` or else by the rule.
 
     The result is published as one batch, in place of the previous backfill. Events are filed under
     the hour in which they landed, as if they had been scored on time.
     """
-    publisher = Publisher(store, suite, alert_threshold)
+    publisher = Publisher(store, suite, alert_threshold, alert_sink, environment)
     publisher.begin(spark, BACKFILL_BATCH, _LOAD)
-    featured = featurize(read_raw_events(spark.read, raw_path))
+    featured = featurize(read_raw_events(spark.read, raw_path, is_current(spark, raw_path)))
     scored = bundle.score(featured) if bundle else with_heuristic_score(featured)
     publisher.publish_large_batch(scored, BACKFILL_BATCH, _LOAD)
 

@@ -1,11 +1,14 @@
 """Monitoring an environment's own store as it stands now."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.clock import from_micros, now, utc_date
+from logsieve.functions.scores import CRITICAL
+from logsieve.operators.drift import first_findings
 from logsieve.operators.health import default_checks
 from logsieve.operators.notifications import notifications
 from logsieve.operators.ticks import Ticks
@@ -15,6 +18,8 @@ from logsieve.schemas import conform
 from logsieve.settings import Environment
 from logsieve.sources.store import Store
 
+_LOG = logging.getLogger(__name__)
+
 _STATE = {
     "as_of": "timestamp",
     "kind": "string",
@@ -32,12 +37,30 @@ def monitor_now(spark: SparkSession, environment: Environment) -> None:
     as_of = now()
     tick = Ticks(spark.range(1, numPartitions=1).select(as_of.alias("as_of")))
 
-    run_monitor(tick, evidence, store, default_checks(environment.baseline))
+    new_files = run_monitor(tick, evidence, store, default_checks(environment.baseline))
     verdicts = store.health_report.read(spark).where(_at_tick(as_of))
     track_objectives(tick, verdicts, targets_table(spark, environment.slo_targets), store)
     if environment.notify:
         objectives = store.slo_status.read(spark).where(_at_tick(as_of))
-        store.notifications.append(notifications(verdicts, objectives))
+        findings = first_findings(tick, new_files, environment.baseline)
+        store.notifications.append(notifications(verdicts, objectives, findings))
+
+
+def monitor_or_report_failure(spark: SparkSession, environment: Environment) -> None:
+    """Like :func:`monitor_now`, but a failure becomes a critical notification and stops nothing."""
+    try:
+        monitor_now(spark, environment)
+    except Exception as failure:
+        _LOG.exception("The monitor's tick failed")
+        reason = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        words = F.lit("monitor"), F.lit(CRITICAL), F.lit(f"the checks did not finish: {reason}")
+        notice = spark.range(1, numPartitions=1).select(now(), *words)
+        try:
+            if environment.notify:
+                table = environment.store.notifications
+                table.append(notice.toDF("as_of", "check_name", "severity", "message"))
+        except Exception:
+            _LOG.exception("The failure could not be notified either")
 
 
 def current_state(spark: SparkSession, store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.clock import DAY, from_micros, window_start
+from logsieve.functions.scores import is_alert
 from logsieve.operators import drift, health, slo
 from logsieve.operators.contract import with_violations
 from logsieve.operators.model_health import decay_at_ticks
@@ -86,8 +87,8 @@ def model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, whether analysts confirm at least 60 percent of the alerts they decided."""
-    evidence = _inputs(spark, data_dir, "scored_events", "alert_reviews")
-    return precision_at_ticks(_ticks(spark, data_dir), *evidence)
+    scored, reviews = _inputs(spark, data_dir, "scored_events", "alert_reviews")
+    return precision_at_ticks(_ticks(spark, data_dir), scored.where(is_alert()), reviews)
 
 
 def record_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +148,9 @@ def monitor_slo_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the objectives from the checks that report to them, and return every tick's status."""
     store, ticks = Store.scratch(spark), _ticks(spark, data_dir)
     checks = [check for check in health.default_checks() if check.name in slo.OBJECTIVE_OF_CHECK]
-    reviewed = _inputs(spark, data_dir, "scored_events", "alert_reviews")
+    scored, reviews = _inputs(spark, data_dir, "scored_events", "alert_reviews")
     verdicts = health.verdicts(ticks, _objects(spark, data_dir), checks)
-    verdicts = verdicts.union(monitor.precision_verdicts(ticks, *reviewed))
+    verdicts = verdicts.union(monitor.precision_verdicts(ticks, scored.where(is_alert()), reviews))
     track_objectives(ticks, verdicts, read_input(spark, data_dir, "slo_targets"), store)
     return store.slo_status.read(spark).drop("budget_consumed", "date")
 
@@ -160,7 +161,8 @@ def monitor_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor.run_monitor(ticks, _evidence(spark, data_dir), store)
     verdicts = store.health_report.read(spark)
     track_objectives(ticks, verdicts, read_input(spark, data_dir, "slo_targets"), store)
-    return notifications(verdicts, store.slo_status.read(spark))
+    findings = drift.first_findings(ticks, _objects(spark, data_dir))
+    return notifications(verdicts, store.slo_status.read(spark), findings)
 
 
 def slo_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_raw_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in hour folders, and return control totals for each folder."""
     table = Store.scratch(spark).raw
-    table.replace(_raw(spark, data_dir))
+    table.replace_load(_raw(spark, data_dir), "events")
     folders = table.read(spark).groupBy(hour_folder().alias("folder"))
     return folders.agg(
         F.count("*").alias("row_count"),

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
+from pkgutil import resolve_name
 
 from logsieve.functions.scores import ALERT_THRESHOLD, FOREST_MODE
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
@@ -15,6 +16,7 @@ from logsieve.operators.slo import DEFAULT_TARGETS
 from logsieve.operators.syslog import PROGRAM
 from logsieve.schemas import RAW_EVENT
 from logsieve.sources.definitions import read_definition
+from logsieve.sources.key_value import Connect
 from logsieve.sources.store import Store
 
 
@@ -29,9 +31,9 @@ class Environment:
     program: str | None = PROGRAM
     anomaly_mode: str = FOREST_MODE
     alert_threshold: float = ALERT_THRESHOLD
+    alert_sink: Connect | None = None
     retrain_after_rows: int = RETRAIN_AFTER_ROWS
     batch_interval: timedelta = BATCH_INTERVAL
-    max_batch_bytes: int | None = None
     monitor_interval: timedelta = timedelta(minutes=1)
     contract: Contract = EVENT_CONTRACT
     suite: Suite = SCORED_SUITE
@@ -56,6 +58,7 @@ class Environment:
             "contract": lambda file_name: Contract.from_definition(beside(file_name)),
             "suite": lambda file_name: suite_from_definition(beside(file_name)),
             "baseline": beside,
+            "alert_sink": resolve_name,
         }
         values = {
             key: readers[key](value) if key in readers else value

@@ -21,6 +21,10 @@ class FileSystem:
         """``path`` made absolute and given its scheme, as listings spell it."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The qualified ``path`` with its special characters escaped."""
+        return self._files.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
@@ -41,6 +45,10 @@ class FileSystem:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a folder that the running job made itself. Never pass any other."""
+        self._files.delete(self._path(path), True)
+
     def read_json(self, path: str) -> Any:
         """A small document, or None if there is no such file."""
         if not self.exists(path):

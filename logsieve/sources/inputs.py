@@ -1,6 +1,6 @@
 """Readers of Parquet input, and the schemas of the tables that the ready-made queries take."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -51,13 +51,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_parquet(spark, path, schemas.LINE), "line_id")
 
 
-def read_raw_events(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_raw_events(
+    reader: DataFrameReader | DataStreamReader, path: str, files: Column | None = None
+) -> DataFrame:
     """Read raw events from any writer, at any depth below ``path``, as a table or as a stream.
 
     Files without ids or landing times get both from the file itself, so a reread gives the same.
+    ``files`` is a condition on ``_metadata``.
     """
     events = reader.schema(schemas.ddl(schemas.RAW_EVENT)).parquet(path, recursiveFileLookup=True)
-    return events.withColumns(
+    return (events if files is None else events.where(files)).withColumns(
         {
             "event_id": F.coalesce(
                 "event_id", F.xxhash64("_metadata.file_path", "_metadata.row_index")

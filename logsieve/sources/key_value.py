@@ -7,9 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 
 PutItem = Callable[[dict[str, Any]], Any]
+Connect = Callable[[], AbstractContextManager[PutItem]]
 
 
-def put_items(rows: DataFrame, connect: Callable[[], AbstractContextManager[PutItem]]) -> None:
+def put_items(rows: DataFrame, connect: Connect) -> None:
     """Put every row as a dictionary, from the executors and over one connection per partition.
 
     A retried task puts its rows again, so they need a key that repeats, such as ``alert_id``.

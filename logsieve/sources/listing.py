@@ -1,74 +1,66 @@
-"""Stored files as a table: their paths, sizes and times, and the columns in their footers."""
+"""Stored files as a table: their paths, sizes and times, and what their footers say.
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cache, reduce
-from urllib.parse import unquote, urlsplit
+Executors list the folders and open the files, through Arrow, which finds an object store's
+credentials in the environment.
+"""
+
+import io
+import math
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache, partial
+from itertools import batched
+from urllib.parse import quote, unquote, urlsplit
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
-from logsieve.schemas import FOOTER_TYPE, empty_frame
+from logsieve.schemas import FOOTER_TYPE
 from logsieve.sources.filesystem import FileSystem
-from logsieve.sources.table import Table
 
-LISTING = {
-    "dataset": "string",
-    "path": "string",
-    "relative_path": "string",
-    "object_path": "string",
-    "size_bytes": "bigint",
-    "modified_at": "timestamp",
-}
+CONTENTS_TYPE = f"struct<footer:{FOOTER_TYPE},records:bigint,newest_version:int>"
+
+# The folders at this depth, the days of the hourly layout, are dealt out to all cores.
+SHARED_LEVELS = 3
 
+# A folder that has yet to be listed is an entry without a size.
+_ENTRY = (
+    "dataset string, path string, relative_path string, size_bytes bigint, modified_at timestamp"
+)
 _ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def list_files(spark: SparkSession, dataset: str, root: str) -> DataFrame:
-    """The files below ``root`` at any depth. Their contents are not read.
-
-    ``path`` is a URI, and ``object_path`` is the dataset's name followed by the ``relative_path``.
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not data and
-    are left out.
-    """
-    files = FileSystem(spark, root)
-    if not files.exists(root):
-        return empty_frame(spark, LISTING)
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreMissingFiles=True
-    )
-    relative = F.substr("path", F.lit(len(files.qualify(root).rstrip("/")) + 2))
-    return reader.load(root).select(
-        F.lit(dataset).alias("dataset"),
-        F.col("_metadata.file_path").alias("path"),
-        relative.alias("relative_path"),
-        F.concat(F.lit(f"{dataset}/"), relative).alias("object_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """The files below ``root``; see :func:`list_datasets`."""
+    return list_datasets(spark, {dataset: root})
 
 
 def list_datasets(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """One listing of several datasets, given by name and folder."""
-    return reduce(DataFrame.union, (list_files(spark, name, root) for name, root in roots.items()))
-
-
-def with_record_counts(listing: DataFrame, tables: Sequence[Table], since: Column) -> DataFrame:
-    """Add ``records``: the rows in each file of ``tables`` modified from ``since`` on, else 0.
+    """The files of several datasets at any depth, empty ones too. Their contents are not read.
 
-    Spark opens only the files that are recent enough.
+    ``path`` is a URI, and ``object_path`` is the dataset's name followed by the ``relative_path``.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are not data and are left out.
     """
-    spark = listing.sparkSession
-    rows = empty_frame(spark, {"path": "string"})
-    for table in tables:
-        if table.exists(spark):
-            recent = table.read(spark).where(F.col("_metadata.file_modification_time") >= since)
-            rows = rows.union(recent.select("_metadata.file_path"))
-    counts = rows.groupBy("path").agg(F.count("*").alias("records"))
-    return listing.join(counts, "path", "left").fillna({"records": 0})
+    schema = StructType.fromDDL(_ENTRY)
+    uris = [FileSystem(spark, root).uri(root).rstrip("/") for root in roots.values()]
+    tops = F.explode(F.map_from_arrays(F.lit([*roots]), F.lit(uris)))
+    unlisted = F.lit(""), F.lit(None).cast("bigint"), F.lit(None).cast("timestamp")
+    entries = spark.range(1, numPartitions=1).select(tops, *unlisted).toDF(*schema.names)
+    step = partial(_list_folders, schema=to_arrow_schema(schema))
+    upper = entries.mapInArrow(partial(step, levels=SHARED_LEVELS), schema)
+    dealt = upper.repartition(spark.sparkContext.defaultParallelism, "path")
+    return dealt.mapInArrow(partial(step, levels=math.inf), schema).select(
+        "dataset",
+        "path",
+        "relative_path",
+        F.concat_ws("/", "dataset", "relative_path").alias("object_path"),
+        "size_bytes",
+        "modified_at",
+    )
 
 
 def folder_totals(listing: DataFrame) -> DataFrame:
@@ -94,25 +86,78 @@ def stored_columns(listing: DataFrame) -> DataFrame:
 
 
 def read_footer(path: Column) -> Column:
-    """The names and types of the columns in the Parquet file at ``path``; no row is read.
+    """The names and types of the columns in the Parquet file at ``path``, or else null."""
+    return read_contents(path)["footer"]
 
-    The result is null for a null path and for a file that is gone or is not Parquet. The executors
-    open the files through Arrow, which finds an object store's credentials in the environment.
-    """
-
-    @F.pandas_udf(FOOTER_TYPE)
-    def footers(paths: pd.Series) -> pd.Series:
-        connect = cache(pyarrow.fs.FileSystem.from_uri)
-        return pd.Series([path and _footer_of(path, connect) for path in paths], dtype=object)
 
-    return footers(path)
+def read_contents(path: Column) -> Column:
+    """A file's ``records`` and, from a Parquet ``footer``, its columns and highest model version.
 
+    No Parquet row is read. The result is null for a null path, and for a file that is gone or is
+    neither Parquet nor named ``.json``.
+    """
+    kind = to_arrow_type(StructType.fromDDL(CONTENTS_TYPE))
 
-def _footer_of(uri: str, connect: Callable) -> list[dict[str, str]] | None:
+    @F.arrow_udf(CONTENTS_TYPE)
+    def contents(paths: pa.Array) -> pa.Array:
+        connect = cache(pyarrow.fs.FileSystem.from_uri)
+        return pa.array([uri and _contents_of(uri, connect) for uri in paths.to_pylist()], kind)
+
+    return contents(path)
+
+
+def _list_folders(
+    batches: Iterator[pa.RecordBatch], levels: float, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what lies up to ``levels`` below it."""
+    connect = cache(pyarrow.fs.FileSystem.from_uri)
+
+    def below(entry: dict, levels: float) -> Iterator[dict]:
+        if entry["size_bytes"] is not None or not levels:
+            yield entry
+            return
+        files, folder = _locate(entry["path"], connect)
+        for child in files.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True)):
+            if not (name := child.base_name).startswith(("_", ".")):
+                found = {
+                    "path": f"{entry['path']}/{quote(name, safe='=')}",
+                    "relative_path": f"{entry['relative_path']}/{name}".removeprefix("/"),
+                    "size_bytes": child.size if child.is_file else None,
+                    "modified_at": child.mtime,
+                }
+                yield from below(entry | found, levels - 1)
+
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for found in batched((each for entry in entries for each in below(entry, levels)), 10_000):
+        yield pa.RecordBatch.from_pylist(list(found), schema)
+
+
+def _locate(uri: str, connect: Callable) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, authority, path, *_ = urlsplit(uri)
     files, root = connect(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return files, root.rstrip("/") + unquote(path)
+
+
+def _contents_of(uri: str, connect: Callable) -> dict | None:
+    files, path = _locate(uri, connect)
     try:
-        schema = pyarrow.parquet.read_schema(root.rstrip("/") + unquote(path), filesystem=files)
+        if path.endswith(".json"):
+            with io.BufferedReader(files.open_input_stream(path)) as lines:
+                return {"records": sum(not line.isspace() for line in lines)}
+        footer = pyarrow.parquet.read_metadata(path, filesystem=files)
     except (FileNotFoundError, pa.ArrowInvalid):
         return None
-    return [{"name": field.name, "type_name": str(field.type)} for field in schema]
+    versions = [
+        statistics.max
+        for column, name in enumerate(footer.schema.names)
+        if name == "model_version" and footer.schema.column(column).physical_type == "INT32"
+        for group in range(footer.num_row_groups)
+        if (statistics := footer.row_group(group).column(column).statistics) is not None
+        and statistics.has_min_max
+    ]
+    fields = footer.schema.to_arrow_schema()
+    return {
+        "footer": [{"name": field.name, "type_name": str(field.type)} for field in fields],
+        "records": footer.num_rows,
+        "newest_version": max(versions, default=None),
+    }

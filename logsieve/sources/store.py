@@ -80,14 +80,9 @@ class Store:
 
     @property
     def raw(self) -> Table:
-        """Accepted events by hour of landing. Also reads what :attr:`raw_by_load` wrote."""
+        """Accepted events by hour of landing and load."""
         return self._hourly("raw", schemas.RAW_EVENT, "landed_at")
 
-    @property
-    def raw_by_load(self) -> Table:
-        """Accepted events by hour of landing and load, for jobs that bring part of an hour."""
-        return self._hourly("raw", schemas.RAW_EVENT | _LOAD, "landed_at", "load")
-
     @property
     def accepted(self) -> Table:
         """Text records that passed the contract, keyed by ``record_id``."""
@@ -103,7 +98,7 @@ class Store:
             "rejection_reason": "string",
             "violations": schemas.VIOLATIONS_TYPE,
         }
-        return self._hourly("quarantine", schema | _LOAD, "received_at", "load", format="json")
+        return self._hourly("quarantine", schema, "received_at", format="json")
 
     @property
     def dead_letters(self) -> Table:
@@ -137,17 +132,17 @@ class Store:
 
     @property
     def scored(self) -> Table:
-        """Events with their features and scores, by hour and scoring batch."""
-        return self._hourly("scored", _SCORED, "scored_at", "batch_id")
+        """Events with their features and scores, by hour and load; a load is one batch."""
+        return self._hourly("scored", _SCORED, "scored_at")
 
     @property
     def alerts(self) -> Table:
-        """The alerts that each scoring run raised, keyed by ``alert_id``."""
-        return self._by_load("alerts", _ALERT)
+        """The scoring jobs' alerts: one per ``alert_id``, under the load that raised it first."""
+        return self._hourly("alerts", _ALERT, "scored_at")
 
     @property
     def standing_alerts(self) -> Table:
-        """One alert per event, however often the event was scored."""
+        """One alert per event of imported batches, which may score it again at any later time."""
         return self._bucketed("standing_alerts", _ALERT, "event_id")
 
     @property
@@ -180,7 +175,7 @@ class Store:
             "results": schemas.RESULTS_TYPE,
         }
         return self._hourly(
-            "reports", schema, "validated_at", "batch_id", format="json", arrange=dealt_to_all_cores
+            "reports", schema, "validated_at", format="json", arrange=dealt_to_all_cores
         )
 
     @property
@@ -205,7 +200,8 @@ class Store:
     def audit(self) -> Table:
         """Which model scored each batch, and where the batch's quality report lies."""
         schema = {"batch_id": "bigint", "model_version": "int", "anomaly_mode": "string"}
-        return self._by_load("audit", schema | {"row_count": "bigint", "report_path": "string"})
+        schema |= {"row_count": "bigint", "report_path": "string", "environment": "string"}
+        return self._by_load("audit", schema)
 
     @property
     def health_report(self) -> Table:
@@ -248,11 +244,11 @@ class Store:
     def _by_load(self, dataset: str, schema: Schema, **options) -> Table:
         return Table(self.location(dataset), {**schema, **_LOAD}, ("load",), **options)
 
-    def _hourly(self, dataset: str, schema: Schema, instant: str, *below: str, **options) -> Table:
+    def _hourly(self, dataset: str, schema: Schema, instant: str, **options) -> Table:
         return Table(
             self.location(dataset),
-            {**schema, **dict.fromkeys(HOUR_PARTS, "string")},
-            (*HOUR_PARTS, *below),
+            {**schema, **dict.fromkeys(HOUR_PARTS, "string"), **_LOAD},
+            (*HOUR_PARTS, "load"),
             lambda: hour_parts(instant),
             **options,
         )

@@ -1,8 +1,10 @@
 """A folder of Parquet or JSON files with a declared schema, and the repeatable ways to write it."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,27 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# Lists a table's files that a rerun has made obsolete. They stay where they are, but are not read.
+_SUPERSEDED = "_superseded.json"
+
+# A load named "<load>.plus-<anything>" belongs to that load, and is superseded with it.
+SUPPLEMENT = ".plus-"
+
+# How the loads of micro-batches begin.
+STREAM_LOAD = "stream-"
+
+
+def is_current(spark: SparkSession, root: str, path: str = "_metadata.file_path") -> Column:
+    """Whether the file at ``path``, below ``root``, has not been superseded by a rerun."""
+    if not (obsolete := FileSystem(spark, root).read_json(f"{root}/{_SUPERSEDED}")):
+        return F.lit(True)
+    return ~F.substring_index(path, "/", -1 - obsolete[0].count("/")).isin(obsolete)
+
+
+def main_load(load: str) -> str:
+    """The load that ``load`` supplements, or else itself."""
+    return load.partition(SUPPLEMENT)[0]
+
 
 def rebalanced(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, but split a partition that is too large."""
@@ -57,12 +80,37 @@ class Table:
         """Whether anything has been written yet."""
         return FileSystem(spark, self.path).exists(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none if nothing has been written yet."""
-        if not self.exists(spark):
+    def read(self, spark: SparkSession, folders: Collection[str] = ("",)) -> DataFrame:
+        """The stored rows, if any. Given partition ``folders``, no others are even listed."""
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        if not (present := list(filter(FileSystem(spark, self.path).exists, paths))):
             return empty_frame(spark, self.schema)
         reader = spark.read.schema(ddl(self.schema)).options(**_FORMAT_OPTIONS[self.format])
-        return reader.format(self.format).load(self.path)
+        rows = reader.load(present, self.format, basePath=self.path)
+        return rows.where(is_current(spark, self.path))
+
+    @contextmanager
+    def superseding(self, spark: SparkSession, loads: Collection[str]) -> Iterator[None]:
+        """Once the block succeeds, ``loads`` hold only what it wrote.
+
+        Spark replaces only the partitions that new rows fall in. Files that an earlier run left in
+        others are noted as superseded.
+        """
+        files = FileSystem(spark, self.path)
+        root = files.qualify(self.path)
+
+        def stored() -> set[str]:
+            pattern = f"{'*/' * self.partitions.index('load')}load={commonprefix([*loads])}*/part-*"
+            paths = (path.removeprefix(f"{root}/") for path in files.glob(f"{root}/{pattern}"))
+            owners = ((path, path.split("/")[-2].removeprefix("load=")) for path in paths)
+            return {path for path, load in owners if load in loads or main_load(load) in loads}
+
+        earlier = stored()
+        yield
+        if earlier and (left_over := earlier & stored()):
+            noted = f"{root}/{_SUPERSEDED}"
+            others = set(files.read_json(noted) or ()) - earlier
+            files.write_json(noted, sorted(others | left_over))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -98,13 +146,16 @@ class Table:
     def replace_load(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` under the partition column ``load``, in place of an earlier attempt.
 
-        If that is the only partition column, even an empty result replaces the earlier one.
+        A replayed micro-batch fills the same partitions again, so it is spared the search for others.
         """
         if self.partitions == ("load",):
             columns = {name: kind for name, kind in self.schema.items() if name != "load"}
             Table(f"{self.path}/load={_checked(load)}", columns, format=self.format).overwrite(rows)
-        else:
+        elif load.startswith(STREAM_LOAD):
             self.replace(rows.withColumn("load", F.lit(_checked(load))))
+        else:
+            with self.superseding(rows.sparkSession, [_checked(load)]):
+                self.replace(rows.withColumn("load", F.lit(load)))
 
     def replace_keeping(self, rows: DataFrame, keep: Column) -> None:
         """Like :meth:`replace`, but store only the rows to ``keep``, even if a partition has none.
@@ -153,6 +204,30 @@ class Table:
         return writer.mode("overwrite").option("partitionOverwriteMode", scope)
 
 
+@dataclass(frozen=True)
+class CarriedTable:
+    """A job's own small table that every batch reads and must then write anew.
+
+    Batches alternate between two folders: the one that a replay reads is still intact, and rows
+    that a batch does not pass on are gone two batches later.
+    """
+
+    path: str
+    schema: Schema
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the previous batch passed on."""
+        return self._written_by(batch_id - 1).read(spark)
+
+    def pass_on(self, rows: DataFrame, batch_id: int) -> None:
+        """Leave ``rows`` for the next batch."""
+        self._written_by(batch_id).overwrite(rows)
+
+    def _written_by(self, batch_id: int) -> Table:
+        folder = "odd" if batch_id % 2 else "even"
+        return Table(f"{self.path}/{folder}", self.schema, arrange=as_they_are)
+
+
 def _checked(load: str) -> str:
     """A load's name becomes part of a path that is overwritten, and must not lead out of it."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):

@@ -1,33 +1,38 @@
-"""What the streaming jobs share: triggers, checkpoints and tables carried from batch to batch.
+"""What the streaming jobs share: readers, triggers and the names of their loads.
 
 Every job takes an ``interval``. With ``None`` it works off what has arrived and then stops.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from logsieve.schemas import Schema, ddl
-from logsieve.sources.table import Table, as_they_are
+from logsieve.sources.inputs import read_raw_events
+from logsieve.sources.table import STREAM_LOAD, is_current
 
 Interval = timedelta | None
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. A limit spreads a backlog over several batches."""
-    reader = spark.readStream
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files, however old their modification times.
+
+    By default Spark skips files a week older than the newest, as after a restore. A batch always
+    takes all that has arrived: cutting it by size would split landing windows and reorder copies.
+    """
+    return spark.readStream.option("maxFileAge", "1000000d")
 
 
-def follow_parquet(
-    spark: SparkSession, path: str, schema: Schema, max_batch_bytes: int | None = None
-) -> DataFrame:
+def follow_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The Parquet files that arrive below ``path``; columns that a file lacks are null."""
-    reader = file_stream(spark, max_batch_bytes).schema(ddl(schema))
-    return reader.parquet(path, recursiveFileLookup=True)
+    return file_stream(spark).schema(ddl(schema)).parquet(path, recursiveFileLookup=True)
+
+
+def follow_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """The raw events that arrive below ``path``, without those that a rerun has superseded."""
+    return read_raw_events(file_stream(spark), path, is_current(spark, path))
 
 
 def start_batches(
@@ -57,32 +62,7 @@ def load_name(batch: DataFrame, batch_id: int) -> str:
     mistaken for replays of old ones.
     """
     stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"stream-{stream_id[:8]}-{batch_id}"
-
-
-@dataclass(frozen=True)
-class CarriedTable:
-    """A table in a checkpoint folder that every batch reads and must then write anew.
-
-    Spark's own keyed state hands all of a key's rows to one task. This state is joined instead, so
-    a hot key can be split. Batches alternate between two folders: the one that a replay reads is
-    still intact, and rows that a batch does not pass on are gone two batches later.
-    """
-
-    path: str
-    schema: Schema
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """What the previous batch passed on."""
-        return self._written_by(batch_id - 1).read(spark)
-
-    def pass_on(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave ``rows`` for the next batch."""
-        self._written_by(batch_id).overwrite(rows)
-
-    def _written_by(self, batch_id: int) -> Table:
-        folder = "odd" if batch_id % 2 else "even"
-        return Table(f"{self.path}/{folder}", self.schema, arrange=as_they_are)
+    return f"{STREAM_LOAD}{stream_id[:8]}-{batch_id}"
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: Interval) -> StreamingQuery:

@@ -5,8 +5,6 @@ its result would depend on where the stream is cut. Here each batch is checked a
 are still alive, and the rest goes through the batch operator.
 """
 
-from dataclasses import dataclass
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,49 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.execution import cached, in_parallel
-from logsieve.functions.clock import seconds_between, shift
-from logsieve.operators.dedup import EVENT_KEY, KEY_TTL, mark_duplicates
+from logsieve.operators.dedup import mark_duplicates
 from logsieve.operators.features import BATCH_INTERVAL
+from logsieve.plans.keys import ClaimedKeys
 from logsieve.schemas import RECORD
 from logsieve.sources.store import Store
-from logsieve.streaming.batches import (
-    CarriedTable,
-    Interval,
-    follow_parquet,
-    load_name,
-    start_batches,
-)
-
-
-@dataclass(frozen=True)
-class LiveKeys:
-    """The keys kept within the last ``ttl`` of arrival time, in a job's checkpoint folder."""
-
-    checkpoint: str
-    ttl: timedelta = KEY_TTL
-
-    @property
-    def table(self) -> CarriedTable:
-        """At most one row per key, since a key's kept records lie a whole ``ttl`` apart."""
-        schema = {"key": "array<string>", "kept_id": "bigint", "kept_at": "timestamp"}
-        return CarriedTable(f"{self.checkpoint}/live_keys", schema)
-
-    def recall(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``kept_id``: the record of an earlier batch that each one repeats, or null.
-
-        A copy also loses if a slower collector delivers it with a slightly earlier time.
-        """
-        apart = F.abs(seconds_between("kept_at", "received_at"))
-        repeats = (F.array(*EVENT_KEY) == F.col("key")) & (apart < self.ttl.total_seconds())
-        live = self.table.before(records.sparkSession, batch_id)
-        return records.join(live, repeats, "left").drop("key", "kept_at")
-
-    def remember(self, kept: DataFrame, id_column: str, batch_id: int) -> None:
-        """Add the batch's kept records and forget the keys that have expired."""
-        fresh = kept.select(F.array(*EVENT_KEY), id_column, "received_at")
-        keys = self.table.before(kept.sparkSession, batch_id).union(fresh)
-        horizon = keys.agg(shift(F.max("kept_at"), -self.ttl)).scalar()
-        self.table.pass_on(keys.where(F.col("kept_at") > horizon), batch_id)
+from logsieve.streaming.batches import Interval, follow_parquet, load_name, start_batches
 
 
 def start_deduplication(
@@ -64,12 +25,12 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Sort arriving text records into the store's kept and duplicate records."""
     checkpoint = store.checkpoint("deduplication")
-    keys = LiveKeys(checkpoint)
+    keys = ClaimedKeys(spark, f"{checkpoint}/keys", expiring=True)
 
     def deduplicate(records: DataFrame, batch_id: int) -> None:
         load, known = load_name(records, batch_id), F.col("kept_id").isNotNull()
         with (
-            cached(keys.recall(records, batch_id)) as recalled,
+            cached(keys.recall(records, load)) as recalled,
             cached(mark_duplicates(recalled.where(~known).drop("kept_id"), "record_id")) as marked,
         ):
             kept = marked.where(~F.col("is_duplicate"))
@@ -79,7 +40,7 @@ def start_deduplication(
                 records.sparkSession,
                 partial(store.kept_records.replace_load, kept, load),
                 partial(store.duplicate_records.replace_load, copies, load),
-                partial(keys.remember, kept, "record_id", batch_id),
+                partial(keys.remember, kept, "record_id", load),
             )
 
     return start_batches(

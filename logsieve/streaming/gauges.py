@@ -16,13 +16,8 @@ from logsieve.operators.contract import (
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.schemas import OBSERVATION, RECORD
 from logsieve.sources.store import Store
-from logsieve.streaming.batches import (
-    CarriedTable,
-    Interval,
-    follow_parquet,
-    load_name,
-    start_batches,
-)
+from logsieve.sources.table import CarriedTable
+from logsieve.streaming.batches import Interval, follow_parquet, load_name, start_batches
 
 _COUNTS = {
     "slo_name": "string",

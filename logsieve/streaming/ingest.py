@@ -3,22 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsieve.execution import cached, in_parallel
+from logsieve.execution import cached, in_parallel, spread
 from logsieve.operators import intake
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
-from logsieve.operators.events import UNROUTED
 from logsieve.operators.features import BATCH_INTERVAL
 from logsieve.operators.geo import index_ranges
 from logsieve.operators.syslog import PROGRAM, sent_by
-from logsieve.plans.ingest import reject_writers
+from logsieve.plans.ingest import side_writers, without_known_copies
+from logsieve.plans.keys import ClaimedKeys
 from logsieve.schemas import GEO_RANGE, LINE
 from logsieve.sources.inputs import read_parquet
 from logsieve.sources.store import Store
 from logsieve.streaming.batches import Interval, follow_parquet, load_name, start_batches
-from logsieve.streaming.dedup import LiveKeys
 
 
 def start_ingestion(
@@ -30,34 +28,23 @@ def start_ingestion(
     contract: Contract = EVENT_CONTRACT,
     program: str | None = PROGRAM,
     interval: Interval = BATCH_INTERVAL,
-    max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Ingest the Parquet files of log lines that arrive below ``lines_path``.
 
     Each line is stored or dead-lettered exactly once, and each raw file appears exactly once, so
     the scoring stream can follow the raw table. The address ranges are read when the job starts.
     """
-    checkpoint = store.checkpoint("ingestion")
-    keys = LiveKeys(checkpoint)
+    keys = ClaimedKeys(spark, store.location("keys"), expiring=True)
     geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         load = load_name(lines, batch_id)
-        # A few delivered files of any size would leave most cores without lines to parse.
-        tasks = max(spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
-        checked = intake.screen_lines(lines.repartition(tasks, "line_id"), contract, program)
-        recalled = keys.recall(checked, batch_id)
-        outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
-        with cached(recalled.withColumn("outcome", outcome).drop("kept_id")) as screened:
+        checked = intake.screen_lines(spread(lines, "line_id"), contract, program)
+        with cached(without_known_copies(checked, lines, keys, load)) as screened:
             settled = intake.settle_lines(screened)
             events = intake.stored_events(settled, geo_index)
-            claiming = settled.where(intake.has_outcome(intake.STORED, UNROUTED))
-            in_parallel(
-                lines.sparkSession,
-                partial(store.raw_by_load.append_once, events, load),
-                partial(keys.remember, claiming, "line_id", batch_id),
-                *reject_writers(settled, store, load),
-            )
-
-    arriving = follow_parquet(spark, lines_path, LINE, max_batch_bytes).where(sent_by(program))
-    return start_batches(arriving, ingest, checkpoint, interval)
+            write_events = partial(store.raw.append_once, events, load)
+            in_parallel(lines.sparkSession, write_events, *side_writers(settled, store, keys, load))
+
+    arriving = follow_parquet(spark, lines_path, LINE).where(sent_by(program))
+    return start_batches(arriving, ingest, store.checkpoint("ingestion"), interval)

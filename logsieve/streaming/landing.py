@@ -1,13 +1,17 @@
 """Following folders of log files and of raw events."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.operators.features import BATCH_INTERVAL
-from logsieve.schemas import EVENT
+from logsieve.schemas import EVENT, LINE, ddl
 from logsieve.sources.store import Store
-from logsieve.streaming.batches import Interval, follow_parquet, start_appending
+from logsieve.streaming.batches import Interval, file_stream, follow_parquet, start_appending
 
 SCANNED_EVENT = {"event_id": "bigint"} | EVENT
 
@@ -15,15 +19,17 @@ SCANNED_EVENT = {"event_id": "bigint"} | EVENT
 def follow_log_files(spark: SparkSession, logs_path: str) -> DataFrame:
     """The non-empty lines of finished text files, received when their file was last written.
 
-    Equal lines are still different lines, so a ``line_id`` is drawn at random. It is fixed once the
-    line is stored.
+    A ``line_id`` is a hash of the file plus the line's place in it. So a reread gives the same ids,
+    and of two copies in one file the earlier has the smaller one and is kept.
     """
-    lines = spark.readStream.text(logs_path, recursiveFileLookup=True).where(F.col("value") != "")
-    return lines.select(
-        F.xxhash64(F.expr("uuid()")).alias("line_id"),
+    lines = file_stream(spark).text(logs_path, recursiveFileLookup=True)
+    file = F.shiftright(F.xxhash64("_metadata.file_path", "_metadata.file_modification_time"), 1)
+    splits = lines.where(F.col("value") != "").select(
+        (file + F.col("_metadata.file_block_start")).alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )
+    return splits.mapInArrow(_count_up_within_splits, ddl(LINE))
 
 
 def start_tailing(
@@ -45,3 +51,14 @@ def start_scanning(
     """Gather arriving raw files of any writer generation in one table with the event schema."""
     events = follow_parquet(spark, raw_path, SCANNED_EVENT)
     return start_appending(events, output_path, checkpoint, interval)
+
+
+def _count_up_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each ``line_id`` how often it came just before. Text files have no row index."""
+    split, counted = None, 0
+    for batch in filter(len, batches):
+        ids, rows = batch["line_id"].to_numpy(), np.arange(len(batch))
+        opened = np.maximum.accumulate(np.where(np.diff(ids, prepend=ids[0]), rows, 0))
+        places = rows - opened + counted * (ids == split)
+        split, counted = ids[-1], places[-1] + 1
+        yield batch.set_column(0, "line_id", pa.array(ids + places))

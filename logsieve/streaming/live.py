@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsieve.execution import work_folder
-from logsieve.plans.status import monitor_now
+from logsieve.plans.status import monitor_or_report_failure
 from logsieve.settings import Environment
 from logsieve.sources.filesystem import FileSystem
 from logsieve.streaming.batches import start_batches
@@ -53,7 +53,7 @@ def run_monitoring(spark: SparkSession, environment: Environment) -> Iterator[St
     def tick(beat: DataFrame, batch_id: int) -> None:
         with ticking:
             if not stopping.is_set():
-                monitor_now(beat.sparkSession, environment)
+                monitor_or_report_failure(beat.sparkSession, environment)
 
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     job = start_batches(clock, tick, work_folder(spark, "clock"), environment.monitor_interval)
@@ -72,7 +72,6 @@ def run_live(
 ) -> Iterator[LiveJobs]:
     """Run all three jobs for the duration of the ``with`` block. They meet only in the store."""
     store = environment.store
-    pace = {"interval": environment.batch_interval, "max_batch_bytes": environment.max_batch_bytes}
     for followed in (lines_path, store.raw.path):
         FileSystem(spark, followed).make_folder(followed)
     with ExitStack() as running:
@@ -83,7 +82,7 @@ def run_live(
             store,
             contract=environment.contract,
             program=environment.program,
-            **pace,
+            interval=environment.batch_interval,
         )
         running.callback(ingestion.stop)
         scoring = start_scoring(
@@ -95,7 +94,9 @@ def run_live(
             retrain_after_rows=environment.retrain_after_rows,
             suite=environment.suite,
             alert_threshold=environment.alert_threshold,
-            **pace,
+            alert_sink=environment.alert_sink,
+            environment=environment.name,
+            interval=environment.batch_interval,
         )
         running.callback(scoring.stop)
         monitor = running.enter_context(run_monitoring(spark, environment))

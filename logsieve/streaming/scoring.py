@@ -17,9 +17,9 @@ from logsieve.operators import features
 from logsieve.operators.quality import SCORED_SUITE, Suite
 from logsieve.operators.retraining import RETRAIN_AFTER_ROWS
 from logsieve.plans.publishing import Publisher
-from logsieve.sources.inputs import read_raw_events
+from logsieve.sources.key_value import Connect
 from logsieve.sources.store import Store
-from logsieve.streaming.batches import Interval, file_stream, load_name, start_batches
+from logsieve.streaming.batches import Interval, follow_raw_events, load_name, start_batches
 
 _JOB = "scoring"
 
@@ -35,12 +35,13 @@ def start_scoring(
     retrain_after_rows: int = RETRAIN_AFTER_ROWS,
     suite: Suite = SCORED_SUITE,
     alert_threshold: float = ALERT_THRESHOLD,
-    max_batch_bytes: int | None = None,
+    alert_sink: Connect | None = None,
+    environment: str | None = None,
 ) -> StreamingQuery:
     """Score arriving raw events with the store's newest models, retraining them by volume."""
     checkpoint = store.checkpoint(_JOB)
-    registry = ModelRegistry(spark, store.location("models"))
-    publisher = Publisher(store, suite, alert_threshold)
+    registry = ModelRegistry(spark, store.location("models"), environment)
+    publisher = Publisher(store, suite, alert_threshold, alert_sink, environment)
 
     def score(landed: DataFrame, batch_id: int) -> None:
         if features.normalize(landed).isEmpty():
@@ -51,7 +52,7 @@ def start_scoring(
         bundle = registry.bundle_for(featured, load, retrain_after_rows, anomaly_mode)
         publisher.publish_micro_batch(bundle.score(featured), batch_id, load)
 
-    events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
+    events = follow_raw_events(spark, raw_path)
     return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)
 
 
@@ -65,7 +66,8 @@ def start_heuristic_scoring(
     landing_window: timedelta = features.BATCH_INTERVAL,
     suite: Suite = SCORED_SUITE,
     alert_threshold: float = ALERT_THRESHOLD,
-    max_batch_bytes: int | None = None,
+    alert_sink: Connect | None = None,
+    environment: str | None = None,
 ) -> StreamingQuery:
     """Score arriving raw events by the rule alone, without any model.
 
@@ -73,7 +75,7 @@ def start_heuristic_scoring(
     having kept up with it.
     """
     checkpoint = store.checkpoint(_JOB)
-    publisher = Publisher(store, suite, alert_threshold)
+    publisher = Publisher(store, suite, alert_threshold, alert_sink, environment)
 
     def score(landed: DataFrame, batch_id: int) -> None:
         if features.normalize(landed).isEmpty():
@@ -84,5 +86,5 @@ def start_heuristic_scoring(
         scored = features.with_heuristic_score(features.featurize(windowed, ["batch_start"]))
         publisher.publish_micro_batch(scored, batch_id, load)
 
-    events = read_raw_events(file_stream(spark, max_batch_bytes), raw_path)
+    events = follow_raw_events(spark, raw_path)
     return start_batches(features.sample(events, sample_rate), score, checkpoint, interval)

@@ -17,9 +17,8 @@ from logsieve.operators.features import (
     LATENCY_WINDOW,
     RATE_WINDOW,
 )
-from logsieve.sources.inputs import read_raw_events
 from logsieve.sources.store import Store
-from logsieve.streaming.batches import Interval, start_appending
+from logsieve.streaming.batches import Interval, follow_raw_events, start_appending
 
 
 def timely_events(raw_events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
@@ -95,7 +94,7 @@ def start_window_statistics(
     spark: SparkSession, raw_path: str, store: Store, *, interval: Interval = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Append each closed window of the arriving raw events to the store's client windows."""
-    windows = closed_windows(timely_events(read_raw_events(spark.readStream, raw_path)))
+    windows = closed_windows(timely_events(follow_raw_events(spark, raw_path)))
     checkpoint = store.checkpoint("client_windows")
     return start_appending(windows, store.client_windows.path, checkpoint, interval)
 
@@ -104,7 +103,7 @@ def start_final_alerts(
     spark: SparkSession, raw_path: str, store: Store, *, interval: Interval = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Append each alert on closed windows to the store's final alerts. None is ever withdrawn."""
-    addressed = read_raw_events(spark.readStream, raw_path).where(F.col("ip").isNotNull())
+    addressed = follow_raw_events(spark, raw_path).where(F.col("ip").isNotNull())
     alerts = final_alerts(timely_events(addressed))
     checkpoint = store.checkpoint("final_alerts")
     return start_appending(alerts, store.final_alerts.path, checkpoint, interval)

@@ -11,6 +11,7 @@ from logsieve.queries import lines_sql, records_sql, scores, scores_sql
 from logsieve.queries.records import REVISED_CONTRACT
 from logsieve.schemas import RECORD, SCORED_EVENT
 from logsieve.sources.inputs import input_path, read_input
+from logsieve.sources.store import Store
 from logsieve.sources.table import Table
 from tests.awkward import write_inputs
 from tests.support import assert_same_rows, at, frame, log_line, rows, run_sql, snapshot
@@ -75,14 +76,58 @@ def test_events_from_the_ends_of_the_calendar_are_stored(spark, store, tmp_path)
     assert rows(stored) == [(-62135661600,), (-12219724800,), (253402365599,)]
 
 
-def test_two_inputs_of_the_same_hour_do_not_replace_each_other(spark, store, tmp_path_factory):
+def test_two_inputs_of_the_same_hour_share_their_keys_and_replace_only_themselves(
+    spark, store, tmp_path_factory
+):
+    folders = []
     for first_id in (10, 20):
-        lines = [(first_id, at(), log_line()), (first_id + 1, at(), log_line(ip="nowhere"))]
-        folder = write_inputs(tmp_path_factory.mktemp("lines"), syslog_lines=lines)
+        own, resent = log_line(timestamp=at(seconds=first_id).isoformat()), log_line()
+        texts = enumerate((own, log_line(ip="nowhere"), resent), first_id)
+        lines = [(line_id, at(first_id), text) for line_id, text in texts]
+        folders.append(write_inputs(tmp_path_factory.mktemp("lines"), syslog_lines=lines))
+    for folder in (*folders, folders[0]):
         ingest.ingest(spark, *job_inputs(folder), store)
-    assert rows(store.raw.read(spark), "event_id") == [(10,), (20,)]
+    assert rows(store.raw.read(spark), "event_id") == [(10,), (12,), (20,)]
     assert rows(store.quarantine.read(spark), "record_id") == [(11,), (21,)]
-    assert rows(store.dead_letters.read(spark), "line_id") == [(11,), (21,)]
+    dead = rows(store.dead_letters.read(spark), "line_id", "stage")
+    assert dead == [(11, "contract"), (21, "contract"), (22, "duplicate")]
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["grown", "shrunk"])
+def test_a_rerun_under_another_contract_ends_like_a_first_run(spark, store, tmp_path, order):
+    lines = [(1, at(), log_line()), (2, at(90), log_line(response_time_ms=100_000))]
+    inputs = job_inputs(write_inputs(tmp_path, syslog_lines=lines))
+    for contract in (EVENT_CONTRACT, REVISED_CONTRACT)[::order]:
+        scoring.ingest_and_score(spark, *inputs, store, contract=contract)
+    fresh = Store(str(tmp_path / "fresh"))
+    scoring.ingest_and_score(spark, *inputs, fresh, contract=contract)
+    datasets = ("raw", "quarantine", "dead_letters", "violations", "scored", "alerts", "reports")
+    assert snapshot(spark, store, *datasets) == snapshot(spark, fresh, *datasets)
+
+
+def test_recovered_lines_are_ingested_and_are_no_longer_dead_letters(spark, store, tmp_path):
+    old = log_line(endpoint="/old-catalog")
+    texts = [old, old, log_line(endpoint="/old-catalog", ip="nowhere"), log_line()]
+    lines = [(number, at(number), text) for number, text in enumerate(texts, 1)]
+    lines_path, geo_path = job_inputs(write_inputs(tmp_path, syslog_lines=lines))
+    ingest.ingest(spark, lines_path, geo_path, store)
+    for _ in range(2):
+        ingest.replay_lines(spark, geo_path, store, REVISED_CONTRACT)
+    replayed = snapshot(spark, store, "raw", "dead_letters")
+    assert rows(store.raw.read(spark), "event_id") == [(1,), (4,)]
+    dead = rows(store.dead_letters.read(spark), "line_id", "reason")
+    assert dead == [(2, "duplicate"), (3, "ip:invalid_ipv4")]
+
+    ingest.ingest(spark, lines_path, geo_path, store, contract=REVISED_CONTRACT)
+    assert snapshot(spark, store, "raw", "dead_letters") == replayed
+
+
+def test_a_retried_batch_that_moved_to_the_next_hour_is_stored_and_reported_once(spark, store):
+    for batches in ([(1, 1, at(59)), (2, 10, at(59))], [(1, 1, at(61))]):
+        Publisher(store).write_batches(frame(spark, SCORED_EVENT, batches))
+        Publisher(store).write_reports(frame(spark, SCORED_EVENT, batches))
+    for table in (store.scored, store.reports):
+        assert rows(table.read(spark), "batch_id", "hour") == [(1, "15"), (10, "14")]
 
 
 def test_a_contract_may_ask_for_a_field_that_is_not_stored(spark, store, tmp_path):

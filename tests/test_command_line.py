@@ -36,13 +36,20 @@ def test_ingest_backfill_and_monitor(spark, store, tmp_path, capsys):
     folder = write_inputs(tmp_path, syslog_lines=lines)
 
     def run(*command: str) -> None:
-        main(["--settings", str(settings), *command])
+        main(["--settings", str(settings), "--environment", "dev", *command])
 
     run("ingest", input_path(folder, "syslog_lines"), input_path(folder, "geo_ranges"))
     with pytest.raises(SystemExit, match="no model"):
         run("backfill", "--models")
-    for command in ("backfill", "replay", "monitor"):
+    run("replay", input_path(folder, "geo_ranges"))
+    for command in ("backfill", "monitor"):
         run(command)
     assert rows(store.alerts.read(spark), "event_id", "anomaly_score") == [(1, "1.0")]
     assert "contract_compliance" in capsys.readouterr().out
     assert not store.notifications.exists(spark)
+
+
+def test_no_command_picks_an_environment_by_itself(capsys):
+    with pytest.raises(SystemExit):
+        main(["--settings", str(EXAMPLE_SETTINGS), "monitor"])
+    assert "required: --environment" in capsys.readouterr().err

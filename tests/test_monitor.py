@@ -1,15 +1,22 @@
+import os
+import time
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.functions.clock import now
 from logsieve.operators import health, slo
 from logsieve.operators.notifications import notifications
 from logsieve.operators.ticks import Ticks
 from logsieve.plans.monitor import Evidence, run_monitor
 from logsieve.plans.objectives import targets_table, track_objectives
+from logsieve.plans.status import monitor_now
 from logsieve.queries import monitoring, monitoring_sql
-from logsieve.schemas import OBSERVATION
+from logsieve.schemas import OBSERVATION, RAW_EVENT, RECORD
+from logsieve.settings import Environment
 from logsieve.sources.filesystem import FileSystem
 from logsieve.sources.inputs import INPUT_SCHEMAS, read_input
 from tests.support import assert_matches_sql, at, frame, rows, run_sql, snapshot
@@ -88,6 +95,39 @@ def test_a_file_that_becomes_visible_late_is_examined_once(spark, evidence, stor
     assert rows(drift, "as_of", "measured") == [(at(0), 1.0), (at(1), 1.0), (at(2), 0.0)]
 
 
+def test_a_long_lookback_counts_the_records_of_old_files(spark, store):
+    records, two_hours_ago = [(number, at()) for number in range(5)], time.time() - 7_200
+    store.raw.replace_load(frame(spark, RAW_EVENT, records), "a")
+    store.quarantine.replace_load(frame(spark, RECORD, records), "a")
+    for path in Path(store.root).rglob("part-*"):
+        os.utime(path, (two_hours_ago, two_hours_ago))
+    evidence, check = Evidence.of(spark, store), health.contract_compliance(0.99, timedelta(hours=6))
+    run_monitor(Ticks(spark.range(1).select(now().alias("as_of"))), evidence, store, [check])
+    verdict = store.health_report.read(spark).where("check_name = 'contract_compliance'")
+    assert rows(verdict, "severity", "measured") == [("critical", 0.5)]
+
+
+def test_a_later_tick_opens_only_new_files_and_names_those_that_drift(spark, store):
+    store.raw.replace_load(frame(spark, RAW_EVENT, [(1, at()), (2, at())]), "a")
+    monitor_now(spark, Environment("test", store))
+
+    # Made up for the test: the file is wrecked unnoticeably, so reading it again would show.
+    (old,) = Path(store.raw.path).rglob("part-*")
+    before = old.stat()
+    old.write_bytes(bytes(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    Path(store.raw.path, "late.parquet").touch()
+    os.utime(Path(store.raw.path, "late.parquet"), (0, 0))
+
+    for _ in range(2):
+        monitor_now(spark, Environment("test", store))
+    drift = store.notifications.read(spark).where("check_name = 'schema_drift'")
+    ((message,),) = rows(drift, "message")
+    missing = ",".join(sorted(RAW_EVENT))
+    assert message.endswith(f"columns: raw/late.parquet adds [] and misses [{missing}]")
+    assert rows(Evidence.of(spark, store).objects, "records") == [(0,), (2,)]
+
+
 @pytest.mark.parametrize(
     ("successes", "observations", "remaining", "consumed", "severity"),
     [

@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether a query survives a large cluster."""
 
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -11,18 +10,7 @@ from logsieve.operators import features, intake
 from logsieve.operators.model_health import scores_of
 from logsieve.queries import monitoring, traffic
 from logsieve.sources.inputs import read_input
-from tests.support import at, data_dir, executed_plan
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+from tests.support import at, configured, data_dir, executed_plan
 
 
 def test_screening_is_one_pass_without_shuffle_or_python(spark):
@@ -48,18 +36,26 @@ def test_the_version_filter_reaches_the_scan(spark):
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "scans"),
     [
-        traffic.endpoint_traffic_hourly,
-        traffic.late_arrival_profile,
-        traffic.heavy_hitter_clients,
-        traffic.session_profiles,
-        traffic.batch_alert_gap,
-        traffic.top_anomalous_clients,
+        (traffic.endpoint_traffic_hourly, 2),
+        (traffic.late_arrival_profile, 2),
+        (traffic.heavy_hitter_clients, 1),
+        (traffic.session_profiles, 1),
+        (traffic.batch_alert_gap, 1),
+        (traffic.top_anomalous_clients, 1),
     ],
 )
-def test_reports_scan_the_events_once(spark, query):
-    assert executed_plan(query(spark, data_dir("sf0.001"))).count("FileScan") == 1
+def test_reports_scan_the_events_once_or_twice_for_percentiles(spark, monkeypatch, query, scans):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def noting_the_plan(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noting_the_plan)
+    plans.append(executed_plan(query(spark, data_dir("sf0.001"))))
+    assert "".join(plans).count("FileScan") == scans
 
 
 @pytest.mark.parametrize(

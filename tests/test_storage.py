@@ -115,6 +115,14 @@ def test_listings_agree_with_the_disk(spark, tmp_path):
     assert list_files(spark, "raw", str(tmp_path / "nothing")).isEmpty()
 
 
+def test_empty_and_deep_files_are_listed_without_a_file_index(spark, tmp_path):
+    (tmp_path / "a/b/c/d/e").mkdir(parents=True)
+    (tmp_path / "a/b/c/d/e/failed.parquet").touch()
+    listing = list_files(spark, "raw", str(tmp_path))
+    assert rows(listing, "relative_path", "size_bytes") == [("a/b/c/d/e/failed.parquet", 0)]
+    assert listing.inputFiles() == []
+
+
 def test_each_file_shows_its_own_columns(spark, tmp_path):
     pq.write_table(
         pa.table({"a": pa.array([None], pa.int32()), "b": [True]}), tmp_path / "x é.parquet"

@@ -1,5 +1,9 @@
+import json
+import os
 import random
+import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import count
@@ -10,11 +14,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features, slo
 from logsieve.operators.contract import count_violations_hourly, with_violations
 from logsieve.operators.ticks import Ticks
-from logsieve.plans import ingest
+from logsieve.plans import ingest, status
+from logsieve.plans.keys import ClaimedKeys
+from logsieve.plans.monitor import Evidence
 from logsieve.plans.publishing import read_scores
+from logsieve.plans.scoring import backfill
 from logsieve.plans.status import current_state
 from logsieve.queries import traffic_sql
 from logsieve.schemas import LINE, RAW_EVENT, RECORD
@@ -23,7 +31,17 @@ from logsieve.sources.inputs import input_path, read_input
 from logsieve.sources.store import Store
 from logsieve.streaming import dedup, gauges, landing, live, scoring, windows
 from logsieve.streaming.ingest import start_ingestion
-from tests.support import arrow_table, assert_same_rows, at, log_line, rows, run_sql, snapshot
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    configured,
+    frame,
+    log_line,
+    rows,
+    run_sql,
+    snapshot,
+)
 
 FILE_NUMBERS = count()
 
@@ -113,7 +131,8 @@ def test_a_new_checkpoint_adds_to_the_store(spark, awkward_dir, store, tmp_path_
     for first_id in (10, 20):
         own = replace(store, locations={"checkpoints": str(tmp_path_factory.mktemp("checkpoints"))})
         inbox = Inbox(tmp_path_factory.mktemp("inbox"), own)
-        lines = [(first_id, at(), log_line()), (first_id + 1, at(), log_line(ip="nowhere"))]
+        request = log_line(timestamp=at(seconds=first_id).isoformat())
+        lines = [(first_id, at(), request), (first_id + 1, at(), log_line(ip="nowhere"))]
         job = inbox.job(start_ingestion, spark, input_path(awkward_dir, "geo_ranges"))
         inbox.deliver(arrow_table(LINE, lines), job)
     assert rows(store.raw.read(spark), "event_id") == [(10,), (20,)]
@@ -134,8 +153,44 @@ def test_keys_outlive_restarts_and_empty_batches_and_then_expire(spark, inbox):
     assert rows(store.kept_records.read(spark), "record_id") == [(1,), (2,), (5,), (8,)]
     copies = rows(store.duplicate_records.read(spark), "record_id", "kept_id")
     assert copies == [(3, 1), (4, 1), (6, 5), (7, 2)]
-    alive = dedup.LiveKeys(store.checkpoint("deduplication")).table.before(spark, len(deliveries))
-    assert rows(alive, "kept_id") == [(5,), (8,)]
+    folder = Path(store.checkpoint("deduplication"), "keys")
+    index = json.loads((folder / "index.json").read_text())
+    alive = [rows(pq.read_table(folder / entry["table"]), "kept_id") for entry in index.values()]
+    assert alive == [[(1,), (2,)], [(5,)], [(8,)]]
+
+
+def test_a_batch_writes_only_its_own_keys_and_expired_ones_are_removed(spark, tmp_path):
+    keys = ClaimedKeys(spark, str(tmp_path), expiring=True)
+    for number, minute in enumerate((0, 20, 40, 45)):
+        kept = frame(spark, RECORD, [(number, at(minute), str(number))])
+        keys.remember(kept, "record_id", f"load-{number}")
+    tables = (pq.read_table(path) for path in tmp_path.iterdir() if path.is_dir())
+    assert sorted(rows(table, "kept_id") for table in tables) == [[(1,)], [(2,)], [(3,)]]
+
+
+def test_a_file_with_a_month_old_time_is_read_once(spark, inbox):
+    job, month_ago = inbox.job(landing.start_tailing, spark), time.time() - 30 * 86_400
+    for name, written in (("new", time.time()), ("restored", month_ago), ("newer", time.time())):
+        (inbox.folder / name).write_text(name)
+        os.utime(inbox.folder / name, (written, written))
+        job().awaitTermination()
+    assert rows(inbox.store.lines.read(spark), "line") == [("new",), ("newer",), ("restored",)]
+
+
+def test_line_ids_rise_through_a_file_across_splits_and_are_repeatable(spark, inbox, tmp_path):
+    texts = [str(number) for number in range(3_000)]
+    (inbox.folder / "app.log").write_text("\n".join(texts))
+    small = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
+    stores = inbox.store, Store(str(tmp_path / "again"))
+    with configured(spark, small):
+        for store in stores:
+            landing.start_tailing(spark, str(inbox.folder), store, interval=None).awaitTermination()
+    first, second = (rows(store.lines.read(spark), "line_id", "line") for store in stores)
+    assert [line for _, line in first] == texts
+    assert first == second
 
 
 def test_tailing_reads_each_physical_line_once(spark, inbox):
@@ -260,6 +315,58 @@ def test_learned_scoring_skips_empty_batches_retrains_by_volume_and_ignores_repl
     assert store.lineage.read(spark).count() == 3 * 4
 
 
+def test_a_new_checkpoint_and_a_backfill_lose_no_score_and_double_no_alert(spark, inbox, tmp_path):
+    def connect():
+        return nullcontext(lambda alert: (tmp_path / f"{alert['alert_id']}.sent").touch())
+
+    store, options = inbox.store, {"alert_sink": connect}
+    job = inbox.job(scoring.start_heuristic_scoring, spark, **options)
+    inbox.deliver(raw_events(*[(0, 0, "a", 9_000.0)] * 3), job)
+    inbox.replay_last_batch(job)
+
+    (inbox.folder / "more").mkdir()
+    fresh = Inbox(inbox.folder / "more", replace(store, locations={"checkpoints": str(tmp_path)}))
+    job = fresh.job(scoring.start_heuristic_scoring, spark, **options)
+    fresh.deliver(raw_events((1, 0, "b", 9_000.0), (1, 0, "a", 1.0)), job)
+    assert store.scored.read(spark).where("batch_id = 0").count() == 5
+    assert (store.reports.read(spark).count(), store.alerts.read(spark).count()) == (2, 4)
+
+    backfill(spark, str(inbox.folder), store, **options)
+    alert_ids = [alert_id for (alert_id,) in rows(store.alerts.read(spark), "alert_id")]
+    assert alert_ids == sorted(path.stem for path in tmp_path.glob("*.sent"))
+    assert rows(read_scores(spark, store), "batch_id", "is_alert") == [(-1, True)] * 5
+
+
+def test_forest_scores_alert_above_a_lower_threshold_and_count_once_in_the_monitor(spark, inbox):
+    store = inbox.store
+    job = inbox.job(scoring.start_scoring, spark, alert_threshold=0.6, environment="trial")
+    inbox.deliver(raw_events(*[(0, 0, "a", None)] * 50, (600, -600, "b", None)), job)
+    scored = rows(read_scores(spark, store), "ip", "anomaly_score", "is_alert")
+    assert all(is_alert == (score > 0.6) == (ip == "b") for ip, score, is_alert in scored)
+
+    bundle = ModelRegistry(spark, store.location("models")).load_current()
+    assert bundle.manifest.environment == store.audit.read(spark).first().environment == "trial"
+    backfill(spark, str(inbox.folder), store, bundle=bundle)
+    assert (store.scored.read(spark).count(), Evidence.of(spark, store).scored.count()) == (102, 51)
+
+
+def test_a_failed_tick_is_notified_and_the_next_one_runs(spark, store, monkeypatch):
+    ticks = []
+
+    def fail_once(*arguments):
+        ticks.append(arguments)
+        if len(ticks) == 1:
+            raise OSError("connection lost")
+
+    monkeypatch.setattr(status, "monitor_now", fail_once)
+    environment = Environment("test", store, monitor_interval=timedelta(seconds=0.1))
+    with live.run_monitoring(spark, environment) as job:
+        while len(ticks) < 2:
+            assert not job.awaitTermination(0.1)
+    message = "the checks did not finish: OSError: connection lost"
+    assert rows(store.notifications.read(spark), "severity", "message") == [("critical", message)]
+
+
 def test_scoring_samples_before_it_counts(spark, inbox):
     job = inbox.job(scoring.start_heuristic_scoring, spark, sample_rate=0.25)
     inbox.deliver(raw_events(*[(0, 0, "a", 1.0)] * 200), job)
