@@ -20,11 +20,13 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_BYTES`` and one more text."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` and one more text."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for start, end in pairwise(run_offsets(before // SLICE_BYTES)):
+        for start, end in pairwise(run_offsets(before // most_bytes)):
             yield batch.slice(start, end - start)
 
 

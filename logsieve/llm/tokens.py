@@ -1,27 +1,30 @@
 """Turn texts into token ids, cut into pieces that fit a training sequence."""
 
-import re
-from collections.abc import Iterator
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from logsieve.llm import arrays
-from logsieve.llm.texts import text_bytes
+from logsieve.llm.texts import whole_text
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN_ID = np.dtype("<u4")
 
 # A task forgets the words it has encoded once they take this much memory.
-CACHE_BYTES = 96 * 2**20
+CACHE_BYTES = 64 * 2**20
 _ENTRY_BYTES = 140
 
-_SPACE = re.compile(rb"\s|\Z")
+# Latin letters, and punctuation that begins neither a contraction nor a special token.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+_TRIAL_TEXT = "Éclair's TRIAL,  trial?!\n\tÜbermaß. (x) 42"
 
 
 def cut_pieces(
@@ -30,8 +33,9 @@ def cut_pieces(
     """Encode each text, append ``end_id``, and cut what exceeds ``capacity`` into pieces of it.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``token_ids``
-    as bytes of ``TOKEN_ID``. ``by_words`` encodes each different word only once per task. That is
-    several times faster, and right for tokenizers that split at white space and drop it.
+    as bytes of ``TOKEN_ID``. ``by_words`` encodes each different word only once per task, which is
+    several times faster. It is for tokenizers that lower the case, drop white space, part letters
+    from punctuation and mark the ends of words; others are refused.
 
     A null or empty text is one piece of just ``end_id``. Repeated rows and rows without an id each
     get their pieces. Other columns are ignored, and an empty table gives no rows.
@@ -39,75 +43,95 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array(end_id, TOKEN_ID).tobytes()
+    if by_words and not _WordEncoder(definition).is_faithful():
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = (_WordEncoder if by_words else _TextEncoder)(definition)
-        for part in arrays.slices(batches):
-            encoded = [ids + end for ids in encoder.encode(part["text"].to_pylist())]
-            totals = np.array([len(ids) for ids in encoded]) // TOKEN_ID.itemsize
+        for part in arrays.slices(batches, most_bytes=encoder.slice_bytes):
+            ids, offsets = encoder.encode(part["text"])
+            totals = np.diff(offsets) + 1
             counts = -(-totals // capacity)
             owners = np.repeat(np.arange(len(part)), counts)
             pieces = arrays.ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(totals[owners] - pieces * capacity, capacity)
-            ids = np.frombuffer(b"".join(encoded), TOKEN_ID)
+            ended = np.insert(ids, offsets[1:], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"].take(owners),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * capacity,
                     "length": lengths,
-                    "token_ids": arrays.pack(ids, arrays.offsets_of(lengths)),
+                    "token_ids": arrays.pack(ended, arrays.offsets_of(lengths)),
                 }
             )
 
     columns = StructType.fromDDL("piece int, start long, length long, token_ids binary")
-    texts = documents.select("doc_id", text_bytes().alias("text"))
+    texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *columns]))
 
 
 class _TextEncoder:
+    slice_bytes = arrays.SLICE_BYTES
+
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and each text's offset among them."""
+        return arrays.unpack(pa.array(self._each(texts.to_pylist()), pa.binary()), TOKEN_ID)
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
 class _WordEncoder(_TextEncoder):
+    slice_bytes = 8 * 2**20
+
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.known_bytes = 0
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [b"".join(self._stretches(text)) for text in texts]
-
-    def _stretches(self, text: bytes) -> Iterator[bytes]:
-        """The ids of one stretch of words after another, so that a long text needs no long list."""
-        start = 0
-        while start < len(text):
-            end = _SPACE.search(text, start + arrays.SLICE_BYTES).start()
-            words = text[start:end].split()
-            if self.known_bytes > CACHE_BYTES:
-                self.known, self.known_bytes = {}, 0
-            for new in batched(set(words).difference(self.known), 256):
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
-            start = end
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        joined = b" ".join(words)
-        encoding = self.tokenizer.encode(
-            joined.decode(errors="replace").split(" "),
-            is_pretokenized=True,
-            add_special_tokens=False,
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[*vocabulary.values()]] = [name.endswith(suffix) for name in vocabulary]
+
+    def is_faithful(self) -> bool:
+        """Whether the tokenizer marks word ends, and a trial text comes out as it does whole."""
+        whole = self._each([_TRIAL_TEXT])[0]
+        return self.ends_word.any() and self.encode(pa.array([_TRIAL_TEXT]))[0].tobytes() == whole
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and each text's offset among them."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        encoded = pc.binary_join_element_wise(
+            self._recall(pc.utf8_lower(letters), self._together).fill_null(b""),
+            self._recall(pc.coalesce(marks, words.dictionary), self._each),
+            b"",
         )
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        self.known.update(zip(words, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
-        self.known_bytes += len(joined) + len(ids) + len(words) * _ENTRY_BYTES
+        ids, offsets = arrays.unpack(encoded.take(words.indices), TOKEN_ID)
+        return ids, offsets[split.offsets.to_numpy()]
+
+    def _recall(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        if self.known_bytes > CACHE_BYTES:
+            self.known, self.known_bytes = {}, 0
+        words, known = words.dictionary_encode(), self.known
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched([word for word in different if word not in known], 4_096):
+            ids = encode(list(new))
+            known.update(zip(new, ids))
+            self.known_bytes += sum(map(len, new)) + sum(map(len, ids)) + len(new) * _ENTRY_BYTES
+        return pa.array([known[word] for word in different], pa.binary()).take(words.indices)
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Runs of letters can share a call, since each gives exactly one id that ends a word."""
+        lines = [" ".join(line) for line in batched(words, 128)]
+        ids = np.frombuffer(b"".join(self._each(lines)), TOKEN_ID)
+        offsets = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1))
+        return arrays.pack(ids, offsets).to_numpy(zero_copy_only=False).tolist()

@@ -66,11 +66,17 @@ def test_ids_equal_those_of_whole_texts(spark, monkeypatch, name, by_words):
     parts = [*"It 's 'll ' ΟΔΟΣ İ ß ﬁ 12 ?! 🙂 <|endoftext|> <|ENDOFTEXT|> e".split(), "́"]
     parts += [*" " * 4, *"\t\n\v\f\r\x1c\x85\xa0 ​\0"]
     records = [(n, "".join(chance.choices(parts, k=chance.randint(0, 40)))) for n in range(300)]
+    records += [(code, f"A{chr(code)} {chr(code)}b. a{chr(code)}!") for code in range(0x250)]
     table = with_clashing_columns(documents(spark, records))
     cut = tokens.cut_pieces(table, tokenizer_file(name), capacity=16, end_id=1, by_words=by_words)
     assert rows(cut) == pieces_of_whole_texts(records, tokenizer_file(name), 16)
 
 
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        tokens.cut_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 16, 1, True)
+
+
 def test_crossover_injects_whole_bins_and_displaces_their_old_neighbours():
     island = Island(np.array([6, 4, 3, 3, 2]), 10, np.random.default_rng(1))
     receiver, donor = np.array([0, 1, 0, 1, 2]), np.array([0, 0, 1, 1, 1])
