@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.execution import compute_once, lookup, materialize
-from logsieve.llm.texts import whole_text
+from logsieve.llm.texts import quotient, whole_text
 
 THRESHOLD = 0.7
 TRAINING_ROWS = 20_000
 
+# Different words are counted passage by passage, or every long text would look repetitive.
+PASSAGE_WORDS = 100
+
 # A statistic, "<=" or ">", and a bound.
 Condition = tuple[str, str, float]
 
@@ -84,6 +87,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         return F.length("marks") - F.length(F.regexp_replace("marks", f"[{character_class}]+", ""))
 
     echoes = F.filter("words", lambda word, at: word == F.get("words", at + 1))
+    placed = F.transform("words", lambda word, at: F.xxhash64(word, quotient(at, PASSAGE_WORDS)))
     ratios = {
         "characters": (length, F.lit(1)),
         "word_length": (length, words),
@@ -93,7 +97,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         "symbols": (marks(r"^\p{L}\p{N}.,;:?'"), length),
         "punctuation": (marks(".,;:?"), words),
         "short_words": (F.size(F.filter("words", lambda word: F.length(word) <= 3)), words),
-        "distinct_words": (F.size(F.array_distinct("words")), words),
+        "distinct_words": (F.size(F.array_distinct(placed)), words),
         "echoed_words": (F.size(echoes), words),
         "distinct_lines": (F.size(F.array_distinct("lines")), lines),
         "finished_lines": (F.size(F.filter("lines", lambda line: line.endswith("."))), lines),
@@ -115,8 +119,8 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` (0 or 1) from the texts of the documents with the same ``doc_id``.
 
-    At most ``training_rows`` examples are used, picked by a hash, in one fixed order: the model does
-    not depend on the cluster. The lasso's weight is ``penalty`` over the root of their number.
+    At most ``training_rows`` examples are used, picked by a hash, in one fixed order: the model
+    does not depend on the cluster. The lasso's weight is ``penalty`` over the root of their number.
 
     Labels that are null, not 0 or 1, or without a document are left out. Repeated rows count once,
     and conflicting labels both count. Examples of one class give a constant model, and without
@@ -146,7 +150,7 @@ def fit_rules(
 
 def _examples(documents: DataFrame, labels: DataFrame, most: int, seed: int) -> DataFrame:
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
+    usable = usable.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id", "quality")).limit(most)
     labelled = with_statistics(documents.select("doc_id", "text").join(lookup(sample), "doc_id"))
     examples = labelled.select("row.doc_id", F.col("row.quality").alias("label"), "statistics")

@@ -35,15 +35,20 @@ def test_every_row_gets_a_score_and_the_verdict_that_follows_from_it(spark, corp
 
 
 def test_few_rules_predict_the_labels_of_another_corpus(spark, model):
-    table, labels = (
-        spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels")
-    )
+    table = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     is_right = (F.col("score") >= 0.7) == (F.col("quality") == 1)
     scored = model.score(table.where(queries.is_held_out())).join(labels, "doc_id")
     assert scored.agg(F.avg(is_right.cast("int"))).first()[0] > 0.95
     assert 0 < len(model.rules) < 40
 
 
+def test_good_prose_stays_good_however_long_it_is(spark, model):
+    good = model.keep(spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet"))
+    book = "\n".join(text for (text,) in rows(good, "text"))
+    assert model.keep(documents(spark, [(1, book)])).count() == 1
+
+
 def test_held_out_labels_and_the_order_of_rows_do_not_reach_the_model(spark, model, tmp_path):
     labels = read_rows(data_dir("sf0.01"), "labels", "doc_id", "quality")
     folder = write_tables(
@@ -90,4 +95,5 @@ def test_kept_rows_are_whole_whatever_their_columns(spark):
 @pytest.mark.parametrize("labels, score", [([], 1.0), ([(1, 1)], 1.0), ([(1, 0), (1, 7)], 0.0)])
 def test_one_class_or_none_gives_a_constant_model(spark, labels, score):
     table = documents(spark, [(1, "some text")])
-    assert rows(fit_rules(table, frame(spark, SCHEMAS["labels"], labels)).score(table)) == [(1, score)]
+    constant = fit_rules(table, frame(spark, SCHEMAS["labels"], labels))
+    assert rows(constant.score(table)) == [(1, score)]
