@@ -1,9 +1,9 @@
 """Find benchmark items in documents, even where some of their words were changed.
 
 An item may differ from a passage by ``k`` inserted, deleted or replaced words. Cut into ``k + 1``
-pieces, it then has one piece that no edit touches. So exact hits of pieces find every match, and only
-their surroundings are verified, with the bit-parallel edit distance of Myers, "A Fast Bit-Vector
-Algorithm for Approximate String Matching" (JACM 1999).
+pieces, it then has one piece that no edit touches. So exact hits of pieces find every match, and
+only their surroundings are verified, with the bit-parallel edit distance of Myers, "A Fast
+Bit-Vector Algorithm for Approximate String Matching" (JACM 1999).
 
 Words are runs of letters and digits, in lower case; a Chinese or Japanese character is a word.
 """

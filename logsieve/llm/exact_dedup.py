@@ -1,12 +1,13 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
-See Fagin et al., "Extendible Hashing" (TODS 1979). The leading bits of a text's hash key pick a slot
-of the directory, and the slot names a bucket: one range of keys, one folder of files and one owner
-task. An overfull bucket is split in two, and the directory doubles when it lacks the bit to tell
-the halves apart. The owner compares the bytes of texts that share a key and chains those that
+See Fagin et al., "Extendible Hashing" (TODS 1979). The leading bits of a text's hash key pick a
+slot of the directory, and the slot names a bucket: one range of keys, one folder of files and one
+owner task. An overfull bucket is split in two, and the directory doubles when it lacks the bit to
+tell the halves apart. The owner compares the bytes of texts that share a key and chains those that
 differ, so a collision never merges two texts. Everything runs as built-in expressions.
 
-A bucket's number is a 1 followed by its key prefix: bucket 1 holds all keys and splits into 2 and 3.
+A bucket's number is a 1 followed by its key prefix: bucket 1 holds all keys and splits into 2 and
+3.
 """
 
 from collections.abc import Collection, Mapping

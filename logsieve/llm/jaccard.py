@@ -153,7 +153,7 @@ def _likeliest_partners(seats: DataFrame) -> DataFrame:
 
 
 def _all_still_apart(seats: DataFrame) -> DataFrame:
-    """Gather the seats that hold several groups around their largest group, which does not probe."""
+    """Gather the seats that hold several groups around their largest, which does not probe."""
     seat = ["token", "band"]
     groups = seats.groupBy(*seat, "group").agg(
         F.count("*").alias("members"), F.max("is_host").alias("has_host")

@@ -1,8 +1,8 @@
 """Pack pieces into as few sequences as possible with a grouping genetic algorithm.
 
 See Falkenauer, "A Hybrid Grouping Genetic Algorithm for Bin Packing" (1996). The genes are whole
-bins. A child takes well-filled bins from one parent, loses the other parent's bins that hold the same
-pieces, and best-fits the pieces that are left without a bin.
+bins. A child takes well-filled bins from one parent, loses the other parent's bins that hold the
+same pieces, and best-fits the pieces that are left without a bin.
 
 Pieces are dealt at random into districts of bounded size. Several islands evolve packings of each
 district in tasks of their own, and between epochs a shuffle hands each island's best packing to the
@@ -41,7 +41,7 @@ class Evolution:
 
 
 class Island:
-    """A population of packings of the same ``sizes``, best first. A packing names each one's bin."""
+    """Packings of the same ``sizes``, best first. A packing names each piece's bin."""
 
     def __init__(self, sizes: np.ndarray, capacity: int, chance: np.random.Generator) -> None:
         self.sizes, self.capacity, self.chance = sizes.astype(np.int64), capacity, chance
@@ -158,7 +158,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _places(items: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
     n_districts = count // evolution.district_pieces + 1
     district = F.pmod(F.xxhash64("item", F.lit(evolution.seed)), F.lit(n_districts))
-    members = F.sort_array(F.collect_list(F.struct(F.col("size").cast("int").alias("size"), "item")))
+    member = F.struct(F.col("size").cast("int").alias("size"), "item")
+    members = F.sort_array(F.collect_list(member))
     districts = materialize(items.groupBy(district.alias("district")).agg(members.alias("members")))
 
     individuals = districts.select(
@@ -192,7 +193,9 @@ def _migrate(individuals: DataFrame, islands: int) -> DataFrame:
     return individuals.withColumn("island", F.explode(visits.otherwise(F.array(home))))
 
 
-def _run_epoch(individuals: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
+def _run_epoch(
+    individuals: DataFrame, epoch: int, capacity: int, evolution: Evolution
+) -> DataFrame:
     """Evolve every island. A task that is run again gives the same result."""
 
     def run(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:

@@ -130,7 +130,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, make the archives seekable, and describe each record as it is read back."""
+    """Archive the pages, make the archives seekable, and describe each record as read back."""
     folder = work_folder(spark, "archives")
     written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole")
     if broken := warc.normalize_archives(written, f"{folder}/seekable").dropna().first():

@@ -1,9 +1,9 @@
 """Find credentials, and tell live-looking ones from examples by who holds them.
 
-A key from a manual turns up under many owners, a leaked one under a single owner. So every candidate
-is hashed, and the hashes are counted over the whole corpus by distinct repositories and owners. That
-evidence also admits random-looking strings that no pattern would dare to report on its own.
-Everything runs as built-in expressions, and only hashes of the values are shuffled or stored.
+A key from a manual turns up under many owners, a leaked one under a single owner. So every
+candidate is hashed, and the hashes are counted over the whole corpus by distinct repositories and
+owners. That evidence also admits random-looking strings that no pattern would dare to report on its
+own. Everything runs as built-in expressions, and only hashes of the values are shuffled or stored.
 """
 
 from dataclasses import dataclass

@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def profile_texts(
     texts: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """For each row of a stored table of distinct texts: its set's ``size`` and how to find its like.
+    """For each of the stored distinct ``texts``: its set's ``size``, and how to find its like.
 
     ``shared`` of its shingles occur in other texts too. If that leaves room for a partner that is
     ``percent`` similar, ``prefix`` has the rarest of their tokens, ``shingles`` the whole set, and
@@ -170,7 +170,7 @@ def _profile(
             "size": sizes,
             "shared": shared,
             "commonness": commonness,
-            "prefix": pa.ListArray.from_arrays(arrays.offsets_of(lengths), np.concatenate(prefixes)),
+            "prefix": pa.ListArray.from_arrays(arrays.offsets_of(lengths), np.concat(prefixes)),
             "shingles": arrays.pack(kept, arrays.offsets_of(kept_sizes)),
         }
     )

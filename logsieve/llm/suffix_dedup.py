@@ -30,6 +30,8 @@ LEVEL_RATIO = 1.5
 # One task extends about this many suffixes. A head with over twice as many is spread over several.
 TASK_SUFFIXES = 2**14
 
+_FETCHED = "text_id long, lot long, is_crowded boolean, anchor long, start long, around binary"
+
 
 class SuffixIndex:
     """The texts of all batches added so far, and which of their suffixes start alike.
@@ -64,7 +66,8 @@ class SuffixIndex:
         new_texts = distinct_texts(documents, manifest["next_text_id"]).drop("first_id")
         texts_name = space.save(new_texts, "texts")
         texts = space.load(texts_name, schema=new_texts.schema)
-        unsorted = space.save(texts.select("text_id", "text").mapInArrow(sample, suffixes.SUFFIX), "new")
+        sampled = texts.select("text_id", "text").mapInArrow(sample, suffixes.SUFFIX)
+        unsorted = space.save(sampled, "new")
         levels = list(manifest["levels"])
         matches = self._merge_scan(unsorted, [name for name, _ in levels])
 
@@ -128,7 +131,8 @@ class SuffixIndex:
         matched = array.join(fence(heads.agg(F.max("crowd").alias("crowd"))), "head")
         shares = F.ceil(F.col("crowd") / (2 * task_suffixes))
         lot = F.xxhash64("head", F.pmod(F.xxhash64("text_id", "start"), shares))
-        place = F.struct(lot.alias("lot"), (shares > 1).alias("is_crowded"), "anchor", "start", "end")
+        is_crowded = (shares > 1).alias("is_crowded")
+        place = F.struct(lot.alias("lot"), is_crowded, "anchor", "start", "end")
         wanted = matched.groupBy("text_id").agg(F.collect_list(place).alias("places"))
         wanted = space.table(wanted, "wanted")
         tasks = wanted.agg(F.zeroifnull(F.sum(F.size("places")))).first()[0] // task_suffixes + 1
@@ -136,8 +140,8 @@ class SuffixIndex:
         def extend(group: pa.Table) -> pa.Table:
             return suffixes.extend_matches(group, length, head)
 
-        columns = "text_id long, lot long, is_crowded boolean, anchor long, start long, around binary"
-        fetched = texts.select("text_id", "text").join(wanted, "text_id").mapInArrow(_fetch, columns)
+        sources = texts.select("text_id", "text").join(wanted, "text_id")
+        fetched = sources.mapInArrow(_fetch, _FETCHED)
         dealt = fetched.withColumn("lot", F.pmod("lot", F.lit(tasks)).cast("int"))
         groups = dealt.repartitionById(tasks, "lot").groupBy("lot")
         return space.table(groups.applyInArrow(extend, suffixes.FINDING), "findings")
@@ -152,9 +156,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts anywhere else.
 
-    All occurrences go, the first too, in the same text or another; they may overlap, but never cross
-    texts. The corpus enters the index in ``batches`` parts. Only ``length`` affects the result; see
-    :func:`cut_spans` for its columns.
+    All occurrences go, the first too, in the same text or another; they may overlap, but never
+    cross texts. The corpus enters the index in ``batches`` parts. Only ``length`` affects the
+    result; see :func:`cut_spans` for its columns.
 
     A null text is empty. Repeated rows are copies like any others, whatever their ids, and each
     gets a result. Other columns are ignored, and an empty table gives no rows.

@@ -1,9 +1,10 @@
 """Choose the suffixes that a sparse suffix array holds, and extend its matches to exact repeats.
 
-A window is a string of the length that counts as a repeat. Each window picks one position inside it,
-its anchor, by its own bytes alone (a minimizer: see Roberts et al., Bioinformatics 2004). Equal
-windows pick the same position, so their anchors' suffixes start with the same ``head``. Neighbouring
-windows mostly pick the same anchor too, which leaves about one suffix in 180 at the default lengths.
+A window is a string of the length that counts as a repeat. Each window picks one position inside
+it, its anchor, by its own bytes alone (a minimizer: see Roberts et al., Bioinformatics 2004). Equal
+windows pick the same position, so their anchors' suffixes start with the same ``head``.
+Neighbouring windows mostly pick the same anchor too, which leaves about one suffix in 180 at the
+default lengths.
 """
 
 from collections.abc import Iterator

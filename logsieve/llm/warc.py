@@ -1,11 +1,11 @@
 """Write WARC 1.1 archives, make them seekable, and read them through their indexes.
 
 An archive that is gzipped as one stream can only be read from its start. :func:`normalize_archives`
-inflates it once, rewrites every record as a gzip member of its own and notes the members' offsets in
-a sidecar file. From then on any task can fetch any record.
+inflates it once, rewrites every record as a gzip member of its own and notes the members' offsets
+in a sidecar file. From then on any task can fetch any record.
 
-Executors open the files through PyArrow, so folders must be in a store that all of them reach. A file
-appears under its name only when it is complete.
+Executors open the files through PyArrow, so folders must be in a store that all of them reach. A
+file appears under its name only when it is complete.
 """
 
 import gzip
@@ -38,12 +38,14 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
 INDEX_SUFFIX = ".idx"
 
-# Fastest deflate. Level 6 takes about three times as long for archives a tenth smaller.
+# The fastest deflate. Higher levels trade time for somewhat smaller archives.
 GZIP_LEVEL = 1
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _RECORD = (
     "record_type string, record_id string, refers_to_record string, page_id long, url string, "
     "payload binary"

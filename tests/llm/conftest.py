@@ -16,8 +16,9 @@ def odd_dir(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
         (8, None, large),
         (-9, None, large),
     ]
-    labels = [(4, 1), (4, 1), (6, 1), (7, 1), (7, 0), (9, 0), (10, 0), (None, 1), (8, None), (99, 1)]
-    benchmark = [(1, " ".join(prose(2, 90).split()[10:40])), (2, None), (3, "?!"), (None, "你好 e")]
+    labels = [(4, 1), (4, 1), (6, 1), (7, 1), (7, 0), (9, 0), (10, 0), (None, 1), (8,), (99, 1)]
+    leaked = " ".join(prose(2, 90).split()[10:40])
+    benchmark = [(1, leaked), (2, None), (3, "?!"), (None, "你好 e")]
     return write_tables(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=odd_documents(),

@@ -62,7 +62,7 @@ def odd_documents() -> list[tuple]:
         (8, prose(5, 150_000), "en", "a"),
         (9, "x" * 30_000, "en", "a"),
         (10, "na " * 4_000, "en", "b"),
-        (11, "nul\0byte 🙂 你好 é   <|endoftext|>", "zh", "c"),
+        (11, "nul\0byte 🙂 你好 e\u0301 \u00a0 <|endoftext|>", "zh", "c"),
         (2**63 - 1, other + " end", "fr", "c"),
     ]
 

@@ -42,7 +42,7 @@ def test_texts_with_one_key_are_chained_and_never_merged(spark, tmp_path):
     entries = HashIndex(spark, str(tmp_path), key_bits=2).insert(batch).entries()
     chains = Counter(key for key, _ in rows(entries, "key", "link"))
     assert len(chains) == 4
-    assert rows(entries, "key", "link") == [(k, n) for k in sorted(chains) for n in range(chains[k])]
+    assert rows(entries, "key", "link") == [(k, n) for k in chains for n in range(chains[k])]
     assert rows(mark_copies(batch, key_bits=2, bucket_bytes=500)) == rows(mark_copies(batch))
 
 
@@ -63,8 +63,9 @@ def test_a_reopened_index_takes_further_batches_and_rewrites_only_their_buckets(
 
 def test_a_text_with_most_of_the_rows_keeps_its_whole_group(spark):
     records = [(number, prose(number if number < 50 else 0, 10)) for number in range(3_000)]
-    marked = rows(mark_copies(documents(spark, records), bucket_bytes=4_000), "keep_id", "group_size")
-    assert Counter(marked) == {(2_999, 2_951): 2_951} | {(n, 1): 1 for n in range(1, 50)}
+    marked = mark_copies(documents(spark, records), bucket_bytes=4_000)
+    groups = Counter(rows(marked, "keep_id", "group_size"))
+    assert groups == {(2_999, 2_951): 2_951} | {(n, 1): 1 for n in range(1, 50)}
 
 
 def test_survivors_are_whole_input_rows(spark):

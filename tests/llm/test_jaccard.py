@@ -47,7 +47,8 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     hashed = [hashes[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
     real = [shingles(text, width) for text in texts]
     assert [sorted(set(each)) for each in hashed] == hashed
-    assert [len({*a} & {*b}) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
+    overlaps = [len(one & other) for one in real for other in real]
+    assert [len({*one} & {*other}) for one in hashed for other in hashed] == overlaps
 
 
 @given(st.sets(st.integers(0, 500), min_size=1), st.sets(st.integers(0, 500), min_size=1))

@@ -59,12 +59,14 @@ def test_the_query_packs_the_tokenizers_ids_tightly(spark, corpus_dir):
     assert len(loads) == -(-sum(loads) // 4_096)
 
 
-@pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_equal_those_of_whole_texts(spark, monkeypatch, name, by_words):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 3_000)
     chance = random.Random(1)
-    parts = [*"It 's 'll ' ΟΔΟΣ İ ß ﬁ 12 ?! 🙂 <|endoftext|> <|ENDOFTEXT|> e".split(), "́"]
-    parts += [*" " * 4, *"\t\n\v\f\r\x1c\x85\xa0 ​\0"]
+    parts = [*"It 's 'll ' ΟΔΟΣ İ ß ﬁ 12 ?! 🙂 <|endoftext|> <|ENDOFTEXT|> e".split(), "\u0301"]
+    parts += [*" " * 4, *"\t\n\v\f\r\x1c\x85\xa0\u2003\u200b\0"]
     records = [(n, "".join(chance.choices(parts, k=chance.randint(0, 40)))) for n in range(300)]
     records += [(code, f"A{chr(code)} {chr(code)}b. a{chr(code)}!") for code in range(0x250)]
     table = with_clashing_columns(documents(spark, records))

@@ -24,8 +24,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
         assert set(rows(after)) < set(rows(before))
 
     _, good, distinct, unlike, clean = (rows(table, "doc_id", "text") for table in filtered)
-    labels = Counter(label for n, label in read_rows(folder, "labels", "doc_id", "quality"))
-    kept = Counter(q for n, q in read_rows(folder, "labels", "doc_id", "quality") if n in dict(good))
+    quality = dict(read_rows(folder, "labels", "doc_id", "quality"))
+    labels, kept = Counter(quality.values()), Counter(quality.get(doc_id) for doc_id, _ in good)
     assert kept[1] > 0.97 * labels[1] and kept[0] < 0.3 * labels[0]
     assert distinct == sorted((n, text) for text, n in {text: n for n, text in good}.items())
     firsts = sorted(set(rows(near_copy_groups(filtered[2]), "component_id")))

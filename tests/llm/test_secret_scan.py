@@ -37,7 +37,7 @@ def assert_base_spans_are_right(spark, folder: str) -> None:
 def findings(spark, records: list[tuple], *fields: str) -> dict[int, list[tuple]]:
     table = with_clashing_columns(documents(spark, records))
     scanned = scan_secrets(table, repository=F.col("lang"), owner=F.col("source")).collect()
-    return {row.doc_id: [tuple(f[name] for name in fields) for f in row.findings] for row in scanned}
+    return {n: [tuple(each[name] for name in fields) for each in found] for n, found in scanned}
 
 
 def test_the_query_matches_plain_regular_expressions(spark, corpus_dir):
