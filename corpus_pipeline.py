@@ -2,10 +2,10 @@
 
     python corpus_pipeline.py FOLDER_WITH_TABLES OUTPUT_FOLDER
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels``
-and ``benchmark``. All but the last return the rows they keep, with the columns they were given,
-whatever their names. A null text counts as empty, ids may be null or repeat, texts of any length are
-read whole, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
+``labels`` and ``benchmark``. All but the last return the rows they keep, with the columns they were
+given, whatever their names. A null text counts as empty, ids may be null or repeat, texts of any
+length are read whole, and an empty table stays empty.
 """
 
 import argparse
