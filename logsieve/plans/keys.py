@@ -18,8 +18,8 @@ class ClaimedKeys:
     """Each load writes only its own keys, and an index notes which arrival times they span.
 
     A load reads the keys of those loads that lie within ``ttl`` of its own times. Keys written with
-    ``expiring`` leave the index once a later such load is ``ttl`` ahead of them, and their folder is
-    removed if this object made it. The others stay, so that any batch load can be run again.
+    ``expiring`` leave the index once a later such load is ``ttl`` ahead of them, and their folder
+    is removed if this object made it. The others stay, so that any batch load can be run again.
     """
 
     def __init__(
@@ -32,8 +32,8 @@ class ClaimedKeys:
     def recall(self, records: DataFrame, load: str, source: DataFrame | None = None) -> DataFrame:
         """Add ``kept_id``: the record of another load that each one repeats, or null.
 
-        A copy also loses if a slower collector delivers it with a slightly earlier time. The span of
-        ``received_at`` is taken from ``source``, if that is cheaper to read than the records.
+        A copy also loses if a slower collector delivers it with a slightly earlier time. The span
+        of ``received_at`` is taken from ``source``, if that is cheaper to read than the records.
         """
         at, ttl = F.unix_micros("received_at"), self._ttl
         others = self._others(load)
@@ -47,7 +47,7 @@ class ClaimedKeys:
         if not near:
             return records.withColumn("kept_id", F.lit(None).cast("bigint"))
 
-        # A key's claims lie a whole ttl apart, so at most three can reach into a slot of that length.
+        # A key's claims lie a whole ttl apart, so at most three reach into a slot of that length.
         claims = records.sparkSession.read.schema(_CLAIM).parquet(*near)
         slot = floor_divide(F.col("at"), ttl)
         reaching = (

@@ -64,8 +64,8 @@ def replay_quarantine(
     """Check the quarantine against a revised contract and release the records that now pass.
 
     Records are added to the accepted table, and all whose verdict changed are handed to
-    ``follow_up``, before the quarantine is updated. So a failure in between loses none, and the next
-    replay finishes the move. Only folders with a change are rewritten.
+    ``follow_up``, before the quarantine is updated. So a failure in between loses none, and the
+    next replay finishes the move. Only folders with a change are rewritten.
     """
     table = store.quarantine
     held = table.read(spark).withColumnRenamed("rejection_reason", "stored_reason")

@@ -146,7 +146,8 @@ class Table:
     def replace_load(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` under the partition column ``load``, in place of an earlier attempt.
 
-        A replayed micro-batch fills the same partitions again, so it is spared the search for others.
+        A replayed micro-batch fills the same partitions again, so it is spared the search for
+        others.
         """
         if self.partitions == ("load",):
             columns = {name: kind for name, kind in self.schema.items() if name != "load"}

@@ -101,7 +101,8 @@ def test_a_long_lookback_counts_the_records_of_old_files(spark, store):
     store.quarantine.replace_load(frame(spark, RECORD, records), "a")
     for path in Path(store.root).rglob("part-*"):
         os.utime(path, (two_hours_ago, two_hours_ago))
-    evidence, check = Evidence.of(spark, store), health.contract_compliance(0.99, timedelta(hours=6))
+    evidence = Evidence.of(spark, store)
+    check = health.contract_compliance(lookback=timedelta(hours=6))
     run_monitor(Ticks(spark.range(1).select(now().alias("as_of"))), evidence, store, [check])
     verdict = store.health_report.read(spark).where("check_name = 'contract_compliance'")
     assert rows(verdict, "severity", "measured") == [("critical", 0.5)]
