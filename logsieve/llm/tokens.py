@@ -1,5 +1,6 @@
 """Turn texts into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import batched
 from pathlib import Path
@@ -47,6 +48,8 @@ def cut_pieces(
         raise ValueError(f"{tokenizer_file} cannot be applied word by word")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = (_WordEncoder if by_words else _TextEncoder)(definition)
         for part in arrays.slices(batches, most_bytes=encoder.slice_bytes):
             ids, offsets = encoder.encode(part["text"])
@@ -89,10 +92,13 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    slice_bytes = 8 * 2**20
+    slice_bytes = 2 * 2**20
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
+        # The model's own cache would never be hit, and outlives the task in a reused worker.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
         vocabulary = self.tokenizer.get_vocab()
