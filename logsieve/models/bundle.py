@@ -64,9 +64,9 @@ class Bundle:
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Add all scores and verdicts, the ``model_version`` and the ``anomaly_mode``."""
-        scored = self.encoder.with_indexes(featured)
-        scored = supervised.with_bot_score(scored, self.encoder, self.bot)
-        scored = supervised.with_predicted_latency(scored, self.encoder, self.latency)
+        scored = self.encoder.with_vector(self.encoder.with_indexes(featured))
+        scored = supervised.with_bot_score(scored, self.bot)
+        scored = supervised.with_predicted_latency(scored, self.latency)
         anomaly = heuristic_score() if self.forest is None else self.forest.score()
         stamps = {
             "is_outlier": F.col("anomaly_score") > F.lit(self.manifest.outlier_threshold),
@@ -74,7 +74,7 @@ class Bundle:
             "anomaly_mode": F.lit(self.manifest.anomaly_mode),
         }
         scored = scored.withColumn("anomaly_score", anomaly)
-        return scored.withColumns(stamps).drop(*INDEX_OF.values())
+        return scored.withColumns(stamps).drop("features", *INDEX_OF.values())
 
 
 def _fit_forest(indexed: DataFrame) -> tuple[IsolationForest, float]:

@@ -79,54 +79,71 @@ def horizon_counts(horizon: str, weight: Column) -> dict[str, Column]:
     return {f"{horizon}_{count}": weight * F.col(count) for count in ("observed", "succeeded")}
 
 
-def with_status(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add budget, burn rates and ``severity`` to the counts of every horizon.
+def with_budget(counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the error budget to the counts of its horizon.
 
     ``budget_remaining`` is the success share less the allowed failure share, in percent.
     ``budget_consumed`` is the failure share as a multiple of the allowed one.
     """
-
-    def burn(horizon: str) -> Column:
-        return F.zeroifnull(1 - F.try_divide(f"{horizon}_succeeded", f"{horizon}_observed"))
-
     observed, succeeded = F.col("budget_observed"), F.col("budget_succeeded")
     allowed = (100 - F.col("target_percent")) / 100
-    status = {
+    budget = {
         "observations": observed,
         "successes": succeeded,
         "budget_remaining": 100 * F.greatest(succeeded / observed - allowed, F.lit(0.0)),
         "budget_consumed": F.when(allowed > 0, (observed - succeeded) / observed / allowed),
+    }
+    return counts.where(observed > 0).join(targets, "slo_name").withColumns(budget)
+
+
+def with_status(counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add budget, burn rates and ``severity`` to the counts of every horizon."""
+
+    def burn(horizon: str) -> Column:
+        return F.zeroifnull(1 - F.try_divide(f"{horizon}_succeeded", f"{horizon}_observed"))
+
+    burning = {
         "fast_burn": burn("fast"),
         "slow_burn": burn("slow"),
         "severity": F.when(burn("fast") > FAST_BURN_LIMIT, CRITICAL)
         .when(burn("slow") > SLOW_BURN_LIMIT, DEGRADED)
         .otherwise(HEALTHY),
     }
-    return counts.where(observed > 0).join(targets, "slo_name").withColumns(status)
+    return with_budget(counts, targets).withColumns(burning)
+
+
+def budget_at_observations(observations: DataFrame, targets: DataFrame) -> DataFrame:
+    """The error budget alone, which takes half the work of :func:`status_at_observations`."""
+    return with_budget(_counts_at_observations(observations, targets, "budget"), targets)
 
 
 def status_at_observations(observations: DataFrame, targets: DataFrame) -> DataFrame:
-    """The status of each objective at every instant at which it was observed.
+    """The status of each objective at every instant at which it was observed."""
+    return with_status(_counts_at_observations(observations, targets, *HORIZONS), targets)
+
+
+def _counts_at_observations(observations: DataFrame, targets: DataFrame, *names: str) -> DataFrame:
+    """The counts of the named horizons at every observed instant.
 
     A trailing window would sort a whole objective in one task and add its frame up anew for each
     row. Instead each instant is entered once and withdrawn once per horizon, in running sums.
     """
     moments = {None: F.col("observed_at")}
-    moments |= {name: expiry("observed_at", span) for name, span in HORIZONS.items()}
+    moments |= {name: expiry("observed_at", HORIZONS[name]) for name in names}
     edges = (
         F.struct(moment.alias("at"), F.lit(name).cast("string").alias("leaves"))
         for name, moment in moments.items()
     )
     enters = F.col("leaves").isNull()
     sums = {}
-    for name in HORIZONS:
+    for name in names:
         sums |= horizon_counts(name, F.when(enters, 1).when(F.col("leaves") == name, -1))
 
     targeted = count_by_instant(observations).join(targets, "slo_name", "left_semi")
     changes = targeted.select("*", F.inline(F.array(*edges)))
     block = window_number("at", MINUTE)
     counts = running(changes, by=["slo_name"], order=["at", enters], block=block, sums=sums)
-    return with_status(counts.where(enters), targets)
+    return counts.where(enters)
 
 
 def status_at_ticks(ticks: Ticks, observations: DataFrame, targets: DataFrame) -> DataFrame:

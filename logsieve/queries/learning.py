@@ -51,7 +51,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed, encoder = _encoded_for_evaluation(spark, data_dir)
     model = supervised.fit_bot_model(indexed.where(~F.col("held_out")), encoder)
     label = supervised.bot_label().alias("label")
-    scored = supervised.with_bot_score(indexed, encoder, model)
+    scored = supervised.with_bot_score(encoder.with_vector(indexed), model)
     return scored.select("event_id", "held_out", label, "bot_score", "is_bot_prediction")
 
 
@@ -59,7 +59,7 @@ def latency_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's expected latency, from trees that never saw the held-out quarter hours."""
     indexed, encoder = _encoded_for_evaluation(spark, data_dir)
     model = supervised.fit_latency_model(indexed.where(~F.col("held_out")), encoder)
-    scored = supervised.with_predicted_latency(indexed, encoder, model)
+    scored = supervised.with_predicted_latency(encoder.with_vector(indexed), model)
     return scored.select("event_id", "held_out", "response_time_ms", "predicted_latency")
 
 

@@ -40,10 +40,6 @@ def _evaluate(spark: SparkSession, data_dir: str, check: health.Check) -> DataFr
     return health.evaluate(_ticks(spark, data_dir), _objects(spark, data_dir), check)
 
 
-def _observed_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slo.status_at_observations(*_inputs(spark, data_dir, "slo_observations", "slo_targets"))
-
-
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every tick, whether at least ten new raw files arrived."""
     return _evaluate(spark, data_dir, health.ingestion_health())
@@ -173,7 +169,8 @@ def slo_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slo_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each objective's seven-day error budget whenever it was observed."""
-    return _observed_status(spark, data_dir).select(
+    history, targets = _inputs(spark, data_dir, "slo_observations", "slo_targets")
+    return slo.budget_at_observations(history, targets).select(
         "slo_name",
         "observed_at",
         "observations",
@@ -185,5 +182,6 @@ def slo_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slo_burn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each objective's burn rates whenever it was observed, and the alerts that they raise."""
-    status = _observed_status(spark, data_dir)
+    history, targets = _inputs(spark, data_dir, "slo_observations", "slo_targets")
+    status = slo.status_at_observations(history, targets)
     return status.select("slo_name", "observed_at", "fast_burn", "slow_burn", "severity")

@@ -58,7 +58,7 @@ def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
     for cores in (1, 4):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         model = supervised.fit_bot_model(indexed, encoder)
-        scored = supervised.with_bot_score(indexed, encoder, model)
+        scored = supervised.with_bot_score(encoder.with_vector(indexed), model)
         scores.append(rows(scored, "event_id", "bot_score"))
     assert scores[0] == scores[1]
 
