@@ -279,7 +279,7 @@ def _prepare_folder(spark: SparkSession, folder: str) -> str:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith(("/", "file:")):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 @contextmanager
