@@ -26,10 +26,14 @@ class LiveJobs:
     scoring: StreamingQuery
     monitor: StreamingQuery
 
-    def catch_up(self) -> None:
-        """Wait until all lines delivered so far are scored and the monitor has seen the result."""
+    def await_scores(self) -> None:
+        """Wait until all lines delivered so far are scored."""
         self.ingestion.processAllAvailable()
         self.scoring.processAllAvailable()
+
+    def catch_up(self) -> None:
+        """Wait until all lines delivered so far are scored and the monitor has seen the result."""
+        self.await_scores()
         caught_up = datetime.now(UTC)
         while self._last_tick_start() < caught_up and not self.monitor.awaitTermination(0.1):
             pass
