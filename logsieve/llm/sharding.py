@@ -2,8 +2,8 @@
 
 See Gustedt, "Randomized Permutations in a Coarse Grained Parallel Environment" (SPAA 2003). In a
 uniform permutation, the numbers of rows that each source sends to each target follow a
-hypergeometric law. That matrix is drawn first. Each source then permutes its rows and deals them out
-by its line of the matrix, and each target permutes what it receives. Everything, including the
+hypergeometric law. That matrix is drawn first. Each source then permutes its rows and deals them
+out by its line of the matrix, and each target permutes what it receives. Everything, including the
 draws, runs as built-in expressions.
 
 A shard is cut into cells about as large as an input partition, so no task sorts a whole shard.
@@ -84,7 +84,7 @@ def communication_matrix(
         }
         groups = groups.withColumns(urn).withColumn("taken", taken).select(F.inline(halves))
         groups = groups.where(source < len(sources))
-        if step % 4 == 0:
+        if step % 2 == 0:
             groups = groups.repartition(2**step, "source")
     spans = F.transform(
         F.slice("quotas", 2, len(targets)),
@@ -101,22 +101,27 @@ def hypergeometric(total: Column, good: Column, draws: Column, salt: Column) ->
     One pass over the outcomes picks each with its share of the probability passed so far. Outcomes
     beyond ten standard deviations are left out: together they weigh less than a double can tell.
     """
-    mean = draws * (good / F.greatest(total, F.lit(1)))
-    reach = 10 * F.sqrt(mean) + 30
-    fewest = F.greatest(F.lit(0), draws + good - total, F.floor(mean - reach))
-    most = F.least(good, draws, F.ceil(mean + reach))
-
-    def consider(state: Column, outcome: Column) -> Column:
-        ratio = (good - outcome + 1) / outcome * (draws - outcome + 1)
-        odds = state["share"] * ratio / (total - good - draws + outcome)
-        share = odds / (1 + odds)
-        chance = F.shiftrightunsigned(F.xxhash64(salt, outcome), 11) / 2**53
-        pick = F.when(chance < share, outcome).otherwise(state["pick"])
-        return F.struct(share.alias("share"), pick.alias("pick"))
-
-    start = F.struct(F.lit(1.0).alias("share"), fewest.alias("pick"))
-    drawn = F.aggregate(F.sequence(fewest + 1, most), start, consider)["pick"]
-    return F.when(fewest < most, drawn).otherwise(fewest)
+
+    def draw(urn: Column) -> Column:
+        total, good, draws, salt = (urn[at] for at in range(4))
+        mean = draws * (good / F.greatest(total, F.lit(1)))
+        reach = 10 * F.sqrt(mean) + 30
+        fewest = F.greatest(F.lit(0), draws + good - total, F.floor(mean - reach))
+        most = F.least(good, draws, F.ceil(mean + reach))
+
+        def consider(state: Column, outcome: Column) -> Column:
+            chance = F.shiftrightunsigned(F.xxhash64(salt, outcome), 11) / 2**53
+            pick = F.when(chance < state["share"], outcome).otherwise(state["pick"])
+            ratio = (good - outcome) / (outcome + 1) * (draws - outcome)
+            next_odds = state["share"] * ratio / (total - good - draws + outcome + 1)
+            return F.struct((1 - 1 / (1 + next_odds)).alias("share"), pick.alias("pick"))
+
+        start = F.struct(F.lit(1.0).alias("share"), fewest.alias("pick"))
+        return F.aggregate(F.sequence(fewest, most), start, consider)["pick"]
+
+    # Passing the urn through a lambda computes it once, and not again for every outcome.
+    drawn = F.transform(F.array(F.array(total, good, draws, salt)), draw)[0]
+    return F.when(draws > 0, drawn).otherwise(0)
 
 
 def _take_quotas(quotas: Column, draws: Column, steps: int, salt: Column) -> Column:
