@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,16 @@ Command = Callable[[SparkSession, Environment, argparse.Namespace], None]
 
 
 def _ingest(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:
-    """Ingest a table of log lines once."""
+    """Ingest a table of log lines, or one period of it, once."""
     locations = (options.lines, options.geo_ranges, environment.store)
+    rules = {"contract": environment.contract, "program": environment.program}
     if options.lenient:
         ingest.ingest_leniently(spark, *locations, program=environment.program)
+    elif options.start:
+        length = timedelta(hours=options.hours)
+        ingest.ingest_period(spark, *locations, options.start, length, **rules)
     else:
-        ingest.ingest(spark, *locations, contract=environment.contract, program=environment.program)
+        ingest.ingest(spark, *locations, **rules)
 
 
 def _replay(spark: SparkSession, environment: Environment, options: argparse.Namespace) -> None:
@@ -83,7 +88,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("lines", help="Parquet with line_id, received_at and line")
     for command in (once, continuously, add("replay", _replay)):
         command.add_argument("geo_ranges", help="Parquet with ip_start, ip_end and country")
-    once.add_argument("--lenient", action="store_true", help="skip the contract and the key check")
+    kind = once.add_mutually_exclusive_group()
+    kind.add_argument("--lenient", action="store_true", help="skip the contract and the key check")
+    kind.add_argument(
+        "--start", type=datetime.fromisoformat, help="take one period, such as 2026-01-02T12:00Z"
+    )
+    once.add_argument("--hours", type=float, default=24, help="that period's length (default: 24)")
     add("backfill", _backfill).add_argument(
         "--models", action="store_true", help="use the newest models instead of the rule"
     )

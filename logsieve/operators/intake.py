@@ -71,15 +71,18 @@ def settle_lines(screened: DataFrame) -> DataFrame:
     """Give the lines that passed screening their outcome. Rejected lines claim no key.
 
     ``screened`` is read several times and should be cached. Only the keys are deduplicated,
-    straight away; the lines themselves are then matched with the ids of the copies.
+    straight away; the lines themselves are then matched with the ids of the copies. A copy's
+    ``kept_line_id`` is the line that it lost to.
     """
     marked = mark_duplicates(screened.where(F.col("outcome").isNull()), "line_id")
-    copies = lookup(marked.where("is_duplicate").select("line_id", "is_duplicate"))
-    outcome = F.when(F.col("is_duplicate"), DUPLICATE).when(F.col("lane") == UNROUTED, UNROUTED)
+    copies = lookup(marked.where("is_duplicate").select("line_id", "kept_id"))
+    is_copy = F.col("kept_id").isNotNull()
+    outcome = F.when(is_copy, DUPLICATE).when(F.col("lane") == UNROUTED, UNROUTED)
     return (
         screened.join(copies, "line_id", "left")
         .withColumn("outcome", F.coalesce("outcome", outcome, F.lit(STORED)))
-        .drop("is_duplicate")
+        .withColumn("kept_line_id", F.coalesce("kept_line_id", "kept_id"))
+        .drop("kept_id")
     )
 
 
@@ -102,12 +105,13 @@ def contract_rejects(screened: DataFrame) -> DataFrame:
 
 
 def dead_letters(settled: DataFrame) -> DataFrame:
-    """The program's rejected lines, with the stage and the reason."""
+    """The program's rejected lines, with the stage, the reason and a copy's original."""
     return settled.where(~has_outcome(STORED, OTHER_PROGRAM)).select(
         "line_id",
         "received_at",
         F.col("outcome").alias("stage"),
         F.coalesce("reason", "outcome").alias("reason"),
+        "kept_line_id",
         "payload",
     )
 
@@ -136,5 +140,6 @@ def _routed(labelled: DataFrame, *details: str) -> DataFrame:
         *LOGGED_FIELDS,
         primary_lane().alias("lane"),
         "outcome",
+        F.lit(None).cast("bigint").alias("kept_line_id"),
         *details,
     )

@@ -2,12 +2,14 @@
 
 import hashlib
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import cached, in_parallel, materialize
+from logsieve.functions.clock import DAY
 from logsieve.operators import intake
 from logsieve.operators.contract import EVENT_CONTRACT, Contract, is_rejected
 from logsieve.operators.events import UNROUTED
@@ -42,6 +44,36 @@ def ingest(
     _ingest_load(lines, geo_index, store, contract, program, load or _load_of(lines_path))
 
 
+def ingest_period(
+    spark: SparkSession,
+    lines_path: str,
+    geo_path: str,
+    store: Store,
+    start: datetime,
+    length: timedelta = DAY,
+    *,
+    contract: Contract = EVENT_CONTRACT,
+    program: str | None = PROGRAM,
+) -> None:
+    """One run of a schedule: :func:`ingest` the lines received from ``start`` on, for ``length``.
+
+    The load is named after ``start``, so running a period again replaces it and no other. Periods
+    taken in time order give every line the outcome that a single run would.
+    """
+    if start.tzinfo is None:
+        raise ValueError(f"the start of a period needs a time zone, and {start} has none")
+    start, received = start.astimezone(UTC), F.col("received_at")
+    in_period = (received >= start) & (received < start + length)
+    lines = read_lines(spark, lines_path).where(in_period & sent_by(program))
+    geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
+    _ingest_load(lines, geo_index, store, contract, program, f"period-{start:%Y%m%dT%H%M%SZ}")
+
+
+def period_start() -> Column:
+    """The start of the period whose run stored a row, or null if another kind of load did."""
+    return F.try_to_timestamp("load", F.lit("'period-'yyyyMMdd'T'HHmmssX"))
+
+
 def ingest_leniently(
     spark: SparkSession,
     lines_path: str,
@@ -87,7 +119,11 @@ def replay_lines(spark: SparkSession, geo_path: str, store: Store, contract: Con
         origin = F.when(F.col("load").startswith(STREAM_LOAD), STREAM_LOAD).otherwise(F.col("load"))
         freed = letters.where("passes").withColumn("origin", origin)
         geo_index = index_ranges(read_parquet(spark, geo_path, GEO_RANGE))
-        for name, tag in freed.groupBy("origin").agg(F.hex(F.min(F.xxhash64("line_id")))).collect():
+        origins = freed.groupBy("origin").agg(
+            F.hex(F.min(F.xxhash64("line_id"))), F.min("received_at").alias("since")
+        )
+        # In time order, so that of two copies in different loads the earlier one is kept.
+        for name, tag in origins.orderBy("since", "origin").drop("since").collect():
             own = freed.where(F.col("origin") == name)
             lines = own.select("line_id", "received_at", F.col("payload").alias("line"))
             _ingest_load(lines, geo_index, store, contract, None, f"{name}{SUPPLEMENT}{tag}")
@@ -101,8 +137,12 @@ def without_known_copies(
     checked: DataFrame, lines: DataFrame, keys: ClaimedKeys, load: str
 ) -> DataFrame:
     """Reject those of the screened ``lines`` whose key another load has claimed."""
-    outcome = F.coalesce("outcome", F.when(F.col("kept_id").isNotNull(), intake.DUPLICATE))
-    return keys.recall(checked, load, lines).withColumn("outcome", outcome).drop("kept_id")
+    is_copy = F.col("outcome").isNull() & F.col("kept_id").isNotNull()
+    verdict = {
+        "kept_line_id": F.when(is_copy, F.col("kept_id")),
+        "outcome": F.when(is_copy, intake.DUPLICATE).otherwise(F.col("outcome")),
+    }
+    return keys.recall(checked, load, lines).withColumns(verdict).drop("kept_id")
 
 
 def side_writers(

@@ -7,7 +7,7 @@ from logsieve.models.bundle import Bundle
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.features import featurize, with_heuristic_score
 from logsieve.operators.quality import SCORED_SUITE, Suite
-from logsieve.plans.ingest import ingest
+from logsieve.plans.ingest import ingest, replay_lines
 from logsieve.plans.publishing import BACKFILL_BATCH, Publisher
 from logsieve.sources.inputs import read_raw_events
 from logsieve.sources.key_value import Connect
@@ -52,3 +52,15 @@ def ingest_and_score(
     """Ingest log lines, then backfill scores and alerts from the raw table as it now stands."""
     ingest(spark, lines_path, geo_path, store, contract=contract)
     backfill(spark, store.raw.path, store, suite=suite)
+
+
+def recover_and_score(
+    spark: SparkSession, geo_path: str, store: Store, contract: Contract, **scoring_options
+) -> None:
+    """Finish ingesting the quarantined lines that pass a revised ``contract``, and score them.
+
+    Only the store is read, not the original log. A recovered event changes the windows of its
+    client's other events, so all are scored again, by :func:`backfill` with ``scoring_options``.
+    """
+    replay_lines(spark, geo_path, store, contract)
+    backfill(spark, store.raw.path, store, **scoring_options)

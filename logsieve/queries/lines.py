@@ -1,18 +1,24 @@
 """Queries on syslog lines: the parsing stages one by one, and the ingestion jobs."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.execution import cached, materialize
-from logsieve.functions.clock import hour_folder
+from logsieve.functions.clock import DAY, HOUR, hour_folder, shift, window_start
 from logsieve.operators import intake, syslog
 from logsieve.operators.dedup import EVENT_KEY
 from logsieve.plans import ingest, scoring
 from logsieve.plans.publishing import with_alert_numbers
+from logsieve.queries.records import REVISED_CONTRACT
 from logsieve.schemas import LOGGED_FIELDS
 from logsieve.sources.inputs import input_path, read_input, read_lines
 from logsieve.sources.store import Store
 
+# The time of day, in UTC, at which one daily load ends and the next begins.
+LOADS_CHANGE_AT = 12 * HOUR
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, input_path(data_dir, "syslog_lines"))
@@ -42,6 +48,26 @@ def _stored_events(spark: SparkSession, store: Store, *stamps: str) -> DataFrame
     )
 
 
+def _line_outcomes(spark: SparkSession, store: Store) -> DataFrame:
+    """What the raw table and the dead letters say about each line."""
+    stored = store.raw.read(spark).select(
+        F.col("event_id").alias("line_id"),
+        F.lit(intake.STORED).alias("outcome"),
+        "load",
+        "lane",
+        "country",
+        hour_folder().alias("folder"),
+    )
+    rejected = store.dead_letters.read(spark).select(
+        "line_id",
+        F.col("stage").alias("outcome"),
+        "load",
+        "kept_line_id",
+        F.when(F.col("stage") == intake.CONTRACT, F.col("reason")).alias("rejection_reason"),
+    )
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
 def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web application's lines, each with the JSON payload in its frame or null."""
     own = read_input(spark, data_dir, "syslog_lines").where(syslog.sent_by())
@@ -69,6 +95,52 @@ def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_events(spark, store, "pipeline_version", "processed_at", "lane", "is_bot")
 
 
+def ingest_scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow one store by daily runs from noon to noon, and return what became of each line.
+
+    The last day is run twice, as a scheduler would after a crash. A copy names the line that it
+    lost to, which an earlier run may have taken in.
+    """
+    store = Store.scratch(spark)
+    day = shift(window_start(shift("received_at", -LOADS_CHANGE_AT), DAY), LOADS_CHANGE_AT)
+    days = read_input(spark, data_dir, "syslog_lines").select(F.unix_seconds(day)).distinct()
+    starts = sorted(datetime.fromtimestamp(second, UTC) for (second,) in days.collect())
+    for start in starts + starts[-1:]:
+        ingest.ingest_period(spark, *_job_inputs(data_dir), store, start)
+    return _line_outcomes(spark, store).select(
+        "line_id", ingest.period_start().alias("load_start"), "outcome", "kept_line_id"
+    )
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, recover the quarantine under a wider contract and score: each line's final state."""
+    store = Store.scratch(spark)
+    lines_path, geo_path = _job_inputs(data_dir)
+    ingest.ingest(spark, lines_path, geo_path, store)
+    scoring.recover_and_score(spark, geo_path, store, REVISED_CONTRACT)
+
+    marks = F.col("record_id").alias("line_id"), F.lit(True).alias("was_quarantined")
+    held = store.quarantine.read(spark).select(*marks)
+    released = store.accepted.read(spark).select(*marks)
+    scores = store.scored.read(spark).select(F.col("event_id").alias("line_id"), "anomaly_score")
+    return (
+        _line_outcomes(spark, store)
+        .join(held.union(released), "line_id", "left")
+        .join(scores, "line_id", "left")
+        .fillna({"was_quarantined": False})
+        .select(
+            "line_id",
+            "was_quarantined",
+            "outcome",
+            "lane",
+            "country",
+            "rejection_reason",
+            "folder",
+            "anomaly_score",
+        )
+    )
+
+
 def ingest_without_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run lenient ingestion, and return the raw table with each event's hour folder."""
     store = Store.scratch(spark)
@@ -87,8 +159,8 @@ def write_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the lines received, those stored and those lost at each stage."""
     screened = intake.screen_lines(_lines(spark, data_dir))
-    decisive = materialize(screened.select("line_id", "received_at", *EVENT_KEY, "lane", "outcome"))
-    return intake.hourly_funnel(intake.settle_lines(decisive))
+    decisive = "line_id", "received_at", *EVENT_KEY, "lane", "outcome", "kept_line_id"
+    return intake.hourly_funnel(intake.settle_lines(materialize(screened.select(*decisive))))
 
 
 def log_lines_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The queries of :mod:`logsieve.queries.lines`, stated plainly in DuckDB SQL."""
 
-from logsieve.queries.records_sql import FIELDS, PROCESSED_AT, checked, deduplicated, located, typed
+from logsieve.queries.records_sql import (
+    FIELDS,
+    PROCESSED_AT,
+    checked,
+    deduplicated,
+    located,
+    rechecked,
+    typed,
+)
 from logsieve.queries.terms_sql import (
     JSON_STRING,
     hour_folder,
@@ -17,6 +25,18 @@ def _field(name: str) -> str:
     return f"""if({plain}[1] IN ('{{', '['), {plain}, {spelled}) AS "{name}" """
 
 
+def _settled(screened: str) -> str:
+    """Lines with the stage that they ``failed``, if any, given their ``outcome``."""
+    return f"""
+    WITH screened AS MATERIALIZED ({screened})
+    SELECT screened.*, CASE WHEN screened.failed IS NOT NULL THEN screened.failed
+        WHEN kept_id <> line_id THEN 'duplicate'
+        WHEN screened.lane = 'unrouted' THEN 'unrouted' ELSE 'stored' END AS outcome,
+        nullif(kept_id, line_id) AS kept_line_id
+    FROM screened
+    LEFT JOIN ({deduplicated("FROM screened WHERE failed IS NULL", "line_id")}) USING (line_id)"""
+
+
 PAYLOADS = r"""
 SELECT line_id, nullif(regexp_extract(line, '(?s)(\{.*\})(?:\r?\n)?\z', 1), '') AS payload
 FROM syslog_lines WHERE split_part(line, ' ', 4) = 'webapp'"""
@@ -39,18 +59,44 @@ PAYLOAD_FIELDS = f"SELECT line_id, is_json, {FIELDS} FROM ({_PARSED}) WHERE payl
 MISSING_KEYS = f"""
 SELECT line_id, missing_keys = '' AS has_keys, missing_keys FROM ({_PARSED}) WHERE is_json"""
 
-SETTLED_LINES = f"""
-WITH screened AS MATERIALIZED (
-    SELECT *, CASE WHEN payload IS NULL THEN 'no_payload' WHEN NOT is_json THEN 'malformed_json'
-        WHEN len(violations) > 0 THEN 'contract' WHEN missing_keys <> '' THEN 'missing_keys'
-    END AS failed
-    FROM ({typed(checked(_PARSED))})
+SETTLED_LINES = _settled(f"""
+SELECT *, CASE WHEN payload IS NULL THEN 'no_payload' WHEN NOT is_json THEN 'malformed_json'
+    WHEN len(violations) > 0 THEN 'contract' WHEN missing_keys <> '' THEN 'missing_keys'
+END AS failed
+FROM ({typed(checked(_PARSED))})""")
+
+LINES_BY_DAILY_LOAD = f"""
+SELECT line_id,
+    {window("(received_at - INTERVAL 12 HOUR)", 86400)} + INTERVAL 12 HOUR AS load_start,
+    outcome, kept_line_id
+FROM ({SETTLED_LINES})"""
+
+_RESETTLED = _settled(f"""
+SELECT *, CASE WHEN len(violations) > 0 THEN 'contract' WHEN missing_keys <> '' THEN 'missing_keys'
+    WHEN EXISTS (
+        FROM first_run claim
+        WHERE claim.outcome IN ('stored', 'unrouted')
+            AND claim.user_id IS NOT DISTINCT FROM held.user_id
+            AND claim."timestamp" IS NOT DISTINCT FROM held."timestamp"
+            AND claim.endpoint IS NOT DISTINCT FROM held.endpoint
+            AND abs(epoch_us(claim.received_at) - epoch_us(held.received_at)) < 1800000000
+    ) THEN 'duplicate'
+END AS failed
+FROM ({typed(rechecked(_PARSED))}) held
+WHERE line_id IN (SELECT line_id FROM first_run WHERE outcome = 'contract')""")
+
+RECOVERED_LINES = f"""
+WITH first_run AS MATERIALIZED ({SETTLED_LINES}), both_runs AS MATERIALIZED (
+    SELECT *, false AS was_quarantined FROM first_run WHERE outcome <> 'contract'
+    UNION ALL
+    SELECT *, true FROM ({_RESETTLED})
+), events AS (
+    SELECT line_id, lane, country, {hour_folder("received_at")} AS folder, anomaly_score
+    FROM ({scored_by_rule(timed(located("FROM both_runs WHERE outcome = 'stored'")))})
 )
-SELECT screened.*, CASE WHEN screened.failed IS NOT NULL THEN screened.failed
-    WHEN kept_id <> line_id THEN 'duplicate'
-    WHEN screened.lane = 'unrouted' THEN 'unrouted' ELSE 'stored' END AS outcome
-FROM screened
-LEFT JOIN ({deduplicated("FROM screened WHERE failed IS NULL", "line_id")}) USING (line_id)"""
+SELECT line_id, was_quarantined, outcome, events.lane, country,
+    if(outcome = 'contract', rejection_reason, NULL) AS rejection_reason, folder, anomaly_score
+FROM both_runs LEFT JOIN events USING (line_id)"""
 
 INGESTED_EVENTS = f"""
 SELECT line_id, {FIELDS}, country, is_vpn, '1.0' AS pipeline_version,

@@ -35,6 +35,11 @@ def checked(rows: str, max_latency: int = 60000, more_endpoints: str = "") -> st
     FROM ({rows})"""
 
 
+def rechecked(rows: str) -> str:
+    """Like :func:`checked`, under the revised contract."""
+    return checked(rows, 200000, ", '/old-catalog'")
+
+
 def deduplicated(rows: str, id_column: str) -> str:
     """``rows`` with ``kept_id`` and ``kept_at``, found by walking each key's arrivals in order."""
     return f"""
@@ -142,7 +147,7 @@ SELECT record_id,
         WHEN revised.rejection_reason = 'valid' THEN 'recovered' ELSE 'quarantined' END AS state,
     original.rejection_reason AS first_reason, revised.rejection_reason AS current_reason
 FROM ({CHECKED_RECORDS}) original
-JOIN ({checked(_RECORDS, 200000, ", '/old-catalog'")}) revised USING (record_id)"""
+JOIN ({rechecked(_RECORDS)}) revised USING (record_id)"""
 
 KEPT_RECORDS = f"""
 SELECT record_id, received_at, {FIELDS} FROM ({MARKED_RECORDS}) WHERE kept_id = record_id"""

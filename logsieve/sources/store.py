@@ -103,7 +103,7 @@ class Store:
     @property
     def dead_letters(self) -> Table:
         """Every line that ingestion rejected, by the stage that did so."""
-        schema = {"line_id": "bigint", "received_at": "timestamp"}
+        schema = {"line_id": "bigint", "received_at": "timestamp", "kept_line_id": "bigint"}
         schema |= dict.fromkeys(("reason", "payload", "stage", "load"), "string")
         return Table(self.location("dead_letters"), schema, ("stage", "load"), format="json")
 

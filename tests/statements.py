@@ -32,6 +32,8 @@ STATEMENTS = {
     lines.extract_fields: lines_sql.PAYLOAD_FIELDS,
     lines.require_keys: lines_sql.MISSING_KEYS,
     lines.ingest_log_lines: lines_sql.INGESTED_EVENTS,
+    lines.ingest_scheduled_loads: lines_sql.LINES_BY_DAILY_LOAD,
+    lines.recover_quarantined_lines: lines_sql.RECOVERED_LINES,
     lines.ingest_without_contract: lines_sql.LENIENTLY_INGESTED_EVENTS,
     lines.write_dead_letters: lines_sql.DEAD_LETTERS,
     lines.ingest_funnel_hourly: lines_sql.HOURLY_FUNNEL,

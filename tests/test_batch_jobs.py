@@ -1,4 +1,5 @@
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -122,6 +123,48 @@ def test_recovered_lines_are_ingested_and_are_no_longer_dead_letters(spark, stor
     assert snapshot(spark, store, "raw", "dead_letters") == replayed
 
 
+def test_periods_share_their_keys_and_a_repeated_one_changes_nothing(spark, store, tmp_path):
+    unrouted = log_line(status_code=None)
+    arrivals = [(50, unrouted), (60, log_line()), (80, log_line()), (85, log_line())]
+    lines = [(minute, at(minute), text) for minute, text in arrivals]
+    lines.append((61, at(61), log_line(ip="nowhere")))
+    inputs = job_inputs(write_inputs(tmp_path, syslog_lines=lines))
+    for minute in (0, 60, 60, 0):
+        ingest.ingest_period(spark, *inputs, store, at(minute), timedelta(hours=1))
+    assert rows(store.raw.read(spark).select("event_id", ingest.period_start())) == [(80, at(60))]
+    assert rows(store.quarantine.read(spark), "record_id") == [(61,)]
+    assert rows(store.dead_letters.read(spark), "line_id", "stage", "kept_line_id") == [
+        (50, "unrouted", None),
+        (60, "duplicate", 50),
+        (61, "contract", None),
+        (85, "duplicate", 80),
+    ]
+
+
+def test_a_period_needs_a_time_zone(spark, store):
+    with pytest.raises(ValueError, match="time zone"):
+        ingest.ingest_period(spark, "lines", "ranges", store, at().replace(tzinfo=None))
+
+
+def test_recovery_respects_claims_on_both_sides_and_scores_what_it_frees(spark, store, tmp_path):
+    slow, old = log_line(response_time_ms=100_000), log_line(endpoint="/old-catalog")
+    arrivals = [(0, slow), (10, slow), (30, log_line()), (55, old), (59, slow), (65, old)]
+    lines = [(minute, at(minute), text) for minute, text in arrivals]
+    lines_path, geo_path = job_inputs(write_inputs(tmp_path, syslog_lines=lines))
+    for minute in (60, 0):
+        ingest.ingest_period(spark, lines_path, geo_path, store, at(minute), timedelta(hours=1))
+    scoring.recover_and_score(spark, geo_path, store, REVISED_CONTRACT)
+    dead = rows(store.dead_letters.read(spark), "line_id", "kept_line_id")
+    assert dead == [(10, 30), (59, 30), (65, 55)]
+    for table in (store.raw, store.scored, store.alerts):
+        assert rows(table.read(spark), "event_id") == [(0,), (30,), (55,)]
+
+    first = snapshot(spark, store, "raw", "quarantine", "dead_letters", "scored", "alerts")
+    scoring.recover_and_score(spark, geo_path, store, REVISED_CONTRACT)
+    assert snapshot(spark, store, *first) == first
+    assert first["quarantine"] == []
+
+
 def test_a_retried_batch_that_moved_to_the_next_hour_is_stored_and_reported_once(spark, store):
     for batches in ([(1, 1, at(59)), (2, 10, at(59))], [(1, 1, at(61))]):
         Publisher(store).write_batches(frame(spark, SCORED_EVENT, batches))
