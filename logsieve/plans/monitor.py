@@ -42,7 +42,8 @@ class Evidence:
         """The store as it stands now.
 
         Scores are read only for the hours in which the two newest models served, and count once per
-        event and version. Alerts are read only if anyone reviews them.
+        event and version. Alerts are read only if anyone reviews them, and as each load raised
+        them, because the next micro-batch does not rewrite those files.
         """
         files, dataset = take_inventory(spark, store), F.col("dataset")
         models = files.where(dataset == "models").withColumn("object_path", F.col("relative_path"))
@@ -55,7 +56,7 @@ class Evidence:
             F.min_by("anomaly_score", "batch_id").alias("anomaly_score"),
             F.min("scored_at").alias("scored_at"),
         )
-        alerts = store.alerts.read(spark, [""] if store.reviews.exists(spark) else [])
+        alerts = store.raised_alerts.read(spark, [""] if store.reviews.exists(spark) else [])
         objects = files.where(dataset != "models")
         return cls(objects, models, scores, store.reviews.read(spark), alerts)
 

@@ -1,5 +1,6 @@
 """Everything that follows from scores: the scored table, alerts, quality reports and lineage."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,23 +14,21 @@ from logsieve.operators import lineage
 from logsieve.operators.alerts import alert_precedence, select_alerts
 from logsieve.operators.lineage import DatasetUse
 from logsieve.operators.quality import SCORED_SUITE, Suite, validate_batches
+from logsieve.plans import alerting
 from logsieve.schemas import RAW_EVENT, conform
-from logsieve.sources.key_value import Connect, put_items
+from logsieve.sources.key_value import Connect
 from logsieve.sources.store import ALERT_NUMBERS, Store
 from logsieve.sources.table import Table
 
 JOB_NAME = "scoring"
 
-# Streams count their batches from 0, so a backfill is never mistaken for one of theirs.
-BACKFILL_BATCH = -1
-
 
 @dataclass(frozen=True)
 class Publisher:
     """Writes scoring results to a store. Every write can be repeated without adding rows.
 
-    ``alert_sink`` opens a connection to a key-value store, which then receives each new alert at
-    least once. ``environment`` is a name for the audit table.
+    ``alert_sink`` opens a connection to a key-value store, which then receives each new or changed
+    alert at least once. ``environment`` is a name for the audit table.
     """
 
     store: Store
@@ -61,8 +60,7 @@ class Publisher:
         spark, store = scored.sparkSession, self.store
         store.scored.replace_load(self._as_batch(scored, batch_id), load)
         batch = store.scored.read(spark).where(F.col("load") == load)
-        with store.alerts.superseding(spark, [load]):
-            summary = self._follow_up(batch, load)
+        summary = self._follow_up(batch, load, alerting.hours_alerted_by(spark, store, load))
         self._record_completions(summary, batch, load)
 
     def write_batches(self, scored: DataFrame) -> None:
@@ -94,8 +92,11 @@ class Publisher:
         stamped = scored.withColumns(stamps | hour_parts("landed_at"))
         return conform(stamped, self.store.scored.schema)
 
-    def _follow_up(self, batch: DataFrame, load: str) -> DataFrame:
-        """Write report, audit entry and alerts from one aggregate of the batch, and return it."""
+    def _follow_up(self, batch: DataFrame, load: str, stale: Collection[str] = ()) -> DataFrame:
+        """Write report, audit entry and alerts from one aggregate of the batch, and return it.
+
+        ``stale`` are the hour folders that hold alerts of an earlier run of ``load``.
+        """
         figures = lineage.batch_figures(batch, self.alert_threshold) | {
             "model_version": F.max("model_version"),
             "anomaly_mode": F.get(F.collect_set("anomaly_mode"), 0),
@@ -108,25 +109,16 @@ class Publisher:
                 "environment": F.lit(self.environment),
             }
         )
+        alerts = select_alerts(batch, self.alert_threshold)
+        hours = {*stale, *(hour for (hour,) in summary.select(F.explode("alert_hours")).collect())}
         in_parallel(
             batch.sparkSession,
-            partial(self._raise_alerts, batch, summary, load),
+            partial(alerting.raise_alerts, alerts, hours, self.store, load, self.alert_sink),
             partial(self.store.reports.replace_load, summary, load),
             partial(self.store.audit.replace_load, entry, load),
         )
         return summary
 
-    def _raise_alerts(self, batch: DataFrame, summary: DataFrame, load: str) -> None:
-        """Store the alerts that no other load has raised. Only their own hours are consulted."""
-        spark, table = batch.sparkSession, self.store.alerts
-        if not (hours := [row[0] for row in summary.select(F.explode("alert_hours")).collect()]):
-            return
-        standing = table.read(spark, hours).where(F.col("load") != load)
-        alerts = select_alerts(batch, self.alert_threshold)
-        table.replace_load(alerts.join(standing.select("alert_id"), "alert_id", "left_anti"), load)
-        if self.alert_sink:
-            put_items(table.read(spark, hours).where(F.col("load") == load), self.alert_sink)
-
     def _record_completions(self, runs: DataFrame, scored: DataFrame, load: str) -> None:
         figures = ("rows", "null_share", "anomaly_rate")
         self._record(
@@ -152,7 +144,7 @@ def read_scores(spark: SparkSession, store: Store) -> DataFrame:
 
     ``is_alert`` tells whether the alert table holds the event.
     """
-    order = F.col("batch_id") != BACKFILL_BATCH, F.desc("batch_id"), "load"
+    order = alerting.best_informed_first()
     standing = F.rank().over(Window.partitionBy("event_id").orderBy(*order))
     ranked = store.scored.read(spark).withColumn("standing", standing)
     current = ranked.where(F.col("standing") == 1).drop("standing")

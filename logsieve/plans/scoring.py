@@ -7,8 +7,9 @@ from logsieve.models.bundle import Bundle
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
 from logsieve.operators.features import featurize, with_heuristic_score
 from logsieve.operators.quality import SCORED_SUITE, Suite
+from logsieve.plans.alerting import BACKFILL_BATCH
 from logsieve.plans.ingest import ingest, replay_lines
-from logsieve.plans.publishing import BACKFILL_BATCH, Publisher
+from logsieve.plans.publishing import Publisher
 from logsieve.sources.inputs import read_raw_events
 from logsieve.sources.key_value import Connect
 from logsieve.sources.store import Store

@@ -5,7 +5,7 @@ again replaces its rows and touches no other load, even in the same hour.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -135,10 +135,15 @@ class Store:
         """Events with their features and scores, by hour and load; a load is one batch."""
         return self._hourly("scored", _SCORED, "scored_at")
 
+    @property
+    def raised_alerts(self) -> Table:
+        """The alerts that each scoring load raised, whether they stand or not."""
+        return self._hourly("raised_alerts", _ALERT, "scored_at")
+
     @property
     def alerts(self) -> Table:
-        """The scoring jobs' alerts: one per ``alert_id``, under the load that raised it first."""
-        return self._hourly("alerts", _ALERT, "scored_at")
+        """The scoring jobs' alerts by hour: one per ``alert_id``, the backfill's if it has one."""
+        return replace(self._hourly("alerts", _ALERT, "scored_at"), partitions=HOUR_PARTS)
 
     @property
     def standing_alerts(self) -> Table:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from os.path import commonprefix
 
@@ -89,28 +89,19 @@ class Table:
         rows = reader.load(present, self.format, basePath=self.path)
         return rows.where(is_current(spark, self.path))
 
-    @contextmanager
-    def superseding(self, spark: SparkSession, loads: Collection[str]) -> Iterator[None]:
+    def superseding(self, spark: SparkSession, loads: Collection[str]) -> AbstractContextManager:
         """Once the block succeeds, ``loads`` hold only what it wrote.
 
         Spark replaces only the partitions that new rows fall in. Files that an earlier run left in
         others are noted as superseded.
         """
-        files = FileSystem(spark, self.path)
-        root = files.qualify(self.path)
 
-        def stored() -> set[str]:
-            pattern = f"{'*/' * self.partitions.index('load')}load={commonprefix([*loads])}*/part-*"
-            paths = (path.removeprefix(f"{root}/") for path in files.glob(f"{root}/{pattern}"))
-            owners = ((path, path.split("/")[-2].removeprefix("load=")) for path in paths)
-            return {path for path, load in owners if load in loads or main_load(load) in loads}
+        def is_theirs(path: str) -> bool:
+            load = path.split("/")[-2].removeprefix("load=")
+            return load in loads or main_load(load) in loads
 
-        earlier = stored()
-        yield
-        if earlier and (left_over := earlier & stored()):
-            noted = f"{root}/{_SUPERSEDED}"
-            others = set(files.read_json(noted) or ()) - earlier
-            files.write_json(noted, sorted(others | left_over))
+        folders = f"{'*/' * self.partitions.index('load')}load={commonprefix([*loads])}*"
+        return self._superseding(spark, [folders], is_theirs)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -143,6 +134,11 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and leave all others alone."""
         self._overwriting(self._writer(rows), "dynamic").save(self.path)
 
+    def replace_folders(self, rows: DataFrame, folders: Collection[str]) -> None:
+        """Make ``rows`` all that the partition ``folders`` hold, even those that get no row."""
+        with self._superseding(rows.sparkSession, folders):
+            self.replace(rows)
+
     def replace_load(self, rows: DataFrame, load: str) -> None:
         """Store ``rows`` under the partition column ``load``, in place of an earlier attempt.
 
@@ -193,6 +189,28 @@ class Table:
             winner = F.max(F.struct(*precedence, "_incoming", F.struct(*self.schema).alias("row")))
             self.replace(candidates.groupBy(*key).agg(winner["row"].alias("row")).select("row.*"))
 
+    @contextmanager
+    def _superseding(
+        self,
+        spark: SparkSession,
+        folders: Collection[str],
+        chosen: Callable[[str], bool] | None = None,
+    ) -> Iterator[None]:
+        """Supersede the files in ``folders``, or just those ``chosen``, that outlast the block."""
+        files = FileSystem(spark, self.path)
+        root = files.qualify(self.path)
+
+        def stored() -> set[str]:
+            paths = (path for folder in folders for path in files.glob(f"{root}/{folder}/part-*"))
+            return set(filter(chosen, (path.removeprefix(f"{root}/") for path in paths)))
+
+        earlier = stored()
+        yield
+        if earlier and (left_over := earlier & stored()):
+            noted = f"{root}/{_SUPERSEDED}"
+            others = set(files.read_json(noted) or ()) - earlier
+            files.write_json(noted, sorted(others | left_over))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return conform(rows.withColumns(self.derived()), self.schema)
 

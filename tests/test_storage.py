@@ -40,7 +40,7 @@ def test_replacing_leaves_other_partitions_alone(spark, table):
 
 def test_a_load_name_cannot_lead_out_of_the_table(spark, store):
     with pytest.raises(ValueError, match="a load is named"):
-        store.alerts.replace_load(spark.range(1), "x/../..")
+        store.raised_alerts.replace_load(spark.range(1), "x/../..")
 
 
 def test_items_are_put_from_the_executors(spark, tmp_path):
