@@ -10,8 +10,9 @@ whole thread, or all uses of a sentence, in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.execution import materialize
+from logsieve.execution import materialize, work_folder
 from logsieve.llm.texts import ROW_BITS, quotient, whole_text
+from logsieve.llm.workspace import Workspace
 from logsieve.operators.running import running
 
 # A line such as "On Monday, Sam wrote:" that introduces a quote, in five languages' usual words.
@@ -38,11 +39,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     sort by time, nulls first, and then by id. Repeated rows are one message; rows that only share
     an id, or have none, stay apart. Other columns are ignored, and an empty table gives no rows.
     """
+    space = Workspace(messages.sparkSession, work_folder(messages.sparkSession, "quotations"))
     in_order = ["sent_at", "message_id", "role", "text"]
     distinct = messages.select(*in_order[:-1], whole_text().alias("text")).distinct()
     numbered = distinct.orderBy(*in_order).withColumn("node", F.monotonically_increasing_id())
-    nodes = materialize(_parse(numbered))
-    places = _places_in_threads(materialize(_parents(nodes)))
+    nodes = space.table(_parse(numbered), "messages")
+    places = _places_in_threads(space.table(_parents(nodes), "replies"))
 
     def ids(node: str, name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(node), F.col("message_id").alias(name))
