@@ -49,6 +49,18 @@ def test_ingest_backfill_and_monitor(spark, store, tmp_path, capsys):
     assert not store.notifications.exists(spark)
 
 
+def test_ingest_takes_just_the_period_asked_for(spark, store, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"dev": {"store": {"root": store.root}}}))
+    lines = [(minute, at(minute), log_line()) for minute in (-1, 0, 119, 120)]
+    folder = write_inputs(tmp_path, syslog_lines=lines)
+    inputs = input_path(folder, "syslog_lines"), input_path(folder, "geo_ranges")
+    period = "--start", at().isoformat(), "--hours", "2"
+    main(["--settings", str(settings), "--environment", "dev", "ingest", *inputs, *period])
+    assert rows(store.raw.read(spark), "event_id") == [(0,), (119,)]
+    assert rows(store.dead_letters.read(spark)) == []
+
+
 def test_no_command_picks_an_environment_by_itself(capsys):
     with pytest.raises(SystemExit):
         main(["--settings", str(EXAMPLE_SETTINGS), "monitor"])
