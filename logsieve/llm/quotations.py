@@ -16,10 +16,14 @@ from logsieve.llm.workspace import Workspace
 from logsieve.operators.running import running
 
 # A line such as "On Monday, Sam wrote:" that introduces a quote, in five languages' usual words.
-ATTRIBUTION = r"(?m)^.*(?:wrote|writes|schrieb|a écrit|escribió|escreveu) ?:[ \t]*\n(?=\s*>)"
+# Looking at a line's last character first spares most lines the search for those words.
+ATTRIBUTION = (
+    r"(?m)^(?=.*+(?<=[: \t]))"
+    r".*(?:wrote|writes|schrieb|a écrit|escribió|escreveu) ?:[ \t]*\n(?=\s*>)"
+)
 
-# A sentence ends at its closing mark or at a blank line.
-SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n[ \t]*\n"
+# A sentence runs up to its closing mark or a blank line.
+SENTENCE = r"(?:[^.!?。！？\n]++|[.!?](?!\s)|\n(?![ \t]*+\n))++"
 
 # A link needs this many letters and digits, or else half of those quoted at that level.
 EVIDENCE = 40
@@ -40,10 +44,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     an id, or have none, stay apart. Other columns are ignored, and an empty table gives no rows.
     """
     space = Workspace(messages.sparkSession, work_folder(messages.sparkSession, "quotations"))
-    in_order = ["sent_at", "message_id", "role", "text"]
-    distinct = messages.select(*in_order[:-1], whole_text().alias("text")).distinct()
-    numbered = distinct.orderBy(*in_order).withColumn("node", F.monotonically_increasing_id())
-    nodes = space.table(_parse(numbered), "messages")
+    in_order = _parse(messages).distinct().orderBy("sent_at", "message_id", "role", "fingerprint")
+    numbered = in_order.withColumn("node", F.monotonically_increasing_id())
+    nodes = space.table(numbered.drop("sent_at", "fingerprint"), "messages")
     places = _places_in_threads(space.table(_parents(nodes), "replies"))
 
     def ids(node: str, name: str) -> DataFrame:
@@ -84,22 +87,26 @@ def format_chats(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Dat
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Split each text into its own ``text`` and the hashed sentences of all its ``levels``."""
+    """Split each text into its own ``text`` and the hashed sentences of all its ``levels``.
 
-    def line_parts(line: Column) -> Column:
-        marks = F.regexp_extract(line, r"^[ \t>]*", 0)
-        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        body = F.when(level == 0, line).otherwise(F.substr(line, F.length(marks) + 1))
-        return F.struct(level.alias("level"), body.alias("body"))
+    This comes before any shuffle, so quotes only ever travel as hashes. The ``fingerprint`` of the
+    whole text breaks ties, which keeps texts out of the sample that a sort takes of its keys.
+    """
+
+    def line_parts(line: Column, body: Column) -> Column:
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.octet_length(F.translate(marks, " \t", "")).alias("level")
+        return F.struct(level, F.when(marks.contains(">"), body).otherwise(line).alias("body"))
 
     def text_at(level: Column) -> Column:
         bodies = F.transform("lines", lambda line: F.when(line["level"] == level, line["body"]))
         return F.array_join(bodies, "\n", "")
 
     def sentences_at(level: Column) -> Column:
+        # Capitals also unite what small letters keep apart, such as "ß" and "ss".
         bare = F.transform(
-            F.split(F.lower(text_at(level)), SENTENCE_END),
-            lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""),
+            F.regexp_extract_all(text_at(level), F.lit(SENTENCE), 0),
+            lambda sentence: F.upper(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", "")),
         )
         hashed = F.transform(
             F.array_distinct(F.array_remove(bare, "")),
@@ -107,13 +114,20 @@ def _parse(messages: DataFrame) -> DataFrame:
         )
         return F.struct(level.alias("level"), hashed.alias("sentences"))
 
-    plain = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), ATTRIBUTION, "")
-    own = F.regexp_replace(text_at(F.lit(0)), r"\n{3,}", "\n\n")
-    return messages.withColumn("lines", F.transform(F.split(plain, "\n"), line_parts)).select(
-        "node",
-        "message_id",
-        "role",
-        F.btrim(own, F.lit("\n")).alias("text"),
+    text = whole_text()
+    plain = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    carried = ("sent_at", "message_id", "role")
+    split = messages.select(
+        *carried,
+        F.xxhash64(text).alias("fingerprint"),
+        F.split(F.regexp_replace(plain, ATTRIBUTION, ""), "\n").alias("lines"),
+    )
+    bodies = F.transform("lines", lambda line: F.ltrim(line, F.lit(" \t>")))
+    own = F.regexp_replace(F.btrim(text_at(F.lit(0)), F.lit("\n")), r"\n\n\n+", "\n\n")
+    return split.withColumn("lines", F.zip_with("lines", bodies, line_parts)).select(
+        *carried,
+        "fingerprint",
+        own.alias("text"),
         F.transform(F.array_distinct("lines.level"), sentences_at).alias("levels"),
     )
 

@@ -62,6 +62,22 @@ def test_quotes_may_be_rewrapped_trimmed_or_of_a_lost_message(spark):
     assert parents == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None, 7: 3, 8: None, 9: None, 10: 9}
 
 
+def test_sentences_end_at_marks_and_blank_lines_and_match_in_any_case(spark):
+    records = [
+        (1, 1, "user", "Die Straße ist gesperrt! Ο δρόμος μας κλείνει."),
+        (2, 2, "user", "> DIE STRASSE IST GESPERRT"),
+        (3, 3, "user", "> Ο ΔΡΌΜΟΣ ΜΑΣ ΚΛΕΊΝΕΙ"),
+        (4, 4, "user", "A heading\n \t\nVersion 3.14 is out.你好。再见"),
+        (5, 5, "user", "\t> a heading"),
+        (6, 6, "user", "> 再见"),
+        (7, 7, "user", "> Version 3"),
+        (8, 8, "user", "a.b\n" * 50_000),
+        (9, 9, "user", quote("A B " * 50_000)),
+    ]
+    parents = dict(rows(linked(spark, records), "message_id", "parent_id"))
+    assert parents == {1: None, 2: 1, 3: 1, 4: None, 5: 4, 6: 4, 7: None, 8: None, 9: 8}
+
+
 def test_odd_rows_have_defined_places_and_long_chats_continue_in_parts(spark):
     long = prose(1, 100_000)
     records = [
