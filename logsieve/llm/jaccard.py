@@ -1,4 +1,4 @@
-"""Group near copies by the exact Jaccard similarity of their word shingles.
+"""Join and group near copies by the exact Jaccard similarity of their word shingles.
 
 Similar sets have similar sizes, so sets meet only inside bands of size, and only where their rarest
 shingles coincide (see :mod:`logsieve.llm.shingles`). Those that meet are cut into tiles of bounded
@@ -8,9 +8,12 @@ see Sandes et al., "Bitmap Filter" (2017). Only pairs within that bound are inte
 
 A group of near copies is never compared pair by pair. A first pass tries each text against its
 likeliest partner, which links most groups in linear time. The second tries everything that is still
-apart, so the groups are those that all pairs would give.
+apart, so the groups are those that all pairs would give. Where the links themselves are wanted,
+:func:`similar_pairs` lists those between different texts, and :func:`count_links` counts all.
 """
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,8 +22,16 @@ from pyspark.sql import functions as F
 from logsieve.execution import fence, materialize
 from logsieve.llm import arrays
 from logsieve.llm.shingles import BLOCK_BYTES, profile_texts
-from logsieve.llm.texts import distinct_texts, document_key, keyed_rows, quotient
-from logsieve.llm.workspace import scratch
+from logsieve.llm.texts import (
+    digest,
+    distinct_texts,
+    document_key,
+    keyed_rows,
+    quotient,
+    text_bytes,
+    whole_text,
+)
+from logsieve.llm.workspace import Workspace, scratch
 from logsieve.operators.components import smallest_connected
 
 SHINGLE_WORDS = 5
@@ -33,6 +44,9 @@ BAND_RATIO = 1.5
 TILE_SHINGLES = 2**19
 _SET_WEIGHT = 256
 
+_TILE = ("centre", "band", "row", "column")
+_PAIR = "one long, other long, overlap long, both_sizes long"
+
 
 def near_copy_groups(documents: DataFrame, **options: int) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, and the smallest id it reaches, ``component_id``.
@@ -74,13 +88,8 @@ def group_texts(
     Returns each different text's ``digest``, set ``size``, ``component_id``, and whether it
     ``is_first`` in its group. The last two arguments size the tasks and never change the result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
     with scratch(documents.sparkSession, "near-copies") as space:
-        texts = space.table(distinct_texts(documents), "texts")
-        profiles = space.table(profile_texts(texts, width, percent, block_bytes), "profiles")
-        nodes = profiles.drop("shingles").withColumn("group", F.col("text_id"))
-        sets = profiles.where(F.col("commonness") > 0).select("text_id", "shingles")
+        texts, nodes, sets = _prepare(documents, space, width, percent, block_bytes)
         for arrange in (_likeliest_partners, _all_still_apart):
             meetings = space.table(arrange(_seats(nodes, percent)), "meetings")
             links = space.table(_compare(meetings, sets, percent, tile_shingles), "links")
@@ -102,6 +111,64 @@ def group_texts(
         )
 
 
+def similar_pairs(
+    documents: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """Every link of :func:`group_texts` between two different texts, once.
+
+    Returns the ``overlap`` in shingles, the Jaccard ``similarity``, and the ends ``one`` and
+    ``other``. An end stands for all rows with its text, and holds their smallest ``doc_id``, the
+    text's ``digest`` and the number of ``copies``. The smaller end is ``one``, a null id first.
+
+    A text that is null or has no words links with nothing, other columns are ignored, and an empty
+    table gives no rows. Tasks stay bounded, but n different texts that all resemble each other have
+    n * (n - 1) / 2 links; :func:`near_copy_groups` groups them without listing those.
+    """
+
+    def pair(members: pa.Table) -> pa.Table:
+        return _pair_tile(members, percent)
+
+    with scratch(documents.sparkSession, "similar-pairs") as space:
+        texts, nodes, sets = _prepare(documents, space, width, percent, block_bytes)
+        everyone = _all_still_apart(_seats(nodes, percent)).withColumn("is_probe", F.lit(True))
+        tiles = _tiles(space.table(everyone, "meetings"), sets, tile_shingles)
+        pairs = tiles.groupBy(*_TILE).applyInArrow(pair, _PAIR).distinct()
+        end = F.struct(F.col("first_id").alias("doc_id"), "digest", "copies")
+        for side in ("one", "other"):
+            ends = texts.select(F.col("text_id").alias(side), end.alias(f"{side}_end"))
+            pairs = pairs.join(ends, side)
+        return materialize(
+            pairs.select(
+                F.least("one_end", "other_end").alias("one"),
+                F.greatest("one_end", "other_end").alias("other"),
+                "overlap",
+                (F.col("overlap") / (F.col("both_sizes") - F.col("overlap"))).alias("similarity"),
+            )
+        )
+
+
+def count_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For every row: ``doc_id`` and ``n_links``, how many other rows it links with directly.
+
+    ``pairs`` are the :func:`similar_pairs` of ``documents``. Copies and repeated rows each count,
+    yet are never expanded into pairs. A text that is null or has no words has 0 links.
+    """
+    both_ways = (
+        F.struct(f"{own}.digest", f"{far}.copies") for own, far in permutations(("one", "other"))
+    )
+    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]").alias("has_words")
+    rows = documents.select("doc_id", digest(text_bytes()).alias("digest"), has_words)
+    own = rows.select("digest", F.col("has_words").cast("long").alias("copies"))
+    reached = own.union(pairs.select(F.inline(F.array(*both_ways))))
+    others = F.greatest(F.sum("copies") - 1, F.lit(0)).alias("n_links")
+    links = reached.groupBy("digest").agg(others)
+    return rows.join(fence(links), "digest").select("doc_id", "n_links")
+
+
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One bitmap per set, as a row of 64-bit words with at least four bits per shingle."""
     bits = max(64, 2 ** int(4 * sizes.max()).bit_length())
@@ -115,6 +182,18 @@ def overlap_bounds(one: np.ndarray, others: np.ndarray, both_sizes: np.ndarray)
     return (both_sizes - np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)) // 2
 
 
+def _prepare(
+    documents: DataFrame, space: Workspace, width: int, percent: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The different texts, each as a group of its own, and the sets that may have a partner."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    texts = space.table(distinct_texts(documents), "texts")
+    profiles = space.table(profile_texts(texts, width, percent, block_bytes), "profiles")
+    nodes = profiles.drop("shingles").withColumn("group", F.col("text_id"))
+    return texts, nodes, profiles.where(F.col("commonness") > 0).select("text_id", "shingles")
+
+
 def _band(size: Column) -> Column:
     return F.floor(F.log(BAND_RATIO, size)).cast("int")
 
@@ -168,6 +247,16 @@ def _all_still_apart(seats: DataFrame) -> DataFrame:
 
 def _compare(meetings: DataFrame, sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Try each meeting's probes against all its members, tile by tile; returns linked groups."""
+
+    def link(members: pa.Table) -> pa.Table:
+        return _link_tile(members, percent)
+
+    tiles = _tiles(meetings, sets, tile_shingles)
+    return tiles.groupBy(*_TILE).applyInArrow(link, "group long, joins long")
+
+
+def _tiles(meetings: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Cut each meeting into a grid in which every probe faces every member exactly once."""
     meeting, is_probe = ["centre", "band"], F.col("is_probe")
     weight = F.least(F.greatest("size", F.lit(_SET_WEIGHT)) / tile_shingles, F.lit(1))
     grids = meetings.groupBy(*meeting).agg(
@@ -186,7 +275,7 @@ def _compare(meetings: DataFrame, sets: DataFrame, percent: int, tile_shingles:
     across = F.transform(columns, lambda each: tile(row, each))
     tiles = F.when(is_probe, F.array_union(down, across)).otherwise(down)
     tiled = meetings.join(grids, meeting).join(sets, "text_id").select("*", F.inline(tiles))
-    tiled = tiled.select(
+    return tiled.select(
         *meeting,
         "row",
         "column",
@@ -196,11 +285,6 @@ def _compare(meetings: DataFrame, sets: DataFrame, percent: int, tile_shingles:
         (F.col("column") == column).alias("is_partner"),
     )
 
-    def link(members: pa.Table) -> pa.Table:
-        return _link_tile(members, percent)
-
-    return tiled.groupBy(*meeting, "row", "column").applyInArrow(link, "group long, joins long")
-
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Merge the groups of similar sets. Sets that are linked already are not compared again."""
@@ -213,7 +297,7 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         others = partners[joins[partners] != joins[probe]]
         both_sizes = sizes[others] + sizes[probe]
-        needed = -(-both_sizes * percent // (100 + percent))
+        needed = _needed_overlap(both_sizes, percent)
         possible = overlap_bounds(bitmaps[probe], bitmaps[others], both_sizes) >= needed
         for other, least in zip(others[possible], needed[possible]):
             low, high = sorted((joins[probe], joins[other]))
@@ -223,5 +307,35 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"group": groups[moved], "joins": joins[moved]})
 
 
+def _pair_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """The similar pairs of a tile whose groups are single texts, the probe's id being smaller."""
+    shingles, offsets = arrays.unpack(tile["shingles"], np.uint64)
+    sizes, ids = np.diff(offsets), tile["group"].to_numpy()
+    bitmaps = signatures(shingles, sizes)
+    partners = np.flatnonzero(tile["is_partner"].to_numpy())
+    found = [np.empty((4, 0), np.int64)]
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
+        others = partners[ids[partners] > ids[probe]]
+        both_sizes = sizes[others] + sizes[probe]
+        bounds = overlap_bounds(bitmaps[probe], bitmaps[others], both_sizes)
+        possible = bounds >= _needed_overlap(both_sizes, percent)
+        others, both_sizes = others[possible], both_sizes[possible]
+
+        theirs = shingles[arrays.ranges(offsets[others], sizes[others])]
+        shared = _held(shingles[offsets[probe] : offsets[probe + 1]], theirs)
+        overlaps = np.diff(arrays.offsets_of(shared)[arrays.offsets_of(sizes[others])])
+        tried = np.stack((np.full(len(others), ids[probe]), ids[others], overlaps, both_sizes))
+        found.append(tried[:, overlaps >= _needed_overlap(both_sizes, percent)])
+    return pa.table(list(np.hstack(found)), ["one", "other", "overlap", "both_sizes"])
+
+
+def _needed_overlap(both_sizes: np.ndarray, percent: int) -> np.ndarray:
+    return -(-both_sizes * percent // (100 + percent))
+
+
+def _held(ascending: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, shingles), mode="clip") == shingles
+
+
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    return np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
+    return np.count_nonzero(_held(one, other))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -37,6 +38,15 @@ def groups_of_all_pairs(texts: list[str], width: int, percent: int) -> list[tupl
     return [(number, len(sets[number]), group) for number, group in enumerate(groups)]
 
 
+def related_texts(chance: random.Random) -> list[str]:
+    texts = [prose(seed, chance.randint(20, 120)) for seed in range(12)]
+    for seed in range(200):
+        words = edited(chance.choice(texts), seed % 30, chance.randint(0, 4)).split()
+        texts.append(" ".join(words[: max(8, int(len(words) * chance.uniform(0.6, 1.3)))]))
+    letters = (chance.sample("abcdefghijklmn", chance.randint(1, 9)) for _ in range(150))
+    return [*texts, *map(" ".join, letters)]
+
+
 def test_the_query_matches_sql(spark, corpus_dir):
     assert_matches_sql(queries.near_copies(spark, corpus_dir), queries_sql.NEAR_COPIES, corpus_dir)
 
@@ -60,18 +70,48 @@ def test_bitmaps_never_understate_an_overlap(one, other):
 
 @pytest.mark.parametrize("width, percent", [(5, 75), (1, 75), (2, 50)])
 def test_groups_equal_those_of_all_pairs_across_blocks_bands_and_tiles(spark, width, percent):
-    chance = random.Random(width)
-    texts = [prose(seed, chance.randint(20, 120)) for seed in range(12)]
-    for seed in range(200):
-        words = edited(chance.choice(texts), seed % 30, chance.randint(0, 4)).split()
-        texts.append(" ".join(words[: max(8, int(len(words) * chance.uniform(0.6, 1.3)))]))
-    texts += [" ".join(chance.sample("abcdefghijklmn", chance.randint(1, 9))) for _ in range(150)]
+    texts = related_texts(random.Random(width))
     table = documents(spark, list(enumerate(texts)))
     sizes = {"block_bytes": 8_000, "tile_shingles": 2_000}
     found = near_copy_groups(table, width=width, percent=percent, **sizes)
     assert rows(found) == groups_of_all_pairs(texts, width, percent)
 
 
+@pytest.mark.parametrize("width, percent", [(5, 75), (1, 60)])
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
+    records = [*odd_documents(), *enumerate(related_texts(random.Random(width)), start=100)]
+    holders = defaultdict(list)
+    for doc_id, text, *_ in records:
+        holders[text or ""].append(doc_id)
+    sets = {text: shingles(text, width) for text in holders}
+    links = {text: len(ids) - 1 if sets[text] else 0 for text, ids in holders.items()}
+    first = {text: min(set(ids) - {None}, default=None) for text, ids in holders.items()}
+    expected = []
+    for one, other in combinations(filter(sets.get, holders), 2):
+        overlap = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - overlap
+        if 100 * overlap >= percent * union:
+            both = ((first[text], len(holders[text])) for text in (one, other))
+            low, high = sorted(both, key=lambda end: (end[0] is not None, end))
+            expected.append((*low, *high, overlap, overlap / union))
+            links[one] += len(holders[other])
+            links[other] += len(holders[one])
+
+    table = with_clashing_columns(documents(spark, records))
+    pairs = jaccard.similar_pairs(table, width, percent, block_bytes=200_000, tile_shingles=2_000)
+    ends = ("one.doc_id", "one.copies", "other.doc_id AS other_id", "other.copies AS other_copies")
+    assert len(expected) > 100
+    assert Counter(rows(pairs.selectExpr(*ends, "overlap", "similarity"))) == Counter(expected)
+    counts = Counter((doc_id, links[text]) for text, ids in holders.items() for doc_id in ids)
+    assert Counter(rows(jaccard.count_links(table, pairs))) == counts
+
+
+def test_no_documents_have_no_pairs(spark):
+    table = documents(spark, [])
+    pairs = jaccard.similar_pairs(table)
+    assert pairs.isEmpty() and jaccard.count_links(table, pairs).isEmpty()
+
+
 def test_exactly_three_quarters_link(spark):
     words = [f"w{number}" for number in range(300)]
     texts = [words[:104], words[:79], words[150:254], words[150:228]]
