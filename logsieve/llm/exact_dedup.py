@@ -78,16 +78,22 @@ class HashIndex:
     ) -> None:
         self._space = Workspace(spark, folder)
         self._bucket_bytes = bucket_bytes
-        empty = {"key_bits": key_bits, "slots": [1], "tables": {}, "schema": None}
-        self._manifest = self._space.read_manifest() or empty
+        empty = {"key_bits": key_bits, "slots": [1], "tables": {}, "schema": None, "batches": []}
+        self._manifest = empty | (self._space.read_manifest() or {})
 
     @property
     def directory(self) -> Directory:
         """The directory as last committed."""
         return Directory(tuple(self._manifest["slots"]))
 
-    def insert(self, documents: DataFrame) -> "HashIndex":
-        """Add a batch. Only buckets that receive rows or are split get rewritten."""
+    def insert(self, documents: DataFrame, batch: str | None = None) -> "HashIndex":
+        """Add a batch. Only buckets that receive rows or are split get rewritten.
+
+        A named ``batch`` is added once, so a job that is run again does not count its rows twice.
+        """
+        batches = self._manifest["batches"]
+        if batch in batches:
+            return self
         arrivals = self._as_entries(documents)
         directory, loads = self._grow(arrivals)
         unsplit = set(self.directory.slots)
@@ -111,6 +117,7 @@ class HashIndex:
             "slots": directory.slots,
             "tables": {name: buckets for name, buckets in tables.items() if buckets},
             "schema": entries.schema.jsonValue(),
+            "batches": batches if batch is None else [*batches, batch],
         }
         self._space.commit(manifest)
         self._space.discard(*tables.keys() - manifest["tables"].keys())

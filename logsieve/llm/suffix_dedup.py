@@ -45,18 +45,24 @@ class SuffixIndex:
         if not 8 <= head < length:
             raise ValueError("head must be at least 8 and less than length")
         self._space = space
-        empty = {"texts": [], "matches": [], "levels": [], "next_text_id": 0}
-        self._manifest = space.read_manifest() or empty | {"length": length, "head": head}
+        empty = {"texts": [], "matches": [], "levels": [], "batches": [], "next_text_id": 0}
+        self._manifest = empty | {"length": length, "head": head} | (space.read_manifest() or {})
 
     @property
     def level_sizes(self) -> list[int]:
         """The number of suffixes in each level, oldest and largest first."""
         return [size for _, size in self._manifest["levels"]]
 
-    def add(self, documents: DataFrame) -> "SuffixIndex":
-        """Index a batch, and note its matches with itself and with all earlier batches."""
+    def add(self, documents: DataFrame, batch: str | None = None) -> "SuffixIndex":
+        """Index a batch, and note its matches with itself and with all earlier batches.
+
+        A named ``batch`` is added once. Without a name, a job that is run again would find all of
+        its texts repeated.
+        """
         space, manifest = self._space, self._manifest
-        length, head = manifest["length"], manifest["head"]
+        length, head, batches = manifest["length"], manifest["head"], manifest["batches"]
+        if batch in batches:
+            return self
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in arrays.slices(batches):
@@ -82,6 +88,7 @@ class SuffixIndex:
             "texts": [*manifest["texts"], texts_name],
             "matches": [*manifest["matches"], space.save(matches, "matches")],
             "levels": [*levels, [space.save(level, "level"), size]],
+            "batches": batches if batch is None else [*batches, batch],
             "next_text_id": manifest["next_text_id"] if last_id is None else last_id + 1,
         }
         space.commit(manifest)

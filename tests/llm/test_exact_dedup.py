@@ -75,3 +75,10 @@ def test_survivors_are_whole_input_rows(spark):
     assert set(rows(kept)) <= set(rows(table))
     ids = [doc_id for (doc_id,) in rows(kept, "doc_id")]
     assert ids == [None, -5, 3, 4, 6, 7, 7, 8, 9, 10, 11, 20, 2**63 - 1]
+
+
+def test_a_named_batch_is_inserted_once_however_often_its_job_runs(spark, tmp_path):
+    batch = documents(spark, [(1, "a"), (2, "a"), (3, "b")])
+    for name in ("monday", "tuesday", "monday"):
+        index = HashIndex(spark, str(tmp_path)).insert(batch, name)
+    assert rows(index.entries(), "text", "copies") == [("a", 4), ("b", 2)]

@@ -76,3 +76,11 @@ def test_levels_merge_like_a_binary_counter_and_match_across_reopenings(spark, t
     found = rows(cut_spans(documents(spark, records), index.repeats()))
     assert found == without_repeats(records, 400)
     assert [doc_id for doc_id, _, spans, _ in found if spans] == [100, 101, 103, 104]
+
+
+def test_a_named_batch_that_is_added_again_does_not_repeat_itself(spark, tmp_path):
+    batch = documents(spark, [(1, prose(1, 200)), (2, prose(2, 200))])
+    for _ in range(2):
+        index = SuffixIndex(Workspace(spark, str(tmp_path))).add(batch, "monday")
+    assert index.repeats().isEmpty()
+    assert index.add(batch, "tuesday").repeats().count() == 2
