@@ -38,6 +38,9 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
 INDEX_SUFFIX = ".idx"
 
+# A header that has not ended after this many bytes is taken for damage, and reported as such.
+HEADER_BYTES = 16 * 2**20
+
 # The fastest deflate. Higher levels trade time for somewhat smaller archives.
 GZIP_LEVEL = 1
 
@@ -230,12 +233,14 @@ def _read_head(stream: BinaryIO) -> bytes:
         continue
     if line and not line.startswith(b"WARC/"):
         raise ValueError("a record does not start with a WARC version")
-    lines = [line]
+    head = bytearray(line)
     while line and line not in _BLANK_LINES:
-        if not (line := stream.readline()):
+        if not (line := stream.readline(HEADER_BYTES)):
             raise EOFError("the archive ends inside a header")
-        lines.append(line)
-    return b"".join(lines)
+        head += line
+        if len(head) > HEADER_BYTES:
+            raise ValueError("a header does not end")
+    return bytes(head)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -5,7 +5,13 @@ from pathlib import Path
 import pytest
 
 from logsieve.llm import queries, queries_sql
-from logsieve.llm.warc import normalize_archives, read_index, read_records, write_archives
+from logsieve.llm.warc import (
+    HEADER_BYTES,
+    normalize_archives,
+    read_index,
+    read_records,
+    write_archives,
+)
 from tests.llm.corpora import SCHEMAS, assert_matches_sql, prose, with_clashing_columns
 from tests.support import frame, rows
 
@@ -78,8 +84,9 @@ def test_the_index_reaches_single_records_of_a_foreign_archive_also_after_a_reru
         gzip.compress(b"WARC/1.1\r\nContent-Length: -1\r\n\r\n"),
         gzip.compress(record(1, prose(1, 500).encode()))[:-200],
         b"not gzip",
+        gzip.compress(record(1, b"").replace(b"resource", b"x" * HEADER_BYTES)),
     ],
-    ids=["block", "header", "version", "length", "stream", "frame"],
+    ids=["block", "header", "version", "length", "stream", "frame", "endless"],
 )
 def test_a_broken_archive_keeps_its_whole_records_and_is_reported(spark, tmp_path, ending):
     report = normalize(spark, tmp_path, gzip.compress(record(0, b"fine")) + ending)
