@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    python corpus_pipeline.py FOLDER_WITH_TABLES OUTPUT_FOLDER
+    python corpus_pipeline.py FOLDER_WITH_TABLES OUTPUT_FOLDER [--work SHARED_FOLDER]
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the rows they keep, with the columns they were
@@ -11,6 +11,7 @@ length are read whole, and an empty table stays empty.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logsieve.execution import work_folder
 from logsieve.llm import decontamination, exact_dedup, jaccard, packing, queries
@@ -53,27 +54,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each reads what the one before wrote to shared storage."""
-    space = Workspace(spark, work_folder(spark, "corpus"))
-    docs = read_input_as_stored(spark, sf_dir, "documents")
-    written: list[str] = []
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        written.append(space.save(result, name))
-        space.discard(*written[:-1])
-        docs = space.load(written[-1], schema=result.schema)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each reads what the one before wrote to shared storage.
+
+    The folder ``work``, by default a new one, records each finished stage with its number of rows.
+    A run that is given the folder of one that died goes on after the last of them; the input tables
+    must not have changed in between.
+    """
+    space = Workspace(spark, work or work_folder(spark, "corpus"))
+    progress = space.read_manifest() or {"input": sf_dir, "rows": {}, "table": None}
+    if progress["input"] != sf_dir:
+        raise ValueError(f"{space.folder} holds a run on {progress['input']}, not on {sf_dir}")
+
+    def latest() -> DataFrame:
+        if progress["table"] is None:
+            return read_input_as_stored(spark, sf_dir, "documents")
+        return space.load(progress["table"], schema=StructType.fromJson(progress["schema"]))
+
+    for name, stage in STAGES[len(progress["rows"]) :]:
+        result, consumed = stage(spark, latest(), sf_dir), progress["table"]
+        progress.update(table=space.save(result, name), schema=result.schema.jsonValue())
+        progress["rows"][name] = latest().count()
+        space.commit(progress)
+        space.discard(consumed)
+    return latest()
 
 
 def main() -> None:
-    """Run the stages and write whole sequences."""
+    """Run the stages, write whole sequences, and print how many rows each stage gave."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume")
     arguments = parser.parse_args()
-    pieces = run(build_session("corpus-pipeline"), arguments.tables)
-    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+    spark = build_session("corpus-pipeline")
+    work = arguments.work or work_folder(spark, "corpus")
+    packing.assemble_sequences(run(spark, arguments.tables, work)).write.parquet(arguments.output)
+    for name, count in Workspace(spark, work).read_manifest()["rows"].items():
+        print(f"{name}: {count} rows")
 
 
 if __name__ == "__main__":
