@@ -1,7 +1,10 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from logsieve.llm.jaccard import near_copy_groups
+from logsieve.llm.workspace import Workspace
 from tests.llm.corpora import (
     documents,
     odd_documents,
@@ -48,5 +51,30 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, odd_dir):
     assert rows(pack(spark, table, odd_dir).where("piece = 0"), "doc_id") == rows(table, "doc_id")
 
 
+def test_a_run_that_died_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, documents=[(1, "a"), (2, "a"), (3, "b")])
+    work, seen = str(tmp_path / "work"), []
+
+    def dedup(spark, docs, sf_dir):
+        seen.append("dedup")
+        return corpus_pipeline.drop_exact_copies(spark, docs, sf_dir)
+
+    def fails_once(spark, docs, sf_dir):
+        seen.append("fails_once")
+        if seen.count("fails_once") == 1:
+            raise OSError("the store is away")
+        return docs.where("text = 'a'")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dedup", dedup), ("filter", fails_once)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, folder, work)
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, folder, work), "doc_id") == [(2,)]
+    assert seen == ["dedup", "fails_once", "fails_once"]
+    assert Workspace(spark, work).read_manifest()["rows"] == {"dedup": 2, "filter": 1}
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run(spark, data_dir("sf0.001"), work)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
