@@ -1,16 +1,16 @@
 """Rebuild conversations from mail or forum messages that only quote what they answer.
 
 Lines that start with ``>`` are quoted, one level per mark. Each level is cut into sentences, which
-are hashed without case, spacing and punctuation, so a quote may be rewrapped or trimmed. A quoted
-sentence points to the latest earlier message that wrote it, and a message answers the one that most
-of its shallowest quote points to. Everything runs as built-in expressions, and no step gathers a
-whole thread, or all uses of a sentence, in one task.
+are hashed without case, spacing and punctuation, so a quote may be rewrapped or trimmed. A message
+answers the earlier one that wrote most of its shallowest quote. One that wrote just that quote
+comes before one that wrote more, above all if it also quotes the next level; only then does the
+latest win. Everything runs as built-in expressions, and no step gathers a whole thread in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.execution import materialize, work_folder
+from logsieve.execution import fence, materialize, work_folder
 from logsieve.llm.texts import ROW_BITS, quotient, whole_text
 from logsieve.llm.workspace import Workspace
 from logsieve.operators.running import running
@@ -30,6 +30,9 @@ EVIDENCE = 40
 
 TURNS_PER_PART = 256
 
+_QUOTE = ["node", "level"]
+_PASSAGE = ["passage", "size"]
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Thread rows of ``message_id``, ``sent_at``, ``role`` and ``text``.
@@ -47,7 +50,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     in_order = _parse(messages).distinct().orderBy("sent_at", "message_id", "role", "fingerprint")
     numbered = in_order.withColumn("node", F.monotonically_increasing_id())
     nodes = space.table(numbered.drop("sent_at", "fingerprint"), "messages")
-    places = _places_in_threads(space.table(_parents(nodes), "replies"))
+    places = _places_in_threads(space.table(_parents(nodes, space), "replies"))
 
     def ids(node: str, name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(node), F.col("message_id").alias(name))
@@ -132,29 +135,97 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
-def _parents(nodes: DataFrame) -> DataFrame:
+def _parents(nodes: DataFrame, space: Workspace) -> DataFrame:
     """The ``parent`` of each ``node`` that has one. It is always earlier, so there is no cycle."""
+    level = F.col("level")
+    found = space.table(_whole_originals(nodes, space), "whole")
     levels = nodes.select("node", F.inline("levels"))
+    settled = found.select("node", level.alias("settled"))
+    quotes = levels.where(level > 0).join(settled, "node", "left")
+    nearer = quotes.where(F.col("settled").isNull() | (level < F.col("settled")))
+    nearer = space.table(nearer.drop("settled"), "quotes")
+    if not nearer.isEmpty():
+        found = found.unionByName(_partial_originals(nearer, levels.where(level == 0), space))
+    return found.groupBy("node").agg(F.min_by("original", "level").alias("parent"))
+
+
+def _whole_originals(nodes: DataFrame, space: Workspace) -> DataFrame:
+    """Each ``node``'s shallowest ``level`` that is all an earlier ``original`` wrote.
+
+    A level is looked up alone and together with the next, which tells apart equal answers to
+    different questions.
+    """
+
+    def hashed(each: Column) -> Column:
+        passages = F.sort_array(each["sentences"]["passage"])
+        return F.when(F.size(passages) > 0, F.xxhash64(passages))
+
+    hashes = F.map_from_arrays("levels.level", F.transform("levels", hashed))
+    levels = nodes.select("node", hashes.alias("hashes"))
+    levels = levels.select("*", F.explode("hashes").alias("level", "alone")).dropna(subset="alone")
+    deeper = F.try_element_at("hashes", F.col("level") + 1)
+    keys = F.array("alone", F.when(deeper.isNotNull(), F.xxhash64("alone", deeper)))
+    uses = levels.select(*_QUOTE, F.posexplode(keys).alias("context", "key")).dropna(subset="key")
+    traced = _trace(space.table(uses, "levels"), ["context", "key"])
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "context", "original"))
+    return traced.groupBy("node").agg(
+        F.min("level").alias("level"), best["original"].alias("original")
+    )
+
+
+def _partial_originals(quotes: DataFrame, own: DataFrame, space: Workspace) -> DataFrame:
+    """For each quote, the earlier ``original`` that wrote most of it, and of equals the latest.
+
+    The latest writers of its sentences set a score to beat. A message whose rarest quoted sentence
+    is a given one can ``reach`` only that and the commoner ones, so all writers of a sentence are
+    tried just where this could beat the score. That spares most footers and loses no winner.
+    """
     quoted = F.aggregate("sentences.size", F.lit(0), lambda total, size: total + size)
-    uses = levels.withColumn("quoted", quoted).select(
-        "node", "level", "quoted", F.inline("sentences")
+    quotes = quotes.withColumn("needed", F.least(F.lit(EVIDENCE), quoted / 2))
+    asked = quotes.select(*_QUOTE, "needed", F.inline("sentences"))
+    written = own.select(*_QUOTE, F.inline("sentences"))
+    written = space.table(written.join(asked, _PASSAGE, "left_semi"), "written")
+    traced = _trace(asked.unionByName(written, allowMissingColumns=True), _PASSAGE)
+    commonest_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("writers"), *_PASSAGE)
+    known = space.table(traced.withColumn("reach", F.sum("size").over(commonest_first)), "known")
+    writers = written.select(F.col("node").alias("original"), *_PASSAGE)
+
+    def tally(sentences: DataFrame) -> DataFrame:
+        return sentences.groupBy(*_QUOTE, "needed", "original").agg(F.sum("size").alias("matched"))
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        tried = fence(candidates).join(known.drop("original"), _QUOTE)
+        return tally(tried.join(writers, ["original", *_PASSAGE], "left_semi"))
+
+    def leading(scores: DataFrame) -> DataFrame:
+        best = F.max(F.struct("matched", "original")).alias("best")
+        return scores.groupBy(*_QUOTE, "needed").agg(best)
+
+    rarest = known.groupBy(*_QUOTE).agg(F.max_by("original", "reach").alias("original"))
+    so_far = space.table(leading(tally(known).union(scored(rarest))), "leading")
+    at_most = F.struct(F.col("reach").alias("matched"), "original")
+    promising = known.join(so_far.drop("needed"), _QUOTE).where(
+        (at_most > F.col("best")) & (F.col("reach") >= F.col("needed"))
     )
+    rivals = promising.drop("original").join(writers, _PASSAGE)
+    rivals = rivals.where(F.col("original") < F.col("node")).select(*_QUOTE, "original").distinct()
+    winners = leading(so_far.select(*_QUOTE, "needed", "best.*").unionByName(scored(rivals)))
+    return winners.where(F.col("best.matched") >= F.col("needed")).select(*_QUOTE, "best.original")
+
+
+def _trace(uses: DataFrame, by: list[str]) -> DataFrame:
+    """The quoted uses that have earlier ``writers``, the latest of them being ``original``."""
+    is_own = F.col("level") == 0
     # Within a message the quotes come first, so that they cannot point to the message itself.
     traced = running(
         uses,
-        by=["passage", "size"],
+        by=by,
         order=["node", F.desc("level")],
         block=F.shiftright("node", ROW_BITS),
-        maxima={"original": F.when(F.col("level") == 0, F.col("node"))},
-    )
-    votes = (
-        traced.where((F.col("level") > 0) & F.col("original").isNotNull())
-        .groupBy("node", "level", "quoted", "original")
-        .agg(F.sum("size").alias("matched"))
-        .where(F.col("matched") >= F.least(F.lit(EVIDENCE), F.col("quoted") / 2))
+        sums={"writers": is_own.cast("long")},
+        maxima={"original": F.when(is_own, F.col("node"))},
     )
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "matched", "original"))
-    return votes.groupBy("node").agg(best["original"].alias("parent"))
+    return traced.where(~is_own & F.col("original").isNotNull())
 
 
 def _places_in_threads(replies: DataFrame) -> DataFrame:

@@ -62,6 +62,45 @@ def test_quotes_may_be_rewrapped_trimmed_or_of_a_lost_message(spark):
     assert parents == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None, 7: 3, 8: None, 9: None, 10: 9}
 
 
+def test_a_later_writer_of_the_same_footer_takes_no_reply(spark):
+    footer = f"{prose(1, 50)}."
+    records = [
+        (1, 1, "user", f"Hello. Is the build broken? {footer}"),
+        (2, 2, "user", f"Lunch is at noon. {footer}"),
+        (3, 3, "user", quote(f"Hello. Is the build broken? {footer}") + "\nYes."),
+        (4, 4, "user", quote(f"Is the build broken? {footer}") + "\nNo."),
+        (5, 5, "user", quote(footer)),
+    ]
+    parents = dict(rows(linked(spark, records), "message_id", "parent_id"))
+    assert parents == {1: None, 2: None, 3: 1, 4: 1, 5: 2}
+
+
+def test_equal_answers_are_told_apart_by_what_they_quote(spark):
+    first, second = f"> {QUESTION}\n{ANSWER}", f"> How do I renew a certificate?\n{ANSWER}"
+    mails = [QUESTION, "How do I renew a certificate?", first, second, quote(first), quote(second)]
+    found = linked(spark, [(number, number, "user", mail) for number, mail in enumerate(mails)])
+    assert rows(found, "message_id", "parent_id")[2:] == [(2, 0), (3, 1), (4, 2), (5, 3)]
+
+
+def test_parents_equal_those_of_scoring_every_earlier_message(spark):
+    chance = random.Random(2)
+    pool = [letter * chance.choice([5, 10, 20, 30]) for letter in "abcdefghijklmnopqrstuvwx"]
+    own, quoted = (
+        [set(chance.choices(pool, range(1, 25), k=chance.randint(1, 6))) for _ in range(300)]
+        for _ in range(2)
+    )
+
+    def parent(node: int) -> int | None:
+        wanted = quoted[node]
+        scores = ((len("".join(wanted & own[n])), wanted == own[n], n) for n in range(node))
+        matched, _, best = max(scores, default=(0, False, None))
+        return best if matched >= min(40, len("".join(wanted)) / 2) else None
+
+    mails = [f"> {'. '.join(theirs)}\n{'. '.join(ours)}" for theirs, ours in zip(quoted, own)]
+    found = linked(spark, [(number, number, "user", mail) for number, mail in enumerate(mails)])
+    assert rows(found, "message_id", "parent_id") == [(node, parent(node)) for node in range(300)]
+
+
 def test_sentences_end_at_marks_and_blank_lines_and_match_in_any_case(spark):
     records = [
         (1, 1, "user", "Die Straße ist gesperrt! Ο δρόμος μας κλείνει."),
