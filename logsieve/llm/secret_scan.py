@@ -37,16 +37,30 @@ BASE_PATTERNS = (
     Pattern("hex", r"[0-9a-f]{32,}", shortest=32),
 )
 
-# Reported only if it mixes cases and digits, is judged live, and is not a base span already.
+# Reported only if it mixes cases and digits, is judged live or shared, and is no base span already.
 OWNED = Pattern("owned", r"[A-Za-z0-9+_-]{20,}", shortest=20)
 
+# The same over slashes, unless it starts in a host name. If it counts, it replaces its parts.
+SLASHED = Pattern(
+    "owned",
+    r"(?<![\w+/-])(?=[\w+-]*+/)(?!(?<=\.)[a-z]{2,}+/)[\w+/-]{20,}",
+    shortest=20,
+)
+
+# A run with slashes is a path if plain words between them have this many letters, or if less than
+# this share of its characters is followed by another sort. In random base64 about 0.6 are.
+PATH_LETTERS = 6
+RANDOM_CHANGES = 0.25
+_PATH_WORD = r"(?<![^/])[A-Z]?[a-z]{3,}+(?![^/])"
+_CHANGE = r"[a-z](?=[A-Z0-9+])|[A-Z](?=[a-z0-9+])|[0-9](?=[A-Za-z+])"
+
 # Words by which authors mark a value as made up.
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx"
 
 # Bits per character below which a value looks typed rather than generated.
 LIVE_ENTROPY = 3.0
 
-_PATTERNS = (*BASE_PATTERNS, OWNED)
+_PATTERNS = (*BASE_PATTERNS, OWNED, SLASHED)
 
 
 def scan_secrets(
@@ -80,10 +94,16 @@ def scan_secrets(
     )
     finding = F.struct("kind", "start", "end", "sha256", "repositories", "owners", "verdict")
     ordered = F.sort_array(F.collect_list(F.struct("start", "pattern", finding.alias("finding"))))
+    is_base = F.col("kind") != OWNED.kind
+    is_key = ~is_base & F.col("is_mixed") & F.col("verdict").isin("live", "shared")
+    widest_first = Window.partitionBy("row").orderBy("start", F.desc("end"))
+    before = widest_first.rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.zeroifnull(F.max(F.when(is_key, F.col("end"))).over(before))
     findings = (
         spans.join(fence(holders), "sha256")
         .withColumn("verdict", verdict)
-        .where((F.col("kind") != OWNED.kind) | (F.col("is_new") & (F.col("verdict") == "live")))
+        .withColumn("is_part", F.col("end") <= covered)
+        .where(is_base | (is_key & F.col("is_new") & ~F.col("is_part")))
         .groupBy("row")
         .agg(ordered["finding"].alias("findings"))
     )
@@ -104,12 +124,24 @@ def entropy(value: Column) -> Column:
     return F.aggregate(shares, F.lit(0.0), lambda bits, part: bits - part * F.log2(part))
 
 
+def _is_mixed(value: Column) -> Column:
+    """Whether a value mixes cases and digits, and does not read as a path."""
+    letters = F.length(value) - F.length(F.regexp_replace(value, _PATH_WORD, ""))
+    changes = F.regexp_count(value, F.lit(_CHANGE))
+    is_regular = (letters >= PATH_LETTERS) | (changes < RANDOM_CHANGES * F.length(value))
+    is_path = value.contains("/") & is_regular
+    return value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]") & ~is_path
+
+
 def _with_candidates(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """The one pass over the texts. Only a text with a match is searched again for the gaps."""
     texts = documents.select(
         "doc_id", repository.alias("repository"), owner.alias("owner"), whole_text().alias("text")
     )
-    matches = {each.kind: F.regexp_extract_all("text", F.lit(each.regex), 0) for each in _PATTERNS}
+    matches = {
+        f"matches_{number}": F.regexp_extract_all("text", F.lit(each.regex), 0)
+        for number, each in enumerate(_PATTERNS)
+    }
     return texts.withColumns(matches).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -121,7 +153,7 @@ def _with_candidates(documents: DataFrame, repository: Column, owner: Column) ->
 
 def _candidates(pattern: Pattern) -> Column:
     """Describe each match; ``advance`` is how far it ends after the end of the one before."""
-    matches = F.col(pattern.kind)
+    matches = F.col(f"matches_{_PATTERNS.index(pattern)}")
     gaps = F.slice(F.split("text", pattern.regex), 1, F.size(matches))
     values = F.transform(matches, lambda each: F.regexp_extract(each, pattern.regex, pattern.group))
 
@@ -137,7 +169,7 @@ def _candidates(pattern: Pattern) -> Column:
             F.sha2(value, 256).alias("sha256"),
             entropy(value).alias("entropy"),
             value.rlike(PLACEHOLDER).alias("is_placeholder"),
-            (value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]")).alias("is_mixed"),
+            _is_mixed(value).alias("is_mixed"),
         )
 
     found = F.arrays_zip(gaps, matches, values).cast(
@@ -157,5 +189,5 @@ def _spans(scanned: DataFrame) -> DataFrame:
         .withColumn("end", F.sum("advance").over(in_order))
         .where("is_long")
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("is_new", F.col("is_mixed") & is_first)
+        .withColumn("is_new", is_first)
     )

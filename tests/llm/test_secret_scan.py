@@ -69,10 +69,27 @@ def test_owners_and_not_copies_make_a_value_an_example(spark):
     assert found[300] == [(1, 1, "weak"), (1, 1, "example")]
 
 
-def test_a_bare_random_string_is_added_only_if_one_owner_holds_it(spark):
+def test_a_bare_random_string_is_added_until_its_owners_make_it_an_example(spark):
     records = [
         (1, f"🙂 {RANDOM} {OTHER_RANDOM} Donaudampfschifffahrtsgesellschaft", "app", "ann"),
         (2, f"{OTHER_RANDOM} token={RANDOM[::-1]}", "app", "bo"),
     ]
-    found = findings(spark, records, "kind", "start", "end")
-    assert found == {1: [("owned", 2, 22)], 2: [("assign", 27, 47)]}
+    records += [(3 + n, OTHER_RANDOM[::-1], "docs", f"owner {n}") for n in range(3)]
+    assert findings(spark, records, "kind", "start", "end", "verdict") == {
+        1: [("owned", 2, 22, "live"), ("owned", 23, 43, "shared")],
+        2: [("owned", 0, 20, "shared"), ("assign", 27, 47, "live")],
+        **dict.fromkeys((3, 4, 5), []),
+    }
+
+
+def test_a_bare_key_runs_over_slashes_but_a_path_does_not(spark):
+    spans = {
+        "key Zr5Tq8Wm1Xk4/b7Nc2Vd9/Lp3Gf6Hs0Jy end": [(4, 37)],
+        f"{RANDOM}/x8Q": [(0, 24)],
+        f"https://host.org/v1/{OTHER_RANDOM}": [(20, 40)],
+        f"/srv/keys/{OTHER_RANDOM}": [(10, 30)],
+        "src/main/java/Http2Client 2024/01/15/Report_final-v2": [],
+        f"token={RANDOM[::-1]}/x8Q": [(6, 30)],
+    }
+    records = [(number, text, "app", "ann") for number, text in enumerate(spans)]
+    assert findings(spark, records, "start", "end") == dict(enumerate(spans.values()))
