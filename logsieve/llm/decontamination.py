@@ -11,24 +11,24 @@ Words are runs of letters and digits, in lower case; a Chinese or Japanese chara
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logsieve.execution import ROW_BYTES, join_side, materialize
 from logsieve.llm import arrays
-from logsieve.llm.texts import document_key, keyed_rows, whole_text
+from logsieve.llm.texts import document_key, keyed_rows, quotient, whole_text
+from logsieve.llm.workspace import scratch
 
 ERROR_PERCENT = 20
 
-# The benchmark is broadcast in blocks of this much text, and the corpus is read once for each.
+# A benchmark that takes at most this much once hashed is broadcast. A larger one is joined.
 BLOCK_BYTES = 16 * 2**20
 
 _WORD_BYTES = frozenset((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
@@ -37,6 +37,7 @@ _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
 _WORD_BY_ITSELF = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 _MATCH = "distance int, item_words int, end_word long"
+_CUT = "words binary, hashes binary, starts binary, widths binary"
 
 
 def find_leaks(
@@ -60,9 +61,11 @@ def find_leaks(
     corpus = documents.select(document_key().alias("document"), text)
     keys = corpus.schema["document"], items.schema["item_id"]
     schema = StructType([*keys, *StructType.fromDDL(_MATCH)])
-    blocks = _blocks(items.select("item_id", text), block_bytes)
-    found = (_search(corpus, PieceTable(block, error_percent), schema) for block in blocks)
-    return reduce(DataFrame.union, found)
+    cut = materialize(_cut(items.select("item_id", text), error_percent))
+    sizes = (F.octet_length(name).cast("long") for name in StructType.fromDDL(_CUT).names)
+    row_bytes = sum(sizes, F.octet_length(F.to_json(F.struct("item_id"))) + ROW_BYTES)
+    fits = cut.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= block_bytes
+    return (_search if fits else _search_by_join)(corpus, cut, error_percent, schema)
 
 
 def mark_contaminated(documents: DataFrame, items: DataFrame, **options: int) -> DataFrame:
@@ -112,24 +115,15 @@ def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class PieceTable:
-    """The pieces of a block of items, sorted by hash, behind a bitmap that spares most lookups."""
+    """The pieces of some cut items, sorted by hash, behind a bitmap that spares most lookups."""
 
-    def __init__(self, items: list[Row], error_percent: int) -> None:
-        self.item_ids = [item.item_id for item in items]
-        self.words, self.offsets = _words(pa.array([item.text for item in items], pa.string()))
+    def __init__(self, cut: pa.Table, error_percent: int) -> None:
+        self.item_ids = cut["item_id"].combine_chunks()
+        self.words, self.offsets = arrays.unpack(cut["words"], np.uint64)
         self.lengths = np.diff(self.offsets)
         self.budgets = self.lengths * error_percent // 100
-
-        counts = np.where(self.lengths > 0, self.budgets + 1, 0)
-        owners = np.repeat(np.arange(len(items)), counts)
-        numbers = arrays.ranges(np.zeros_like(counts), counts)
-        starts, ends = ((numbers + end) * self.lengths[owners] // counts[owners] for end in (0, 1))
-        self.widths = np.unique(ends - starts).tolist()
-        hashes = np.zeros(len(owners), np.uint64)
-        for width in self.widths:
-            chosen = ends - starts == width
-            positions = (self.offsets[owners] + starts)[chosen]
-            hashes[chosen] = arrays.hashed_grams(self.words, width)[positions]
+        owners, hashes, starts, widths = _pieces(cut)
+        self.widths = np.unique(widths).tolist()
 
         order = np.argsort(hashes)
         self.hashes, self.owners, self.starts = hashes[order], owners[order], starts[order]
@@ -174,10 +168,16 @@ class PieceTable:
         begins = np.concatenate([at - start for start, at in hits])
         lows = np.maximum(begins - self.budgets[item], offsets[texts])
         highs = np.minimum(begins + self.lengths[item] + self.budgets[item], offsets[texts + 1])
-        order = np.argsort(lows)
-        texts, lows, highs = texts[order], lows[order], np.maximum.accumulate(highs[order])
-        opens = np.concatenate(([True], lows[1:] >= highs[:-1]))
-        return zip(texts[opens], lows[opens], highs[np.roll(opens, -1)])
+        firsts, lows, highs = _merged(lows, highs)
+        return zip(texts[firsts], lows, highs)
+
+
+def _merged(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite overlapping stretches: the number of each union's first, and the union's bounds."""
+    order = np.argsort(lows)
+    lows, highs = lows[order], np.maximum.accumulate(highs[order])
+    opens = np.concatenate(([True], lows[1:] >= highs[:-1]))
+    return order[opens], lows[opens], highs[np.roll(opens, -1)]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,35 +186,137 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hashed_words(texts, _FOLDING)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in lists of at most ``block_bytes`` and one more item, fetched one at a time."""
-    items = items.withColumn("size", F.octet_length("text") + ROW_BYTES)
-    total = items.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    block, size = [], 0
-    for item in items.repartition(total // block_bytes + 1).toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item.size
-    yield block
-
+def _cut(items: DataFrame, error_percent: int) -> DataFrame:
+    """Each numbered ``item`` with its hashed words and its pieces' hashes, starts and widths."""
+    schema = StructType([items.schema["item_id"], *StructType.fromDDL(_CUT)])
+    arrow_schema = to_arrow_schema(schema)
 
-def _search(corpus: DataFrame, pieces: PieceTable, schema: StructType) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches):
+            words, offsets = _words(part["text"])
+            lengths = np.diff(offsets)
+            counts = np.where(lengths > 0, lengths * error_percent // 100 + 1, 0)
+            owners = np.repeat(np.arange(len(part)), counts)
+            numbers = arrays.ranges(np.zeros_like(counts), counts)
+            starts, ends = ((numbers + end) * lengths[owners] // counts[owners] for end in (0, 1))
+            hashes, widths = np.zeros(len(owners), np.uint64), ends - starts
+            for width in np.unique(widths).tolist():
+                positions = (offsets[owners] + starts)[widths == width]
+                hashes[widths == width] = arrays.hashed_grams(words, width)[positions]
+            bounds = arrays.offsets_of(counts)
+            pieces = (arrays.pack(each, bounds) for each in (hashes, starts, widths))
+            columns = [part["item_id"], arrays.pack(words, offsets), *pieces]
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    return items.mapInArrow(cut, schema).withColumn("item", F.monotonically_increasing_id())
+
+
+def _pieces(cut: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For each piece of these cut items: its item's row, its hash, its start and its width."""
+    hashes, offsets = arrays.unpack(cut["hashes"], np.uint64)
+    starts, widths = (arrays.unpack(cut[name], np.int64)[0] for name in ("starts", "widths"))
+    return np.repeat(np.arange(len(cut)), np.diff(offsets)), hashes, starts, widths
+
+
+def _search(corpus: DataFrame, cut: DataFrame, error_percent: int, schema: StructType) -> DataFrame:
+    """Broadcast the cut items, so that the corpus is read once and never shuffled."""
     arrow_schema = to_arrow_schema(schema)
+    shipped = corpus.sparkSession.sparkContext.broadcast(cut.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = PieceTable(shipped.value, error_percent)
         for part in arrays.slices(batches):
             if found := pieces.matches(part["text"]):
-                (texts, items), (distances, ends) = zip(*found), zip(*found.values())
-                item_ids = [pieces.item_ids[item] for item in items]
-                columns = item_ids, distances, pieces.lengths[list(items)], ends
-                documents = part["document"].take(list(texts))
-                yield pa.record_batch([documents, *columns], schema=arrow_schema)
+                (texts, items), (distances, ends) = map(list, zip(*found)), zip(*found.values())
+                columns = pieces.item_ids.take(items), distances, pieces.lengths[items], ends
+                yield pa.record_batch([part["document"].take(texts), *columns], schema=arrow_schema)
 
     return materialize(corpus.mapInArrow(search, schema))
 
 
+def _search_by_join(
+    corpus: DataFrame, cut: DataFrame, error_percent: int, schema: StructType
+) -> DataFrame:
+    """Verify each item on just the stretch of a document in which its pieces occur."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "stretch"):
+            found = []
+            for number, pair in enumerate(part.drop_columns(["document", "item_id"]).to_pylist()):
+                pattern = np.frombuffer(pair["words"], np.uint64).tolist()
+                words = np.frombuffer(pair["stretch"], np.uint64)
+                edits = len(pattern) * error_percent // 100
+                begins = np.array(pair["begins"]) - pair["skipped"]
+                _, lows, highs = _merged((begins - edits).clip(0), begins + len(pattern) + edits)
+                best = len(pattern), 0
+                for low, high in zip(lows.tolist(), highs.tolist()):
+                    distance, end = best_match(pattern, words[low:high].tolist())
+                    best = min(best, (distance, pair["skipped"] + low + end))
+                if best[0] <= edits:
+                    found.append((number, best[0], len(pattern), best[1]))
+            if found:
+                numbers, *columns = map(list, zip(*found))
+                keys = part.select(["document", "item_id"]).take(numbers).columns
+                yield pa.record_batch([*keys, *columns], schema=arrow_schema)
+
+    length = F.shiftright(F.octet_length("words"), 3).cast("long")
+    budget = quotient(length * error_percent, 100)
+    skipped = F.greatest(F.array_min("begins") - budget, F.lit(0))
+    taken = F.least(F.array_max("begins") + length + budget, F.col("n_words")) - skipped
+    stretch = F.col("text_words").substr((8 * skipped + 1).cast("int"), (8 * taken).cast("int"))
+    with scratch(corpus.sparkSession, "leaks") as space:
+        texts = space.table(_hashed_texts(corpus), "texts")
+        pairs = _joined_hits(texts, cut).join(cut.select("item", "item_id", "words"), "item")
+        pairs = pairs.join(texts.hint("merge"), "row")
+        pairs = pairs.withColumns({"skipped": skipped, "stretch": stretch})
+        pairs = pairs.select("document", "item_id", "words", "begins", "skipped", "stretch")
+        return materialize(pairs.mapInArrow(verify, schema))
+
+
+def _hashed_texts(corpus: DataFrame) -> DataFrame:
+    """Each ``document`` with its hashed ``text_words``, and a ``row`` number stable once stored."""
+    added = StructType.fromDDL("text_words binary, n_words long")
+    schema = StructType([corpus.schema["document"], *added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches):
+            words, offsets = _words(part["text"])
+            columns = [part["document"], arrays.pack(words, offsets), np.diff(offsets)]
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    return corpus.mapInArrow(hashed, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _joined_hits(texts: DataFrame, cut: DataFrame) -> DataFrame:
+    """By ``row`` and ``item``: the words at which the item ``begins``, going by its pieces."""
+
+    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, hashes, starts, widths = _pieces(batch)
+            columns = [batch["item"].take(owners), hashes.view(np.int64), starts, widths]
+            yield pa.record_batch(columns, ["item", "hash", "start", "width"])
+
+    pieces = cut.mapInArrow(list_pieces, "item long, hash long, start long, width long")
+    gram_widths = [width for (width,) in pieces.select("width").distinct().collect()]
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "text_words"):
+            words, offsets = arrays.unpack(part["text_words"], np.uint64)
+            for width in gram_widths:
+                counts = np.maximum(np.diff(offsets) - width + 1, 0)
+                grams = arrays.hashed_grams(words, width)[arrays.ranges(offsets[:-1], counts)]
+                places = arrays.ranges(np.zeros_like(counts), counts)
+                columns = [np.repeat(part["row"].to_numpy(), counts), grams.view(np.int64), places]
+                yield pa.record_batch(columns, ["row", "hash", "place"])
+
+    worded = texts.select("row", "text_words")
+    grams = worded.mapInArrow(list_grams, "row long, hash long, place long")
+    begins = F.collect_set(F.col("place") - F.col("start")).alias("begins")
+    return grams.join(pieces.hint("merge"), "hash").groupBy("row", "item").agg(begins)
+
+
 def _per_document(leaks: DataFrame) -> DataFrame:
     """Sum up the leaks, and spare the corpus a shuffle if they are few enough to broadcast."""
     summary = materialize(

@@ -57,6 +57,20 @@ def test_pieces_find_exactly_the_matches_within_the_budget(spark, percent, block
     assert leaks(spark, *spelled, error_percent=percent, block_bytes=block_bytes) == expected
 
 
+def test_a_large_benchmark_is_joined_without_being_collected(spark, monkeypatch):
+    item = prose(1, 40)
+    texts = [f"{prose(2, 300)} {edited(item, 1, 5)} {prose(3, 50)}", item, item, None, prose(4, 60)]
+    table = documents(spark, list(zip((1, None, None, 2, 3), texts)))
+    items = frame(spark, SCHEMAS["benchmark"], [(1, item), (1, item), (None, item), (2, ""), (3,)])
+    expected = rows(find_leaks(table, items))
+    with monkeypatch.context() as patch:
+        for method in ("toLocalIterator", "toArrow"):
+            patch.setattr(type(items), method, lambda _: pytest.fail("the items were collected"))
+        joined = find_leaks(table, items, block_bytes=100)
+    assert len(expected) == 9
+    assert rows(joined) == expected
+
+
 def test_case_punctuation_and_a_few_edits_hide_no_item(spark):
     item, chinese = prose(1, 40), "这是一个为测试而编造的句子"
     words = item.split()
