@@ -55,11 +55,14 @@ def near_copy_groups(documents: DataFrame, **options: int) -> DataFrame:
     rows that share an id are each judged by their own text. A null id is never the smallest. Other
     columns are ignored, and an empty table gives no rows. :func:`group_texts` has the options.
     """
-    rows = documents.select(document_key().alias("document")).select("document.*")
-    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.join(group_texts(documents, **options), "digest").select(
-        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
-    )
+    return _per_row(documents, group_texts(documents, **options))
+
+
+def groups_with_link_counts(documents: DataFrame, **options: int) -> DataFrame:
+    """The rows of :func:`near_copy_groups`, each with its ``n_links`` of :func:`count_links`."""
+    groups = group_texts(documents, **options)
+    links = _links_per_text(documents, similar_pairs(documents, **options))
+    return _per_row(documents, materialize(groups.join(links, "digest")), "n_links")
 
 
 def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
@@ -157,16 +160,8 @@ def count_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     ``pairs`` are the :func:`similar_pairs` of ``documents``. Copies and repeated rows each count,
     yet are never expanded into pairs. A text that is null or has no words has 0 links.
     """
-    both_ways = (
-        F.struct(f"{own}.digest", f"{far}.copies") for own, far in permutations(("one", "other"))
-    )
-    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]").alias("has_words")
-    rows = documents.select("doc_id", digest(text_bytes()).alias("digest"), has_words)
-    own = rows.select("digest", F.col("has_words").cast("long").alias("copies"))
-    reached = own.union(pairs.select(F.inline(F.array(*both_ways))))
-    others = F.greatest(F.sum("copies") - 1, F.lit(0)).alias("n_links")
-    links = reached.groupBy("digest").agg(others)
-    return rows.join(fence(links), "digest").select("doc_id", "n_links")
+    rows = documents.select("doc_id", digest(text_bytes()).alias("digest"))
+    return rows.join(fence(_links_per_text(documents, pairs)), "digest").select("doc_id", "n_links")
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -182,6 +177,27 @@ def overlap_bounds(one: np.ndarray, others: np.ndarray, both_sizes: np.ndarray)
     return (both_sizes - np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)) // 2
 
 
+def _per_row(documents: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
+    """Give every row the group of its text, and the ``carried`` columns."""
+    rows = documents.select(document_key().alias("document")).select("document.*")
+    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return rows.join(texts, "digest").select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), *carried
+    )
+
+
+def _links_per_text(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each different text's ``digest``, and the ``n_links`` of any one row that holds it."""
+    both_ways = (
+        F.struct(f"{own}.digest", f"{far}.copies") for own, far in permutations(("one", "other"))
+    )
+    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]").cast("long")
+    own = documents.select(digest(text_bytes()).alias("digest"), has_words.alias("copies"))
+    reached = own.union(pairs.select(F.inline(F.array(*both_ways))))
+    others = F.greatest(F.sum("copies") - 1, F.lit(0)).alias("n_links")
+    return reached.groupBy("digest").agg(others)
+
+
 def _prepare(
     documents: DataFrame, space: Workspace, width: int, percent: int, block_bytes: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

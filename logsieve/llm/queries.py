@@ -114,8 +114,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, linking those that share three quarters of their 5-word shingles."""
-    return jaccard.near_copy_groups(read_table(spark, data_dir, "documents"))
+    """Each document's group and number of links: three quarters of 5-word shingles shared."""
+    return jaccard.groups_with_link_counts(read_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

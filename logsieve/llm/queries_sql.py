@@ -38,10 +38,11 @@ WITH RECURSIVE worded AS MATERIALIZED (
     UNION
     SELECT links.other, reached.doc_id FROM reached JOIN links ON links.one = reached.node
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
 FROM worded
 JOIN (SELECT node, min(doc_id) AS component_id FROM reached GROUP BY node) USING (node)
 LEFT JOIN (SELECT DISTINCT node, size FROM members) USING (node)
+LEFT JOIN (SELECT one AS node, count(*) - 1 AS n_links FROM links GROUP BY one) USING (node)
 """
 
 ARCHIVED_PAGES = """

@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     odd_documents,
     prose,
     with_clashing_columns,
+    write_tables,
 )
 from tests.support import rows
 
@@ -51,6 +52,14 @@ def test_the_query_matches_sql(spark, corpus_dir):
     assert_matches_sql(queries.near_copies(spark, corpus_dir), queries_sql.NEAR_COPIES, corpus_dir)
 
 
+def test_the_query_counts_only_direct_links_of_each_row(spark, tmp_path):
+    words = [f"w{number}" for number in range(104)]
+    long, middle, short = (" ".join(words[:count]) for count in (104, 84, 68))
+    folder = write_tables(tmp_path, documents=[(1, long), (2, middle), *[(3, short)] * 2, (3, "")])
+    expected = [(1, 100, 1, 1), (2, 80, 1, 3), (3, 0, 3, 0), *[(3, 64, 1, 2)] * 2]
+    assert rows(queries.near_copies(spark, folder)) == expected
+
+
 @given(st.lists(st.text("aAbÉé\0\x1c\x85 \v\n", max_size=60), max_size=5), st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     hashes, offsets = shingle_sets(pa.array(["skipped", *texts])[1:], width)
