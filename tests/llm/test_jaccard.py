@@ -113,6 +113,24 @@ def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, width, percent):
     assert Counter(rows(pairs.selectExpr(*ends, "overlap", "similarity"))) == Counter(expected)
     counts = Counter((doc_id, links[text]) for text, ids in holders.items() for doc_id in ids)
     assert Counter(rows(jaccard.count_links(table, pairs))) == counts
+    counted = jaccard.groups_with_link_counts(table, width, percent, tile_shingles=2_000)
+    assert Counter(rows(counted, "doc_id", "n_links")) == counts
+
+
+def test_the_links_of_a_large_group_are_counted_without_a_row_for_each(spark, monkeypatch):
+    grouped = type(spark.range(0).groupBy())
+    answers, apply = [], grouped.applyInArrow
+
+    def counting(*arguments):
+        answer = apply(*arguments)
+        answers.append(answer.count())
+        return answer
+
+    monkeypatch.setattr(grouped, "applyInArrow", counting)
+    texts = [f"{prose(1, 100)} end{number}" for number in range(300)]
+    found = jaccard.groups_with_link_counts(documents(spark, list(enumerate(texts))))
+    assert set(rows(found, "component_id", "n_links")) == {(0, 299)}
+    assert max(answers) <= 2 * len(texts)
 
 
 def test_no_documents_have_no_pairs(spark):
