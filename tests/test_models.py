@@ -63,6 +63,14 @@ def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
     assert scores[0] == scores[1]
 
 
+@pytest.mark.parametrize("endpoints", [10, 3_000])
+@pytest.mark.parametrize("examples", [10**6, 10**8])
+def test_a_training_task_holds_a_bounded_number_of_bytes(examples, endpoints):
+    encoder = Encoder(None, {"endpoint": endpoints, "http_method": 9}, 0)
+    per_task = examples / supervised.training_partitions(examples, encoder)
+    assert per_task * 4 * (endpoints + supervised.BOT_FOREST["numTrees"]) <= 64 * 2**20
+
+
 def test_thousands_of_endpoints_are_all_kept_in_sparse_vectors(spark):
     events = (
         {"event_id": n, "timestamp": at(n).isoformat(), "endpoint": f"/{n}", "is_bot": n % 2}
