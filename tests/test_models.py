@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from logsieve.execution import materialize
 from logsieve.functions.scores import HEURISTIC_MODE
 from logsieve.models import supervised
+from logsieve.models.binning import binned
 from logsieve.models.bundle import Bundle
-from logsieve.models.encoding import INDEX_OF, NUMERIC_INPUTS, Encoder
+from logsieve.models.encoding import INDEX_OF, INPUTS, NUMERIC_INPUTS, Encoder
 from logsieve.models.isolation import IsolationForest, outlier_threshold
 from logsieve.models.registry import ModelRegistry
 from logsieve.operators import features
@@ -71,6 +72,50 @@ def test_a_training_task_holds_a_bounded_number_of_bytes(examples, endpoints):
     assert per_task * 4 * (endpoints + supervised.BOT_FOREST["numTrees"]) <= 64 * 2**20
 
 
+def test_a_large_training_set_is_condensed_and_every_event_counts(spark, monkeypatch):
+    def noting(examples, *arguments):
+        sizes.append(examples.agg(F.count("*"), F.sum("events")).first())
+        return arranged(examples, *arguments)
+
+    sizes, arranged, count = [], supervised._arranged, 250_000
+    monkeypatch.setattr(supervised, "_arranged", noting)
+    latency = F.col("event_id") / 100
+    robot = (latency > 2000).cast("int")
+    indexed = inputs(
+        spark, count, avg_latency_15min=latency, response_time_ms=latency, is_bot=robot
+    )
+    encoder = Encoder(None, dict.fromkeys(INDEX_OF, 1), 0)
+    bot = supervised.fit_bot_model(indexed, encoder)
+    expected = supervised.fit_latency_model(indexed, encoder)
+    assert [events for _, events in sizes] == pytest.approx([count, count], abs=1e-3)
+    assert sizes[0][0] <= count / 2 + 32 and sizes[1][0] <= 32
+
+    def scored(events):
+        with_bots = supervised.with_bot_score(encoder.with_vector(events), bot)
+        return supervised.with_predicted_latency(with_bots, expected).where("event_id % 97 = 0")
+
+    rounded = binned(indexed.repartition(3), features.WINDOW_FEATURES)
+    assert rows(scored(indexed), *SCORES[:3]) == rows(scored(rounded), *SCORES[:3])
+    wrong = F.avg(F.abs(F.col("is_bot_prediction") - robot))
+    error = F.avg(F.abs(F.col("predicted_latency") - latency))
+    assert rows(scored(indexed).agg(wrong < 1 / 31, error < 25)) == [(True, True)]
+
+
+@pytest.mark.parametrize("sample_size", [256, 4096])
+def test_looking_leaves_up_gives_the_scores_of_walking_the_trees(spark, sample_size):
+    drawn = {name: F.pmod(F.xxhash64("event_id", F.lit(name)), 1000) for name in INPUTS}
+    indexed = inputs(spark, 5000, **drawn | {name: drawn[name] % 3 for name in INDEX_OF.values()})
+    forest = IsolationForest.fit(indexed, trees=5, sample_size=sample_size)
+    for *values, score in indexed.select(*INPUTS, forest.score()).collect():
+        total = 0.0
+        for column, low, high, depth in zip(forest.column, forest.low, forest.high, forest.depth):
+            node = 1
+            while node < len(depth):
+                node += node + int(low[node] <= values[column[node]] < high[node])
+            total += depth[node - len(depth)]
+        assert score == pytest.approx(2 ** (-total / 5), abs=1e-15)
+
+
 def test_thousands_of_endpoints_are_all_kept_in_sparse_vectors(spark):
     events = (
         {"event_id": n, "timestamp": at(n).isoformat(), "endpoint": f"/{n}", "is_bot": n % 2}
