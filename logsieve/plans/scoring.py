@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from logsieve.functions.scores import ALERT_THRESHOLD
 from logsieve.models.bundle import Bundle
 from logsieve.operators.contract import EVENT_CONTRACT, Contract
-from logsieve.operators.features import featurize, with_heuristic_score
+from logsieve.operators.features import featurize_by_hour, with_heuristic_score
 from logsieve.operators.quality import SCORED_SUITE, Suite
 from logsieve.plans.alerting import BACKFILL_BATCH
 from logsieve.plans.ingest import ingest, replay_lines
@@ -34,9 +34,9 @@ def backfill(
     The result is published as one batch, in place of the previous backfill. Events are filed under
     the hour in which they landed, as if they had been scored on time.
     """
-    publisher = Publisher(store, suite, alert_threshold, alert_sink, environment)
+    publisher = Publisher(store, suite, alert_threshold, alert_sink, environment, by_hour=True)
     publisher.begin(spark, BACKFILL_BATCH, _LOAD)
-    featured = featurize(read_raw_events(spark.read, raw_path, is_current(spark, raw_path)))
+    featured = featurize_by_hour(read_raw_events(spark.read, raw_path, is_current(spark, raw_path)))
     scored = bundle.score(featured) if bundle else with_heuristic_score(featured)
     publisher.publish_large_batch(scored, BACKFILL_BATCH, _LOAD)
 

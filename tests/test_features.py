@@ -51,6 +51,27 @@ def test_an_event_without_an_address_has_no_peers(spark):
     assert rows(featured, *features.WINDOW_FEATURES) == [(0, 0.0, 0.0)] * 2
 
 
+@pytest.mark.parametrize("scope", [[], ["method"]])
+def test_events_gathered_by_hour_keep_windows_that_span_hours_and_slices(spark, scope):
+    events = [
+        {
+            "event_id": None if n % 50 == 0 else n * 1000,
+            "landed_at": None if n % 41 == 0 else at(hours=n % 3),
+            "timestamp": None if n % 37 == 0 else at(seconds=4 * n).isoformat(),
+            "method": "GET" if n % 7 else "POST",
+            "ip": ["a", "a", "b", "", None][n % 5],
+            "status_code": [200, 500, None, 200][n % 4],
+            "response_time_ms": float(n) if n % 11 else None,
+        }
+        for n in range(400)
+    ]
+    raw = frame(spark, RAW_EVENT, events + events[:20])
+    expected = features.featurize(raw, scope)
+    gathered = features.featurize_by_hour(raw, scope, slice_rows=20)
+    assert dict(gathered.dtypes) == dict(expected.dtypes)
+    assert rows(gathered, *expected.columns) == rows(expected)
+
+
 def test_the_sample_is_a_fair_tenth_of_each_day_and_of_the_busiest_address(spark):
     everything = read_input(spark, data_dir("sf0.01"), "raw_events")
     sample = traffic.sample_events(spark, data_dir("sf0.01"))

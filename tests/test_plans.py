@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logsieve import execution
 from logsieve.operators import features, intake
 from logsieve.operators.model_health import scores_of
+from logsieve.plans.scoring import backfill
 from logsieve.queries import monitoring, traffic
-from logsieve.sources.inputs import read_input
+from logsieve.sources.inputs import input_path, read_input
 from tests.support import at, configured, data_dir, executed_plan
 
 
@@ -98,6 +99,22 @@ def test_a_client_with_half_of_all_events_in_one_minute_is_split(spark):
         assert "skew=true" in executed_plan(features.with_window_features(events))
 
 
+def test_a_backfill_stores_a_file_per_hour_without_a_second_shuffle(spark, store, monkeypatch):
+    rebalanced, hint = [], type(spark.range(0)).hint
+
+    def noting(rows, name, *columns):
+        if name == "rebalance":
+            rebalanced.append(rows.columns)
+        return hint(rows, name, *columns)
+
+    monkeypatch.setattr(type(spark.range(0)), "hint", noting)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        backfill(spark, input_path(data_dir("sf0.001"), "raw_events"), store)
+    assert rebalanced and list(store.scored.schema) not in rebalanced
+    folders = [path.rpartition("/")[0] for path in store.scored.read(spark).inputFiles()]
+    assert len(folders) == len(set(folders)) > 1
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_BYTE_LIMIT", 10 * execution.ROW_BYTES)
     cases = [
