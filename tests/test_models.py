@@ -3,7 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import SparseVector
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from logsieve.execution import materialize
@@ -116,6 +116,16 @@ def test_looking_leaves_up_gives_the_scores_of_walking_the_trees(spark, sample_s
         assert score == pytest.approx(2 ** (-total / 5), abs=1e-15)
 
 
+def test_few_categories_give_dense_vectors_with_the_same_values(spark, monkeypatch):
+    indexed = inputs(spark, 11, endpoint_index=F.col("event_id").cast("int"), hour_of_day=F.lit(7))
+    encoder = Encoder(None, {"endpoint": 10, "http_method": 9}, 0)
+    dense = encoder.with_vector(indexed).collect()
+    monkeypatch.setattr("logsieve.models.encoding._DENSE_CATEGORIES", 0)
+    for one, other in zip(dense, encoder.with_vector(indexed).collect(), strict=True):
+        assert (type(one.features), type(other.features)) == (DenseVector, SparseVector)
+        assert one.features.toArray().tolist() == other.features.toArray().tolist()
+
+
 def test_thousands_of_endpoints_are_all_kept_in_sparse_vectors(spark):
     events = (
         {"event_id": n, "timestamp": at(n).isoformat(), "endpoint": f"/{n}", "is_bot": n % 2}
