@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from logsieve import execution
 from logsieve.operators import features, intake
+from logsieve.operators.dedup import EVENT_KEY
 from logsieve.operators.model_health import scores_of
+from logsieve.plans.keys import ClaimedKeys
 from logsieve.plans.scoring import backfill
 from logsieve.queries import monitoring, traffic
 from logsieve.sources.inputs import input_path, read_input
-from tests.support import at, configured, data_dir, executed_plan
+from tests.support import at, configured, data_dir, executed_plan, rows
 
 
 def test_screening_is_one_pass_without_shuffle_or_python(spark):
@@ -115,6 +117,21 @@ def test_a_backfill_stores_a_file_per_hour_without_a_second_shuffle(spark, store
     assert len(folders) == len(set(folders)) > 1
 
 
+def test_records_are_not_shuffled_to_meet_the_last_keys_of_a_large_load(spark, tmp_path):
+    records = spark.range(2000).select(
+        "id",
+        F.timestamp_seconds(F.col("id") * 60).alias("received_at"),
+        *((F.col("id") % 990).cast("string").alias(name) for name in EVENT_KEY),
+    )
+    keys = ClaimedKeys(spark, str(tmp_path))
+    keys.remember(records.where("id < 1000"), "id", "first")
+    resent = records.where("id = 995").withColumn("id", F.lit(-1))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        recalled = keys.recall(records.where("id >= 1000").union(resent), "second")
+        assert "Exchange hashpartitioning" not in executed_plan(recalled)
+        assert rows(recalled.dropna(), "id", "kept_id") == [(-1, 995)]
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
     monkeypatch.setattr(execution, "BROADCAST_BYTE_LIMIT", 10 * execution.ROW_BYTES)
     cases = [
