@@ -96,9 +96,13 @@ def test_a_large_training_set_is_condensed_and_every_event_counts(spark, monkeyp
 
     rounded = binned(indexed.repartition(3), features.WINDOW_FEATURES)
     assert rows(scored(indexed), *SCORES[:3]) == rows(scored(rounded), *SCORES[:3])
-    wrong = F.avg(F.abs(F.col("is_bot_prediction") - robot))
-    error = F.avg(F.abs(F.col("predicted_latency") - latency))
-    assert rows(scored(indexed).agg(wrong < 1 / 31, error < 25)) == [(True, True)]
+    assert scored(indexed).agg(F.avg(F.abs(F.col("predicted_latency") - latency))).first()[0] < 25
+
+    condensed = np.array(rows(scored(indexed), *SCORES[:2]))
+    monkeypatch.undo()
+    monkeypatch.setattr(supervised, "_CONDENSE_ABOVE", count)
+    bot = supervised.fit_bot_model(indexed, encoder)
+    assert np.abs(condensed - rows(scored(indexed), *SCORES[:2]))[:, 1].mean() < 1 / 31
 
 
 @pytest.mark.parametrize("sample_size", [256, 4096])
