@@ -19,7 +19,7 @@ RANDOM, OTHER_RANDOM = "q7Lm2Xv9Rt4Bn8Zc1Kd5", "Hw3Jp6Fs0Gy8Ua2Ne7Vi"
 
 def base_findings(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, regex, group, shortest) in enumerate(KINDS)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -54,6 +54,19 @@ def test_spans_are_right_where_candidates_touch_overlap_and_fail(spark, tmp_path
     assert_base_spans_are_right(spark, write_tables(tmp_path, documents=records))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    spans = {
+        "password=12345678": "assign:0:17",
+        "password=1234567": "",
+        f'🙂 "API_Key" : "{"0a" * 16}"': "assign:3:47,hex:15:47",
+        f"token=1 secret=AKIA{'Z' * 12} {RANDOM}": "assign:8:31,access:15:31,owned:32:52",
+        f"token={OTHER_RANDOM}": "assign:0:26",
+    }
+    folder = write_tables(tmp_path, documents=list(enumerate(spans)))
+    found = rows(queries.secret_spans(spark, folder), "doc_id", "spans")
+    assert found == list(enumerate(spans.values()))
+
+
 def test_owners_and_not_copies_make_a_value_an_example(spark):
     records = [
         *((number, f"token={RANDOM}", f"repository {number % 5}", "ann") for number in range(50)),
